@@ -1,0 +1,39 @@
+"""Per-reading features for models and charts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from liftwatch.operators.joins import lookup
+from liftwatch.operators.timeline import Timeline
+
+
+def with_rolling_statistics(readings: Timeline, columns: Sequence[str], n_readings: int) -> Timeline:
+    """Add ``<column>_mean_<n>`` and ``<column>_std_<n>`` over each reading and those just before it."""
+
+    def statistics(window: WindowSpec) -> dict[str, Column]:
+        recent = window.rowsBetween(1 - n_readings, Window.currentRow)
+        return {
+            f"{name}_{suffix}_{n_readings}": aggregate(name).over(recent)
+            for name in columns
+            for suffix, aggregate in (("mean", F.avg), ("std", F.stddev_samp))
+        }
+
+    return readings.look_back(n_readings - 1, statistics)
+
+
+def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_z``: deviations from the well's mean, in standard deviations. A constant column gives 0."""
+    scales = readings.groupBy("well").agg(
+        *(F.avg(name).alias(f"_mean_{name}") for name in columns),
+        *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias(f"_std_{name}") for name in columns),
+    )
+
+    def score(name: str) -> Column:
+        scaled = F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_std_{name}")
+        return F.when(F.col(name).isNotNull(), F.coalesce(scaled, F.lit(0.0))).alias(f"{name}_z")
+
+    return lookup(readings, scales, ["well"]).select(*readings.columns, *map(score, columns))
