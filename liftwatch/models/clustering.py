@@ -42,7 +42,8 @@ def cluster_slopes(slopes: DataFrame, examples: DataFrame, iterations: int = 10)
 
 def _means(points: DataFrame, code: Column) -> tuple[Centres, dict[int, int]]:
     centre = F.expr(f"array({', '.join(f'avg({name})' for name in SLOPES)})")
-    clusters = points.groupBy(code.alias("code")).agg(centre.alias("centre"), F.count("*").alias("n")).collect()
+    assigned = points.withColumn("code", code).groupBy("code")
+    clusters = assigned.agg(centre.alias("centre"), F.count("*").alias("n")).collect()
     return {row.code: row.centre for row in clusters}, {row.code: row.n for row in clusters}
 
 
@@ -50,5 +51,5 @@ def _nearest(centres: Centres) -> Column:
     """The code of the nearest centre; of equally near ones, the smallest."""
     codes = sorted(centres)
     distances = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(SLOPES, centres[code])) for code in codes)
-    candidates = (f"named_struct('distance', {distance}, 'code', {code})" for distance, code in zip(distances, codes))
-    return F.expr(f"array_min(array({', '.join(candidates)})).code")
+    listed = f"array({', '.join(distances)})"
+    return F.element_at(F.lit(codes), F.expr(f"int(array_position({listed}, array_min({listed})))"))

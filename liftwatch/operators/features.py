@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from liftwatch.functions.numbers import or_zero
 from liftwatch.operators.joins import lookup
 from liftwatch.operators.timeline import Timeline
 
 
 def with_rolling_statistics(readings: Timeline, columns: Sequence[str], n_readings: int) -> Timeline:
-    """Add ``<column>_mean_<n>`` and ``<column>_std_<n>`` over each reading and those just before it."""
+    """Add ``<column>_mean_<n>`` and ``<column>_std_<n>`` over each reading and those just before it, skipping nulls.
 
-    def statistics(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(1 - n_readings, Window.currentRow)
-        return {
-            f"{name}_{suffix}_{n_readings}": aggregate(name).over(recent)
-            for name in columns
-            for suffix, aggregate in (("mean", F.avg), ("std", F.stddev_samp))
-        }
+    Spark aggregates a sliding frame anew for every row. Here the frame is doubled step by step, by
+    merging each row's count, mean and squared deviations with those of the frame before it, so the
+    cost per row grows only with the logarithm of ``n_readings``.
+    """
+    if n_readings < 1:
+        raise ValueError("A frame needs at least one reading")
 
-    return readings.look_back(n_readings - 1, statistics)
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        def keep(rows: DataFrame, prefix: str, moments: Callable[[str], _Moments]) -> DataFrame:
+            parts = ((name, *part) for name in columns for part in moments(name)._asdict().items())
+            return rows.withColumns({f"{prefix}_{part}_{name}": value for name, part, value in parts})
+
+        def kept(prefix: str, name: str) -> _Moments:
+            return _Moments(*(F.col(f"{prefix}_{part}_{name}") for part in _Moments._fields))
+
+        def extend(rows: DataFrame, earlier: Callable[[str], _Moments], back: int) -> DataFrame:
+            rows = keep(rows, "_earlier", lambda name: earlier(name).lagged(back, window))
+            return keep(rows, "_frame", lambda name: kept("_frame", name).merged(kept("_earlier", name)))
+
+        framed, length = keep(rows, "_frame", _Moments.of), 1
+        for binary_digit in f"{n_readings:b}"[1:]:
+            framed, length = extend(framed, partial(kept, "_frame"), length), 2 * length
+            if binary_digit == "1":
+                framed, length = extend(framed, _Moments.of, length), length + 1
+        results = ((name, *result) for name in columns for result in kept("_frame", name).statistics().items())
+        return framed.select(*rows.columns, *(value.alias(f"{name}_{kind}_{n_readings}") for name, kind, value in results))
+
+    return readings.look_back(n_readings - 1, compute)
 
 
 def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,3 +59,27 @@ def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.when(F.col(name).isNotNull(), F.coalesce(scaled, F.lit(0.0))).alias(f"{name}_z")
 
     return lookup(readings, scales, ["well"]).select(*readings.columns, *map(score, columns))
+
+
+class _Moments(NamedTuple):
+    """The count, mean and summed squared deviations of some values; all 0 for none."""
+
+    n: Column
+    mean: Column
+    squares: Column
+
+    @classmethod
+    def of(cls, name: str) -> _Moments:
+        return cls(F.isnotnull(name).cast("double"), or_zero(F.col(name)), F.lit(0.0))
+
+    def lagged(self, back: int, window: WindowSpec) -> _Moments:
+        return _Moments(*(F.lag(part, back, 0.0).over(window) for part in self))
+
+    def merged(self, other: _Moments) -> _Moments:
+        """The pairwise update of Chan, Golub and LeVeque, under which equal values have no deviation at all."""
+        n, shift = self.n + other.n, other.mean - self.mean
+        step = shift * (other.n / F.greatest(n, F.lit(1.0)))
+        return _Moments(n, self.mean + step, self.squares + other.squares + shift * step * self.n)
+
+    def statistics(self) -> dict[str, Column]:
+        return {"mean": F.when(self.n > 0, self.mean), "std": F.when(self.n > 1, F.sqrt(self.squares / (self.n - 1)))}

@@ -89,10 +89,13 @@ class Timeline:
         of_key = {name: F.sum(F.sum(value)).over(Window.partitionBy(*self.keys)) for name, value in columns.items()}
         return self._hand_over(own, of_key, lambda of_segment, of_all: F.coalesce(of_all, of_segment))
 
-    def look_back(self, n_rows: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Timeline:
-        """Add window columns that read at most ``n_rows`` earlier rows."""
+    def look_back(self, n_rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Timeline:
+        """Let ``compute`` add columns over the given window, which together read at most ``n_rows`` earlier rows.
+
+        Each segment borrows copies of the rows just before it, and drops them afterwards.
+        """
         if not self.has_cuts or n_rows == 0:
-            return self.with_columns(columns(self._window()))
+            return replace(self, segmented=compute(self.segmented, self._window()))
         backwards = Window.partitionBy(*self.keys, "_segment").orderBy(*map(F.desc_nulls_first, self.order))
         tails = (
             self.segmented.where("_is_cut")
@@ -101,8 +104,7 @@ class Timeline:
         )
         reached = F.sequence(F.col("_segment") + 1, F.col("_segment") + math.ceil(n_rows / SAMPLES_PER_SEGMENT))
         padded = self.segmented.unionByName(tails.withColumn("_segment", F.explode(reached)), allowMissingColumns=True)
-        computed = padded.withColumns(dict(columns(self._window())))
-        return replace(self, segmented=computed.where(F.col("_lent").isNull()).drop("_lent"))
+        return replace(self, segmented=compute(padded, self._window()).where(F.col("_lent").isNull()).drop("_lent"))
 
     def _window(self) -> WindowSpec:
         partition = (*self.keys, "_segment") if self.has_cuts else self.keys

@@ -63,21 +63,21 @@ def rolling_slopes(readings: DataFrame, channel: str, n_readings: int = 3) -> Da
     require_columns(readings, channel)
     timed = "reading_time" in readings.columns
 
-    def offsets(window: WindowSpec) -> dict[str, Column]:
+    def with_offsets(rows: DataFrame, window: WindowSpec) -> DataFrame:
         """Times and values relative to the current reading, which keeps the sums small and precise."""
         columns = {"_is_early": F.lag("reading_id", n_readings - 1).over(window).isNull()}
         for back in range(1, n_readings):
             seconds = (F.lag("micros", back).over(window) - F.col("micros")) / MICROS_PER_SECOND
             columns[f"_x{back}"] = seconds if timed else F.lit(-float(back))
             columns[f"_y{back}"] = F.lag(channel, back).over(window) - F.col(channel)
-        return columns
+        return rows.withColumns(columns)
 
     xs, ys = ([F.col(f"_{axis}{back}") for back in range(1, n_readings)] for axis in "xy")
     spread_xy = sum_of(x * y for x, y in zip(xs, ys)) - sum_of(xs) * sum_of(ys) / n_readings
     spread_x = sum_of(x * x for x in xs) - sum_of(xs) * sum_of(xs) / n_readings
     slope = F.when(F.col("_is_early"), 0.0).otherwise(F.try_divide(spread_xy, spread_x))
     timeline = _timeline(readings) if timed else Timeline.of(readings, order=["reading_id"])
-    return timeline.look_back(n_readings - 1, offsets).rows.select(*readings.columns, slope.alias("slope"))
+    return timeline.look_back(n_readings - 1, with_offsets).rows.select(*readings.columns, slope.alias("slope"))
 
 
 def _timeline(readings: DataFrame) -> Timeline:
@@ -86,12 +86,12 @@ def _timeline(readings: DataFrame) -> Timeline:
 
 
 def _steps(readings: DataFrame, *channels: str) -> Timeline:
-    def previous(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{name}": F.lag(name).over(window) for name in ("micros", *channels)}
+    def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({f"previous_{name}": F.lag(name).over(window) for name in ("micros", *channels)})
 
     gap = F.col("micros") - F.col("previous_micros")
     gaps = {"gap_micros": gap, "gap_minutes": gap / MICROS_PER_MINUTE}
-    return _timeline(readings).look_back(1, previous).with_columns(gaps)
+    return _timeline(readings).look_back(1, with_previous).with_columns(gaps)
 
 
 def _centred_sums(rows: DataFrame, value: str) -> DataFrame:

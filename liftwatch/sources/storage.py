@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
@@ -76,3 +79,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     file_system, hadoop_path = _resolve(rows.sparkSession, path)
     file_system.deleteOnExit(hadoop_path)
     return stored
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes side by side, so that executors aren't idle while one is planned or committed."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in running]

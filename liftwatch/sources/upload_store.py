@@ -11,7 +11,7 @@ from liftwatch.sources.batch_table import BatchTable
 
 _TEXT_COLUMNS = ("sensor_csv", "prod_csv")
 _KEY = ("well", "file_kind")
-_SCHEMA = "well string, file_kind string, upload_id bigint, uploaded_at timestamp_ntz, text string"
+_SCHEMA = "well string, file_kind string, upload_id bigint, uploaded_at timestamp_ntz, text string, n_bytes bigint"
 
 
 def accepted(uploads: DataFrame) -> DataFrame:
@@ -38,24 +38,22 @@ class UploadStore:
         """Store a load's files, unchanged, wherever they are newer than the stored ones."""
         each_file = one_row_each("file_kind", {name: {"text": F.col(name)} for name in _TEXT_COLUMNS})
         files = accepted(uploads).select("well", "upload_id", "uploaded_at", each_file).dropna(subset="text")
-        self.table.write(max(self.table.batches(), default=-1) + 1, superseding(files, self.table.read(), *_KEY))
+        newer = superseding(files, self.table.read(), *_KEY).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+        self.table.write(max(self.table.batches(), default=-1) + 1, newer)
 
     def current(self, text_column: str) -> DataFrame:
         """Each well's current ``sensor_csv`` or ``prod_csv``, in the shape of an upload."""
-        files = self.table.read().where(F.col("file_kind") == text_column)
-        return files.select("upload_id", "well", "uploaded_at", F.col("text").alias(text_column))
+        return self._files(text_column).select("upload_id", "well", "uploaded_at", F.col("text").alias(text_column))
 
     def inventory(self) -> DataFrame:
         """Per well, which uploads its files come from and how many bytes they have."""
-        sensor = self.current("sensor_csv").select(
-            "well",
-            F.col("upload_id").alias("sensor_upload_id"),
-            "uploaded_at",
-            F.octet_length("sensor_csv").cast("bigint").alias("sensor_bytes"),
+        sensor = self._files("sensor_csv").select(
+            "well", F.col("upload_id").alias("sensor_upload_id"), "uploaded_at", F.col("n_bytes").alias("sensor_bytes")
         )
-        production = self.current("prod_csv").select(
-            "well",
-            F.col("upload_id").alias("prod_upload_id"),
-            F.octet_length("prod_csv").cast("bigint").alias("prod_bytes"),
+        production = self._files("prod_csv").select(
+            "well", F.col("upload_id").alias("prod_upload_id"), F.col("n_bytes").alias("prod_bytes")
         )
         return sensor.join(production, "well", "left")
+
+    def _files(self, text_column: str) -> DataFrame:
+        return self.table.read().where(F.col("file_kind") == text_column)

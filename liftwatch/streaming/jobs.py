@@ -5,7 +5,6 @@ Each can be run again with the same ``output_dir`` after a stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,7 @@ from liftwatch.sources.storage import output_folder
 from liftwatch.sources.tables import read_readings, read_table
 from liftwatch.sources.upload_store import UploadStore
 from liftwatch.streaming import readings
-from liftwatch.streaming.live import LiveTable
-from liftwatch.streaming.replay import N_LOADS, replay, split_into_loads
+from liftwatch.streaming.replay import N_LOADS, replay, replay_in_order, split_into_loads
 from liftwatch.streaming.sealing import live_sealed_half_hours
 from liftwatch.streaming.slope_store import SlopeStore
 from liftwatch.streaming.statuses import live_report
@@ -26,49 +24,48 @@ from liftwatch.streaming.uploads import live_upload_tables
 
 def stream_window_slopes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the half-hour slopes current while readings stream in, correcting them when late ones come."""
-    return _replay_readings(spark, data_dir, readings.live_slopes, output_folder(spark, output_dir, "live_slopes"))
+    return replay(spark, data_dir, "pump_readings", readings.live_slopes, output_folder(spark, output_dir, "live_slopes"))
 
 
 def stream_shut_in_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Raise shut-in alerts for half-hours, and withdraw those that later readings disprove."""
     folder = output_folder(spark, output_dir, "live_alerts")
-    return _replay_readings(spark, data_dir, readings.live_shut_in_alerts, folder)
+    return replay(spark, data_dir, "pump_readings", readings.live_shut_in_alerts, folder)
 
 
 def stream_window_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Classify every half-hour from its slopes, and revise the class as more readings arrive."""
     codes = read_table(spark, data_dir, "status_codes")
     job = partial(readings.live_statuses, failure=failure_model(spark, data_dir), codes=codes)
-    return _replay_readings(spark, data_dir, job, output_folder(spark, output_dir, "live_statuses"))
+    return replay(spark, data_dir, "pump_readings", job, output_folder(spark, output_dir, "live_statuses"))
 
 
 def stream_rate_estimates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """A live virtual flow meter: append an estimate for every reading, exactly once."""
     job = partial(readings.live_rate_estimates, rate=rate_model(spark, data_dir))
-    return _replay_readings(spark, data_dir, job, output_folder(spark, output_dir, "live_rates"))
+    return replay(spark, data_dir, "pump_readings", job, output_folder(spark, output_dir, "live_rates"))
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep each well's last known value of every channel while readings arrive out of order."""
     folder = output_folder(spark, output_dir, "live_values")
-    return _replay_readings(spark, data_dir, readings.live_latest_values, folder)
+    return replay(spark, data_dir, "pump_readings", readings.live_latest_values, folder)
 
 
 def stream_sealed_windows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish each half-hour's means once, ten minutes after it ends by the well's own clock."""
-    return _replay_readings(spark, data_dir, live_sealed_half_hours, output_folder(spark, output_dir, "live_means"))
+    history, folder = read_table(spark, data_dir, "pump_readings"), output_folder(spark, output_dir, "live_means")
+    return replay_in_order(history, F.col("reading_id"), live_sealed_half_hours, folder)
 
 
 def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep the three-hour report current while statuses stream in. The log has no order, so a hash stands in."""
-    log = read_table(spark, data_dir, "status_log")
-    return replay(log, F.xxhash64(*log.columns), live_report, output_folder(spark, output_dir, "live_report"))
+    """Keep the three-hour report current while statuses stream in."""
+    return replay(spark, data_dir, "status_log", live_report, output_folder(spark, output_dir, "live_report"))
 
 
 def stream_upload_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild a well's half-hour pressure and rate whenever a newer sensor file arrives for it."""
-    uploads = read_table(spark, data_dir, "uploads")
-    return replay(uploads, F.col("upload_id"), live_upload_tables, output_folder(spark, output_dir, "live_uploads"))
+    return replay(spark, data_dir, "uploads", live_upload_tables, output_folder(spark, output_dir, "live_uploads"))
 
 
 def incremental_slope_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -85,9 +82,3 @@ def upload_store_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     for load in split_into_loads(read_table(spark, data_dir, "uploads"), F.col("upload_id"), N_LOADS):
         upload_store.merge(load)
     return upload_store.inventory()
-
-
-def _replay_readings(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], LiveTable], folder: str
-) -> DataFrame:
-    return replay(read_table(spark, data_dir, "pump_readings"), F.col("reading_id"), job, folder)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.sources.batch_table import BatchTable
-from liftwatch.sources.storage import make_folder
+from liftwatch.sources.storage import finished_folders, make_folder, mark_finished
+from liftwatch.sources.tables import read_table, table_path
 from liftwatch.streaming.live import LiveTable
 
 N_LOADS = 3
+MAX_BATCH_FILES = 10_000
+
+# Sets up a live table for a stream, in a folder.
+Job = Callable[[DataFrame, str], LiveTable]
 
 
 def split_into_loads(rows: DataFrame, arrival: Column, n_loads: int) -> list[DataFrame]:
@@ -24,10 +29,25 @@ def split_into_loads(rows: DataFrame, arrival: Column, n_loads: int) -> list[Dat
     return [rows.where(arrival <= ends[0]), *later]
 
 
-def replay(
-    rows: DataFrame, arrival: Column, job: Callable[[DataFrame, str], LiveTable], folder: str, n_loads: int = N_LOADS
-) -> DataFrame:
-    """Deliver the loads to the job's inbox one by one, let it catch up after each, and return its table.
+def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str) -> DataFrame:
+    """Stream an input table, in any order, through a job and return the job's table.
+
+    A table of many files is streamed where it lies, some files at a time. One with too few files for
+    that is cut into loads: by its id, or by a hash of its rows if it has none.
+    """
+    rows = read_table(spark, data_dir, table)
+    n_files = len(rows.inputFiles())
+    if n_files < N_LOADS:
+        has_id = rows.columns[0].endswith("_id")
+        return replay_in_order(rows, F.col(rows.columns[0]) if has_id else F.xxhash64(*rows.columns), job, folder)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", min(n_files // N_LOADS, MAX_BATCH_FILES))
+    live = job(reader.parquet(table_path(data_dir, table)), folder)
+    live.catch_up()
+    return live.read()
+
+
+def replay_in_order(rows: DataFrame, arrival: Column, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
+    """Deliver the rows to the job's inbox load by load, let it catch up after each, and return its table.
 
     The job stops and resumes between loads. Run again with the same folder, the replay goes on where it stopped.
     """
@@ -35,11 +55,11 @@ def replay(
     inbox = BatchTable(spark, f"{folder}/inbox", rows.schema)
     make_folder(spark, inbox.path)
     live = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path), folder)
-    delivered = inbox.batches()
+    delivered, processed = inbox.batches(), finished_folders(spark, f"{folder}/processed")
     for number, load in enumerate(split_into_loads(rows, arrival, n_loads)):
         if number not in delivered:
             inbox.write(number, load)
+        if str(number) not in processed:
             live.catch_up()
-    if len(delivered) >= n_loads:
-        live.catch_up()
+            mark_finished(spark, f"{folder}/processed/{number}")
     return live.read()

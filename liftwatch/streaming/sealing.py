@@ -30,27 +30,23 @@ def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta =
     Batches must follow ``reading_id``, the order of arrival.
     """
     spark = readings.sparkSession
-    deadline = F.col("window_start") + interval(HALF_HOUR + grace)
-    shape = _as_sums(with_half_hour(readings)).withColumn("clock", F.col("window_start"))
+    is_sealed = F.col("clock") >= F.col("window_start") + interval(HALF_HOUR + grace)
+    shape = _as_sums(with_half_hour(readings).withColumn("clock", F.col("reading_time")))
     state = BatchTable(spark, f"{folder}/state", shape.schema)
     published = BatchTable(spark, f"{folder}/table", _as_means(shape).schema)
     set_aside = late_readings(readings, folder)
 
     def seal(arrived: DataFrame, batch: int) -> None:
-        still_open = state.read_last_batch(before=batch).where(F.col("clock") < deadline)
-        timed = with_half_hour(arrived).persist()
+        still_open = state.read_last_batch(before=batch).where(~is_sealed)
+        seen = Timeline.of(with_half_hour(arrived), order=["reading_id"]).running_max(seen=F.col("reading_time")).rows
+        clocked = lookup(seen, _clocks(still_open), ["well"]).withColumn("clock", F.greatest("seen", "clock")).persist()
         try:
-            seen = Timeline.of(timed, order=["reading_id"]).running_max(seen=F.col("reading_time")).rows
-            clocked = lookup(seen, _clocks(still_open), ["well"])
-            is_late = F.greatest("seen", "clock") >= deadline
-            set_aside.write(batch, clocked.where(is_late))
-
-            added = _as_sums(nullify_non_finite(clocked.where(~is_late))).unionByName(still_open.drop("clock"))
-            times = timed.select("well", F.col("reading_time").alias("clock")).union(still_open.select("well", "clock"))
-            state.write(batch, lookup(_add_up(added), _clocks(times), ["well"]))
+            set_aside.write(batch, clocked.where(is_sealed))
+            sums = _as_sums(nullify_non_finite(clocked.where(~is_sealed))).unionByName(still_open)
+            state.write(batch, lookup(_add_up(sums.drop("clock")), _clocks(sums), ["well"]))
         finally:
-            timed.unpersist()
-        published.write(batch, _as_means(state.read_last_batch().where(F.col("clock") >= deadline)))
+            clocked.unpersist()
+        published.write(batch, _as_means(state.read_last_batch().where(is_sealed)))
 
     return LiveTable(each_batch(readings, folder, seal), published.read)
 
@@ -67,6 +63,7 @@ def _clocks(rows: DataFrame) -> DataFrame:
 def _as_sums(readings: DataFrame) -> DataFrame:
     return readings.select(
         *HALF_HOUR_KEY,
+        "clock",
         F.lit(1).cast("bigint").alias("n_readings"),
         *(F.col(name).alias(f"sum_{name}") for name in CHANNELS),
         *(F.col(name).isNotNull().cast("bigint").alias(f"n_{name}") for name in CHANNELS),
