@@ -29,6 +29,7 @@ SAMPLES_PER_CELL = 16
 PASSES = (range(0, 16), range(16, 256), range(256, 2**MAX_DEPTH))
 # A task takes at most this many cells' worth of examples, and as many points.
 _CELLS_PER_TASK = 4
+_TASK = ("cell", "lane", "shard")
 
 
 def neighbours_type(examples: DataFrame, fields: Sequence[str]) -> ArrayType:
@@ -119,7 +120,7 @@ def _visit(probes: DataFrame, examples: DataFrame, search: Search, fields: Seque
     def deal(rows: DataFrame, identity: Sequence[str], one: str, every: str):
         dealt = rows.join(layout, "cell").withColumn(one, F.pmod(F.xxhash64(*identity), f"{one}s"))
         copied = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        return copied.repartition(SHUFFLE_PARTITIONS.of(spark), "cell", "lane", "shard").groupBy("cell", "lane", "shard")
+        return copied.drop("lanes", "shards").repartition(SHUFFLE_PARTITIONS.of(spark), *_TASK).groupBy(*_TASK)
 
     def search_cell(asking: pa.Table, known: pa.Table) -> pa.Table:
         found = Finder(known, search).neighbours(asking, fields, asking["reach"].to_numpy())

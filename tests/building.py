@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwatch.schema import TABLES
+from liftwatch.schema import TABLES, ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -40,7 +40,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(name))
 
 
 def series(spark: SparkSession, channel: str, *points: tuple[str | None, float | None]) -> DataFrame:
