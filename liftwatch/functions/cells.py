@@ -6,11 +6,11 @@ such as a date without a time, or ``1d`` as a number.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from liftwatch.functions.numbers import finite
-
 BYTE_ORDER_MARK = "\ufeff"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -36,12 +36,13 @@ def split_cells(line: Column) -> Column:
 def unquote(cell: Column) -> Column:
     """The cell's text, or null if it is empty."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
 
 def parse_number(cell: Column) -> Column:
     """A finite decimal number, with an exponent and surrounding spaces allowed; otherwise null."""
-    return finite(F.when(cell.rlike(_DECIMAL), cell).try_cast("double"))
+    value = F.when(cell.rlike(_DECIMAL), cell).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def clean_number(cell: Column) -> Column:

@@ -44,8 +44,8 @@ class BatchTable:
         folders = [self._folder(_SNAPSHOT, n) for n in snapshot] + [self._folder(_BATCH, n) for n in batches]
         rows = self._scan(folders)
         if self.keys and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+            latest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_is_current", F.col(_BATCH) == latest).where("_is_current")
         return rows.select(*self.schema.names)
 
     def read_last_batch(self, before: float = math.inf) -> DataFrame:

@@ -61,17 +61,19 @@ def dropped_lines(files: DataFrame, text: str, key: str) -> DataFrame:
 def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
     """Files travel in pieces before their cells are split, so that a long one occupies many tasks."""
     others = [name for name in files.columns if name not in (text, "header")]
-    all_lines = F.split(F.regexp_replace(text, r"\r?\n\z|\r(?=\n)", ""), "\n")
+    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    first_no, last_no = F.col("first_no"), F.col("last_no")
     pieces = (
-        files.select(*others, F.size("header").alias("width"), _once(all_lines).alias("lines"))
-        .withColumn("first_no", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))))
-        .withColumn("lines", F.slice("lines", F.col("first_no"), LINES_PER_PIECE))
+        files.withColumn("lines", _once(all_lines))
+        .withColumn("last_no", F.size("lines") - F.endswith(text, F.lit("\n")).cast("int"))
+        .withColumn("first_no", F.explode(F.when(last_no > 1, F.sequence(F.lit(2), last_no, F.lit(LINES_PER_PIECE)))))
+        .withColumn("lines", F.slice("lines", first_no, F.least(last_no - first_no + 1, F.lit(LINES_PER_PIECE))))
+        .select(*others, F.size("header").alias("width"), "first_no", "lines")
         .repartition(SHUFFLE_PARTITIONS.of(files.sparkSession), key, "first_no")
     )
     lines = (
         pieces.select(*others, "width", "first_no", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("line_no", F.col("first_no") + F.col("offset"))
-        .where(F.col("line_no") > 1)
+        .withColumn("line_no", first_no + F.col("offset"))
         .withColumn("cells", _once(split_cells(F.col("line"))))
     )
     fault = (

@@ -47,7 +47,7 @@ def test_slopes_ignore_shifts_of_time_and_level(spark):
 def test_merged_sums_give_the_slope_of_all_readings(spark):
     early, late = [("00:29:59.001", 3.0)], [("00:29:59.002", 5.0), ("00:29:59.003", 7.0)]
     sums = (slope_sums.slope_sums(series(spark, "amps", *points)) for points in (late, early))
-    merged = slope_sums.with_slope(slope_sums.add_stored(*sums)).first()
+    merged = slope_sums.by_channel(slope_sums.add_stored(*sums)).first()
     assert (merged.n, merged.sum_y, merged.slope) == (3, 15.0, approx(2000.0, rel=1e-9))
 
 
