@@ -6,11 +6,11 @@ such as a date without a time, or ``1d`` as a number.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftwatch.functions.numbers import finite
+
 BYTE_ORDER_MARK = "\ufeff"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -27,27 +27,28 @@ def first_line(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells, still quoted; null if it has an odd number of quotes."""
+    """The texts of the line's cells, with quoting undone; null if it has an odd number of quotes."""
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted_cells)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, F.transform(quoted_cells, _unquote))
 
 
-def unquote(cell: Column) -> Column:
-    """The cell's text, or null if it is empty."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+def empty_as_null(text: Column) -> Column:
+    return F.when(text != "", text)
 
 
 def parse_number(cell: Column) -> Column:
     """A finite decimal number, with an exponent and surrounding spaces allowed; otherwise null."""
-    value = F.when(cell.rlike(_DECIMAL), cell).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    return F.when(cell.rlike(_DECIMAL), finite(cell.try_cast("double")))
+
+
+def strip_formatting(cell: Column) -> Column:
+    return F.regexp_replace(cell, r"[^0-9.\-]", "")
 
 
 def clean_number(cell: Column) -> Column:
     """The number in a formatted spreadsheet cell, such as ``12,340`` or ``100 %``."""
-    return parse_number(F.regexp_replace(cell, r"[^0-9.\-]", ""))
+    return parse_number(strip_formatting(cell))
 
 
 def parse_time(cell: Column) -> Column:
@@ -73,3 +74,8 @@ def parse_sheet_date(cell: Column) -> Column:
 def clean_name(name: Column) -> Column:
     """A column name in lower case, with underscores for spaces."""
     return F.replace(F.lower(name), F.lit(" "), F.lit("_"))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)

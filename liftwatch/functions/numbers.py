@@ -58,5 +58,6 @@ def mapped(key: Column, values: Mapping, default=None) -> Column:
 
 
 def four_decimals(value: Column) -> Column:
-    """The value as text with exactly four decimals and no exponent."""
-    return F.when(value.isNotNull(), F.format_string("%.4f", value))
+    """The value as text with exactly four decimals and no exponent. Only huge values need the slower formatter."""
+    as_decimal = value.try_cast("decimal(18, 4)").cast("string")
+    return F.coalesce(as_decimal, F.when(value.isNotNull(), F.format_string("%.4f", value)))

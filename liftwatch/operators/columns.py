@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from liftwatch.functions.cells import empty_as_null
 from liftwatch.functions.numbers import finite
 
 # Spark's CSV reader calls a column with a blank header _c0, _c1 and so on.
@@ -37,7 +39,16 @@ def nullify_non_finite(rows: DataFrame) -> DataFrame:
 
 def nullify_empty_text(rows: DataFrame) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.nullif(F.col(f"`{name}`"), F.lit("")) for name in texts})
+    return rows.withColumns({name: empty_as_null(F.col(f"`{name}`")) for name in texts})
+
+
+def convert_columns(rows: DataFrame, names: Sequence[str], *steps: Callable[[Column], Column]) -> DataFrame:
+    """Apply the same steps to several columns of one type, as loops over an array.
+
+    Spelt out for each column, a long conversion gives a generated method that the JVM won't compile.
+    """
+    converted = rows.withColumn("_converted", reduce(F.transform, steps, F.array(*names)))
+    return converted.withColumns({name: F.get("_converted", at) for at, name in enumerate(names)}).drop("_converted")
 
 
 def conform(rows: DataFrame, types: Mapping[str, str], defaults: Mapping[str, float] | None = None) -> DataFrame:

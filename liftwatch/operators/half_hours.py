@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.functions.numbers import count_of, finite
+from liftwatch.functions.numbers import count_of
 from liftwatch.functions.times import HALF_HOUR, MICROS_PER_SECOND, floor_time
 from liftwatch.schema import CHANNELS, HALF_HOUR_KEY, TREND_CHANNELS
 
@@ -41,7 +41,7 @@ def slopes(channels: Sequence[str] = TREND_CHANNELS) -> list[Column]:
 
     def slope(channel: str) -> Column:
         spread = F.regr_sxx(channel, "offset")
-        return finite(F.when(spread > _MIN_TIME_SPREAD, F.regr_sxy(channel, "offset") / spread * MICROS_PER_SECOND))
+        return F.when(spread > _MIN_TIME_SPREAD, F.regr_sxy(channel, "offset") / spread * MICROS_PER_SECOND)
 
     return [slope(channel).alias(f"{channel}_slope") for channel in channels]
 

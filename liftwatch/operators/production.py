@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.functions.cells import clean_number, parse_sheet_date
+from liftwatch.functions.cells import parse_number, parse_sheet_date, strip_formatting
+from liftwatch.operators.columns import convert_columns
 from liftwatch.operators.joins import salted_join
 from liftwatch.schema import PRODUCTION_NUMBERS
 from liftwatch.statuses import SHUT_IN
@@ -13,15 +16,16 @@ from liftwatch.statuses import SHUT_IN
 _DAY_KEY = ["well", "prod_date"]
 
 
-def clean_production(sheets: DataFrame) -> DataFrame:
-    """Dates and numbers in place of the text cells; rows without a valid date are dropped."""
+def clean_production(sheets: DataFrame, numbers: Sequence[str] = PRODUCTION_NUMBERS) -> DataFrame:
+    """A date and the given numbers in place of their text cells; rows without a valid date are dropped."""
     dated = sheets.withColumn("prod_date", parse_sheet_date(F.col("prod_date"))).dropna(subset="prod_date")
-    return dated.withColumns({name: clean_number(F.col(name)) for name in PRODUCTION_NUMBERS})
+    return convert_columns(dated, numbers, strip_formatting, parse_number)
 
 
-def first_of_each_day(production: DataFrame, *columns: str) -> DataFrame:
-    """One row per well and day. Where a date was entered twice, the first line counts, even with gaps."""
-    return production.groupBy(*_DAY_KEY).agg(*(F.min_by(name, "line_id").alias(name) for name in columns))
+def daily_numbers(sheets: DataFrame, *numbers: str) -> DataFrame:
+    """Clean numbers, one row per well and day. Where a date was entered twice, the first line counts, gaps and all."""
+    days = clean_production(sheets, numbers).groupBy(*_DAY_KEY)
+    return days.agg(*(F.min_by(name, "line_id").alias(name) for name in numbers))
 
 
 def flag_first_of_day(production: DataFrame) -> DataFrame:
@@ -30,10 +34,10 @@ def flag_first_of_day(production: DataFrame) -> DataFrame:
     return salted_join(production, firsts, _DAY_KEY).select(*production.columns, is_first)
 
 
-def with_watercut(half_hours: DataFrame, production: DataFrame) -> DataFrame:
+def with_watercut(half_hours: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add the day's reported water cut ``wc``. A join key has at most 48 half-hours, so none is large."""
     dated = half_hours.withColumn("prod_date", F.to_date("window_start"))
-    return dated.join(first_of_each_day(production, "wc"), _DAY_KEY, "left").select(*half_hours.columns, "wc")
+    return dated.join(daily_numbers(sheets, "wc"), _DAY_KEY, "left").select(*half_hours.columns, "wc")
 
 
 def daily_mean_rates(readings: DataFrame, day: str = "reading_date") -> DataFrame:
@@ -52,7 +56,7 @@ def compare_with_flow_tests(readings: DataFrame, flow_tests: DataFrame) -> DataF
     return compared.select(*tests.columns, "mean_virtual_rate")
 
 
-def reconcile(production: DataFrame, readings: DataFrame, log: DataFrame) -> DataFrame:
+def reconcile(sheets: DataFrame, readings: DataFrame, log: DataFrame) -> DataFrame:
     """Each day's reported flow and producing hours beside the sensors' mean rate and the logged downtime."""
     # One bit for each of the day's 48 half-hours, so that repeated log rows count once.
     half_hour_bit = F.expr("shiftleft(1L, hour(window_start) * 2 + int(minute(window_start) >= 30))")
@@ -62,7 +66,7 @@ def reconcile(production: DataFrame, readings: DataFrame, log: DataFrame) -> Dat
     )
     difference = (F.col("mean_virtual_rate") - F.col("gross")).alias("rate_difference")
     return (
-        first_of_each_day(production, "gross", "time_prod")
+        daily_numbers(sheets, "gross", "time_prod")
         .join(daily_mean_rates(readings, "prod_date"), _DAY_KEY, "left")
         .join(downtime, _DAY_KEY, "left")
         .select(*_DAY_KEY, "gross", "time_prod", "mean_virtual_rate", difference, "shut_in_hours")

@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from liftwatch.schema import TIME_ORDER
 from liftwatch.settings import SEGMENT_ROWS
 
 # Segments grow once there would be more than this many, which bounds all that a timeline broadcasts.
@@ -38,12 +39,7 @@ class Timeline:
     has_cuts: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str] = ("well",),
-        order: Sequence[str] = ("reading_time", "reading_id"),
-    ) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str] = ("well",), order: Sequence[str] = TIME_ORDER) -> Timeline:
         """``order`` must be unique within a key. This counts the rows of each key to see which are long."""
         total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         size = max(SEGMENT_ROWS.of(rows.sparkSession), math.ceil((total or 0) / MAX_SEGMENTS))

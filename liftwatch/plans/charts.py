@@ -1,19 +1,23 @@
-"""Jobs that serve the slope charts."""
+"""Jobs that deliver the data behind the charts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from liftwatch.models.estimates import with_both_estimates
+from liftwatch.models.neighbours import pressure_model, rate_model
 from liftwatch.operators import charts
 from liftwatch.operators.blocks import by_plain_rule
 from liftwatch.operators.half_hours import window_slopes
+from liftwatch.schema import READING
 from liftwatch.sources.storage import materialise, output_folder
-from liftwatch.sources.tables import read_readings, read_table
+from liftwatch.sources.tables import read_readings, read_statuses, read_table
 
 
-def slope_chart_payload(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def slope_chart_payload(spark: SparkSession, data_dir: str, *, status_path: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Per well and day, the ordered slope series and the event bands. Also writes each row as a JSON document."""
-    payloads = materialise(charts.daily_payloads(_slopes(spark, data_dir), _blocks(spark, data_dir)))
+    payloads = materialise(charts.daily_payloads(_slopes(spark, data_dir), _blocks(spark, data_dir, status_path)))
     folder = output_folder(spark, output_dir, "charts")
     charts.as_documents(payloads).write.mode("overwrite").json(f"{folder}/charts.json")
     return payloads
@@ -24,15 +28,24 @@ def zoom_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.slopes_in_view(read_table(spark, data_dir, "zoom_requests"), _slopes(spark, data_dir))
 
 
-def zoom_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def zoom_bands(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """For every zoom request, the events in view and where their labels stand."""
     requests = read_table(spark, data_dir, "zoom_requests")
-    return charts.bands_in_view(requests, _slopes(spark, data_dir), _blocks(spark, data_dir))
+    return charts.bands_in_view(requests, _slopes(spark, data_dir), _blocks(spark, data_dir, status_path))
+
+
+def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed reading's reported pressure and rate beside their estimates, for the charts that compare them."""
+    readings = read_readings(spark, data_dir).withColumn("reported_rate", F.col("virtual_rate"))
+    estimated = with_both_estimates(readings, pressure_model(spark, data_dir), rate_model(spark, data_dir))
+    return estimated.where(F.col("reading_time").isNotNull()).select(
+        *READING, "discharge_psi", "pressure_estimate", F.col("reported_rate").alias("virtual_rate"), "rate_estimate"
+    )
 
 
 def _slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_slopes(read_readings(spark, data_dir))
 
 
-def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_plain_rule(read_table(spark, data_dir, "status_log"))
+def _blocks(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
+    return by_plain_rule(read_statuses(spark, data_dir, status_path))

@@ -1,6 +1,6 @@
 """What the chart jobs return, as DuckDB SQL for the tests."""
 
-from liftwatch.plans.shared_sql import PLAIN_BLOCKS, SLOPE_LIST, each, half_hours
+from liftwatch.plans.shared_sql import PLAIN_BLOCKS, SLOPE_LIST, TIMED, each, half_hours, pressure_estimates, rate_estimates
 from liftwatch.schema import SLOPES
 
 _BANDS = f"(select * from {PLAIN_BLOCKS} where dominant_status <> 'Running')"
@@ -32,3 +32,8 @@ ZOOM_BANDS = f"""
         select request_id, count(*) as n_points, max(greatest({SLOPE_LIST})) as peak from ({ZOOM_SLOPES}) group by all
     ) using (request_id)
     where {_UNBOUNDED} or (group_end >= zoom_start and group_start <= zoom_end)"""
+
+ESTIMATE_CHART_SERIES = f"""
+    select reading_id, well, reading_time, discharge_psi, p.estimate as pressure_estimate, virtual_rate,
+        r.estimate as rate_estimate
+    from {TIMED} join {pressure_estimates()} p using (reading_id) join {rate_estimates()} r using (reading_id)"""

@@ -9,7 +9,7 @@ from liftwatch.models.estimates import classify_half_hours
 from liftwatch.models.neighbours import failure_model
 from liftwatch.operators import half_hours, rules
 from liftwatch.operators.labels import describe_codes, distinct_labels
-from liftwatch.operators.production import clean_production, with_watercut
+from liftwatch.operators.production import with_watercut
 from liftwatch.schema import HALF_HOUR_KEY
 from liftwatch.sources.storage import materialise
 from liftwatch.sources.tables import read_readings, read_table
@@ -24,8 +24,8 @@ def shut_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def watercut_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's reported water cut beside every half-hour of readings, flagged on days of pure water."""
     reported = half_hours.summarise(read_readings(spark, data_dir)).select(*HALF_HOUR_KEY)
-    production = clean_production(read_table(spark, data_dir, "daily_production"))
-    return with_watercut(reported, production).withColumn("full_watercut", rules.is_full_watercut())
+    sheets = read_table(spark, data_dir, "daily_production")
+    return with_watercut(reported, sheets).withColumn("full_watercut", rules.is_full_watercut())
 
 
 def window_failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:

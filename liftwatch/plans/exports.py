@@ -13,13 +13,12 @@ from liftwatch.models.neighbours import pressure_model, rate_model
 from liftwatch.operators.columns import nullify_empty_text
 from liftwatch.operators.identity import site_names
 from liftwatch.operators.labels import describe_labels, of_day, published_form, usable_rows
-from liftwatch.operators.timeline import Timeline
-from liftwatch.schema import HALF_HOUR_KEY, READING
+from liftwatch.schema import HALF_HOUR_KEY, READING, TIME_ORDER
 from liftwatch.sources.files import FORMATS, save_table
 from liftwatch.sources.prediction_files import read_predictions, write_predictions
 from liftwatch.sources.storage import materialise, output_folder
 from liftwatch.sources.tables import read_readings, read_table
-from liftwatch.sources.well_tables import read_per_well, write_per_well
+from liftwatch.sources.well_tables import read_numbered, read_per_well, write_per_well
 
 # The day that is cut out of the statuses unless another is chosen.
 REPORT_DAY = date(2025, 3, 30)
@@ -65,12 +64,11 @@ def well_identity_export(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def sorted_readings_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write each well's readings in time order and numbered, late ones in their place and untimed ones last."""
+    """Write each well's readings in time order, untimed ones last, and return each reading's place in its files."""
     readings = read_table(spark, data_dir, "pump_readings")
-    numbered = Timeline.of(readings).numbered("row_no").rows.select(*readings.columns, "row_no")
     path = f"{output_folder(spark, output_dir, 'sorted_readings')}/readings.parquet"
-    write_per_well(numbered, path, ["row_no"])
-    return read_per_well(spark, path, numbered.schema).select(*READING, "row_no")
+    write_per_well(readings, path, TIME_ORDER)
+    return read_numbered(spark, path, readings.schema, TIME_ORDER).select(*READING, "row_no")
 
 
 def table_format_roundtrip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftwatch.functions.cells import clean_name
 from liftwatch.operators.columns import one_row_each
 from liftwatch.sources import production_files, sensor_files
-from liftwatch.sources.delimited import header_of
+from liftwatch.sources.delimited import with_header
 from liftwatch.sources.rate_files import parse_flow_tests
 from liftwatch.sources.storage import materialise, output_folder, store
 from liftwatch.sources.tables import read_table
@@ -68,6 +68,6 @@ def header_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column name found in uploaded files, its cleaned form, and how many files use it."""
     texts = {"sensor": {"text": F.col("sensor_csv")}, "production": {"text": F.col("prod_csv")}}
     files = read_table(spark, data_dir, "uploads").select(one_row_each("file_kind", texts))
-    names = files.select("file_kind", F.explode(F.array_distinct(header_of(F.col("text")))).alias("raw_name"))
-    counted = names.dropna().groupBy("file_kind", "raw_name").agg(F.count("*").alias("n_files"))
+    names = with_header(files, "text").select("file_kind", F.explode(F.array_distinct("header")).alias("raw_name"))
+    counted = names.where(F.col("raw_name") != "").groupBy("file_kind", "raw_name").agg(F.count("*").alias("n_files"))
     return counted.select("file_kind", "raw_name", clean_name(F.col("raw_name")).alias("clean_name"), "n_files")

@@ -15,7 +15,7 @@ from liftwatch.sources.tables import read_flow_tests, read_readings, read_table
 
 def production_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-text production table as dates and numbers, with the first line of each day flagged."""
-    return production.flag_first_of_day(_production(spark, data_dir))
+    return production.flag_first_of_day(production.clean_production(read_table(spark, data_dir, "daily_production")))
 
 
 def daily_mean_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def observed_vs_virtual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_production_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's reported production beside what the sensors and the status log say about flow and downtime."""
-    log = read_table(spark, data_dir, "status_log")
-    return production.reconcile(_production(spark, data_dir), read_readings(spark, data_dir), log)
+    sheets, log = read_table(spark, data_dir, "daily_production"), read_table(spark, data_dir, "status_log")
+    return production.reconcile(sheets, read_readings(spark, data_dir), log)
 
 
 def observed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,3 @@ def observed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matched = salted_join(wells, summaries, ["file_name"], "left").fillna({"found": False, "n_tests": 0})
     return matched.select("well", *summaries.columns)
-
-
-def _production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return production.clean_production(read_table(spark, data_dir, "daily_production"))

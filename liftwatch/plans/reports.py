@@ -1,4 +1,7 @@
-"""Reports on the stored half-hour statuses. Rows without a time or a status are skipped, and repeats count."""
+"""Reports on the stored half-hour statuses. Rows without a time or a status are skipped, and repeats count.
+
+Each reads the status log, or the table at ``status_path``, such as the one that the main job wrote.
+"""
 
 from __future__ import annotations
 
@@ -7,81 +10,74 @@ from pyspark.sql import functions as F
 
 from liftwatch.operators import blocks, events
 from liftwatch.operators.labels import describe_labels, usable_rows
-from liftwatch.sources.tables import read_status_table, read_table, table_path
+from liftwatch.sources.tables import read_status_table, read_statuses, read_table, table_path
 from liftwatch.statuses import RUNNING, SHUT_IN
 
 
 def event_report_3h(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
-    """Each well's dominant status for every three hours. A missing or unusable table gives an empty report.
-
-    ``status_path`` names another status table than the log, such as the one that the main job wrote.
-    """
+    """Each well's dominant status for every three hours. A missing or unusable table gives an empty report."""
     return blocks.by_report_rule(read_status_table(spark, status_path or table_path(data_dir, "status_log")))
 
 
-def dominant_status_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_status_simple(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's commonest status per three hours, by the plain rule that the charts use."""
-    return blocks.by_plain_rule(_log(spark, data_dir))
+    return blocks.by_plain_rule(read_statuses(spark, data_dir, status_path))
 
 
-def dominant_status_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_status_majority(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's three-hour status by the rule that sets shut-ins aside and lets problems vote together."""
-    return blocks.by_majority_rule(_log(spark, data_dir)).drop("n_windows")
+    return blocks.by_majority_rule(read_statuses(spark, data_dir, status_path)).drop("n_windows")
 
 
-def detected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def detected_events(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Every three-hour block in which a well was mainly not running, with its display label."""
-    return events.labelled_events(_blocks(spark, data_dir))
+    return events.labelled_events(_blocks(spark, data_dir, status_path))
 
 
-def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_episodes(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Back-to-back events of one kind as episodes, so that a long stop or fault is one row."""
-    return events.episodes(_blocks(spark, data_dir))
+    return events.episodes(_blocks(spark, data_dir, status_path))
 
 
-def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_event_summary(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """How many three-hour events each well had per day, and their leading status."""
-    return events.daily_summary(_blocks(spark, data_dir))
+    return events.daily_summary(_blocks(spark, data_dir, status_path))
 
 
-def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_distribution(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's shares of dominant statuses, over all blocks and over its events only."""
-    return events.distribution(_blocks(spark, data_dir))
+    return events.distribution(_blocks(spark, data_dir, status_path))
 
 
-def majority_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def majority_status_distribution(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's shares of three-hour statuses under the majority rule."""
-    return events.distribution(blocks.by_majority_rule(_log(spark, data_dir)))
+    return events.distribution(blocks.by_majority_rule(read_statuses(spark, data_dir, status_path)))
 
 
-def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_summary(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """The advice text of each well's report, ordered by how often each problem dominated."""
-    return events.advice(_blocks(spark, data_dir))
+    return events.advice(_blocks(spark, data_dir, status_path))
 
 
-def fleet_attention_ranking(spark: SparkSession, data_dir: str, *, n_wells: int = 10) -> DataFrame:
+def fleet_attention_ranking(spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_wells: int = 10) -> DataFrame:
     """For each day, the wells with the most three-hour events: a work list for engineers."""
-    return events.attention_ranking(_blocks(spark, data_dir), n_wells)
+    return events.attention_ranking(_blocks(spark, data_dir, status_path), n_wells)
 
 
-def daily_problem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_problem_counts(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """How many half-hours each well spent per day on each status other than Running and Shut-in."""
-    problems = usable_rows(_log(spark, data_dir)).where(~F.col("status").isin(RUNNING, SHUT_IN))
+    problems = usable_rows(read_statuses(spark, data_dir, status_path)).where(~F.col("status").isin(RUNNING, SHUT_IN))
     days = problems.groupBy("well", F.to_date("window_start").alias("event_date"), "status")
     return days.agg(F.count("*").alias("n_windows"))
 
 
-def status_table_preview(spark: SparkSession, data_dir: str, *, n_rows: int = 500) -> DataFrame:
+def status_table_preview(spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_rows: int = 500) -> DataFrame:
     """The first rows of each well's status table, with code and advice. Tasks send on only their own first rows."""
     row_no = F.row_number().over(Window.partitionBy("well").orderBy("window_start", "status"))
-    first = usable_rows(_log(spark, data_dir)).withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
+    first = usable_rows(read_statuses(spark, data_dir, status_path)).withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
     described = describe_labels(first, read_table(spark, data_dir, "status_codes"))
     return described.select("well", "row_no", "window_start", "prediction", "status", "recommendation")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "status_log")
-
-
-def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.by_report_rule(_log(spark, data_dir))
+def _blocks(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
+    return blocks.by_report_rule(read_statuses(spark, data_dir, status_path))

@@ -13,7 +13,7 @@ from liftwatch.models.neighbours import STAGED_RATE_FEATURES, failure_model, pre
 from liftwatch.operators import blocks, events, half_hours
 from liftwatch.operators.identity import site_names
 from liftwatch.operators.labels import describe_codes, of_day
-from liftwatch.operators.production import clean_production, compare_with_flow_tests, with_watercut
+from liftwatch.operators.production import compare_with_flow_tests, with_watercut
 from liftwatch.operators.rules import full_override
 from liftwatch.plans.exports import REPORT_DAY
 from liftwatch.plans.grids import block_means, half_hour_grid
@@ -112,8 +112,7 @@ def slope_stage(readings: DataFrame, folder: str) -> DataFrame:
 def rules_stage(summary: DataFrame, data_dir: str, folder: str, day: date) -> DataFrame:
     """Store and return the half-hour statuses; beside them, one day's, the three-hour blocks and their shares."""
     spark = summary.sparkSession
-    production = clean_production(read_table(spark, data_dir, "daily_production"))
-    judged = with_watercut(summary.where(half_hours.has_trend()), production)
+    judged = with_watercut(summary.where(half_hours.has_trend()), read_table(spark, data_dir, "daily_production"))
     classified = classify_half_hours(judged, failure_model(spark, data_dir), full_override())
     described = describe_codes(classified, read_table(spark, data_dir, "status_codes"))
     statuses = store(described.select(*HALF_HOUR_KEY, "prediction", "status"), f"{folder}/statuses.parquet")

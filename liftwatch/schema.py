@@ -16,6 +16,7 @@ TREND_CHANNELS = tuple(channel for channel in CHANNELS if channel != "frequency"
 SLOPES = tuple(f"{channel}_slope" for channel in TREND_CHANNELS)
 
 READING = ("reading_id", "well", "reading_time")
+TIME_ORDER = ("reading_time", "reading_id")
 HALF_HOUR_KEY = ("well", "window_start")
 BLOCK_KEY = ("well", "group_start")
 

@@ -7,26 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.functions.cells import first_line, split_cells, unquote
+from liftwatch.functions.cells import empty_as_null, first_line, split_cells
 from liftwatch.settings import SHUFFLE_PARTITIONS
 
 LINES_PER_PIECE = 500
 
 
-def header_of(text: Column) -> Column:
-    """The names on line 1, blank ones as null. A missing, empty or badly quoted line has no names."""
-    cells = split_cells(F.nullif(first_line(text), F.lit("")))
-    return F.coalesce(F.transform(cells, lambda cell: unquote(cell)), F.array())
-
-
 def with_header(files: DataFrame, text: str) -> DataFrame:
-    """Add the column ``header``."""
-    return files.withColumn("header", _once(header_of(F.col(text))))
+    """Add ``header``, the names on line 1. A missing, empty or badly quoted line has none."""
+    names = F.coalesce(split_cells(empty_as_null(F.col("header"))), F.array())
+    return files.withColumn("header", first_line(F.col(text))).withColumn("header", _once(names))
 
 
 def has_column(header: str) -> Column:
-    """Whether the file's header holds exactly this name; never null."""
-    return F.array_position("header", header) > 0
+    """Whether the file's header holds exactly this name."""
+    return F.array_contains("header", header)
 
 
 def absent_columns(headers: Mapping[str, str]) -> Column:
@@ -44,13 +39,8 @@ def read_lines(files: DataFrame, text: str, key: str, columns: Mapping[str, str
         F.lit(where) if isinstance(where, int) else F.array_position("header", where) for where in columns.values()
     ]
     lines = _numbered_lines(files.withColumn("places", F.array(*places).cast("array<int>")), text, key)
-    cells = {name: F.get("cells", F.col("places")[at] - 1) for at, name in enumerate(columns)}
-    return (
-        lines.where(F.col("fault").isNull())
-        .withColumns(cells)
-        .withColumns({name: unquote(F.col(name)) for name in columns})
-        .drop("places", "line", "cells", "fault")
-    )
+    cells = {name: empty_as_null(F.get("cells", F.col("places")[at] - 1)) for at, name in enumerate(columns)}
+    return lines.where(F.col("fault").isNull()).withColumns(cells).drop("places", "line", "cells", "fault")
 
 
 def dropped_lines(files: DataFrame, text: str, key: str) -> DataFrame:

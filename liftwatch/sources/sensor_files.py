@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import first_line, parse_number, parse_time, parse_time_strictly
-from liftwatch.operators.columns import require_columns
+from liftwatch.operators.columns import convert_columns, require_columns
 from liftwatch.schema import CHANNELS, DEFAULT_VALUES, SENSOR_HEADERS
 from liftwatch.sources import delimited
 from liftwatch.sources.files import file_format
@@ -23,7 +23,7 @@ def parse_readings(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
     With ``strict``, an unreadable time fails the job; otherwise it becomes null.
     """
     cells = delimited.read_lines(_accepted(uploads), "sensor_csv", "upload_id", SENSOR_HEADERS)
-    return cells.select("upload_id", "line_no", "well", *(_typed(name, F.col(name), strict) for name in SENSOR_HEADERS))
+    return _typed(cells.select("upload_id", "line_no", "well", *SENSOR_HEADERS), strict)
 
 
 def parse_with_defaults(uploads: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def parse_with_defaults(uploads: DataFrame) -> DataFrame:
     files = _accepted(uploads).withColumn("absent", delimited.absent_columns(_DEFAULTED_HEADERS))
     cells = delimited.read_lines(files, "sensor_csv", "upload_id", _DEFAULTED_HEADERS)
     values = [
-        F.when(F.array_contains("absent", name), default).otherwise(parse_number(F.col(name))).alias(name)
+        F.when(F.array_contains("absent", name), default).otherwise(F.col(name)).alias(name)
         for name, default in DEFAULT_VALUES.items()
     ]
-    return cells.select("upload_id", "line_no", *values)
+    return convert_columns(cells, list(DEFAULT_VALUES), parse_number).select("upload_id", "line_no", *values)
 
 
 def defaulted_columns(uploads: DataFrame) -> DataFrame:
@@ -78,11 +78,12 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """
     cells = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return cells.select(
+    named = cells.select(
         F.monotonically_increasing_id().alias("reading_id"),
         F.regexp_replace(file_name, r"(?i)\.csv\z", "").alias("well"),
-        *(_typed(name, F.col(header)) for name, header in SENSOR_HEADERS.items() if header in cells.columns),
+        *(F.col(header).alias(name) for name, header in SENSOR_HEADERS.items() if header in cells.columns),
     )
+    return _typed(named)
 
 
 def load_readings(spark: SparkSession, path: str, wells: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +113,7 @@ def _header_verdict() -> Column:
     )
 
 
-def _typed(name: str, cell: Column, strict: bool = False) -> Column:
-    if name == "reading_time":
-        return (parse_time_strictly if strict else parse_time)(cell).alias(name)
-    return (parse_number(cell) if name in CHANNELS else cell).alias(name)
+def _typed(cells: DataFrame, strict: bool = False) -> DataFrame:
+    if "reading_time" in cells.columns:
+        cells = convert_columns(cells, ["reading_time"], parse_time_strictly if strict else parse_time)
+    return convert_columns(cells, [name for name in CHANNELS if name in cells.columns], parse_number)

@@ -30,6 +30,11 @@ def read_flow_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return nullify_non_finite(read_table(spark, data_dir, "rate_logs"))
 
 
+def read_statuses(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
+    """The status log, or the status table that the caller names instead."""
+    return read_status_table(spark, status_path) if status_path else read_table(spark, data_dir, "status_log")
+
+
 def read_status_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored status table. One that is absent, empty or lacks a needed column has no rows."""
     columns = TABLES["status_log"]

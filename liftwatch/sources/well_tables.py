@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftwatch.operators.joins import lookup
 from liftwatch.settings import SHUFFLE_PARTITIONS
 from liftwatch.sources.files import WRITE_OPTIONS, file_format, fit_for, load_table
-from liftwatch.sources.storage import exists
+from liftwatch.sources.storage import exists, materialise
 
 WELL_FOLDER = "well_folder"
 
@@ -57,5 +58,19 @@ def read_per_well(spark: SparkSession, path: str, schema: StructType | str) -> D
     return load_table(spark, path, schema).drop(WELL_FOLDER)
 
 
+def read_numbered(spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]) -> DataFrame:
+    """A Parquet table that was written in a unique ``order``, with ``row_no``: each row's place in its well, from 1.
+
+    That is its place in its file plus the rows of the well's earlier files, so no row is sorted again.
+    """
+    placed = read_per_well(spark, path, schema).select("*", "_metadata.file_name", "_metadata.row_index")
+    starts = placed.where(F.col("row_index") == 0).select("well", "file_name", *order)
+    files = placed.groupBy("well", "file_name").count().join(starts, ["well", "file_name"])
+    so_far = F.sum("count").over(Window.partitionBy("well").orderBy(*map(F.asc_nulls_last, order)))
+    offsets = materialise(files.select("well", "file_name", (so_far - F.col("count")).alias("earlier_rows")))
+    row_no = (F.col("earlier_rows") + F.col("row_index") + 1).alias("row_no")
+    return lookup(placed, offsets, ["well", "file_name"]).select(*placed.columns[:-2], row_no)
+
+
 def _replacing_wells(rows: DataFrame) -> DataFrameWriter:
     return rows.write.partitionBy(WELL_FOLDER).mode("overwrite").option("partitionOverwriteMode", "dynamic")

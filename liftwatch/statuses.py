@@ -5,9 +5,11 @@ LOW_PI = "Low PI"
 SHUT_IN = "Shut-in"
 UNIDENTIFIED = "Unidentified"
 
+# The classifier knows the codes below this; the others come from rules.
+N_CLASSES = 10
+
 RUNNING_CODE = 0
 LOW_PI_CODE = 1
-LAST_MODEL_CODE = 9
 ELECTRICAL_PROBLEM_CODE = 10
 SHUT_IN_CODE = 11
 FULL_WATERCUT_CODE = 12

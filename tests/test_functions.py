@@ -39,13 +39,13 @@ def test_sheet_dates_lie_in_this_century(spark):
 
 
 def test_cells_are_split_outside_quotes(spark):
-    cases = {"a,,b": ["a", None, "b"], '"a,b","say ""x""","", c ': ["a,b", 'say "x"', None, " c "], 'a,"b': None}
-    check(spark, "string", lambda line: F.transform(cells.split_cells(line), lambda cell: cells.unquote(cell)), cases)
+    cases = {"a,,b": ["a", "", "b"], '"a,b","say ""x""","", c ': ["a,b", 'say "x"', "", " c "], 'a,"b': None}
+    check(spark, "string", cells.split_cells, cases)
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     line = '"' + 'a,""' * 50_000 + '",b'
-    check(spark, "string", lambda line: F.length(cells.unquote(cells.split_cells(line)[0])), {line: 150_000})
+    check(spark, "string", lambda line: F.length(cells.split_cells(line)[0]), {line: 150_000})
 
 
 def test_only_finite_values_survive(spark):
@@ -58,7 +58,7 @@ def test_closeness_grows_with_the_target(spark):
 
 
 def test_four_decimals(spark):
-    cases = {1234.5: "1234.5000", 0.0: "0.0000", -2.00006: "-2.0001", 1e7: "10000000.0000", None: None}
+    cases = {1234.5: "1234.5000", 0.0: "0.0000", -2.00006: "-2.0001", 1e15: f"{10**15}.0000", None: None}
     check(spark, "double", numbers.four_decimals, cases)
 
 
