@@ -73,12 +73,13 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
-        command.add_argument("--result", help="a .parquet or .csv path for the result; without it, a few rows are shown")
+        command.add_argument("--result", help="a .parquet or .csv path for the result, in place of a preview")
         command.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
         hints = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, hints[parameter.name]))
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **_option(parameter, hints[parameter.name]))
     return parser
 
 

@@ -40,10 +40,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def sum_of(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 

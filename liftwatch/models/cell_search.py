@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -25,10 +25,11 @@ from liftwatch.sources.storage import materialise
 # These two bound the sample, the tree and the table of cells, which are all that is broadcast.
 MAX_DEPTH = 16
 SAMPLES_PER_CELL = 16
+_MIN_SAMPLES = 4096
 # The ranks, by nearness, of the other cells that a point visits in each pass.
 PASSES = (range(0, 16), range(16, 256), range(256, 2**MAX_DEPTH))
 # A task takes at most this many cells' worth of examples, and as many points.
-_CELLS_PER_TASK = 4
+_CELLS_PER_TASK = 16
 _TASK = ("cell", "lane", "shard")
 
 
@@ -39,47 +40,88 @@ def neighbours_type(examples: DataFrame, fields: Sequence[str]) -> ArrayType:
 
 def search_by_cells(points: DataFrame, examples: DataFrame, search: Search, fields: Sequence[str]) -> DataFrame:
     """Add ``neighbours`` to distinct points without null features."""
-    examples = materialise(_without_surplus_copies(examples, search))
-    cuts = _fit_cuts(examples, search)
-
-    @F.arrow_udf("bigint")
-    def cell_of(features: pa.Array) -> pa.Array:
-        return pa.array(cuts.locate(search.points(pa.RecordBatch.from_struct_array(features))))
-
-    home = cell_of(F.struct(*search.features))
-    examples = materialise(examples.withColumn("cell", home))
-    cells = points.sparkSession.sparkContext.broadcast(_describe_cells(examples, search).toArrow())
-
-    def cells_to_visit(ranks: range) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            router = CellRouter(cuts, cells.value, search)
-            for batch in batches:
-                yield router.cells(pa.RecordBatch.from_struct_array(batch), ranks)
-
-        return route(F.struct(*search.point_columns, "reach"))
-
+    cells = _Cells(examples, search)
     # Distance and order come first, so that neighbours from several cells merge by sorting.
     ranked = list(dict.fromkeys([DISTANCE, *search.order, *fields]))
     reach = F.coalesce(F.get("neighbours", search.k - 1)[DISTANCE], F.lit(math.inf))
-    at_home = materialise(points.withColumns({"cell": home, "reach": F.lit(math.inf)}))
-    best, settled = _merge(_visit(at_home, examples, search, ranked), search), []
+
+    at_home = materialise(points.withColumns({"cell": cells.own_cell(), "reach": F.lit(math.inf)}))
+    best, settled = _merge(cells.visit(at_home, ranked), search), []
     for ranks in PASSES:
-        if ranks.start >= cells.value.num_rows:
+        if ranks.start >= cells.count:
             break
-        planned = materialise(best.withColumn("reach", reach).withColumn("cells", cells_to_visit(ranks)))
+        planned = materialise(best.withColumn("reach", reach).withColumn("cells", cells.within_reach(ranks)))
         unsettled = planned.where(F.size("cells") > 0)
         if unsettled.isEmpty():
             best = planned.select(*best.columns)
             break
         settled.append(planned.where(F.size("cells") == 0).select(*best.columns))
         probes = unsettled.select(*search.point_columns, F.explode("cells").alias("cell"), "reach")
-        best = _merge(_visit(probes, examples, search, ranked).unionByName(unsettled.select(*best.columns)), search)
+        best = _merge(cells.visit(probes, ranked).unionByName(unsettled.select(*best.columns)), search)
 
     wanted = F.transform("neighbours", lambda found: F.struct(*(found[name].alias(name) for name in fields)))
     return reduce(DataFrame.unionByName, settled, best).withColumn("neighbours", wanted)
 
 
+class _Cells:
+    """The examples, stored with their cells."""
+
+    def __init__(self, examples: DataFrame, search: Search):
+        thinned = materialise(_without_surplus_copies(examples, search))
+        self._spark, self._search, self._cuts = examples.sparkSession, search, _fit_cuts(thinned, search)
+        self._examples = materialise(thinned.withColumn("cell", self.own_cell()))
+        described = _describe_cells(self._examples, search).toArrow()
+        self._described, self.count = self._spark.sparkContext.broadcast(described), described.num_rows
+
+    def own_cell(self) -> Column:
+        cuts, search = self._cuts, self._search
+
+        @F.arrow_udf("bigint")
+        def locate(features: pa.Array) -> pa.Array:
+            return pa.array(cuts.locate(search.points(pa.RecordBatch.from_struct_array(features))))
+
+        return locate(F.struct(*search.features))
+
+    def within_reach(self, ranks: range) -> Column:
+        cuts, search, described = self._cuts, self._search, self._described
+
+        @F.arrow_udf("array<bigint>")
+        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            router = CellRouter(cuts, described.value, search)
+            for batch in batches:
+                yield router.cells(pa.RecordBatch.from_struct_array(batch), ranks)
+
+        return route(F.struct(*search.point_columns, "reach"))
+
+    def visit(self, probes: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Search each probe's cell. A crowded cell has its probes dealt into lanes and its examples into shards."""
+        search = self._search
+        parts = F.ceil(F.count("*") / (_CELLS_PER_TASK * CELL_EXAMPLES.of(self._spark)))
+        lanes = probes.groupBy("cell").agg(parts.alias("lanes"))
+        shards = self._examples.groupBy("cell").agg(parts.alias("shards"))
+        layout = F.broadcast(lanes.join(shards, "cell", "left").fillna(1))
+
+        def deal(rows: DataFrame, identity: Sequence[str], into_one: str, into_every: str) -> GroupedData:
+            return (
+                rows.join(layout, "cell")
+                .withColumn(into_one, F.pmod(F.xxhash64(*identity), f"{into_one}s"))
+                .withColumn(into_every, F.explode(F.sequence(F.lit(0), F.col(f"{into_every}s") - 1)))
+                .drop("lanes", "shards")
+                .repartition(SHUFFLE_PARTITIONS.of(self._spark), *_TASK)
+                .groupBy(*_TASK)
+            )
+
+        def search_cell(asking: pa.Table, known: pa.Table) -> pa.Table:
+            found = Finder(known, search).neighbours(asking, fields, asking["reach"].to_numpy())
+            return asking.select(search.point_columns).append_column("neighbours", found)
+
+        found = StructField("neighbours", neighbours_type(self._examples, fields))
+        schema = StructType([*probes.select(*search.point_columns).schema, found])
+        asking = deal(probes, search.point_columns, into_one="lane", into_every="shard")
+        known = deal(self._examples, search.order, into_one="shard", into_every="lane")
+        return asking.cogroup(known).applyInArrow(search_cell, schema)
+
+
 def _without_surplus_copies(examples: DataFrame, search: Search) -> DataFrame:
     """Of many examples at one point, such as stopped pumps, only the first few can ever be a neighbour.
 
@@ -97,7 +139,7 @@ def _without_surplus_copies(examples: DataFrame, search: Search) -> DataFrame:
 def _fit_cuts(examples: DataFrame, search: Search) -> Cuts:
     n_examples = examples.count()
     depth = min(MAX_DEPTH, (n_examples // CELL_EXAMPLES.of(examples.sparkSession)).bit_length())
-    stride = math.ceil(n_examples / (SAMPLES_PER_CELL * 2 ** max(depth, 8)))
+    stride = math.ceil(n_examples / max(SAMPLES_PER_CELL * 2**depth, _MIN_SAMPLES))
     sample = examples.where(F.pmod(F.xxhash64(*search.order), F.lit(stride)) == 0).select(*search.features)
     return Cuts.fit(search.points(sample.toArrow()), depth)
 
@@ -110,27 +152,6 @@ def _describe_cells(examples: DataFrame, search: Search) -> DataFrame:
     return examples.groupBy("cell").agg(*described)
 
 
-def _visit(probes: DataFrame, examples: DataFrame, search: Search, fields: Sequence[str]) -> DataFrame:
-    """Search each probe's cell. A crowded cell has its probes dealt into lanes and its examples into shards."""
-    spark = probes.sparkSession
-    parts = F.ceil(F.count("*") / (_CELLS_PER_TASK * CELL_EXAMPLES.of(spark)))
-    lanes, shards = probes.groupBy("cell").agg(parts.alias("lanes")), examples.groupBy("cell").agg(parts.alias("shards"))
-    layout = F.broadcast(materialise(lanes.join(shards, "cell", "left").fillna(1)))
-
-    def deal(rows: DataFrame, identity: Sequence[str], one: str, every: str):
-        dealt = rows.join(layout, "cell").withColumn(one, F.pmod(F.xxhash64(*identity), f"{one}s"))
-        copied = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        return copied.drop("lanes", "shards").repartition(SHUFFLE_PARTITIONS.of(spark), *_TASK).groupBy(*_TASK)
-
-    def search_cell(asking: pa.Table, known: pa.Table) -> pa.Table:
-        found = Finder(known, search).neighbours(asking, fields, asking["reach"].to_numpy())
-        return asking.select(search.point_columns).append_column("neighbours", found)
-
-    schema = StructType([*probes.select(*search.point_columns).schema]).add("neighbours", neighbours_type(examples, fields))
-    grouped = deal(probes, search.point_columns, "lane", "shard").cogroup(deal(examples, search.order, "shard", "lane"))
-    return grouped.applyInArrow(search_cell, schema)
-
-
 def _merge(found: DataFrame, search: Search) -> DataFrame:
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, search.k)
     return found.groupBy(*search.point_columns).agg(nearest.alias("neighbours"))

@@ -37,7 +37,8 @@ def cluster_slopes(slopes: DataFrame, examples: DataFrame, iterations: int = 10)
         points.unpersist()
 
     schema = ", ".join(["cluster_code int", "n_windows bigint", *(f"{name}_centre double" for name in TREND_CHANNELS)])
-    return slopes.sparkSession.createDataFrame([(code, sizes.get(code, 0), *at) for code, at in centres.items()], schema)
+    clusters = [(code, sizes.get(code, 0), *centre) for code, centre in centres.items()]
+    return slopes.sparkSession.createDataFrame(clusters, schema)
 
 
 def _means(points: DataFrame, code: Column) -> tuple[Centres, dict[int, int]]:

@@ -86,7 +86,8 @@ class CellRouter:
         occupied = cells["cell"].to_numpy()
         low = np.full((len(cuts.axes), len(search.features)), np.inf)
         high = -low
-        low[occupied], high[occupied] = (search.points(pa.Table.from_struct_array(cells[end])) for end in ("low", "high"))
+        low[occupied] = search.points(pa.Table.from_struct_array(cells["low"]))
+        high[occupied] = search.points(pa.Table.from_struct_array(cells["high"]))
         self._boxes = Boxes(low, high)
         if search.apart:
             self._owner_names = pc.unique(cells["owner"].drop_null())

@@ -65,12 +65,19 @@ class NeighbourModel:
 
 
 def pressure_model(spark: SparkSession, data_dir: str) -> NeighbourModel:
-    return NeighbourModel(read_table(spark, data_dir, "pressure_examples"), PRESSURE_FEATURES, "discharge_psi")
+    return NeighbourModel(_examples(spark, data_dir, "pressure_examples"), PRESSURE_FEATURES, "discharge_psi")
 
 
 def rate_model(spark: SparkSession, data_dir: str, features: tuple[str, ...] = RATE_FEATURES) -> NeighbourModel:
-    return NeighbourModel(read_table(spark, data_dir, "rate_examples"), features, "rate")
+    return NeighbourModel(_examples(spark, data_dir, "rate_examples"), features, "rate")
 
 
 def failure_model(spark: SparkSession, data_dir: str) -> NeighbourModel:
-    return NeighbourModel(read_table(spark, data_dir, "failure_examples"), SLOPES, "failure")
+    return NeighbourModel(_examples(spark, data_dir, "failure_examples"), SLOPES, "failure")
+
+
+def _examples(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    examples = read_table(spark, data_dir, table)
+    if examples.isEmpty():
+        raise ValueError(f"The table {table} in {data_dir} has no examples")
+    return examples

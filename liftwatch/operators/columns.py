@@ -60,7 +60,7 @@ def conform(rows: DataFrame, types: Mapping[str, str], defaults: Mapping[str, fl
 
 def clean_column_names(rows: DataFrame) -> DataFrame:
     """Lower case, with underscores for spaces."""
-    return rows.toDF(*("_".join(name.lower().split(" ")) for name in rows.columns))
+    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
 
 
 def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:

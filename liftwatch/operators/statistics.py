@@ -1,13 +1,14 @@
-"""Descriptive statistics of the channels. Each is one aggregation with a fixed-size state per group."""
+"""Descriptive statistics of the channels. Each comes from one aggregation with a fixed-size state per group."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.operators.columns import measure_columns, one_row_each, require_columns
+from liftwatch.operators.joins import lookup
 
 STATISTICS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 # Approximate quantiles miss their rank by at most one in this many values.
@@ -44,3 +45,17 @@ def approximate_quantiles(readings: DataFrame, channels: Sequence[str], quantile
     estimates = (F.col("estimates")[at].alias(name) for at, name in enumerate(quantiles))
     by_channel = readings.groupBy("well").agg(one_row_each("channel", sketches))
     return by_channel.where(F.col("n") > 0).select("well", "channel", "n", *estimates)
+
+
+def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_z``: deviations from the well's mean, in standard deviations. A constant column gives 0."""
+    scales = readings.groupBy("well").agg(
+        *(F.avg(name).alias(f"_mean_{name}") for name in columns),
+        *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias(f"_std_{name}") for name in columns),
+    )
+
+    def score(name: str) -> Column:
+        scaled = F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_std_{name}")
+        return F.when(F.col(name).isNotNull(), F.coalesce(scaled, F.lit(0.0))).alias(f"{name}_z")
+
+    return lookup(readings, scales, ["well"]).select(*readings.columns, *map(score, columns))

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwatch.schema import TIME_ORDER
-from liftwatch.settings import SEGMENT_ROWS
+from liftwatch.settings import SEGMENT_ROWS, SHUFFLE_PARTITIONS
 
+# Segments are dealt to partitions by hash, which is only even if each gets several.
+SEGMENTS_PER_PARTITION = 8
 # Segments grow once there would be more than this many, which bounds all that a timeline broadcasts.
 MAX_SEGMENTS = 65_536
-# A segment ends at every so-manieth sampled row, and so holds at least this many rows.
+# A segment spans this many sampled rows, so it never has fewer rows than that.
 SAMPLES_PER_SEGMENT = 32
 
 Aggregate = Callable[[Column], Column]
@@ -40,12 +42,18 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("well",), order: Sequence[str] = TIME_ORDER) -> Timeline:
-        """``order`` must be unique within a key. This counts the rows of each key to see which are long."""
-        total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        size = max(SEGMENT_ROWS.of(rows.sparkSession), math.ceil((total or 0) / MAX_SEGMENTS))
-        if (longest or 0) <= size:
+        """``order`` must be unique within a key.
+
+        This counts the rows of each key. A key is long if it alone would overfill a shuffle partition.
+        """
+        spark = rows.sparkSession
+        total, longest = (n or 0 for n in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
+        fair_share = total // SHUFFLE_PARTITIONS.of(spark)
+        size = max(SEGMENT_ROWS.of(spark), fair_share // SEGMENTS_PER_PARTITION, total // MAX_SEGMENTS)
+        if longest <= max(size, fair_share):
             return cls(rows, tuple(keys), tuple(order), has_cuts=False)
-        return cls(_cut(rows, list(keys), order, size, longest), tuple(keys), tuple(order), has_cuts=True)
+        ends = _segment_ends(rows, keys, order, size).where(F.size("_ends") >= fair_share // (2 * size))
+        return cls(_cut(rows, keys, order, ends, 2 * longest // size), tuple(keys), tuple(order), has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -139,18 +147,22 @@ def _sort_key(order: Sequence[str]) -> Column:
     return F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts)))
 
 
-def _cut(rows: DataFrame, keys: list[str], order: Sequence[str], size: int, longest: int) -> DataFrame:
-    """Add ``_segment``. The sample goes by hash, so a retried task finds the same cuts."""
+def _segment_ends(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Per key, the sort keys of about every ``size``-th row. The sample goes by hash, so a retry finds the same."""
     sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(max(1, size // SAMPLES_PER_SEGMENT))) == 0
     sample = rows.where(sampled).select(*keys, _sort_key(order).alias("_end"))
-    ends = (
+    return (
         sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_end")))
         .where(F.col("_place") % SAMPLES_PER_SEGMENT == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_end")).alias("_ends"))
     )
-    located = rows.join(F.broadcast(ends), keys, "left").withColumn("_segment", F.lit(0))
-    for power in reversed(range((2 * longest // size).bit_length())):
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ends: DataFrame, n_segments: int) -> DataFrame:
+    """Add ``_segment``, the number of the key's ends that lie before the row, by a binary search."""
+    located = rows.join(F.broadcast(ends), list(keys), "left").withColumn("_segment", F.lit(0))
+    for power in reversed(range(n_segments.bit_length())):
         further = F.col("_segment") + 2**power
         beyond = F.get("_ends", further - 1) < _sort_key(order)
         located = located.withColumn("_segment", F.when(beyond, further).otherwise(F.col("_segment")))

@@ -15,7 +15,9 @@ from liftwatch.sources.storage import materialise, output_folder
 from liftwatch.sources.tables import read_readings, read_statuses, read_table
 
 
-def slope_chart_payload(spark: SparkSession, data_dir: str, *, status_path: str | None = None, output_dir: str | None = None) -> DataFrame:
+def slope_chart_payload(
+    spark: SparkSession, data_dir: str, *, status_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Per well and day, the ordered slope series and the event bands. Also writes each row as a JSON document."""
     payloads = materialise(charts.daily_payloads(_slopes(spark, data_dir), _blocks(spark, data_dir, status_path)))
     folder = output_folder(spark, output_dir, "charts")

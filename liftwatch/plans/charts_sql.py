@@ -1,6 +1,14 @@
 """What the chart jobs return, as DuckDB SQL for the tests."""
 
-from liftwatch.plans.shared_sql import PLAIN_BLOCKS, SLOPE_LIST, TIMED, each, half_hours, pressure_estimates, rate_estimates
+from liftwatch.plans.shared_sql import (
+    PLAIN_BLOCKS,
+    SLOPE_LIST,
+    TIMED,
+    each,
+    half_hours,
+    pressure_estimates,
+    rate_estimates,
+)
 from liftwatch.schema import SLOPES
 
 _BANDS = f"(select * from {PLAIN_BLOCKS} where dominant_status <> 'Running')"

@@ -36,7 +36,8 @@ def window_failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's verdicts against the statuses that engineers logged, as a confusion table."""
-    compared = _classes(spark, data_dir).join(distinct_labels(read_table(spark, data_dir, "status_log")), list(HALF_HOUR_KEY))
+    labels = distinct_labels(read_table(spark, data_dir, "status_log"))
+    compared = _classes(spark, data_dir).join(labels, list(HALF_HOUR_KEY))
     table = compared.groupBy(F.col("status").alias("logged_status"), "prediction").agg(F.count("*").alias("n_windows"))
     return table.withColumn("share", F.col("n_windows") / F.sum("n_windows").over(Window.partitionBy("logged_status")))
 

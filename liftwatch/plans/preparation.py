@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from liftwatch.functions.numbers import count_of
 from liftwatch.functions.times import calendar_fields
 from liftwatch.models.neighbours import PRESSURE_FEATURES
-from liftwatch.operators.features import with_rolling_statistics, with_zscores
 from liftwatch.operators.filling import fill_gaps, imputed, with_well_means
+from liftwatch.operators.rolling import with_rolling_statistics
+from liftwatch.operators.statistics import with_zscores
 from liftwatch.operators.timeline import Timeline
 from liftwatch.schema import CHANNELS, READING
 from liftwatch.sources.tables import read_readings

@@ -59,7 +59,9 @@ def recommendation_summary(spark: SparkSession, data_dir: str, *, status_path: s
     return events.advice(_blocks(spark, data_dir, status_path))
 
 
-def fleet_attention_ranking(spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_wells: int = 10) -> DataFrame:
+def fleet_attention_ranking(
+    spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_wells: int = 10
+) -> DataFrame:
     """For each day, the wells with the most three-hour events: a work list for engineers."""
     return events.attention_ranking(_blocks(spark, data_dir, status_path), n_wells)
 
@@ -71,10 +73,13 @@ def daily_problem_counts(spark: SparkSession, data_dir: str, *, status_path: str
     return days.agg(F.count("*").alias("n_windows"))
 
 
-def status_table_preview(spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_rows: int = 500) -> DataFrame:
+def status_table_preview(
+    spark: SparkSession, data_dir: str, *, status_path: str | None = None, n_rows: int = 500
+) -> DataFrame:
     """The first rows of each well's status table, with code and advice. Tasks send on only their own first rows."""
+    log = usable_rows(read_statuses(spark, data_dir, status_path))
     row_no = F.row_number().over(Window.partitionBy("well").orderBy("window_start", "status"))
-    first = usable_rows(read_statuses(spark, data_dir, status_path)).withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
+    first = log.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
     described = describe_labels(first, read_table(spark, data_dir, "status_codes"))
     return described.select("well", "row_no", "window_start", "prediction", "status", "recommendation")
 

@@ -11,10 +11,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default 100, and live jobs need them again in every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-}
-
-# Live tables keep every half-hour open to late readings, so their state belongs on disk.
-STREAMING_SETTINGS = {
+    # Live tables keep every half-hour open to late readings, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,7 +22,7 @@ STREAMING_SETTINGS = {
 def job_session(name: str) -> SparkSession:
     """The session for a submitted job. Whatever ``spark-submit`` or the cluster has set comes first."""
     conf = SparkConf().setAppName(name)
-    for key, value in {**SETTINGS, **STREAMING_SETTINGS}.items():
+    for key, value in SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 

@@ -18,13 +18,13 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is divided among tasks.
-SEGMENT_ROWS = Setting("spark.liftwatch.segmentRows", 65_536)
+# A large key is divided among tasks, in pieces of no fewer rows than this.
+SEGMENT_ROWS = Setting("spark.liftwatch.segmentRows", 8_192)
 # A lookup table up to this size is broadcast; a larger one is joined by a salted shuffle.
 BROADCAST_BYTES = Setting("spark.liftwatch.broadcastBytes", 64 * 1024 * 1024)
 # Up to this many examples are broadcast for a neighbour search; more are divided into cells.
 BROADCAST_EXAMPLES = Setting("spark.liftwatch.broadcastExamples", 65_536)
 # The number of examples that such a cell should hold.
-CELL_EXAMPLES = Setting("spark.liftwatch.cellExamples", 32_768)
+CELL_EXAMPLES = Setting("spark.liftwatch.cellExamples", 8_192)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from contextlib import closing
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 _FINISHED = "_FINISHED"
 
@@ -20,6 +23,10 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/liftwatch/{purpose}-{uuid.uuid4().hex}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -60,7 +67,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose for a job's output, or a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/liftwatch/{job}-{uuid.uuid4().hex}"
+    folder = chosen.rstrip("/") if chosen else _new_folder(spark, job)
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -74,7 +83,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     The table gets a new folder of its own, which is removed when the application ends.
     """
-    path = output_folder(rows.sparkSession, None, "work")
+    path = _new_folder(rows.sparkSession, "work")
     stored = store(rows, path)
     file_system, hadoop_path = _resolve(rows.sparkSession, path)
     file_system.deleteOnExit(hadoop_path)

@@ -38,8 +38,8 @@ class UploadStore:
         """Store a load's files, unchanged, wherever they are newer than the stored ones."""
         each_file = one_row_each("file_kind", {name: {"text": F.col(name)} for name in _TEXT_COLUMNS})
         files = accepted(uploads).select("well", "upload_id", "uploaded_at", each_file).dropna(subset="text")
-        newer = superseding(files, self.table.read(), *_KEY).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
-        self.table.write(max(self.table.batches(), default=-1) + 1, newer)
+        measured = files.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+        self.table.write(max(self.table.batches(), default=-1) + 1, superseding(measured, self.table.read(), *_KEY))
 
     def current(self, text_column: str) -> DataFrame:
         """Each well's current ``sensor_csv`` or ``prod_csv``, in the shape of an upload."""

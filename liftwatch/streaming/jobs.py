@@ -24,7 +24,8 @@ from liftwatch.streaming.uploads import live_upload_tables
 
 def stream_window_slopes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the half-hour slopes current while readings stream in, correcting them when late ones come."""
-    return replay(spark, data_dir, "pump_readings", readings.live_slopes, output_folder(spark, output_dir, "live_slopes"))
+    folder = output_folder(spark, output_dir, "live_slopes")
+    return replay(spark, data_dir, "pump_readings", readings.live_slopes, folder)
 
 
 def stream_shut_in_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -13,28 +13,37 @@ from liftwatch.sources.batch_table import BatchTable
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Spark's checkpoint replays an interrupted batch under its old number, and a `BatchTable` then
+    """``handle`` gets each batch's new or changed rows and writes ``tables``, from which ``read`` serves.
+
+    Spark's checkpoint replays an interrupted batch under its old number, and a `BatchTable` then
     overwrites that batch. So a stopped query resumes without losing or doubling rows.
     """
 
-    writer: DataStreamWriter
+    changes: DataFrame
+    folder: str
+    handle: Callable[[DataFrame, int], None]
+    tables: Sequence[BatchTable]
     read: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._writer().trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._writer().trigger(availableNow=True).start().awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the batches so far, which keeps reading fast. Call it now and then, while the query is stopped."""
+        for table in self.tables:
+            table.compact()
 
-def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``handle``."""
-    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    def _writer(self) -> DataStreamWriter:
+        updates = self.changes.writeStream.outputMode("update")
+        return updates.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.handle)
 
 
-def upserting(changes: DataFrame, folder: str, keys: Sequence[str] = ()) -> LiveTable:
-    """Store a stream's rows: in place of earlier ones with the same keys, or without keys, beside them."""
+def upserting(changes: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
+    """Store a stream's rows in place of earlier ones with the same keys."""
     table = BatchTable(changes.sparkSession, f"{folder}/table", changes.schema, keys)
-    return LiveTable(each_batch(changes, folder, lambda rows, batch: table.write(batch, rows)), table.read)
+    return LiveTable(changes, folder, lambda rows, batch: table.write(batch, rows), [table], table.read)

@@ -17,7 +17,7 @@ from liftwatch.operators.labels import describe_codes
 from liftwatch.operators.rules import DRIVE_CHANNELS, GAUGE_CHANNELS, shut_in_conditions
 from liftwatch.schema import CHANNELS, HALF_HOUR_KEY
 from liftwatch.sources.batch_table import BatchTable
-from liftwatch.streaming.live import LiveTable, each_batch, upserting
+from liftwatch.streaming.live import LiveTable, upserting
 
 
 def live_slopes(readings: DataFrame, folder: str) -> LiveTable:
@@ -44,7 +44,7 @@ def live_statuses(readings: DataFrame, folder: str, failure: NeighbourModel, cod
         classified = failure.classify(changed, [or_zero(F.col(name)) for name in failure.features])
         table.write(batch, describe_codes(classified, codes))
 
-    return LiveTable(each_batch(half_hours.window_slopes(nullify_non_finite(readings)), folder, classify), table.read)
+    return LiveTable(half_hours.window_slopes(nullify_non_finite(readings)), folder, classify, [table], table.read)
 
 
 def live_rate_estimates(readings: DataFrame, folder: str, rate: NeighbourModel) -> LiveTable:
@@ -55,7 +55,7 @@ def live_rate_estimates(readings: DataFrame, folder: str, rate: NeighbourModel)
     def estimate(arrived: DataFrame, batch: int) -> None:
         table.write(batch, meter_rate(nullify_non_finite(arrived), rate, "rate_estimate"))
 
-    return LiveTable(each_batch(readings, folder, estimate), table.read)
+    return LiveTable(readings, folder, estimate, [table], table.read)
 
 
 def live_latest_values(readings: DataFrame, folder: str) -> LiveTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from liftwatch.sources.tables import read_table, table_path
 from liftwatch.streaming.live import LiveTable
 
 N_LOADS = 3
+MIN_FILES = 4 * N_LOADS
 MAX_BATCH_FILES = 10_000
 
 # Sets up a live table for a stream, in a folder.
@@ -32,16 +34,18 @@ def split_into_loads(rows: DataFrame, arrival: Column, n_loads: int) -> list[Dat
 def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str) -> DataFrame:
     """Stream an input table, in any order, through a job and return the job's table.
 
-    A table of many files is streamed where it lies, some files at a time. One with too few files for
-    that is cut into loads: by its id, or by a hash of its rows if it has none.
+    A batch consists of whole files. A table of many files is streamed where it lies; one with too
+    few is first copied into smaller ones.
     """
-    rows = read_table(spark, data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < N_LOADS:
-        has_id = rows.columns[0].endswith("_id")
-        return replay_in_order(rows, F.col(rows.columns[0]) if has_id else F.xxhash64(*rows.columns), job, folder)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", min(n_files // N_LOADS, MAX_BATCH_FILES))
-    live = job(reader.parquet(table_path(data_dir, table)), folder)
+    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < MIN_FILES:
+        path = f"{folder}/inbox"
+        if "inbox" not in finished_folders(spark, folder):
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_FILES)).parquet(path, mode="overwrite")
+            mark_finished(spark, path)
+    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    batch_files = min(math.ceil(n_files / N_LOADS), MAX_BATCH_FILES)
+    live = job(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_files).parquet(path), folder)
     live.catch_up()
     return live.read()
 

@@ -19,7 +19,7 @@ from liftwatch.operators.joins import lookup
 from liftwatch.operators.timeline import Timeline
 from liftwatch.schema import CHANNELS, HALF_HOUR_KEY
 from liftwatch.sources.batch_table import BatchTable
-from liftwatch.streaming.live import LiveTable, each_batch
+from liftwatch.streaming.live import LiveTable
 
 GRACE = timedelta(minutes=10)
 
@@ -48,7 +48,7 @@ def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta =
             clocked.unpersist()
         published.write(batch, _as_means(state.read_last_batch().where(is_sealed)))
 
-    return LiveTable(each_batch(readings, folder, seal), published.read)
+    return LiveTable(readings, folder, seal, [published, set_aside], published.read)
 
 
 def late_readings(readings: DataFrame, folder: str) -> BatchTable:

@@ -10,7 +10,7 @@ from liftwatch.functions.times import DAY, clock_time, interval
 from liftwatch.operators import blocks
 from liftwatch.schema import BLOCK_KEY
 from liftwatch.sources.batch_table import BatchTable
-from liftwatch.streaming.live import LiveTable, each_batch
+from liftwatch.streaming.live import LiveTable
 
 _REPORT = "well string, group_start timestamp_ntz, dominant_status string, non_running_count bigint"
 
@@ -25,7 +25,7 @@ def live_report(log: DataFrame, folder: str) -> LiveTable:
         counts.write(batch, changed)
         report.write(batch, blocks.report_from_tally(_same_days(counts.read(), counts.read_last_batch())))
 
-    return LiveTable(each_batch(changes, folder, refresh), report.read)
+    return LiveTable(changes, folder, refresh, [counts, report], report.read)
 
 
 def _same_days(stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from liftwatch.schema import HALF_HOUR_KEY
 from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.sensor_files import parse_readings
 from liftwatch.sources.upload_store import accepted, superseding
-from liftwatch.streaming.live import LiveTable, each_batch
+from liftwatch.streaming.live import LiveTable
 
 _CHANNELS = ("discharge_psi", "virtual_rate")
 
@@ -24,7 +24,8 @@ def live_upload_tables(uploads: DataFrame, folder: str) -> LiveTable:
     """
     spark = uploads.sparkSession
     series = BatchTable(spark, f"{folder}/half_hours", _series(uploads).schema)
-    current = BatchTable(spark, f"{folder}/current", uploads.select("well", "upload_id", "uploaded_at").schema, ["well"])
+    stamps = uploads.select("well", "upload_id", "uploaded_at")
+    current = BatchTable(spark, f"{folder}/current", stamps.schema, ["well"])
 
     def refresh(arrived: DataFrame, batch: int) -> None:
         newer = superseding(accepted(arrived), current.read(before=batch), "well")
@@ -35,7 +36,7 @@ def live_upload_tables(uploads: DataFrame, folder: str) -> LiveTable:
         in_force = lookup(series.read(), current.read().select("upload_id"), ["upload_id"], "left_semi")
         return in_force.select(*series.schema.names)
 
-    return LiveTable(each_batch(uploads.drop("prod_csv"), folder, refresh), read)
+    return LiveTable(uploads.drop("prod_csv"), folder, refresh, [series, current], read)
 
 
 def _series(files: DataFrame) -> DataFrame:

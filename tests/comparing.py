@@ -31,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in expected.column_names:
         if not actual[name].equals(expected[name]):
-            wrong = np.flatnonzero([not _close(*pair) for pair in zip(actual[name].to_pylist(), expected[name].to_pylist())])
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            wrong = np.flatnonzero([not _close(*pair) for pair in pairs])
             assert not len(wrong), (
                 f"{len(wrong)} rows differ in {name}: "
                 f"{actual.take(wrong[:2]).to_pylist()}, expected {expected.take(wrong[:2]).to_pylist()}"

@@ -14,7 +14,13 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark():
     """Its zone skips an hour on 30 March 2025, which no clock time may notice."""
-    settings = {"spark.sql.session.timeZone": "Europe/Berlin", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
+    settings = {
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.log.level": "OFF",
+        "spark.driver.memory": "6g",
+        # Jobs this short end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     return local_session(4, **settings)
 
 

@@ -30,7 +30,8 @@ LEVELS = dict(zip(CHANNELS, (40, 50, 500, 1800, 190, 240, 0.3, 1200)))
 START = at("2025-03-29 21:00")
 
 _TIME_CELLS = ["3/30/2025 2:05", "03/30/2025 02:40", "2025-02-30 01:00:00", "2025-03-30", " 2025-03-30 01:00:00", "x"]
-_NUMBER_CELLS = ["", "NA", "NaN", "inf", "1e999", " 4.5 ", '"7.25"', "1.5E2", "-.5", "+3.", "1d", "0x1F", '"1,200"', '""']
+_NOT_NUMBERS = ["", '""', "NA", "NaN", "inf", "1e999", "1d", "0x1F", '"1,200"']
+_NUMBER_CELLS = [" 4.5 ", '"7.25"', "1.5E2", "-.5", "+3.", *_NOT_NUMBERS]
 _SHEET_CELLS = [None, "-", "S/I", "12,340\xa0", "100 %", "100.0009", "100.0011", "#DIV/0!", "12-15", "-3.5 ", "1.2.3"]
 _SHEET_DATES = ["29-Mar-25", "30-MAR-25", "30-mar-25", "07-Mar-99", "31-Feb-25", "30-Mar-25 ", "30-March-25", None]
 
@@ -116,19 +117,18 @@ def _flow_tests(rng: random.Random) -> list[dict]:
         gauges = {name: _value(rng, name) for name in MEASURED_CHANNELS}
         return dict.fromkeys(gauges, 0.0) if rng.random() < 0.35 else gauges
 
-    return [
-        {"well": rng.choice(WELLS), "reading_time": _mark(rng), "observed_rate": _value(rng, "virtual_rate"), **values()}
-        for _ in range(150)
-    ]
+    rates = (_value(rng, "virtual_rate") for _ in range(150))
+    return [dict(values(), well=rng.choice(WELLS), reading_time=_mark(rng), observed_rate=rate) for rate in rates]
 
 
 def _examples(rng: random.Random, name: str) -> list[dict]:
     """Every point comes three times with different labels, so that ties decide most searches."""
     _, *features, label = TABLES[name]
-    points = [
-        {feature: rng.gauss(0, 0.05) if feature in SLOPES else LEVELS[feature] * rng.uniform(0.8, 1.2) for feature in features}
-        for _ in range(15)
-    ]
+
+    def value(feature: str) -> float:
+        return rng.gauss(0, 0.05) if feature in SLOPES else LEVELS[feature] * rng.uniform(0.8, 1.2)
+
+    points = [{feature: value(feature) for feature in features} for _ in range(15)]
     ids = rng.sample(range(1000), 3 * len(points))
     labels = (rng.choice([0, 0, 1, 1, 2, 9]) if label == "failure" else rng.uniform(500, 2500) for _ in ids)
     return [{"example_id": number, **point, label: value} for number, point, value in zip(ids, points * 3, labels)]
@@ -140,11 +140,12 @@ def _file(rng: random.Random, header: list[str], lines: list[list[str]]) -> str:
         return rng.choice([line] * 12 + ["", line + ",extra", line + '"', ",".join(cells[:-2]), ",".join(header)])
 
     ending = rng.choice(["\n", "\r\n"])
-    return rng.choice(["", "﻿"]) + ending.join([",".join(header), *map(damaged, lines)]) + rng.choice(["", ending])
+    return rng.choice(["", "\ufeff"]) + ending.join([",".join(header), *map(damaged, lines)]) + rng.choice(["", ending])
 
 
 def _time_cell(rng: random.Random) -> str:
-    return rng.choice(_TIME_CELLS) if rng.random() < 0.3 else str(at("01:00") + timedelta(seconds=rng.randrange(10_000)))
+    regular = at("01:00") + timedelta(seconds=rng.randrange(10_000))
+    return rng.choice(_TIME_CELLS) if rng.random() < 0.3 else str(regular)
 
 
 def _number_cell(rng: random.Random, channel: str) -> str:
@@ -176,7 +177,7 @@ def _rate_file(rng: random.Random) -> str:
 
 
 def _uploads(rng: random.Random) -> list[dict]:
-    broken = [None, None, "", "﻿", "\r\nReading Time\n2025-03-30 01:00:00", "Reading Time", 'Reading Time,"x\n1,2']
+    broken = [None, None, "", "\ufeff", "\r\nReading Time\n2025-03-30 01:00:00", "Reading Time", 'Reading Time,"x\n1,2']
     texts = [*broken, *(_sensor_file(rng, 25) for _ in range(14))]
     rng.shuffle(texts)
     uploads = [

@@ -15,12 +15,13 @@ from liftwatch.sources import sensor_files
 from liftwatch.sources.files import load_table, save_table
 from liftwatch.sources.well_tables import read_per_well, write_per_well
 from tests.building import at, column_of, rows_of, series, table, write_tables
+from tests.comparing import run_sql
 from tests.odd_fleet import WELLS
 
 AMPS = SENSOR_HEADERS["amps"]
 SENSOR_FILE = "\r\n".join(
     [
-        f'﻿{AMPS},"Reading Time",Location,{AMPS}',
+        f'\ufeff{AMPS},"Reading Time",Location,{AMPS}',
         '1.5,2025-03-30 02:30:00," A, ""B""",9',
         "",
         '2.5,"2025-03-30 02:31:00',
@@ -39,8 +40,9 @@ def test_ingest_writes_readings_and_reports_the_rest(spark, tmp_path):
         (2, ' A, "B"', at("02:30"), 1.5, None),
         (6, None, None, None, None),
     ]
-    dropped, rejected = (load_table(spark, f"{tmp_path}/out/{name}.parquet") for name in ("dropped_lines", "rejected_files"))
+    dropped = load_table(spark, f"{tmp_path}/out/dropped_lines.parquet")
     assert rows_of(dropped, "line_no", "fault") == [(3, "empty"), (4, "odd_quotes"), (5, "too_many_cells")]
+    rejected = load_table(spark, f"{tmp_path}/out/rejected_files.parquet")
     assert rows_of(rejected, "upload_id", "verdict") == [(2, "no_file"), (3, "no_header"), (4, "no_time_column")]
 
 
@@ -57,7 +59,8 @@ def test_added_columns_are_reported(spark, tmp_path):
     data = write_tables(tmp_path, uploads=[{"sensor_csv": text}])
     completed = ingest.sensor_default_columns(spark, data, output_dir=f"{tmp_path}/out")
     assert rows_of(completed, "amps", "frequency", "slope") == [(50.0, None, 0.0)]
-    assert rows_of(load_table(spark, f"{tmp_path}/out/added_columns.parquet")) == [(1, "W-1", "amps"), (1, "W-1", "slope")]
+    added = load_table(spark, f"{tmp_path}/out/added_columns.parquet")
+    assert rows_of(added) == [(1, "W-1", "amps"), (1, "W-1", "slope")]
 
 
 def test_unusable_production_files_are_reported(spark, tmp_path):
@@ -70,12 +73,13 @@ def test_unusable_production_files_are_reported(spark, tmp_path):
 
     watercut = ingest.watercut_file_load(spark, data, output_dir=f"{tmp_path}/watercut")
     assert rows_of(watercut, "wc_raw", "wc_plain", "wc") == [("100.00\xa0", None, 100.0)]
-    assert rows_of(load_table(spark, f"{tmp_path}/watercut/rejected_files.parquet")) == [(2, "W-1", ["prod_date", "wc"])]
+    rejected = load_table(spark, f"{tmp_path}/watercut/rejected_files.parquet")
+    assert rows_of(rejected) == [(2, "W-1", ["prod_date", "wc"])]
 
 
 def test_exports_on_disk_are_named_after_their_well(spark, tmp_path):
     for well in ("A+B 1%", "C-2"):
-        (tmp_path / f"{well}.csv").write_text(f"﻿Reading Time,{AMPS}\n3/30/2025 2:30,NA\nnever,2\n")
+        (tmp_path / f"{well}.csv").write_text(f"\ufeffReading Time,{AMPS}\n3/30/2025 2:30,NA\nnever,2\n")
     readings = sensor_files.load_readings(spark, f"{tmp_path}/*.csv", ["A+B 1%"])
     assert readings.columns == ["reading_id", "well", "reading_time", "amps"]
     assert [row[1:] for row in rows_of(readings)] == [("A+B 1%", at("02:30"), None), ("A+B 1%", None, 2.0)]
@@ -83,8 +87,9 @@ def test_exports_on_disk_are_named_after_their_well(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["table.CSV", "table.Parquet"])
 def test_saving_loses_nothing_and_replaces_older_output(spark, tmp_path, name):
-    texts = [None, "", " ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "#a", "null", "井", "\t", "﻿a"]
-    rows = [{"site_name": text, "reading_time": "02:30:00.000001", "amps": 0.1 + 0.2, "vibration": 5e-324} for text in texts]
+    texts = [None, "", " ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "#a", "null", "井", "\t", "\ufeffa"]
+    values = {"reading_time": "02:30:00.000001", "amps": 0.1 + 0.2, "vibration": 5e-324}
+    rows = [{"site_name": text, **values} for text in texts]
     readings = table(spark, "pump_readings", rows)
     for columns in (readings.columns, ["site_name", "reading_id"], ["reading_id", "site_name"]):
         chosen = readings.select(*columns)
@@ -114,10 +119,12 @@ def test_every_well_gets_its_own_folder_and_a_rerun_replaces_only_its_own(spark,
 def test_sorted_readings_lie_in_order_across_a_wells_files(spark, odd_fleet, tmp_path):
     exports.sorted_readings_export(spark, odd_fleet, output_dir=str(tmp_path))
     files = sorted(tmp_path.glob("readings.parquet/*=BIG-1/*.parquet"))
-    places = [place for file in files for place in pq.ParquetFile(file).read()["row_no"].to_pylist()]
+    written = [number for file in files for number in pq.ParquetFile(file).read()["reading_id"].to_pylist()]
+    in_order = "select * from pump_readings where well = 'BIG-1' order by reading_time nulls last, reading_id"
+    expected = run_sql(in_order, odd_fleet)
     assert len(files) > 1
-    assert places == list(range(1, len(places) + 1))
-    assert set(SENSOR_HEADERS) < set(pq.read_schema(files[0]).names)
+    assert written == expected["reading_id"].to_pylist()
+    assert pq.read_schema(files[0]).names == expected.column_names
 
 
 def test_predictions_are_plain_csv_files(spark, odd_fleet, tmp_path):
@@ -139,7 +146,7 @@ def test_chart_documents_keep_null_slopes_in_place(spark, tmp_path):
     readings = [{"reading_time": time, "amps": amps} for time, amps in (("01:00", 1), ("02:00", 1), ("02:00:01", 3))]
     data = write_tables(tmp_path, pump_readings=readings, status_log=[{"window_start": "22:00", "status": "Low PI"}])
     charts.slope_chart_payload(spark, data, output_dir=str(tmp_path))
-    [document] = [json.loads(line) for file in tmp_path.glob("charts.json/*.json") for line in file.read_text().splitlines()]
+    document = json.loads("".join(file.read_text() for file in tmp_path.glob("charts.json/*.json")))
     assert document["times"] == ["2025-03-30 01:00:00", "2025-03-30 02:00:00"]
     assert (document["series"]["A"], document["series"]["R"]) == ([None, 2.0], [None, None])
     assert document["bands"] == [{"start": "2025-03-30 21:00:00", "end": "2025-03-31 00:00:00", "label": "Low PI"}]

@@ -15,7 +15,8 @@ def check(spark, kind: str, expression, cases: dict) -> None:
 
 
 def test_numbers_are_finite_decimals(spark):
-    refused = [None, "", "NA", "NaN", "inf", "Infinity", "1e999", "1d", "0x10", "1,200", "100.00\xa0", "\t1", "1\n", "."]
+    refused = [None, "", "NA", "NaN", "inf", "Infinity", "1e999"]
+    refused += ["1d", "0x10", "1,200", "100.00\xa0", "\t1", "1\n", "."]
     accepted = {" 4.5 ": 4.5, "-.5": -0.5, "+3.": 3.0, "1.5E2": 150.0}
     check(spark, "string", cells.parse_number, accepted | dict.fromkeys(refused))
 

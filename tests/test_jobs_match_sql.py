@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
@@ -12,7 +12,7 @@ from liftwatch.settings import SEGMENT_ROWS
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = all_jobs()
-SQL = {name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
+SQL = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.tables import read_table
 from liftwatch.sources.upload_store import UploadStore
 from liftwatch.streaming import jobs, jobs_sql, readings
+from liftwatch.streaming.replay import MIN_FILES, N_LOADS
 from liftwatch.streaming.sealing import late_readings, live_sealed_half_hours
 from liftwatch.streaming.slope_store import SlopeStore
 from liftwatch.streaming.statuses import live_report
@@ -29,9 +30,12 @@ class Feed:
         (folder / "inbox").mkdir()
         self.stream = spark.readStream.schema(ddl(name)).parquet(f"{folder}/inbox")
 
+    def deliver(self, *rows):
+        table(self.spark, self.name, rows).coalesce(1).write.mode("append").parquet(f"{self.folder}/inbox")
+
     def send(self, *rows):
         if rows:
-            table(self.spark, self.name, rows).coalesce(1).write.mode("append").parquet(f"{self.folder}/inbox")
+            self.deliver(*rows)
         live = self.job(self.stream, self.folder)
         live.catch_up()
         return live.read()
@@ -71,9 +75,25 @@ def test_a_batch_table_upserts_and_hides_unfinished_batches(spark, tmp_path):
         stored.write(8, rows())
 
 
+def test_a_running_query_corrects_a_slope_and_can_be_compacted(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "pump_readings", readings.live_slopes)
+    live = readings.live_slopes(feed.stream, feed.folder)
+    query = live.start("100 milliseconds")
+    try:
+        for time, amps, slope in (("02:00:02", 5, None), ("02:00:00", 1, 2)):
+            feed.deliver({"reading_time": time, "amps": amps})
+            query.processAllAvailable()
+            assert rows_of(live.read(), "amps_slope") == [(slope,)]
+    finally:
+        query.stop()
+    live.compact()
+    assert rows_of(live.read(), "amps_slope") == [(2,)]
+
+
 def test_an_alert_is_withdrawn(spark, tmp_path):
     feed = Feed(spark, tmp_path, "pump_readings", readings.live_shut_in_alerts)
-    assert rows_of(feed.send_with_a_crash({"reading_time": "02:10", "amps": 0})) == [("W-1", at("02:00"), "all_zero", 1)]
+    alerts = feed.send_with_a_crash({"reading_time": "02:10", "amps": 0})
+    assert rows_of(alerts) == [("W-1", at("02:00"), "all_zero", 1)]
     assert rows_of(feed.send({"reading_time": "02:05", "amps": 40})) == []
 
 
@@ -85,7 +105,8 @@ def test_an_older_or_missing_value_never_replaces_the_latest(spark, tmp_path):
 
 
 def test_each_estimate_is_appended_once(spark, odd_fleet, tmp_path):
-    feed = Feed(spark, tmp_path, "pump_readings", partial(readings.live_rate_estimates, rate=rate_model(spark, odd_fleet)))
+    job = partial(readings.live_rate_estimates, rate=rate_model(spark, odd_fleet))
+    feed = Feed(spark, tmp_path, "pump_readings", job)
     feed.send({"reading_id": 1, "amps": 0, "frequency": 0})
     assert rows_of(feed.send_with_a_crash({"reading_id": 2}), "reading_id", "rate_estimate") == [(1, 0), (2, None)]
 
@@ -122,11 +143,12 @@ def test_only_a_newer_file_replaces_a_wells_rows(spark, tmp_path):
     feed.send(*(upload(number, well, "08:00", "01:00") for number, well in enumerate(["EMPTIED", "KEPT", "RENEWED"])))
     later = upload(3, "EMPTIED", "09:00"), upload(4, "KEPT", "07:00", "02:00"), upload(5, "RENEWED", "08:00", "03:00")
     stored = feed.send_with_a_crash(*later, after_writing="current")
-    assert rows_of(stored, "well", "window_start", "upload_id") == [("KEPT", at("01:00"), 1), ("RENEWED", at("03:00"), 5)]
+    expected = [("KEPT", at("01:00"), 1), ("RENEWED", at("03:00"), 5)]
+    assert rows_of(stored, "well", "window_start", "upload_id") == expected
 
 
 def test_the_upload_store_ignores_order_and_repeats(spark, tmp_path):
-    older, newer = upload(1, "W", "08:00", prod_csv="﻿é\r\n"), upload(2, "W", "09:00", "01:00")
+    older, newer = upload(1, "W", "08:00", prod_csv="\ufeffé\r\n"), upload(2, "W", "09:00", "01:00")
     refused = upload(3, "W", "10:00", sensor_csv=None, prod_csv="refused")
     upload_store = UploadStore(spark, str(tmp_path))
     for load in ([newer], [older, refused], [older, refused]):
@@ -145,8 +167,9 @@ def test_a_repeated_load_of_readings_counts_once(spark, tmp_path):
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_fleet, tmp_path):
-    read_table(spark, odd_fleet, "pump_readings").repartition(4).write.parquet(f"{tmp_path}/pump_readings.parquet")
+    history = read_table(spark, odd_fleet, "pump_readings")
+    history.repartition(MIN_FILES).write.parquet(f"{tmp_path}/pump_readings.parquet")
     slopes = jobs.stream_window_slopes(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
     assert_same_rows(slopes.toArrow(), run_sql(jobs_sql.STREAM_WINDOW_SLOPES, odd_fleet))
-    assert len(list(tmp_path.glob("out/table/batch-*"))) == 4
+    assert len(list(tmp_path.glob("out/table/batch-*"))) == N_LOADS
     assert not (tmp_path / "out" / "inbox").exists()

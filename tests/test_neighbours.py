@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from liftwatch.models import cell_search
 from liftwatch.models.finder import DISTANCE, Search
 from liftwatch.models.geometry import Index
 from liftwatch.models.neighbours import NeighbourModel
@@ -56,16 +57,20 @@ def test_search_within_a_task(seed, n_targets, dimensions, k, n_groups, offset):
     )
 
 
-@pytest.mark.parametrize("cell_examples", [None, 200, 2], ids=["broadcast", "few cells", "tiny cells"])
-def test_search_apart_from_the_own_well(spark, configure, cell_examples):
+@pytest.mark.parametrize(
+    ("cell_examples", "max_depth"), [(None, None), (4, 2), (2, 16)], ids=["broadcast", "crowded cells", "tiny cells"]
+)
+def test_search_apart_from_the_own_well(spark, configure, monkeypatch, cell_examples, max_depth):
     if cell_examples:
+        monkeypatch.setattr(cell_search, "MAX_DEPTH", max_depth)
         configure(BROADCAST_EXAMPLES, 10)
         configure(CELL_EXAMPLES, cell_examples)
     rng = np.random.default_rng(5)
     # One well holds a third of the rows, in a cluster of its own.
     points = np.vstack([awkward_points(rng, 600, 3), rng.normal(3, 0.01, size=(300, 3))])
     wells = np.array([*rng.integers(20, size=600), *[99] * 300])
-    rows = spark.createDataFrame(pd.DataFrame(points, columns=list("xyz")).assign(id=range(900), well=wells.astype(str)))
+    named = pd.DataFrame(points, columns=list("xyz"))
+    rows = spark.createDataFrame(named.assign(id=range(900), well=wells.astype(str)))
     found = with_neighbours(rows, rows, Search(tuple("xyz"), 5, order=("id",), apart="well"), ["id", DISTANCE])
     ids = [ids for _, ids in rows_of(found.select("id", F.col("neighbours.id").alias("ids")))]
     assert ids == brute_force(points, points, 5, wells, wells)
@@ -74,7 +79,8 @@ def test_search_apart_from_the_own_well(spark, configure, cell_examples):
 def test_a_job_gives_the_same_rows_when_nothing_may_be_broadcast(spark, configure, odd_fleet):
     for setting, value in ((BROADCAST_BYTES, 0), (BROADCAST_EXAMPLES, 0), (CELL_EXAMPLES, 20), (SEGMENT_ROWS, 40)):
         configure(setting, value)
-    assert_same_rows(estimates.rate_backfill(spark, odd_fleet).toArrow(), run_sql(estimates_sql.RATE_BACKFILL, odd_fleet))
+    expected = run_sql(estimates_sql.RATE_BACKFILL, odd_fleet)
+    assert_same_rows(estimates.rate_backfill(spark, odd_fleet).toArrow(), expected)
 
 
 def test_ties_go_to_the_smaller_id_and_the_smaller_code(spark):
@@ -86,7 +92,9 @@ def test_ties_go_to_the_smaller_id_and_the_smaller_code(spark):
 
 
 def test_similar_windows_are_the_nearest_labelled_ones_of_other_wells(spark, odd_fleet):
-    labels = f"select well, window_start, min(status) as status from {shared_sql.LOG} group by all having count(distinct status) = 1"
+    labels = f"""
+        select well, window_start, min(status) as status from {shared_sql.LOG}
+        group by all having count(distinct status) = 1"""
     sql = f"select * from {shared_sql.half_hours()} left join ({labels}) using (well, window_start) order by 1, 2"
     cases = run_sql(sql, odd_fleet).to_pandas().dropna(subset=SLOPES)
     known = cases.dropna(subset="status")

@@ -11,9 +11,10 @@ import pytest
 from pytest import approx
 
 from liftwatch.operators import half_hours, slope_sums, trends
-from liftwatch.operators.features import with_rolling_statistics, with_zscores
 from liftwatch.operators.filling import fill_gaps
 from liftwatch.operators.resampling import METHODS, coverage, resample
+from liftwatch.operators.rolling import with_rolling_statistics
+from liftwatch.operators.statistics import with_zscores
 from liftwatch.operators.timeline import Timeline
 from tests.building import at, column_of, rows_of, series, table
 
@@ -53,9 +54,10 @@ def test_merged_sums_give_the_slope_of_all_readings(spark):
 
 def test_resampling_keeps_empty_buckets(spark):
     readings = series(spark, "amps", ("00:20", None), ("00:30", 2.0), ("00:30", 4.0), ("00:59", None), ("02:00", 7.0))
+    expected = {"first": (2, None, 7), "last": (4, None, 7), "mean": (3, None, 7), "sum": (6, 0, 7)}
     assert rows_of(resample(readings, HOUR, list(METHODS)), "method", "bucket_start", "amps") == [
         (method, at(hour), value)
-        for method, values in {"first": (2, None, 7), "last": (4, None, 7), "mean": (3, None, 7), "sum": (6, 0, 7)}.items()
+        for method, values in expected.items()
         for hour, value in zip(("00:00", "01:00", "02:00"), values)
     ]
 
@@ -89,7 +91,8 @@ def test_resampling_refuses_bad_arguments(spark, arguments, message):
 def test_leading_gaps_take_the_mean_after_filling(spark):
     readings = series(spark, "amps", ("01:00", None), ("02:00", 1.0), (None, None), ("03:00", 4.0))
     filled = fill_gaps(Timeline.of(readings), ["amps", "vibration"]).rows
-    assert rows_of(filled, "reading_id", "amps", "vibration") == [(1, 3, None), (2, 1, None), (3, 4, None), (4, 4, None)]
+    assert column_of(filled, "amps") == [3, 1, 4, 4]
+    assert column_of(filled, "vibration") == [None] * 4
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 24])
@@ -138,7 +141,8 @@ def test_each_well_is_smoothed_over_its_own_number_of_readings(spark):
     for gap, k in widths.items():
         slopes = [0, *np.diff(values[gap]) / (gap / 60)]
         expected += [sum(slopes[max(0, place - k // 2) : place + (k - 1) // 2 + 1]) / k for place in range(12)]
-    smoothed = rows_of(trends.smoothed_slopes(table(spark, "pump_readings", rows), "amps"), "reading_id", "k", "smoothed_slope")
+    readings = table(spark, "pump_readings", rows)
+    smoothed = rows_of(trends.smoothed_slopes(readings, "amps"), "reading_id", "k", "smoothed_slope")
     assert [k for _, k, _ in smoothed[::12]] == list(widths.values())
     assert [slope for *_, slope in smoothed] == approx(expected)
 

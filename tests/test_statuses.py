@@ -41,12 +41,14 @@ def log_of(spark, *days: str):
 )
 def test_dominant_status(spark, rule, first_blocks):
     found = rule(log_of(spark, *first_blocks)).where(F.hour("group_start") == 0)
-    assert dict(rows_of(found, "well", "dominant_status")) == {day: NAMES[letter] for day, letter in first_blocks.items()}
+    expected = {day: NAMES[letter] for day, letter in first_blocks.items()}
+    assert dict(rows_of(found, "well", "dominant_status")) == expected
 
 
 def test_episodes_cross_midnight_and_end_at_a_gap(spark):
     log = log_of(spark, "L..... L..... ...... L..... S..... R..... S..... S..... S.....")
-    assert rows_of(events.episodes(blocks.by_report_rule(log)), "episode_start", "episode_end", "status", "n_blocks") == [
+    episodes = events.episodes(blocks.by_report_rule(log))
+    assert rows_of(episodes, "episode_start", "episode_end", "status", "n_blocks") == [
         (at("00:00"), at("06:00"), "Low PI", 2),
         (at("09:00"), at("12:00"), "Low PI", 1),
         (at("12:00"), at("15:00"), "Shut-in", 1),
