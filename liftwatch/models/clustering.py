@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.schema import SLOPES, TREND_CHANNELS
@@ -24,12 +24,12 @@ def cluster_slopes(slopes: DataFrame, examples: DataFrame, iterations: int = 10)
         F.greatest(F.least(F.col(name) / (deviation or 1.0), F.lit(SCALED_LIMIT)), F.lit(-SCALED_LIMIT)).alias(name)
         for name, deviation in zip(SLOPES, deviations)
     ]
-    centres, _ = _means(examples.select("failure", *scaled), F.col("failure"))
+    centres, _ = _means(examples.select(F.col("failure").alias("code"), *scaled))
     sizes = {}
     points = slopes.dropna(subset=SLOPES).select(*scaled).persist()
     try:
         for _ in range(iterations):
-            moved, sizes = _means(points, _nearest(centres))
+            moved, sizes = _means(_assign(points, centres))
             if centres | moved == centres:
                 break
             centres |= moved
@@ -41,16 +41,16 @@ def cluster_slopes(slopes: DataFrame, examples: DataFrame, iterations: int = 10)
     return slopes.sparkSession.createDataFrame(clusters, schema)
 
 
-def _means(points: DataFrame, code: Column) -> tuple[Centres, dict[int, int]]:
-    centre = F.expr(f"array({', '.join(f'avg({name})' for name in SLOPES)})")
-    assigned = points.withColumn("code", code).groupBy("code")
-    clusters = assigned.agg(centre.alias("centre"), F.count("*").alias("n")).collect()
+def _means(assigned: DataFrame) -> tuple[Centres, dict[int, int]]:
+    centre = F.array(*map(F.avg, SLOPES)).alias("centre")
+    clusters = assigned.groupBy("code").agg(centre, F.count("*").alias("n")).collect()
     return {row.code: row.centre for row in clusters}, {row.code: row.n for row in clusters}
 
 
-def _nearest(centres: Centres) -> Column:
-    """The code of the nearest centre; of equally near ones, the smallest."""
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``code`` of the nearest centre; of equally near ones, the smallest."""
     codes = sorted(centres)
-    distances = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(SLOPES, centres[code])) for code in codes)
-    listed = f"array({', '.join(distances)})"
-    return F.element_at(F.lit(codes), F.expr(f"int(array_position({listed}, array_min({listed})))"))
+    distances = (" + ".join(f"pow({name} - {at!r}D, 2D)" for name, at in zip(SLOPES, centres[code])) for code in codes)
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    measured = points.withColumn("distances", F.array(*map(F.expr, distances)))
+    return measured.withColumn("code", F.element_at(F.lit(codes), nearest))

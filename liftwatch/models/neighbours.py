@@ -44,9 +44,9 @@ class NeighbourModel:
     def classify(self, rows: DataFrame, inputs: Sequence[Column], where: Column | None = None) -> DataFrame:
         """Add the neighbours' commonest label, the smallest if tied, as ``prediction``, and its ``votes``."""
         labels = self._labels()
-        # Sorted labels make it enough to count each one's copies to its right.
+        # The labels are sorted, so the first of each has all its copies to its right.
         votes = [
-            F.when(label.isNotNull(), count_of(label.eqNullSafe(other) for other in labels[at:]))
+            F.when(label.isNotNull(), count_of([F.lit(True), *map(label.eqNullSafe, labels[at + 1 :])]))
             for at, label in enumerate(labels)
         ]
         counted = self._with_labels(rows, inputs, where).withColumn("_votes", F.array(*votes))

@@ -90,3 +90,8 @@ def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Co
             )
         )
     )
+
+
+def computed_once(value: Column) -> Column:
+    """A generator of just this value. As a plain column, a costly one would be copied into every filter on it."""
+    return F.explode(F.array(value))

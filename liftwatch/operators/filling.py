@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.operators.joins import lookup
+from liftwatch.operators.joins import with_well_aggregates
 from liftwatch.operators.timeline import Timeline
 
 
 def with_well_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach the well's mean of each column, for `imputed` and `well_lacks`."""
-    means = rows.groupBy("well").agg(*(F.avg(name).alias(f"well_mean_{name}") for name in dict.fromkeys(columns)))
-    return lookup(rows, means, ["well"])
+    return with_well_aggregates(rows, *(F.avg(name).alias(f"well_mean_{name}") for name in dict.fromkeys(columns)))
 
 
 def imputed(name: str) -> Column:

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, SHUFFLE_PARTITIONS
+from liftwatch.sources.storage import materialise
 
 # Only the largest keys are salted. Each of the others then holds a negligible share of the rows.
 MAX_SALTED_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
+def with_well_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Attach aggregates over each row's well. Unlike a window over the well, this leaves the rows where they lie."""
+    return lookup(rows, materialise(rows.groupBy("well").agg(*aggregates)), ["well"])
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a flat table: by broadcast if it is measured to be small, otherwise by `salted_join`.
 

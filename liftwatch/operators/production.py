@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import parse_number, parse_sheet_date, strip_formatting
-from liftwatch.operators.columns import convert_columns
+from liftwatch.operators.columns import computed_once, convert_columns
 from liftwatch.operators.joins import salted_join
 from liftwatch.schema import PRODUCTION_NUMBERS
 from liftwatch.statuses import SHUT_IN
@@ -18,8 +18,8 @@ _DAY_KEY = ["well", "prod_date"]
 
 def clean_production(sheets: DataFrame, numbers: Sequence[str] = PRODUCTION_NUMBERS) -> DataFrame:
     """A date and the given numbers in place of their text cells; rows without a valid date are dropped."""
-    dated = sheets.withColumn("prod_date", parse_sheet_date(F.col("prod_date"))).dropna(subset="prod_date")
-    return convert_columns(dated, numbers, strip_formatting, parse_number)
+    dated = sheets.withColumn("prod_date", computed_once(parse_sheet_date(F.col("prod_date"))))
+    return convert_columns(dated.dropna(subset="prod_date"), numbers, strip_formatting, parse_number)
 
 
 def daily_numbers(sheets: DataFrame, *numbers: str) -> DataFrame:
@@ -29,9 +29,9 @@ def daily_numbers(sheets: DataFrame, *numbers: str) -> DataFrame:
 
 
 def flag_first_of_day(production: DataFrame) -> DataFrame:
-    firsts = production.groupBy(*_DAY_KEY).agg(F.min("line_id").alias("first_line_id"))
-    is_first = (F.col("line_id") == F.col("first_line_id")).alias("first_of_day")
-    return salted_join(production, firsts, _DAY_KEY).select(*production.columns, is_first)
+    """Add ``first_of_day``. The join goes by the unique line id, so a date with very many lines does no harm."""
+    firsts = production.groupBy(*_DAY_KEY).agg(F.min("line_id").alias("line_id"), F.lit(True).alias("first_of_day"))
+    return production.join(firsts.drop(*_DAY_KEY), "line_id", "left").fillna({"first_of_day": False})
 
 
 def with_watercut(half_hours: DataFrame, sheets: DataFrame) -> DataFrame:

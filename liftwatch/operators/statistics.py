@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.operators.columns import measure_columns, one_row_each, require_columns
-from liftwatch.operators.joins import lookup
+from liftwatch.operators.joins import with_well_aggregates
 
 STATISTICS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 # Approximate quantiles miss their rank by at most one in this many values.
@@ -49,7 +49,8 @@ def approximate_quantiles(readings: DataFrame, channels: Sequence[str], quantile
 
 def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_z``: deviations from the well's mean, in standard deviations. A constant column gives 0."""
-    scales = readings.groupBy("well").agg(
+    measured = with_well_aggregates(
+        readings,
         *(F.avg(name).alias(f"_mean_{name}") for name in columns),
         *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias(f"_std_{name}") for name in columns),
     )
@@ -58,4 +59,4 @@ def with_zscores(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
         scaled = F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_std_{name}")
         return F.when(F.col(name).isNotNull(), F.coalesce(scaled, F.lit(0.0))).alias(f"{name}_z")
 
-    return lookup(readings, scales, ["well"]).select(*readings.columns, *map(score, columns))
+    return measured.select(*readings.columns, *map(score, columns))

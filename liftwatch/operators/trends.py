@@ -47,7 +47,7 @@ def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HO
     steps = materialise(numbered.select(*READING, "place", "gap_micros", "point_slope"))
     usual_gap = F.when(F.col("median") == 0, MICROS_PER_MINUTE).otherwise(F.col("median"))
     k = F.greatest(F.floor(whole_seconds(span) * MICROS_PER_SECOND / usual_gap), F.lit(1))
-    widths = median_gaps(steps).select("well", k.alias("k"))
+    widths = materialise(median_gaps(steps).select("well", k.alias("k")))
     sums = _centred_sums(lookup(steps, widths, ["well"]), "point_slope")
     return sums.select(*READING, "k", (F.col("sum") / F.col("k")).alias("smoothed_slope"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from liftwatch.sources.storage import finished_folders, mark_finished
+from liftwatch.sources.storage import finished_folders, mark_finished, no_rows
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
@@ -71,4 +71,5 @@ class BatchTable:
         mark_finished(self.spark, self._folder(kind, number))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType(list(self.schema)).add(_BATCH, LongType())).parquet(*folders)
+        schema = StructType(list(self.schema)).add(_BATCH, LongType())
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)

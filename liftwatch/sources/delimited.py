@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import empty_as_null, first_line, split_cells
+from liftwatch.operators.columns import computed_once
 from liftwatch.settings import SHUFFLE_PARTITIONS
 
 LINES_PER_PIECE = 500
@@ -16,7 +17,7 @@ LINES_PER_PIECE = 500
 def with_header(files: DataFrame, text: str) -> DataFrame:
     """Add ``header``, the names on line 1. A missing, empty or badly quoted line has none."""
     names = F.coalesce(split_cells(empty_as_null(F.col("header"))), F.array())
-    return files.withColumn("header", first_line(F.col(text))).withColumn("header", _once(names))
+    return files.withColumn("header", first_line(F.col(text))).withColumn("header", computed_once(names))
 
 
 def has_column(header: str) -> Column:
@@ -54,7 +55,7 @@ def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
     all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     first_no, last_no = F.col("first_no"), F.col("last_no")
     pieces = (
-        files.withColumn("lines", _once(all_lines))
+        files.withColumn("lines", computed_once(all_lines))
         .withColumn("last_no", F.size("lines") - F.endswith(text, F.lit("\n")).cast("int"))
         .withColumn("first_no", F.explode(F.when(last_no > 1, F.sequence(F.lit(2), last_no, F.lit(LINES_PER_PIECE)))))
         .withColumn("lines", F.slice("lines", first_no, F.least(last_no - first_no + 1, F.lit(LINES_PER_PIECE))))
@@ -64,7 +65,7 @@ def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
     lines = (
         pieces.select(*others, "width", "first_no", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", first_no + F.col("offset"))
-        .withColumn("cells", _once(split_cells(F.col("line"))))
+        .withColumn("cells", computed_once(split_cells(F.col("line"))))
     )
     fault = (
         F.when(F.col("line") == "", "empty")
@@ -72,8 +73,3 @@ def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
         .when(F.size("cells") > F.col("width"), "too_many_cells")
     )
     return lines.select(*others, "line_no", "line", "cells", fault.alias("fault"))
-
-
-def _once(value: Column) -> Column:
-    """Compute a costly value once per row: as a plain column it would be copied into every filter on it."""
-    return F.explode(F.array(value))

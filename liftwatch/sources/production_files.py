@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import clean_number, parse_number, parse_sheet_date
+from liftwatch.operators.columns import computed_once
 from liftwatch.operators.production import clean_production
 from liftwatch.schema import PRODUCTION_NUMBERS
 from liftwatch.sources import delimited
@@ -35,7 +36,7 @@ def parse_watercut(uploads: DataFrame) -> DataFrame:
         "upload_id",
         "line_no",
         "well",
-        parse_sheet_date(F.col("prod_date")).alias("prod_date"),
+        computed_once(parse_sheet_date(F.col("prod_date"))).alias("prod_date"),
         F.col("wc").alias("wc_raw"),
         parse_number(F.col("wc")).alias("wc_plain"),
         clean_number(F.col("wc")).alias("wc"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import parse_number, parse_time
+from liftwatch.operators.columns import computed_once
 from liftwatch.sources import delimited
 
 SUFFIX = ".csv"
@@ -16,10 +17,9 @@ def parse_flow_tests(files: DataFrame) -> DataFrame:
     """The lines that have both a time and an observed rate. These go by position, as their headers are often blank."""
     wide_enough = delimited.with_header(files, "csv_text").where(F.size("header") >= max(_PLACES.values()))
     cells = delimited.read_lines(wide_enough, "csv_text", "file_name", _PLACES)
-    return cells.select(
-        "file_name",
-        "line_no",
-        F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well"),
+    test = F.struct(
         parse_time(F.col("reading_time")).alias("reading_time"),
         parse_number(F.col("observed_rate")).alias("observed_rate"),
-    ).dropna(subset=list(_PLACES))
+    )
+    well = F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well")
+    return cells.withColumn("test", computed_once(test)).select("file_name", "line_no", well, "test.*").dropna()

@@ -11,6 +11,7 @@ from contextlib import closing
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Stands in for a table that hasn't been written. The limit tells the optimiser that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table, replacing an older one, and return the written table."""
     rows.write.mode("overwrite").parquet(path)

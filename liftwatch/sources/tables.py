@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftwatch.operators.columns import nullify_non_finite
 from liftwatch.schema import TABLES, ddl
 from liftwatch.sources.files import load_table
-from liftwatch.sources.storage import exists
+from liftwatch.sources.storage import exists, no_rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,4 +42,4 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
         stored = load_table(spark, path)
         if set(columns) <= set(stored.columns):
             return stored.select(*(F.col(name).try_cast(kind) for name, kind in columns.items()))
-    return spark.createDataFrame([], ddl("status_log"))
+    return no_rows(spark, ddl("status_log"))
