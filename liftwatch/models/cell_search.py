@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from liftwatch.models.finder import DISTANCE, CellRouter, Finder, Search
 from liftwatch.models.geometry import Cuts
-from liftwatch.settings import CELL_EXAMPLES, SHUFFLE_PARTITIONS
+from liftwatch.settings import CELL_EXAMPLES, shuffle_partitions
 from liftwatch.sources.storage import materialise
 
 # These two bound the sample, the tree and the table of cells, which are all that is broadcast.
@@ -107,7 +107,7 @@ class _Cells:
                 .withColumn(into_one, F.pmod(F.xxhash64(*identity), f"{into_one}s"))
                 .withColumn(into_every, F.explode(F.sequence(F.lit(0), F.col(f"{into_every}s") - 1)))
                 .drop("lanes", "shards")
-                .repartition(SHUFFLE_PARTITIONS.of(self._spark), *_TASK)
+                .repartition(shuffle_partitions(self._spark), *_TASK)
                 .groupBy(*_TASK)
             )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, SHUFFLE_PARTITIONS
+from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, shuffle_partitions
 from liftwatch.sources.storage import materialise
 
 # Only the largest keys are salted. Each of the others then holds a negligible share of the rows.
@@ -36,7 +36,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The rows of ``table`` with such a key are copied into each of its lanes; all others travel once.
     """
     spark, keys = rows.sparkSession, list(keys)
-    needed = F.least(F.ceil(F.count("*") / SEGMENT_ROWS.of(spark)), F.lit(4 * SHUFFLE_PARTITIONS.of(spark)))
+    needed = F.least(F.ceil(F.count("*") / SEGMENT_ROWS.of(spark)), F.lit(4 * shuffle_partitions(spark)))
     large = rows.groupBy(*keys).agg(needed.alias("_lanes")).where(F.col("_lanes") > 1)
     largest = F.broadcast(large.orderBy(F.desc("_lanes"), *keys).limit(MAX_SALTED_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))

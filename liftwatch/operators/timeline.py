@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwatch.schema import TIME_ORDER
-from liftwatch.settings import SEGMENT_ROWS, SHUFFLE_PARTITIONS
+from liftwatch.settings import SEGMENT_ROWS, shuffle_partitions
 
 # Segments are dealt to partitions by hash, which is only even if each gets several.
 SEGMENTS_PER_PARTITION = 8
@@ -41,19 +41,28 @@ class Timeline:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ("well",), order: Sequence[str] = TIME_ORDER) -> Timeline:
-        """``order`` must be unique within a key.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str] = ("well",),
+        order: Sequence[str] = TIME_ORDER,
+        at_most: float = math.inf,
+    ) -> Timeline:
+        """Count the rows of each key, and cut the keys that would overfill a shuffle partition.
 
-        This counts the rows of each key. A key is long if it alone would overfill a shuffle partition.
+        ``order`` must be unique within a key. ``at_most`` is a known bound on the rows of a key; a low
+        one saves the counting.
         """
-        spark = rows.sparkSession
+        spark, whole = rows.sparkSession, cls(rows, tuple(keys), tuple(order), has_cuts=False)
+        if at_most <= SEGMENT_ROWS.of(spark):
+            return whole
         total, longest = (n or 0 for n in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
-        fair_share = total // SHUFFLE_PARTITIONS.of(spark)
+        fair_share = total // shuffle_partitions(spark)
         size = max(SEGMENT_ROWS.of(spark), fair_share // SEGMENTS_PER_PARTITION, total // MAX_SEGMENTS)
         if longest <= max(size, fair_share):
-            return cls(rows, tuple(keys), tuple(order), has_cuts=False)
+            return whole
         ends = _segment_ends(rows, keys, order, size).where(F.size("_ends") >= fair_share // (2 * size))
-        return cls(_cut(rows, keys, order, ends, 2 * longest // size), tuple(keys), tuple(order), has_cuts=True)
+        return replace(whole, segmented=_cut(rows, keys, order, ends, 2 * longest // size), has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:

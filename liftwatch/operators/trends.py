@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwatch.functions.numbers import finite, or_zero, sum_of
 from liftwatch.functions.times import HALF_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_micros, whole_seconds
-from liftwatch.operators.columns import require_columns
+from liftwatch.operators.columns import one_row_each, require_columns
 from liftwatch.operators.joins import lookup
 from liftwatch.operators.medians import exact_median
 from liftwatch.operators.timeline import Timeline
@@ -48,7 +48,8 @@ def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HO
     usual_gap = F.when(F.col("median") == 0, MICROS_PER_MINUTE).otherwise(F.col("median"))
     k = F.greatest(F.floor(whole_seconds(span) * MICROS_PER_SECOND / usual_gap), F.lit(1))
     widths = materialise(median_gaps(steps).select("well", k.alias("k")))
-    sums = _centred_sums(lookup(steps, widths, ["well"]), "point_slope")
+    widest = widths.agg(F.max("k")).first()[0] or 0
+    sums = _centred_sums(lookup(steps, widths, ["well"]), "point_slope", widest)
     return sums.select(*READING, "k", (F.col("sum") / F.col("k")).alias("smoothed_slope"))
 
 
@@ -94,28 +95,27 @@ def _steps(readings: DataFrame, *channels: str) -> Timeline:
     return _timeline(readings).look_back(1, with_previous).with_columns(gaps)
 
 
-def _centred_sums(rows: DataFrame, value: str) -> DataFrame:
+def _centred_sums(rows: DataFrame, value: str, widest: int) -> DataFrame:
     """The ``sum`` of the ``k`` values around each ``place``, where ``k`` differs from well to well.
 
-    Window frames have a fixed width, so the record is cut into runs of ``k`` readings. Any ``k``
-    consecutive values are the end of one run plus the beginning of the next: two running sums,
+    Window frames have a fixed width, so the places are cut into runs of ``k`` instead. A value counts
+    for ``k`` consecutive places: from some offset to the end of one run, and from the start of the next
+    run until just before that offset. That makes two running sums per run, one in each direction,
     whatever ``k`` is, and without the loss of digits that subtracting long totals would bring.
     """
     k, place = F.col("k"), F.col("place")
-    last_sum_with_value = place + F.floor(k / 2)
-    nothing, zero = F.lit(None), F.lit(0.0)
-
-    def entry(run: Column, offset: Column, ending: Column, beginning: Column, reading: Column) -> Column:
-        fields = {"run": run, "offset": offset, "ending": ending, "beginning": beginning, "reading": reading}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-    run, offset = F.floor(last_sum_with_value / k), last_sum_with_value % k
-    entries = F.array(
-        entry(run, offset, F.col(value), zero, nothing),
-        entry(run - 1, offset + 1, zero, F.col(value), nothing),
-        entry(F.floor(place / k), place % k, zero, zero, F.struct("reading_id", "reading_time")),
-    )
-    in_run = Window.partitionBy("well", "run")
-    total = F.sum("ending").over(in_run.orderBy(F.desc("offset"))) + F.sum("beginning").over(in_run.orderBy("offset"))
-    summed = rows.select("well", "k", F.inline(entries)).withColumn("sum", total)
-    return summed.where(F.col("reading").isNotNull()).select("well", "k", "sum", "reading.*")
+    last_place = place + F.floor(k / 2)
+    roles = {
+        "from": {"run": F.floor(last_place / k) - 1, "offset": last_place % k + 1},
+        "until": {"run": F.floor(last_place / k), "offset": last_place % k},
+        "wanted": {"run": F.floor(place / k), "offset": place % k},
+    }
+    entries = rows.select(*READING, k, value, one_row_each("role", roles)).withColumn("backwards", -F.col("offset"))
+
+    def add_sum(entries: DataFrame, role: str, direction: str) -> DataFrame:
+        # By name, "wanted" sorts after the other roles, so it includes the values at its own offset.
+        runs = Timeline.of(entries, keys=["well", "run"], order=[direction, "role"], at_most=len(roles) * widest)
+        return runs.running_sum(**{f"sum_{role}": F.when(F.col("role") == role, F.col(value)).otherwise(0.0)}).rows
+
+    summed = add_sum(add_sum(entries, "from", "offset"), "until", "backwards").where(F.col("role") == "wanted")
+    return summed.select(*READING, k, (F.col("sum_from") + F.col("sum_until")).alias("sum"))

@@ -1,8 +1,7 @@
-"""A Spark session with the settings that suit these jobs. The jobs give the same results without them."""
+"""Spark sessions with the settings that suit these jobs. The jobs give the same results in any other."""
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,7 +10,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default 100, and live jobs need them again in every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Live tables keep every half-hour open to late readings, so their state belongs on disk.
+}
+
+# Live tables keep every half-hour open to late readings, so their state belongs on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,21 +21,21 @@ SETTINGS = {
 }
 
 
-def job_session(name: str) -> SparkSession:
-    """The session for a submitted job. Whatever ``spark-submit`` or the cluster has set comes first."""
-    conf = SparkConf().setAppName(name)
-    for key, value in SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def job_session(name: str, **settings: str | int) -> SparkSession:
+    """The session for a submitted job. A state store that the cluster has chosen is kept."""
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
-def local_session(cores: int, **settings: str) -> SparkSession:
+def local_session(cores: int, **settings: str | int) -> SparkSession:
     """A session on this machine, for tests and trials."""
     for_small_inputs = {
+        "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("liftwatch")
-    return builder.config(map={**SETTINGS, **for_small_inputs, **settings}).getOrCreate()
+    return job_session("liftwatch", **{**for_small_inputs, **settings})

@@ -27,4 +27,8 @@ BROADCAST_EXAMPLES = Setting("spark.liftwatch.broadcastExamples", 65_536)
 # The number of examples that such a cell should hold.
 CELL_EXAMPLES = Setting("spark.liftwatch.cellExamples", 8_192)
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

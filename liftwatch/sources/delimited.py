@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import empty_as_null, first_line, split_cells
 from liftwatch.operators.columns import computed_once
-from liftwatch.settings import SHUFFLE_PARTITIONS
+from liftwatch.settings import shuffle_partitions
 
 LINES_PER_PIECE = 500
 
@@ -60,7 +60,7 @@ def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
         .withColumn("first_no", F.explode(F.when(last_no > 1, F.sequence(F.lit(2), last_no, F.lit(LINES_PER_PIECE)))))
         .withColumn("lines", F.slice("lines", first_no, F.least(last_no - first_no + 1, F.lit(LINES_PER_PIECE))))
         .select(*others, F.size("header").alias("width"), "first_no", "lines")
-        .repartition(SHUFFLE_PARTITIONS.of(files.sparkSession), key, "first_no")
+        .repartition(shuffle_partitions(files.sparkSession), key, "first_no")
     )
     lines = (
         pieces.select(*others, "width", "first_no", F.posexplode("lines").alias("offset", "line"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftwatch.operators.joins import lookup
-from liftwatch.settings import SHUFFLE_PARTITIONS
+from liftwatch.settings import shuffle_partitions
 from liftwatch.sources.files import WRITE_OPTIONS, file_format, fit_for, load_table
 from liftwatch.sources.storage import exists, materialise
 
@@ -26,7 +26,7 @@ def folder_name(well: Column) -> Column:
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
     """Divide the rows into sorted ranges, nulls last. A large well spreads over several of them."""
     ordering = [F.asc_nulls_last(name) for name in order]
-    ranges = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *ordering)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *ordering)
     return ranges.sortWithinPartitions(*ordering)
 
 

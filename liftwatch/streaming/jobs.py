@@ -53,10 +53,12 @@ def stream_latest_values(spark: SparkSession, data_dir: str, *, output_dir: str
     return replay(spark, data_dir, "pump_readings", readings.live_latest_values, folder)
 
 
-def stream_sealed_windows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_sealed_windows(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_loads: int = N_LOADS
+) -> DataFrame:
     """Publish each half-hour's means once, ten minutes after it ends by the well's own clock."""
     history, folder = read_table(spark, data_dir, "pump_readings"), output_folder(spark, output_dir, "live_means")
-    return replay_in_order(history, F.col("reading_id"), live_sealed_half_hours, folder)
+    return replay_in_order(history, F.col("reading_id"), live_sealed_half_hours, folder, n_loads)
 
 
 def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -69,17 +71,21 @@ def stream_upload_refresh(spark: SparkSession, data_dir: str, *, output_dir: str
     return replay(spark, data_dir, "uploads", live_upload_tables, output_folder(spark, output_dir, "live_uploads"))
 
 
-def incremental_slope_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def incremental_slope_merge(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_loads: int = N_LOADS
+) -> DataFrame:
     """Keep stored half-hour slope sums current as loads arrive, without reading earlier loads again."""
     slope_store = SlopeStore(spark, output_folder(spark, output_dir, "slope_sums"))
-    for number, load in enumerate(split_into_loads(read_readings(spark, data_dir), F.col("reading_id"), N_LOADS)):
+    for number, load in enumerate(split_into_loads(read_readings(spark, data_dir), F.col("reading_id"), n_loads)):
         slope_store.merge(number, load)
     return slope_store.read()
 
 
-def upload_store_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def upload_store_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_loads: int = N_LOADS
+) -> DataFrame:
     """Keep one current sensor file and one current production file per well as loads of uploads arrive."""
     upload_store = UploadStore(spark, output_folder(spark, output_dir, "current_files"))
-    for load in split_into_loads(read_table(spark, data_dir, "uploads"), F.col("upload_id"), N_LOADS):
+    for load in split_into_loads(read_table(spark, data_dir, "uploads"), F.col("upload_id"), n_loads):
         upload_store.merge(load)
     return upload_store.inventory()

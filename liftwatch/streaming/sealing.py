@@ -2,7 +2,7 @@
 
 Spark's watermark is shared by all keys, so one well with a wrong clock would close the half-hours of
 all others. Here each well has its own clock: the latest time that it has reported. The state is a
-stored table with the sums of each well's open half-hours, of which there are two at most.
+stored table of half-hour sums. A batch takes over only those that are still open, so it doesn't grow.
 """
 
 from __future__ import annotations

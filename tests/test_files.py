@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from liftwatch.plans import charts, exports, ingest
 from liftwatch.schema import SENSOR_HEADERS
-from liftwatch.sources import sensor_files
+from liftwatch.sources import delimited, sensor_files
 from liftwatch.sources.files import load_table, save_table
 from liftwatch.sources.well_tables import read_per_well, write_per_well
 from tests.building import at, column_of, rows_of, series, table, write_tables
@@ -46,6 +48,25 @@ def test_ingest_writes_readings_and_reports_the_rest(spark, tmp_path):
     assert rows_of(rejected, "upload_id", "verdict") == [(2, "no_file"), (3, "no_header"), (4, "no_time_column")]
 
 
+def test_whatever_a_csv_writer_makes_is_read_back(spark):
+    rng = random.Random(9)
+
+    def cell() -> str:
+        return "".join(rng.choices('a,,""  \\é井\t#', k=rng.randrange(6)))
+
+    files, expected = [], []
+    for key in range(12):
+        names, text = rng.sample("abc", 3), io.StringIO()
+        lines = [{name: cell() for name in names} for _ in range(rng.choice([1, 499, 500, 501, 1000]))]
+        ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.writer(text, lineterminator=ending, quoting=quoting)
+        writer.writerows([names, *(line.values() for line in lines)])
+        files.append((key, text.getvalue().rstrip("\r\n") if key % 2 else text.getvalue()))
+        expected += [(key, no, *(line[name] or None for name in "abc")) for no, line in enumerate(lines, start=2)]
+    headed = delimited.with_header(spark.createDataFrame(files, "key int, text string"), "text")
+    assert rows_of(delimited.read_lines(headed, "text", "key", {name: name for name in "abc"})) == expected
+
+
 def test_strict_ingest_fails_on_an_unreadable_time_but_not_on_an_empty_one(spark, tmp_path):
     data = write_tables(tmp_path, uploads=[{"sensor_csv": SENSOR_FILE}])
     with pytest.raises(Exception, match="Unreadable time: soon"):

@@ -16,6 +16,7 @@ from liftwatch.operators.resampling import METHODS, coverage, resample
 from liftwatch.operators.rolling import with_rolling_statistics
 from liftwatch.operators.statistics import with_zscores
 from liftwatch.operators.timeline import Timeline
+from liftwatch.settings import SEGMENT_ROWS
 from tests.building import at, column_of, rows_of, series, table
 
 HOUR = timedelta(hours=1)
@@ -147,6 +148,16 @@ def test_each_well_is_smoothed_over_its_own_number_of_readings(spark):
     assert [slope for *_, slope in smoothed] == approx(expected)
 
 
+def test_smoothing_a_burst_that_is_too_long_for_one_task(spark, configure):
+    configure(SEGMENT_ROWS, 50)
+    values = np.random.default_rng(5).uniform(0, 100, size=400)
+    times = (at("00:00") + timedelta(seconds=3 * place) for place in range(400))
+    readings = series(spark, "amps", *zip(times, values))
+    slopes = [0, *np.diff(values) * 20]
+    expected = [sum(slopes[max(0, place - 300) : place + 300]) / 600 for place in range(400)]
+    assert column_of(trends.smoothed_slopes(readings, "amps"), "smoothed_slope") == approx(expected)
+
+
 def test_rolling_slopes(spark):
     points = [("00:00:00", None), ("00:00:01", 2.0), ("00:00:02", 4.0), ("00:00:03", 6.0), *[("00:00:03", 6.0)] * 2]
     readings = series(spark, "amps", *points)
