@@ -3,7 +3,9 @@
 from liftwatch.plans.shared_sql import (
     CURRENT_SENSOR_FILES,
     READINGS,
+    chart_payloads,
     classes,
+    daily_events,
     half_hours,
     rate_backfilled,
     report_blocks,
@@ -29,9 +31,17 @@ def _statuses(readings: str) -> str:
 
 FLEET_FULL_ANALYSIS = _statuses(READINGS)
 
-UPLOAD_ANALYSIS = f"""
+FLEET_DAILY_EVENTS = f"""
+    with statuses as ({FLEET_FULL_ANALYSIS}) select * from {daily_events(report_blocks("statuses"))}"""
+
+_WITH_UPLOADS = f"""
     with uploaded as materialized (
         select *, row_number() over () as reading_id from {sensor_readings(CURRENT_SENSOR_FILES)}),
-    statuses as ({_statuses("uploaded")})
+    statuses as ({_statuses("uploaded")})"""
+
+UPLOAD_ANALYSIS = f"""{_WITH_UPLOADS}
     select well, group_start, group_end, upload_id, dominant_status, non_running_count
     from {report_blocks("statuses")} join {CURRENT_SENSOR_FILES} using (well)"""
+
+UPLOAD_CHART_PAYLOAD = f"""{_WITH_UPLOADS}
+    select * from {chart_payloads(half_hours(rate_backfilled("uploaded")), report_blocks("statuses"))}"""

@@ -4,29 +4,16 @@ from liftwatch.plans.shared_sql import (
     PLAIN_BLOCKS,
     SLOPE_LIST,
     TIMED,
-    each,
+    chart_payloads,
     half_hours,
     pressure_estimates,
     rate_estimates,
 )
-from liftwatch.schema import SLOPES
 
 _BANDS = f"(select * from {PLAIN_BLOCKS} where dominant_status <> 'Running')"
 _UNBOUNDED = "zoom_start is null or zoom_end is null"
 
-SLOPE_CHART_PAYLOAD = f"""
-    select series.*, coalesce(bands, []) as bands
-    from (
-        select well, window_start::date as chart_date, list(window_start::varchar order by window_start) as times,
-            {each("list(@ order by window_start) as @", SLOPES)}
-        from {half_hours()} group by all
-    ) series left join (
-        select well, event_date as chart_date,
-            list(
-                struct_pack(band_start := group_start::varchar, band_end := group_end::varchar, label := status)
-                order by group_start) as bands
-        from {_BANDS} group by all
-    ) using (well, chart_date)"""
+SLOPE_CHART_PAYLOAD = f"select * from {chart_payloads(half_hours(), PLAIN_BLOCKS)}"
 
 ZOOM_SLOPES = f"""
     select request_id, window_start, well, {SLOPE_LIST}

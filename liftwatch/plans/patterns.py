@@ -47,7 +47,9 @@ def similar_windows(spark: SparkSession, data_dir: str, *, n_neighbours: int = N
     cases = materialise(complete.join(labels, list(HALF_HOUR_KEY), "left"))
     search = Search(SLOPES, n_neighbours, order=HALF_HOUR_KEY, apart="well")
     found = with_neighbours(cases, cases.dropna(subset="status"), search, [*HALF_HOUR_KEY, "status", DISTANCE])
-    return found.select(*HALF_HOUR_KEY, F.posexplode("neighbours").alias("place", "neighbour")).select(
+    # Before a plain explode, Spark would run the search a second time to filter out empty lists.
+    listed = found.select(*HALF_HOUR_KEY, F.posexplode_outer("neighbours").alias("place", "neighbour"))
+    return listed.dropna(subset="place").select(
         *HALF_HOUR_KEY,
         (F.col("place") + 1).alias("neighbour_rank"),
         F.col("neighbour.well").alias("neighbour_well"),

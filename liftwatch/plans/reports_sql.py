@@ -1,6 +1,6 @@
 """What the reports return, as DuckDB SQL for the tests."""
 
-from liftwatch.plans.shared_sql import LOG, PLAIN_BLOCKS, majority_blocks, report_blocks
+from liftwatch.plans.shared_sql import LOG, PLAIN_BLOCKS, daily_events, majority_blocks, report_blocks
 from liftwatch.statuses import SUMMARY_LINES
 
 _EVENTS = f"(select * from {report_blocks()} where dominant_status <> 'Running')"
@@ -38,10 +38,7 @@ EVENT_EPISODES = f"""
         from {_EVENTS})
     group by well, status, run"""
 
-DAILY_EVENT_SUMMARY = f"""
-    select well, event_date, count(*) as n_events, first(status order by n_alike desc, group_start) as status
-    from (select *, count(*) over (partition by well, event_date, status) as n_alike from {_EVENTS})
-    group by well, event_date"""
+DAILY_EVENT_SUMMARY = f"select * from {daily_events(report_blocks())}"
 
 STATUS_DISTRIBUTION = _distribution(report_blocks())
 

@@ -168,6 +168,31 @@ def majority_blocks(log: str = LOG) -> str:
 PLAIN_BLOCKS = _first_in_block(LOG, "n desc, first_in_block")
 
 
+def daily_events(blocks: str) -> str:
+    return f"""(
+        select well, event_date, count(*) as n_events, first(status order by n_alike desc, group_start) as status
+        from (
+            select *, count(*) over (partition by well, event_date, status) as n_alike
+            from {blocks} where status <> 'Running')
+        group by well, event_date)"""
+
+
+def chart_payloads(summary: str, blocks: str) -> str:
+    return f"""(
+        select series.*, coalesce(bands, []) as bands
+        from (
+            select well, window_start::date as chart_date, list(window_start::varchar order by window_start) as times,
+                {each("list(@ order by window_start) as @", SLOPES)}
+            from {summary} group by all
+        ) series left join (
+            select well, event_date as chart_date,
+                list(
+                    struct_pack(band_start := group_start::varchar, band_end := group_end::varchar, label := status)
+                    order by group_start) as bands
+            from {blocks} where status <> 'Running' group by all
+        ) using (well, chart_date))"""
+
+
 def number(cell: str) -> str:
     decimal = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({cell} as double)"

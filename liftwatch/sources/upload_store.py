@@ -19,12 +19,16 @@ def accepted(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("sensor_csv").isNotNull())
 
 
+def latest(uploads: DataFrame, *keys: str) -> DataFrame:
+    """The latest upload of each key; of those made at one time, the one with the greatest id."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
+    return uploads.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1).drop("_age")
+
+
 def superseding(uploads: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The latest upload of each key, provided it is later than the stored one."""
-    latest_first = Window.partitionBy(*keys).orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
-    latest = uploads.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1)
     recency = F.struct("uploaded_at", "upload_id")
-    compared = latest.join(stored.select(*keys, recency.alias("_stored")), list(keys), "left")
+    compared = latest(uploads, *keys).join(stored.select(*keys, recency.alias("_stored")), list(keys), "left")
     return compared.where(F.col("_stored").isNull() | (recency > F.col("_stored"))).select(*uploads.columns)
 
 

@@ -37,7 +37,11 @@ def test_readings_are_scored_without_being_shuffled(spark, odd_fleet):
     plan = planned(spark, odd_fleet, "rate_backfill")
     above_the_readings = plan[: plan.index("FileScan")]
     assert "Exchange" not in above_the_readings
-    assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("job", ["rate_backfill", "fleet_daily_events", "similar_windows", "neighbour_count_search"])
+def test_a_search_runs_only_once(spark, odd_fleet, job):
+    assert planned(spark, odd_fleet, job).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("job", ["zoom_slopes", "zoom_bands"])
