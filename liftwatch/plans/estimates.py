@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftwatch.models import estimates, scoring
 from liftwatch.models.neighbours import pressure_model, rate_model
-from liftwatch.schema import READING
+from liftwatch.operators.half_hours import window_slopes
+from liftwatch.schema import HALF_HOUR_KEY, READING
+from liftwatch.sources.storage import materialise
 from liftwatch.sources.tables import read_readings
 
 
@@ -29,6 +31,12 @@ def estimate_error_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_errors(read_readings(spark, data_dir), *models)
 
 
-def stored_model_scoring(spark: SparkSession, data_dir: str, *, model_path: str) -> DataFrame:
-    """Score all readings with your own stored model: a Spark ML pipeline or a pickled estimator."""
-    return scoring.score(read_readings(spark, data_dir), model_path, keep=READING)
+def stored_model_scoring(spark: SparkSession, data_dir: str, *, model_path: str, on_slopes: bool = False) -> DataFrame:
+    """Score all readings with your own stored model: a Spark ML pipeline or a pickled estimator.
+
+    With ``on_slopes``, as for a failure classifier, it scores every half-hour from its slopes instead.
+    """
+    readings = read_readings(spark, data_dir)
+    if on_slopes:
+        return scoring.score(materialise(window_slopes(readings)), model_path, keep=HALF_HOUR_KEY)
+    return scoring.score(readings, model_path, keep=READING)

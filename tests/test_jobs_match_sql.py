@@ -29,7 +29,7 @@ def results(request, spark, small_fleet, odd_fleet):
     def run(name: str, fleet: str):
         return JOBS[name](*inputs[fleet]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
