@@ -84,6 +84,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def deliver(rows: DataFrame, path: str, staging: str) -> None:
+    """Write a finished table that a stream sees whole or not at all: first within ``staging``, then moved."""
+    spark, written = rows.sparkSession, f"{staging}/_delivery-{uuid.uuid4().hex}"
+    rows.write.parquet(written)
+    mark_finished(spark, written)
+    (file_system, source), (_, target) = _resolve(spark, written), _resolve(spark, path)
+    if not file_system.rename(source, target):
+        raise OSError(f"Can't move {written} to {path}")
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once for several uses, into a table that outlives any executor.
 

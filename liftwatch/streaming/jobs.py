@@ -8,7 +8,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftwatch.models.neighbours import failure_model, rate_model
 from liftwatch.sources.storage import output_folder
@@ -58,7 +57,7 @@ def stream_sealed_windows(
 ) -> DataFrame:
     """Publish each half-hour's means once, ten minutes after it ends by the well's own clock."""
     history, folder = read_table(spark, data_dir, "pump_readings"), output_folder(spark, output_dir, "live_means")
-    return replay_in_order(history, F.col("reading_id"), live_sealed_half_hours, folder, n_loads)
+    return replay_in_order(history, "reading_id", live_sealed_half_hours, folder, n_loads)
 
 
 def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -74,9 +73,13 @@ def stream_upload_refresh(spark: SparkSession, data_dir: str, *, output_dir: str
 def incremental_slope_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_loads: int = N_LOADS
 ) -> DataFrame:
-    """Keep stored half-hour slope sums current as loads arrive, without reading earlier loads again."""
+    """Keep stored half-hour slope sums current as loads arrive, without reading earlier loads again.
+
+    Run again with the same ``output_dir``, it merges only the readings that have come since.
+    """
     slope_store = SlopeStore(spark, output_folder(spark, output_dir, "slope_sums"))
-    for number, load in enumerate(split_into_loads(read_readings(spark, data_dir), F.col("reading_id"), n_loads)):
+    loads = split_into_loads(read_readings(spark, data_dir), "reading_id", n_loads, done=slope_store.table.batches())
+    for number, load in loads.items():
         slope_store.merge(number, load)
     return slope_store.read()
 
@@ -86,6 +89,6 @@ def upload_store_upsert(
 ) -> DataFrame:
     """Keep one current sensor file and one current production file per well as loads of uploads arrive."""
     upload_store = UploadStore(spark, output_folder(spark, output_dir, "current_files"))
-    for load in split_into_loads(read_table(spark, data_dir, "uploads"), F.col("upload_id"), n_loads):
+    for load in split_into_loads(read_table(spark, data_dir, "uploads"), "upload_id", n_loads).values():
         upload_store.merge(load)
     return upload_store.inventory()

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwatch.sources.batch_table import BatchTable
-from liftwatch.sources.storage import finished_folders, make_folder, mark_finished
+from liftwatch.sources.storage import deliver, finished_folders, make_folder, mark_finished
 from liftwatch.sources.tables import read_table, table_path
 from liftwatch.streaming.live import LiveTable
 
@@ -21,21 +20,28 @@ MAX_BATCH_FILES = 10_000
 Job = Callable[[DataFrame, str], LiveTable]
 
 
-def split_into_loads(rows: DataFrame, arrival: Column, n_loads: int) -> list[DataFrame]:
-    """The rows in consecutive ranges of ``arrival``, a whole number that is never null."""
+def split_into_loads(rows: DataFrame, key: str, n_loads: int, done: Sequence[int] = ()) -> dict[int, DataFrame]:
+    """The rows that came after the loads ``done``, in consecutive ranges of the rising id ``key``.
+
+    A load is numbered by the end of its range. So a later run takes up exactly the remaining rows,
+    even if the table has grown or is split differently.
+    """
     if n_loads < 1:
         raise ValueError("There must be at least one load")
-    first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
-    ends = [first + (last - first) * load // n_loads for load in range(1, n_loads + 1)]
-    later = (rows.where((arrival > start) & (arrival <= end)) for start, end in zip(ends, ends[1:]))
-    return [rows.where(arrival <= ends[0]), *later]
+    remaining = rows.where(F.col(key) > max(done)) if done else rows
+    first, last = remaining.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return {}
+    ends = sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
+    starts = [first, *(end + 1 for end in ends)]
+    return {end: rows.where(F.col(key).between(start, end)) for start, end in zip(starts, ends)}
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str) -> DataFrame:
     """Stream an input table, in any order, through a job and return the job's table.
 
     A batch consists of whole files. A table of many files is streamed where it lies; one with too
-    few is first copied into smaller ones.
+    few is copied once into smaller ones, and a resumed run goes on with that copy.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < MIN_FILES:
@@ -50,20 +56,18 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str
     return live.read()
 
 
-def replay_in_order(rows: DataFrame, arrival: Column, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
-    """Deliver the rows to the job's inbox load by load, let it catch up after each, and return its table.
+def replay_in_order(rows: DataFrame, key: str, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
+    """Deliver the rows to the job's inbox in order of ``key``, let it catch up after each load, and return its table.
 
-    The job stops and resumes between loads. Run again with the same folder, the replay goes on where it stopped.
+    Run again with the same folder, the replay goes on with the rows that it hasn't delivered yet.
     """
-    spark = rows.sparkSession
-    inbox = BatchTable(spark, f"{folder}/inbox", rows.schema)
-    make_folder(spark, inbox.path)
-    live = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path), folder)
-    delivered, processed = inbox.batches(), finished_folders(spark, f"{folder}/processed")
-    for number, load in enumerate(split_into_loads(rows, arrival, n_loads)):
-        if number not in delivered:
-            inbox.write(number, load)
-        if str(number) not in processed:
-            live.catch_up()
-            mark_finished(spark, f"{folder}/processed/{number}")
+    spark, inbox = rows.sparkSession, f"{folder}/inbox"
+    make_folder(spark, inbox)
+    live = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox), folder)
+    delivered = [int(name) for name in finished_folders(spark, inbox)]
+    if delivered:
+        live.catch_up()
+    for number, load in split_into_loads(rows, key, n_loads, delivered).items():
+        deliver(load, f"{inbox}/{number}", staging=folder)
+        live.catch_up()
     return live.read()

@@ -173,3 +173,12 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_fleet, tmp_p
     assert_same_rows(slopes.toArrow(), run_sql(jobs_sql.STREAM_WINDOW_SLOPES, odd_fleet))
     assert len(list(tmp_path.glob("out/table/batch-*"))) == N_LOADS
     assert not (tmp_path / "out" / "inbox").exists()
+
+
+@pytest.mark.parametrize("name", ["incremental_slope_merge", "stream_sealed_windows"])
+def test_a_later_run_takes_up_only_the_new_readings(spark, odd_fleet, tmp_path, name):
+    earlier = read_table(spark, odd_fleet, "pump_readings").where("reading_id <= 150")
+    earlier.write.parquet(f"{tmp_path}/pump_readings.parquet")
+    for data_dir, n_loads in ((str(tmp_path), 1), (odd_fleet, 1), (odd_fleet, 5)):
+        result = getattr(jobs, name)(spark, data_dir, output_dir=f"{tmp_path}/out", n_loads=n_loads)
+    assert_same_rows(result.toArrow(), run_sql(getattr(jobs_sql, name.upper()), odd_fleet))
