@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, shuffle_partitions
@@ -30,19 +30,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or semi join that spreads each large key of ``rows`` over several lanes.
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    hint: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each large key of ``rows`` over several lanes.
 
     The rows of ``table`` with such a key are copied into each of its lanes; all others travel once.
+    ``counts`` holds the keys with the ``count`` of their rows. Passing it saves a pass over ``rows``.
+    ``hint`` is a join hint for ``table``.
     """
     spark, keys = rows.sparkSession, list(keys)
-    needed = F.least(F.ceil(F.count("*") / SEGMENT_ROWS.of(spark)), F.lit(4 * shuffle_partitions(spark)))
-    large = rows.groupBy(*keys).agg(needed.alias("_lanes")).where(F.col("_lanes") > 1)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    needed = F.least(F.ceil(F.col("count") / SEGMENT_ROWS.of(spark)), F.lit(4 * shuffle_partitions(spark)))
+    large = counts.where(F.col("count") > SEGMENT_ROWS.of(spark)).select(*keys, needed.alias("_lanes"))
     largest = F.broadcast(large.orderBy(F.desc("_lanes"), *keys).limit(MAX_SALTED_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))
     spread = rows.join(largest, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes))
     copied = table.join(largest, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    copied = copied.drop("_lanes").hint(hint) if hint else copied.drop("_lanes")
+    return spread.drop("_lanes").join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
