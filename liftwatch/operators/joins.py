@@ -21,9 +21,9 @@ def with_well_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a flat table: by broadcast if it is measured to be small, otherwise by `salted_join`.
+    """Join a table: by broadcast if it is measured to be small, otherwise by `salted_join`.
 
-    Measuring needs only the table's text columns, so Spark skips the aggregates behind its numbers.
+    Measuring needs only the table's text and nested columns, so Spark skips the aggregates behind its numbers.
     """
     if _size_in_bytes(table) <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -57,6 +57,8 @@ def salted_join(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    # A nested value takes at most 8 bytes for each character of its JSON.
+    nested = (8 * F.zeroifnull(F.octet_length(F.to_json(name))) for name, kind in table.dtypes if "<" in kind)
+    row_size = sum([*texts, *nested], F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint"))
     return table.agg(F.sum(row_size)).first()[0] or 0

@@ -28,6 +28,8 @@ BROADCAST_BYTES = Setting("spark.liftwatch.broadcastBytes", 64 * 1024 * 1024)
 BROADCAST_EXAMPLES = Setting("spark.liftwatch.broadcastExamples", 65_536)
 # The number of examples that such a cell should hold.
 CELL_EXAMPLES = Setting("spark.liftwatch.cellExamples", 8_192)
+# A pickled model is broadcast, so a larger one than this is refused.
+PICKLE_BYTES = Setting("spark.liftwatch.pickleBytes", 256 * 1024 * 1024)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

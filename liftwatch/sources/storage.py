@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 _FINISHED = "_FINISHED"
+_P = ParamSpec("_P")
+_R = TypeVar("_R")
+
+# The folders that `materialise` has made within the innermost running `releases_work_tables` function.
+_work_tables: ContextVar[dict[str, SparkSession] | None] = ContextVar("work_tables", default=None)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -44,9 +54,43 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that everything in the folder has been written."""
-    write_file(spark, f"{folder}/{_FINISHED}", b"")
+def literal_path(path: str) -> str:
+    """The path in a form in which Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the files in a folder, of a single file, or of those that a pattern matches."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        found = file_system.listStatus(hadoop_path)
+    elif not (found := file_system.globStatus(hadoop_path)):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
+def files_of_table(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of a table's files, none of which is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes whenever a file of the table comes, goes or is written again."""
+    return files_of_table(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:
+    """Record that everything in the folder has been written, with a note on what it was made from."""
+    write_file(spark, f"{folder}/{_FINISHED}", note.encode())
+
+
+def finished_note(spark: SparkSession, folder: str) -> str | None:
+    """The note that the folder was marked as finished with, if it was."""
+    file_system, marker = _resolve(spark, f"{folder}/{_FINISHED}")
+    if not file_system.exists(marker):
+        return None
+    with closing(file_system.open(marker)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -84,11 +128,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def deliver(rows: DataFrame, path: str, staging: str) -> None:
+def deliver(rows: DataFrame, path: str, staging: str, note: str = "", file_rows: int = 0) -> None:
     """Write a finished table that a stream sees whole or not at all: first within ``staging``, then moved."""
     spark, written = rows.sparkSession, f"{staging}/_delivery-{uuid.uuid4().hex}"
-    rows.write.parquet(written)
-    mark_finished(spark, written)
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(written)
+    mark_finished(spark, written, note)
     (file_system, source), (_, target) = _resolve(spark, written), _resolve(spark, path)
     if not file_system.rename(source, target):
         raise OSError(f"Can't move {written} to {path}")
@@ -97,17 +141,50 @@ def deliver(rows: DataFrame, path: str, staging: str) -> None:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once for several uses, into a table that outlives any executor.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The table gets a new folder of its own. That is removed by `releases_work_tables` once it is spent,
+    and at the latest when the application ends.
     """
     path = _new_folder(rows.sparkSession, "work")
     stored = store(rows, path)
     file_system, hadoop_path = _resolve(rows.sparkSession, path)
     file_system.deleteOnExit(hadoop_path)
+    if (made := _work_tables.get()) is not None:
+        made[path] = rows.sparkSession
     return stored
 
 
+def releases_work_tables(job: Callable[_P, _R]) -> Callable[_P, _R]:
+    """When the job returns, remove the tables that it has materialised, except those that its result reads."""
+
+    @wraps(job)
+    def run(*arguments: _P.args, **options: _P.kwargs) -> _R:
+        outer, made = _work_tables.get(), {}
+        token = _work_tables.set(made)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _work_tables.reset(token)
+        read_files = result.inputFiles() if made and isinstance(result, DataFrame) else ()
+        in_use = {file.split("/")[-2] for file in read_files}
+        for path, spark in made.items():
+            if path.rpartition("/")[2] not in in_use:
+                remove_own_folder(spark, path)
+            elif outer is not None:
+                outer[path] = spark
+        return result
+
+    return run
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Only for a folder that the caller has itself created in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.cancelDeleteOnExit(hadoop_path)
+    file_system.delete(hadoop_path, True)
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes side by side, so that executors aren't idle while one is planned or committed."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
         return [write.result() for write in running]
