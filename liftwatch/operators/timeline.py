@@ -1,9 +1,11 @@
 """Order-dependent computations per well that stay parallel when one well holds most of the rows.
 
-A window partitioned by well would send a whole well through one task. A `Timeline` cuts each long
-well into consecutive segments of about equally many rows and runs the window on every segment.
-What a segment needs from the earlier ones (a last value, a sum, a few rows) is computed apart and
-handed over, so the result is exactly that of one unbroken window.
+A window partitioned by well would send a whole well through one task. A `Timeline` sets the long wells
+aside in a work table, cuts each into consecutive segments of about equally many rows, and runs the
+window on every segment. What a segment needs from the earlier ones (a last value, a sum, a few rows) is
+computed from that table alone and handed over, so the result is exactly that of one unbroken window.
+All other wells take one plain window. The source is scanned three times at most: to count, for the long
+wells and for the others.
 
 The cuts follow the full sort key. They divide a burst of readings at a single instant, or readings
 without a time, just as evenly as a long history.
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.schema import TIME_ORDER
 from liftwatch.settings import SEGMENT_ROWS, shuffle_partitions
+from liftwatch.sources.storage import materialise
 
 # Segments are dealt to partitions by hash, which is only even if each gets several.
 SEGMENTS_PER_PARTITION = 8
@@ -33,12 +36,17 @@ Aggregate = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in a total order per key, nulls last. Methods change columns, never the set of rows."""
+    """Rows in a total order per key, nulls last. Methods change columns, never the set of rows.
 
-    segmented: DataFrame
+    ``cut`` holds the rows of the long keys, if there are any, with their ``_segment``; ``whole`` all others.
+    ``is_shuffled`` tells that ``cut`` has been through a window since it was last stored.
+    """
+
+    whole: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    cut: DataFrame | None = None
+    is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -53,26 +61,35 @@ class Timeline:
         ``order`` must be unique within a key. ``at_most`` is a known bound on the rows of a key; a low
         one saves the counting.
         """
-        spark, whole = rows.sparkSession, cls(rows, tuple(keys), tuple(order), has_cuts=False)
+        spark, uncut = rows.sparkSession, cls(rows, tuple(keys), tuple(order))
         if at_most <= SEGMENT_ROWS.of(spark):
-            return whole
-        total, longest = (n or 0 for n in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
+            return uncut
+        # The total comes first. Fewer keys than there are partitions can exceed the share of one.
+        with_total = rows.groupBy(*keys).count().groupingSets([list(keys), []], *keys)
+        counts = with_total.agg(F.sum("count").alias("_n_rows"), F.grouping_id().alias("_is_total"))
+        largest = counts.orderBy(F.desc("_is_total"), F.desc("_n_rows")).limit(shuffle_partitions(spark)).toArrow()
+        total, *lengths = largest["_n_rows"].to_pylist() or [0]
         fair_share = total // shuffle_partitions(spark)
         size = max(SEGMENT_ROWS.of(spark), fair_share // SEGMENTS_PER_PARTITION, total // MAX_SEGMENTS)
-        if longest <= max(size, fair_share):
-            return whole
-        ends = _segment_ends(rows, keys, order, size).where(F.size("_ends") >= fair_share // (2 * size))
-        return replace(whole, segmented=_cut(rows, keys, order, ends, 2 * longest // size), has_cuts=True)
+        n_long = sum(length > max(size, fair_share) for length in lengths)
+        if not n_long:
+            return uncut
+
+        long_keys = F.broadcast(spark.createDataFrame(largest.slice(1, n_long), counts.schema).select(*keys))
+        long_rows = materialise(rows.join(long_keys, list(keys), "left_semi"))
+        ends = materialise(_segment_ends(long_rows, keys, order, size))
+        others = rows.join(long_keys, list(keys), "left_anti").select(*rows.columns)
+        return replace(uncut, whole=others, cut=_cut(long_rows, keys, order, ends, 2 * lengths[0] // size))
 
     @property
     def rows(self) -> DataFrame:
-        return self.segmented.drop("_segment", "_is_cut")
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop("_segment"))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
-        return replace(self, segmented=self.segmented.withColumns(dict(columns)))
+        return self._on_both(lambda rows: rows.withColumns(dict(columns)))
 
     def drop(self, *names: str) -> Timeline:
-        return replace(self, segmented=self.segmented.drop(*names))
+        return self._on_both(lambda rows: rows.drop(*names))
 
     def fill_forward(self, *names: str) -> Timeline:
         """Replace each null by the latest earlier value."""
@@ -94,34 +111,40 @@ class Timeline:
         return self.running_sum(**{name: F.lit(1)})
 
     def total(self, **columns: Column) -> Timeline:
-        """Sums over all rows of the key."""
-        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        own = {name: F.sum(value).over(whole) for name, value in columns.items()}
-        if not self.has_cuts:
-            return self.with_columns(own)
-        of_key = {name: F.sum(F.sum(value)).over(Window.partitionBy(*self.keys)) for name, value in columns.items()}
-        return self._hand_over(own, of_key, lambda of_segment, of_all: F.coalesce(of_all, of_segment))
+        """Sums over all rows of the key, as new columns."""
+        all_rows = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = self.whole.withColumns({name: F.sum(value).over(all_rows) for name, value in columns.items()})
+        if self.cut is None:
+            return replace(self, whole=whole)
+        cut = self._stored_cut()
+        totals = cut.groupBy(*self.keys).agg(*(F.sum(value).alias(name) for name, value in columns.items()))
+        return replace(self, whole=whole, cut=cut.join(F.broadcast(totals), list(self.keys)), is_shuffled=False)
 
     def look_back(self, n_rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Timeline:
         """Let ``compute`` add columns over the given window, which together read at most ``n_rows`` earlier rows.
 
         Each segment borrows copies of the rows just before it, and drops them afterwards.
         """
-        if not self.has_cuts or n_rows == 0:
-            return replace(self, segmented=compute(self.segmented, self._window()))
+        whole = compute(self.whole, self._window())
+        if self.cut is None:
+            return replace(self, whole=whole)
+        cut = self._stored_cut()
         backwards = Window.partitionBy(*self.keys, "_segment").orderBy(*map(F.desc_nulls_first, self.order))
-        tails = (
-            self.segmented.where("_is_cut")
-            .withColumn("_lent", F.row_number().over(backwards))
-            .where(F.col("_lent") <= n_rows)
-        )
+        tails = cut.withColumn("_lent", F.row_number().over(backwards)).where(F.col("_lent") <= n_rows)
         reached = F.sequence(F.col("_segment") + 1, F.col("_segment") + math.ceil(n_rows / SAMPLES_PER_SEGMENT))
-        padded = self.segmented.unionByName(tails.withColumn("_segment", F.explode(reached)), allowMissingColumns=True)
-        return replace(self, segmented=compute(padded, self._window()).where(F.col("_lent").isNull()).drop("_lent"))
+        padded = cut.unionByName(tails.withColumn("_segment", F.explode(reached)), allowMissingColumns=True)
+        computed = compute(padded, self._window("_segment")).where(F.col("_lent").isNull()).drop("_lent")
+        return replace(self, whole=whole, cut=computed, is_shuffled=True)
+
+    def _on_both(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        return replace(self, whole=change(self.whole), cut=None if self.cut is None else change(self.cut))
+
+    def _stored_cut(self) -> DataFrame:
+        """A hand-over reads the long keys twice, which must not repeat an earlier window."""
+        return materialise(self.cut) if self.is_shuffled else self.cut
 
-    def _window(self) -> WindowSpec:
-        partition = (*self.keys, "_segment") if self.has_cuts else self.keys
-        return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(*map(F.asc_nulls_last, self.order))
 
     def _running(
         self,
@@ -130,25 +153,23 @@ class Timeline:
         merge: Callable[[Column, Column], Column],
         summarise: Aggregate | None = None,
     ) -> Timeline:
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own = {name: aggregate(value).over(so_far) for name, value in columns.items()}
-        if not self.has_cuts:
-            return self.with_columns(own)
+        """Each segment's own results are merged with those of one summary row for each earlier segment."""
+
+        def so_far(window: WindowSpec) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return {name: aggregate(value).over(frame) for name, value in columns.items()}
+
+        whole = self.whole.withColumns(so_far(self._window()))
+        if self.cut is None:
+            return replace(self, whole=whole)
+        cut, segment = self._stored_cut(), [*self.keys, "_segment"]
         before = Window.partitionBy(*self.keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
         earlier = {name: aggregate((summarise or aggregate)(value)).over(before) for name, value in columns.items()}
-        return self._hand_over(own, earlier, merge)
-
-    def _hand_over(
-        self, own: Mapping[str, Column], handed: Mapping[str, Column], merge: Callable[[Column, Column], Column]
-    ) -> Timeline:
-        """Merge each segment's own results with values computed from one summary row per segment."""
-        segment = [*self.keys, "_segment"]
-        names = {name: f"_handed_{name}" for name in own}
-        cut_keys = self.segmented.where("_is_cut")
-        summaries = cut_keys.groupBy(*segment).agg(*(value.alias(names[name]) for name, value in handed.items()))
-        joined = self.segmented.withColumns(dict(own)).join(F.broadcast(summaries), segment, "left")
-        merged = joined.withColumns({name: merge(F.col(name), F.col(names[name])) for name in own})
-        return replace(self, segmented=merged.drop(*names.values()))
+        handed = {name: f"_handed_{name}" for name in columns}
+        summaries = cut.groupBy(*segment).agg(*(value.alias(handed[name]) for name, value in earlier.items()))
+        joined = cut.withColumns(so_far(self._window("_segment"))).join(F.broadcast(summaries), segment, "left")
+        merged = joined.withColumns({name: merge(F.col(name), F.col(handed[name])) for name in columns})
+        return replace(self, whole=whole, cut=merged.drop(*handed.values()), is_shuffled=True)
 
 
 def _sort_key(order: Sequence[str]) -> Column:
@@ -175,4 +196,4 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ends: DataF
         further = F.col("_segment") + 2**power
         beyond = F.get("_ends", further - 1) < _sort_key(order)
         located = located.withColumn("_segment", F.when(beyond, further).otherwise(F.col("_segment")))
-    return located.withColumn("_is_cut", F.col("_ends").isNotNull()).drop("_ends")
+    return located.drop("_ends")
