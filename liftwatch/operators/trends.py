@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwatch.functions.numbers import finite, or_zero, sum_of
@@ -14,7 +14,8 @@ from liftwatch.operators.joins import lookup
 from liftwatch.operators.medians import exact_median
 from liftwatch.operators.timeline import Timeline
 from liftwatch.schema import READING
-from liftwatch.sources.storage import materialise
+from liftwatch.settings import SEGMENT_ROWS
+from liftwatch.sources.storage import materialise, releases_work_tables
 
 # After a longer silence, the change since the previous reading is no trend.
 MAX_GAP_MINUTES = 1440
@@ -38,6 +39,7 @@ def point_slopes(readings: DataFrame, channel: str) -> Timeline:
     return _steps(readings, channel).with_columns({"point_slope": slope})
 
 
+@releases_work_tables
 def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HOUR) -> DataFrame:
     """``smoothed_slope``: the centred mean of ``k`` point slopes, with zeros beyond the ends of the record.
 
@@ -48,8 +50,11 @@ def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HO
     usual_gap = F.when(F.col("median") == 0, MICROS_PER_MINUTE).otherwise(F.col("median"))
     k = F.greatest(F.floor(whole_seconds(span) * MICROS_PER_SECOND / usual_gap), F.lit(1))
     widths = materialise(median_gaps(steps).select("well", k.alias("k")))
-    widest = widths.agg(F.max("k")).first()[0] or 0
-    sums = _centred_sums(lookup(steps, widths, ["well"]), "point_slope", widest)
+    widest, tile_rows = widths.agg(F.max("k")).first()[0] or 0, SEGMENT_ROWS.of(readings.sparkSession)
+    rows = lookup(steps, widths, ["well"])
+    sums = _centred_sums(rows.where(F.col("k") <= tile_rows), "point_slope", tile_rows)
+    if widest > tile_rows:
+        sums = sums.union(_wide_centred_sums(rows.where(F.col("k") > tile_rows), "point_slope", widest))
     return sums.select(*READING, "k", (F.col("sum") / F.col("k")).alias("smoothed_slope"))
 
 
@@ -95,13 +100,43 @@ def _steps(readings: DataFrame, *channels: str) -> Timeline:
     return _timeline(readings).look_back(1, with_previous).with_columns(gaps)
 
 
-def _centred_sums(rows: DataFrame, value: str, widest: int) -> DataFrame:
-    """The ``sum`` of the ``k`` values around each ``place``, where ``k`` differs from well to well.
+def _centred_sums(rows: DataFrame, value: str, tile_rows: int) -> DataFrame:
+    """The ``sum`` of the ``k`` values around each ``place``, where ``k``, at most ``tile_rows``, differs by well.
 
-    Window frames have a fixed width, so the places are cut into runs of ``k`` instead. A value counts
-    for ``k`` consecutive places: from some offset to the end of one run, and from the start of the next
-    run until just before that offset. That makes two running sums per run, one in each direction,
-    whatever ``k`` is, and without the loss of digits that subtracting long totals would bring.
+    The places are cut into runs of ``k``. Any ``k`` in a row are the end of one run and the start of the
+    next, so one running sum in each direction serves them all, without the loss of digits that
+    subtracting long totals would bring. Window frames have a fixed width, so the two ends are found on
+    a scale on which ``k`` places always span the same distance. A well is shuffled once, in tiles, and
+    only the rows within half a frame of a tile's edge are copied to its neighbour.
+    """
+    k, place = F.col("k"), F.col("place") - 1
+    first_user, last_user = F.greatest(place - F.floor((k - 1) / 2), F.lit(0)), place + F.floor(k / 2) + 1
+    tiles = F.explode(F.sequence(F.floor(first_user / tile_rows), F.floor(last_user / tile_rows)))
+    half_frame = 2 * tile_rows
+    scaled = (place - F.col("tile") * tile_rows) * (2 * half_frame) / k
+    placed = rows.withColumn("tile", tiles).repartition("well", "tile")
+    placed = placed.withColumns({"run": F.floor(place / k), "scaled": scaled})
+
+    run = Window.partitionBy("well", "tile", "run")
+    up_to = F.sum(value).over(run.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    after = F.sum(value).over(run.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1))
+
+    def at(reach: int, name: str) -> Column:
+        tile = Window.partitionBy("well", "tile").orderBy("scaled")
+        return F.last(name).over(tile.rangeBetween(Window.unboundedPreceding, reach))
+
+    before_frame, end_of_frame = -half_frame - 1, half_frame - 1
+    in_next_run = F.when(~at(end_of_frame, "run").eqNullSafe(at(before_frame, "run")), at(end_of_frame, "up_to"))
+    total = or_zero(at(before_frame, "after")) + or_zero(in_next_run)
+    summed = placed.withColumns({"up_to": up_to, "after": after}).withColumn("sum", total)
+    return summed.where(F.col("tile") == F.floor(place / tile_rows)).select(*READING, k, "sum")
+
+
+def _wide_centred_sums(rows: DataFrame, value: str, widest: int) -> DataFrame:
+    """`_centred_sums` for dense bursts, where even one run may be too long for a task.
+
+    A value counts for ``k`` consecutive places: from some offset to the end of one run, and from the
+    start of the next run until just before that offset. It is sent to both, and a `Timeline` sums each run.
     """
     k, place = F.col("k"), F.col("place")
     last_place = place + F.floor(k / 2)
