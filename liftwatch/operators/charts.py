@@ -6,35 +6,71 @@ request is joined only to the days that it covers, never to the whole history of
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwatch.functions.times import BLOCK, interval, time_text
 from liftwatch.operators.events import events
-from liftwatch.operators.joins import salted_join
+from liftwatch.operators.joins import lookup, salted_join
 from liftwatch.schema import SHORT_CODES, SLOPES
 from liftwatch.sources.storage import materialise
 
 _DAY_KEY = ["well", "chart_date"]
+# The days of a request are listed up to this many. A well's longer requests are kept as one range.
+_LISTED_DAYS = 62
+# Up to this many requested wells are named to the scan, so that it can skip the files of all others.
+_NAMED_WELLS = 1000
+# So many days on either side of 1970 take in all years with four digits.
+_ALL_DAYS = 3_000_000
+
+
+@dataclass(frozen=True)
+class RequestedDays:
+    """The wells and whole days that some zoom requests can show anything of. Days are counted from 1970."""
+
+    per_well: DataFrame
+    few_wells: list[str] | None
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> RequestedDays:
+        first = F.coalesce(F.unix_date(F.to_date(F.col("zoom_start") - interval(BLOCK))), F.lit(-_ALL_DAYS))
+        last = F.coalesce(F.unix_date(F.to_date("zoom_end")), F.lit(_ALL_DAYS))
+        ranges = _with_range(requests).select("well", first.alias("start"), last.alias("end"))
+        is_long = F.col("end") - F.col("start") >= _LISTED_DAYS
+        listed = F.explode_outer(F.when(~is_long, F.sequence("start", "end")))
+        by_well = ranges.where(F.col("start") <= F.col("end")).withColumn("day", listed).groupBy("well")
+        per_well = materialise(
+            by_well.agg(
+                F.collect_set("day").alias("_days"),
+                F.min(F.when(is_long, F.col("start"))).alias("_long_start"),
+                F.max(F.when(is_long, F.col("end"))).alias("_long_end"),
+                F.min("start").alias("_start"),
+                F.max("end").alias("_end"),
+            )
+        )
+        n_wells, start, end = per_well.agg(F.count("*"), F.min("_start"), F.max("_end")).first()
+        few_wells = [row.well for row in per_well.select("well").collect()] if n_wells <= _NAMED_WELLS else None
+        return cls(per_well, few_wells, start or 0, end or 0)
+
+    def keep(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows of these wells and days. What can be said in plain bounds is pushed down to the scan."""
+        start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (self.first, self.last + 1))
+        bounded = rows.where((F.col(time) >= start) & (F.col(time) < end))
+        if self.few_wells is not None:
+            bounded = bounded.where(F.col("well").isin(self.few_wells))
+        day = F.unix_date(F.to_date(time))
+        is_requested = day.between(F.col("_long_start"), F.col("_long_end")) | F.array_contains("_days", day)
+        return lookup(bounded, self.per_well, ["well"], "inner").where(is_requested).select(*rows.columns)
 
 
 def daily_payloads(slopes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per well and day with readings: ``times``, a matching array for each slope, and event ``bands``."""
-
-    def as_text(band: Column) -> Column:
-        return F.struct(
-            time_text(band.group_start).alias("band_start"),
-            time_text(band.group_end).alias("band_end"),
-            band.dominant_status.alias("label"),
-        )
-
     days = _daily_points(slopes).join(_daily_bands(blocks), _DAY_KEY, "left")
-    return days.select(
-        *_DAY_KEY,
-        F.transform("points.window_start", lambda start: time_text(start)).alias("times"),
-        *(F.col("points")[slope].alias(slope) for slope in SLOPES),
-        F.coalesce(F.transform("bands", as_text), F.array()).alias("bands"),
-    )
+    return days.select(*_DAY_KEY, *_series(F.col("points"), F.col("bands")))
 
 
 def as_documents(payloads: DataFrame) -> DataFrame:
@@ -72,6 +108,36 @@ def bands_in_view(requests: DataFrame, slopes: DataFrame, blocks: DataFrame) ->
     return bands.select("request_id", "group_start", "group_end", "well", "dominant_status", middle, "label_height")
 
 
+def whole_views(requests: DataFrame, slopes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each request with all that is in its view, in the form of `daily_payloads`, and the ``label_height``."""
+    charts = _daily_points(slopes).join(_daily_bands(blocks), _DAY_KEY, "full")
+    days = _requested_days(_with_range(requests), charts, F.col("zoom_start") - interval(BLOCK))
+    in_view = {
+        "points": F.filter("points", lambda point: _in_view(point.window_start, point.window_start)),
+        "bands": F.filter("bands", lambda band: _in_view(band.group_start, band.group_end)),
+    }
+    gathered = (F.sort_array(F.flatten(F.collect_list(part))).alias(name) for name, part in in_view.items())
+    views = requests.join(days.groupBy("request_id").agg(*gathered), "request_id", "left")
+    points = F.coalesce("points", F.array())
+    height = F.when(F.size(points) > 0, F.greatest(*(F.array_max(points[slope]) for slope in SLOPES))).otherwise(0.0)
+    return views.select(*requests.columns, *_series(points, F.col("bands")), height.alias("label_height"))
+
+
+def _series(points: Column, bands: Column) -> list[Column]:
+    def as_text(band: Column) -> Column:
+        return F.struct(
+            time_text(band.group_start).alias("band_start"),
+            time_text(band.group_end).alias("band_end"),
+            band.dominant_status.alias("label"),
+        )
+
+    return [
+        F.transform(points.window_start, lambda start: time_text(start)).alias("times"),
+        *(points[slope].alias(slope) for slope in SLOPES),
+        F.coalesce(F.transform(bands, as_text), F.array()).alias("bands"),
+    ]
+
+
 def _daily_points(half_hours: DataFrame) -> DataFrame:
     return _pack(half_hours, "window_start", "points")
 

@@ -11,7 +11,7 @@ from liftwatch.operators import charts
 from liftwatch.operators.blocks import by_plain_rule
 from liftwatch.operators.half_hours import window_slopes
 from liftwatch.schema import READING
-from liftwatch.sources.storage import materialise, output_folder
+from liftwatch.sources.storage import materialise, output_folder, releases_work_tables
 from liftwatch.sources.tables import read_readings, read_statuses, read_table
 
 
@@ -19,21 +19,29 @@ def slope_chart_payload(
     spark: SparkSession, data_dir: str, *, status_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Per well and day, the ordered slope series and the event bands. Also writes each row as a JSON document."""
-    payloads = materialise(charts.daily_payloads(_slopes(spark, data_dir), _blocks(spark, data_dir, status_path)))
+    blocks = by_plain_rule(read_statuses(spark, data_dir, status_path))
+    payloads = materialise(charts.daily_payloads(window_slopes(read_readings(spark, data_dir)), blocks))
     folder = output_folder(spark, output_dir, "charts")
     charts.as_documents(payloads).write.mode("overwrite").json(f"{folder}/charts.json")
     return payloads
 
 
+@releases_work_tables
 def zoom_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every zoom request, the half-hour slopes of its well and time range."""
-    return charts.slopes_in_view(read_table(spark, data_dir, "zoom_requests"), _slopes(spark, data_dir))
+    """For every zoom request, the half-hour slopes of its well and time range. Only requested days are fitted."""
+    requests = read_table(spark, data_dir, "zoom_requests")
+    readings = charts.RequestedDays.of(requests).keep(read_readings(spark, data_dir), "reading_time")
+    return charts.slopes_in_view(requests, window_slopes(readings))
 
 
+@releases_work_tables
 def zoom_bands(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
-    """For every zoom request, the events in view and where their labels stand."""
+    """For every zoom request, the events in view and where their labels stand. Only requested days are read."""
     requests = read_table(spark, data_dir, "zoom_requests")
-    return charts.bands_in_view(requests, _slopes(spark, data_dir), _blocks(spark, data_dir, status_path))
+    requested = charts.RequestedDays.of(requests)
+    readings = requested.keep(read_readings(spark, data_dir), "reading_time")
+    log = requested.keep(read_statuses(spark, data_dir, status_path), "window_start")
+    return charts.bands_in_view(requests, window_slopes(readings), by_plain_rule(log))
 
 
 def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +51,3 @@ def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.where(F.col("reading_time").isNotNull()).select(
         *READING, "discharge_psi", "pressure_estimate", F.col("reported_rate").alias("virtual_rate"), "rate_estimate"
     )
-
-
-def _slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_slopes(read_readings(spark, data_dir))
-
-
-def _blocks(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
-    return by_plain_rule(read_statuses(spark, data_dir, status_path))
