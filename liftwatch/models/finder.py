@@ -40,8 +40,10 @@ class Search:
 
     def points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The rows' features as a matrix; a null becomes NaN."""
-        columns = [rows[name].to_numpy(zero_copy_only=False) for name in self.features]
-        return np.column_stack(columns).clip(-_LARGEST, _LARGEST)
+        points = np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in self.features])
+        if (np.abs(points) > _LARGEST).any():
+            raise OverflowError(f"Distances can't be computed for features beyond {_LARGEST}")
+        return points
 
 
 class Finder:

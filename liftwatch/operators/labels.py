@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from liftwatch import statuses
 from liftwatch.functions.numbers import mapped
 from liftwatch.functions.times import on_day
+from liftwatch.operators.joins import lookup
 from liftwatch.schema import HALF_HOUR_KEY
 
 
 def describe_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the ``status`` and ``recommendation`` of the code in ``prediction``."""
-    described = rows.join(_catalogue(codes), "prediction", "left").select(*rows.columns, "status", "recommendation")
+    described = lookup(rows, _catalogue(codes), ["prediction"]).select(*rows.columns, "status", "recommendation")
     return described.fillna(statuses.UNIDENTIFIED, ["status", "recommendation"])
 
 
 def describe_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the code, as ``prediction``, and the ``recommendation`` of the label in ``status``."""
-    described = rows.join(_catalogue(codes), "status", "left").select(*rows.columns, "prediction", "recommendation")
+    described = lookup(rows, _catalogue(codes), ["status"]).select(*rows.columns, "prediction", "recommendation")
     return described.fillna(statuses.UNIDENTIFIED, ["recommendation"])
 
 
@@ -60,6 +61,4 @@ def undisputed_labels(log: DataFrame) -> DataFrame:
 
 
 def _catalogue(codes: DataFrame) -> DataFrame:
-    """Codes are unique and run from 0 to 12, so this broadcasts 13 rows at most."""
-    known = codes.where(F.col("code").between(statuses.RUNNING_CODE, statuses.FULL_WATERCUT_CODE))
-    return F.broadcast(known.select(F.col("code").cast("int").alias("prediction"), "status", "recommendation"))
+    return codes.select(F.col("code").cast("int").alias("prediction"), "status", "recommendation")

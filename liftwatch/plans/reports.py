@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from liftwatch.operators import blocks, events
 from liftwatch.operators.labels import describe_labels, usable_rows
-from liftwatch.sources.tables import read_status_table, read_statuses, read_table, table_path
+from liftwatch.sources.tables import read_statuses, read_statuses_if_any, read_table, table_path
 from liftwatch.statuses import RUNNING, SHUT_IN
 
 
 def event_report_3h(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's dominant status for every three hours. A missing or unusable table gives an empty report."""
-    return blocks.by_report_rule(read_status_table(spark, status_path or table_path(data_dir, "status_log")))
+    return blocks.by_report_rule(read_statuses_if_any(spark, status_path or table_path(data_dir, "status_log")))
 
 
 def dominant_status_simple(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
@@ -78,9 +78,15 @@ def status_table_preview(
 ) -> DataFrame:
     """The first rows of each well's status table, with code and advice. Tasks send on only their own first rows."""
     log = usable_rows(read_statuses(spark, data_dir, status_path))
-    row_no = F.row_number().over(Window.partitionBy("well").orderBy("window_start", "status"))
-    first = log.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
-    described = describe_labels(first, read_table(spark, data_dir, "status_codes"))
+
+    def first_rows(rows: DataFrame, *within: str) -> DataFrame:
+        row_no = F.row_number().over(Window.partitionBy("well", *within).orderBy("window_start", "status"))
+        return rows.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
+
+    # Up to this limit, Spark itself thins out each task's rows.
+    if n_rows > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        log = first_rows(log.withColumn("task", F.spark_partition_id()), "task")
+    described = describe_labels(first_rows(log), read_table(spark, data_dir, "status_codes"))
     return described.select("well", "row_no", "window_start", "prediction", "status", "recommendation")
 
 

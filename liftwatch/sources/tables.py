@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwatch.operators.columns import nullify_non_finite
+from liftwatch.operators.columns import nullify_non_finite, require_columns
 from liftwatch.schema import TABLES, ddl
 from liftwatch.sources.files import load_table
 from liftwatch.sources.storage import exists, no_rows
@@ -31,15 +31,28 @@ def read_flow_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_statuses(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
-    """The status log, or the status table that the caller names instead."""
-    return read_status_table(spark, status_path) if status_path else read_table(spark, data_dir, "status_log")
+    """The status log, or the status table that the caller names instead. A missing table or column is an error."""
+    if not status_path:
+        return read_table(spark, data_dir, "status_log")
+    if not _has_files(spark, status_path):
+        return no_rows(spark, ddl("status_log"))
+    stored = load_table(spark, status_path)
+    require_columns(stored, *TABLES["status_log"])
+    return _as_log(stored)
 
 
-def read_status_table(spark: SparkSession, path: str) -> DataFrame:
+def read_statuses_if_any(spark: SparkSession, path: str) -> DataFrame:
     """A stored status table. One that is absent, empty or lacks a needed column has no rows."""
-    columns = TABLES["status_log"]
-    if exists(spark, path) and spark.read.format("binaryFile").load(path).inputFiles():
+    if exists(spark, path) and _has_files(spark, path):
         stored = load_table(spark, path)
-        if set(columns) <= set(stored.columns):
-            return stored.select(*(F.col(name).try_cast(kind) for name, kind in columns.items()))
+        if set(TABLES["status_log"]) <= set(stored.columns):
+            return _as_log(stored)
     return no_rows(spark, ddl("status_log"))
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return bool(spark.read.format("binaryFile").load(path).inputFiles())
+
+
+def _as_log(stored: DataFrame) -> DataFrame:
+    return stored.select(*(F.col(name).try_cast(kind) for name, kind in TABLES["status_log"].items()))
