@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -13,9 +12,6 @@ from pyspark.sql.types import NumericType
 from liftwatch.functions.cells import empty_as_null
 from liftwatch.functions.numbers import finite
 
-# Spark's CSV reader calls a column with a blank header _c0, _c1 and so on.
-_BLANK_NAME = re.compile(r"\s*|_c\d+")
-
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     missing = [name for name in names if name not in rows.columns]
@@ -58,28 +54,6 @@ def conform(rows: DataFrame, types: Mapping[str, str], defaults: Mapping[str, fl
     return rows.select(*(values[name].cast(kind).alias(name) for name, kind in types.items()))
 
 
-def clean_column_names(rows: DataFrame) -> DataFrame:
-    """Lower case, with underscores for spaces."""
-    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
-
-
-def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give the first columns these names."""
-    return rows.toDF(*names, *rows.columns[len(names) :])
-
-
-def name_blank_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give these names, in turn, to the columns that had no header."""
-    unused = iter(names)
-    return rows.toDF(*(next(unused, name) if _BLANK_NAME.fullmatch(name) else name for name in rows.columns))
-
-
-def drop_by_position(rows: DataFrame, *positions: int) -> DataFrame:
-    """Drop columns by their position from 0, which also tells apart columns with the same name."""
-    kept = {f"_{at}": name for at, name in enumerate(rows.columns) if at not in positions}
-    return rows.toDF(*(f"_{at}" for at in range(len(rows.columns)))).select(*kept).toDF(*kept.values())
-
-
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per variant: its name in the column ``label``, then its columns."""
     return F.inline(

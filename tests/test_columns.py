@@ -7,24 +7,6 @@ from liftwatch.operators.statistics import describe
 from tests.building import rows_of, series
 
 
-def test_names_are_cleaned_without_trimming(spark):
-    rows = spark.createDataFrame([(1, 2)], ["Reading  Time ", "Amps (A.)"])
-    assert columns.clean_column_names(rows).columns == ["reading__time_", "amps_(a.)"]
-
-
-def test_columns_with_one_name_are_told_apart_by_position(spark):
-    rows = spark.createDataFrame([(1, 2, 3)], ["Date", "OIL", "OIL"])
-    assert columns.rename_by_position(rows, ["day", "barrels"]).columns == ["day", "barrels", "OIL"]
-    remaining = columns.drop_by_position(rows, 1)
-    assert (remaining.columns, rows_of(remaining)) == (["Date", "OIL"], [(1, 3)])
-
-
-def test_blank_headers_are_named_in_turn(spark, tmp_path):
-    (tmp_path / "tests.csv").write_text(",amps,,\n1,2,3,4\n")
-    rows = spark.read.csv(str(tmp_path / "tests.csv"), header=True)
-    assert columns.name_blank_columns(rows, ["time", "rate"]).columns == ["time", "amps", "rate", "_c3"]
-
-
 def test_only_absent_columns_take_defaults(spark):
     rows = spark.createDataFrame([(None, "x")], "amps int, remark string")
     types = {"frequency": "double", "amps": "double", "uwi": "string"}
