@@ -5,24 +5,34 @@ Each function computes the well means that it needs in one pass, before any mode
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.models.neighbours import NeighbourModel
+from liftwatch.models.scoring import StoredModel
 from liftwatch.operators.columns import one_row_each
-from liftwatch.operators.filling import imputed, well_lacks, with_well_means
+from liftwatch.operators.filling import imputed, well_lacks, with_well_means, without_well_means
 from liftwatch.operators.rules import is_stopped_or_silent, reports_stop
 
 PRESSURE_MODEL = "discharge_pressure"
 RATE_MODEL = "virtual_rate"
 ESTIMATE_COLUMNS = {PRESSURE_MODEL: "pressure_estimate", RATE_MODEL: "rate_estimate"}
 
+Model = NeighbourModel | StoredModel
+
+
+def with_both_estimates(
+    readings: DataFrame, pressure: Model, rate: Model, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add ``pressure_estimate`` and ``rate_estimate``, and backfill ``virtual_rate`` as `backfill_rate` does.
 
-def with_both_estimates(readings: DataFrame, pressure: NeighbourModel, rate: NeighbourModel) -> DataFrame:
-    """Add ``pressure_estimate`` and ``rate_estimate``, and backfill ``virtual_rate`` as `backfill_rate` does."""
-    rows = with_well_means(readings, [*pressure.features, *rate.features, "virtual_rate"])
+    ``arrange`` may shuffle the rows. It comes before the models, so that sampling for it doesn't run them.
+    """
+    rows = arrange(with_well_means(readings, [*pressure.features, *rate.features, "virtual_rate"]))
     rows = _estimate(_estimate(rows, pressure, "pressure_estimate"), rate, "rate_estimate")
-    return rows.withColumn("virtual_rate", _backfilled_rate()).select(*readings.columns, *ESTIMATE_COLUMNS.values())
+    return without_well_means(rows.withColumn("virtual_rate", _backfilled_rate()))
 
 
 def backfill_pressure(readings: DataFrame, pressure: NeighbourModel) -> DataFrame:
@@ -73,7 +83,7 @@ def estimate_errors(readings: DataFrame, pressure: NeighbourModel, rate: Neighbo
     return rows.groupBy("well").agg(one_row_each("model", metrics)).where(F.col("n") > 0)
 
 
-def classify_half_hours(half_hours: DataFrame, failure: NeighbourModel, override: Column | None = None) -> DataFrame:
+def classify_half_hours(half_hours: DataFrame, failure: Model, override: Column | None = None) -> DataFrame:
     """Add ``prediction`` and ``votes`` from the slopes. Where a rule's ``override`` isn't null, it stands instead."""
     override = F.lit(None) if override is None else override
     rows = with_well_means(half_hours, failure.features).withColumn("_override", override.cast("int"))
@@ -81,7 +91,7 @@ def classify_half_hours(half_hours: DataFrame, failure: NeighbourModel, override
     return rows.select(*half_hours.columns, F.coalesce("_override", "prediction").alias("prediction"), "votes")
 
 
-def _estimate(rows: DataFrame, model: NeighbourModel, name: str, where: Column | None = None) -> DataFrame:
+def _estimate(rows: DataFrame, model: Model, name: str, where: Column | None = None) -> DataFrame:
     return model.estimate(rows, [imputed(feature) for feature in model.features], name, where)
 
 

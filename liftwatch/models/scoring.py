@@ -1,24 +1,58 @@
-"""Scoring readings with a model that a user has stored."""
+"""Models that a user has stored: a Spark ML pipeline, or a pickled estimator."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.operators.filling import imputed, with_well_means
 from liftwatch.schema import SENSOR_HEADERS, SHORT_CODES
+from liftwatch.settings import PICKLE_BYTES
+from liftwatch.sources.storage import exists
 
 PICKLE_SUFFIXES = (".pkl", ".pickle")
-MAX_PICKLE_BYTES = 256 * 1024 * 1024
 
 _COLUMN_OF = {alias: name for aliases in (SENSOR_HEADERS, SHORT_CODES) for name, alias in aliases.items()}
 
+# Adds the struct ``outputs`` to rows that have the struct ``features``.
+Predict = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """A stored model with one output, in the role of a `NeighbourModel`.
+
+    ``features`` are the columns that stand for the names that it has ``declared``, in its order.
+    """
+
+    declared: Sequence[str]
+    features: Sequence[str]
+    predict: Predict
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> StoredModel:
+        """All the model's features must be among ``columns``."""
+        declared, predict = _load(spark, path)
+        if unknown := [name for name in declared if not _source_of(name, columns)]:
+            raise ValueError(f"The model {path} needs {', '.join(unknown)}, which this role can't give it")
+        return cls(declared, [_source_of(name, columns) for name in declared], predict)
+
+    def estimate(self, rows: DataFrame, inputs: Sequence[Column], name: str, where: Column | None = None) -> DataFrame:
+        features = F.struct(*(value.alias(feature) for value, feature in zip(inputs, self.declared, strict=True)))
+        prediction = F.when(F.lit(True) if where is None else where, F.col("outputs.prediction").cast("double"))
+        return self.predict(rows.withColumn("features", features)).select(*rows.columns, prediction.alias(name))
+
+    def classify(self, rows: DataFrame, inputs: Sequence[Column], where: Column | None = None) -> DataFrame:
+        classes = {"prediction": F.col("prediction").cast("int"), "votes": F.lit(None).cast("int")}
+        return self.estimate(rows, inputs, "prediction", where).withColumns(classes)
+
 
 def score(rows: DataFrame, path: str, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` with the model's ``prediction``, or ``prediction_0``, ``prediction_1`` and so on.
@@ -27,12 +61,8 @@ def score(rows: DataFrame, path: str, keep: Sequence[str]) -> DataFrame:
     store it, or a pickled object with ``feature_names_in_`` and ``predict``, as scikit-learn makes
     them. Loading a pickle runs its code, so only use files that you trust.
     """
-    if path.lower().endswith(PICKLE_SUFFIXES):
-        return _score_with_pickle(rows, path, keep)
-    pipeline = PipelineModel.load(path)
-    inputs = with_features(rows, pipeline.stages[0].getInputCols())
-    scored = pipeline.transform(inputs.select(F.struct(*keep).alias("_kept"), "features.*"))
-    return scored.select("_kept.*", "prediction")
+    declared, predict = _load(rows.sparkSession, path)
+    return predict(with_features(rows, declared)).select(*keep, "outputs.*")
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -55,8 +85,27 @@ def _source_of(feature: str, columns: Sequence[str]) -> str | None:
     return next((candidate for candidate in candidates if candidate in columns), None)
 
 
-def _score_with_pickle(rows: DataFrame, path: str, keep: Sequence[str]) -> DataFrame:
-    stored = rows.sparkSession.sparkContext.broadcast(_read_pickle(rows.sparkSession, path))
+def _load(spark: SparkSession, path: str) -> tuple[list[str], Predict]:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no model at {path}")
+    return _load_pickle(spark, path) if path.lower().endswith(PICKLE_SUFFIXES) else _load_pipeline(path)
+
+
+def _load_pipeline(path: str) -> tuple[list[str], Predict]:
+    pipeline = PipelineModel.load(path)
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = pipeline.transform(rows.select(F.struct("*").alias("_kept"), "features.*"))
+        return scored.select("_kept.*", F.struct("prediction").alias("outputs"))
+
+    return pipeline.stages[0].getInputCols(), predict
+
+
+def _load_pickle(spark: SparkSession, path: str) -> tuple[list[str], Predict]:
+    found = spark.read.format("binaryFile").load(path).where(F.col("length") <= PICKLE_BYTES.of(spark)).first()
+    if found is None:
+        raise ValueError(f"{path} is empty or too large to broadcast; raise {PICKLE_BYTES.key} or store a pipeline")
+    stored = spark.sparkContext.broadcast(bytes(found.content))
     model = pickle.loads(stored.value)
     features = [str(name) for name in getattr(model, "best_estimator_", model).feature_names_in_]
     # Spark needs the number and type of the outputs in advance, so the model is asked once here.
@@ -70,11 +119,4 @@ def _score_with_pickle(rows: DataFrame, path: str, keep: Sequence[str]) -> DataF
         for batch in batches:
             yield pd.DataFrame(np.asarray(loaded.predict(batch)), columns=outputs)
 
-    return with_features(rows, features).withColumn("outputs", predict("features")).select(*keep, "outputs.*")
-
-
-def _read_pickle(spark: SparkSession, path: str) -> bytes:
-    found = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_PICKLE_BYTES).first()
-    if found is None:
-        raise ValueError(f"{path} is empty or above {MAX_PICKLE_BYTES} bytes; store a larger model as a pipeline")
-    return bytes(found.content)
+    return features, lambda rows: rows.withColumn("outputs", predict("features"))

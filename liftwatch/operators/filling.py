@@ -16,6 +16,10 @@ def with_well_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_well_aggregates(rows, *(F.avg(name).alias(f"well_mean_{name}") for name in dict.fromkeys(columns)))
 
 
+def without_well_means(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith("well_mean_")))
+
+
 def imputed(name: str) -> Column:
     """The value; for a gap the well's mean; and 0 if the well has no value at all."""
     return F.coalesce(name, f"well_mean_{name}", F.lit(0.0))

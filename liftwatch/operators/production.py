@@ -35,9 +35,14 @@ def flag_first_of_day(production: DataFrame) -> DataFrame:
 
 
 def with_watercut(half_hours: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add the day's reported water cut ``wc``. A join key has at most 48 half-hours, so none is large."""
+    """Add the day's water cut ``wc``, as the all-text production sheets report it."""
+    return with_daily_watercut(half_hours, daily_numbers(sheets, "wc"))
+
+
+def with_daily_watercut(half_hours: DataFrame, watercuts: DataFrame) -> DataFrame:
+    """Add the ``wc`` of the well and ``prod_date``. A join key has at most 48 half-hours, so none is large."""
     dated = half_hours.withColumn("prod_date", F.to_date("window_start"))
-    return dated.join(daily_numbers(sheets, "wc"), _DAY_KEY, "left").select(*half_hours.columns, "wc")
+    return dated.join(watercuts, _DAY_KEY, "left").select(*half_hours.columns, "wc")
 
 
 def daily_mean_rates(readings: DataFrame, day: str = "reading_date") -> DataFrame:

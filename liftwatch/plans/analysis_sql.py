@@ -3,15 +3,18 @@
 from liftwatch.plans.shared_sql import (
     CURRENT_SENSOR_FILES,
     READINGS,
+    SLOPE_LIST,
+    UPLOADED_READINGS,
     chart_payloads,
     classes,
     daily_events,
+    each,
     half_hours,
     rate_backfilled,
     report_blocks,
-    sensor_readings,
     shut_in_flags,
 )
+from liftwatch.schema import SLOPES
 
 
 def _statuses(readings: str) -> str:
@@ -35,8 +38,7 @@ FLEET_DAILY_EVENTS = f"""
     with statuses as ({FLEET_FULL_ANALYSIS}) select * from {daily_events(report_blocks("statuses"))}"""
 
 _WITH_UPLOADS = f"""
-    with uploaded as materialized (
-        select *, row_number() over () as reading_id from {sensor_readings(CURRENT_SENSOR_FILES)}),
+    with uploaded as materialized {UPLOADED_READINGS},
     statuses as ({_statuses("uploaded")})"""
 
 UPLOAD_ANALYSIS = f"""{_WITH_UPLOADS}
@@ -45,3 +47,31 @@ UPLOAD_ANALYSIS = f"""{_WITH_UPLOADS}
 
 UPLOAD_CHART_PAYLOAD = f"""{_WITH_UPLOADS}
     select * from {chart_payloads(half_hours(rate_backfilled("uploaded")), report_blocks("statuses"))}"""
+
+UPLOAD_ZOOM_VIEW = f"""{_WITH_UPLOADS},
+    fitted as materialized {half_hours(rate_backfilled("uploaded"))},
+    series as (
+        select request_id, list(window_start::varchar order by window_start) as times,
+            max(greatest({SLOPE_LIST})) as peak, {each("list(@ order by window_start) as @", SLOPES)}
+        from zoom_requests join fitted using (well)
+        where zoom_start is null or zoom_end is null or window_start between zoom_start and zoom_end
+        group by request_id),
+    marked as (
+        select request_id,
+            list(
+                struct_pack(band_start := group_start::varchar, band_end := group_end::varchar, label := status)
+                order by group_start) as bands
+        from zoom_requests join {report_blocks("statuses")} using (well)
+        where status <> 'Running'
+            and (zoom_start is null or zoom_end is null or (group_end >= zoom_start and group_start <= zoom_end))
+        group by request_id)
+    select request_id, well, upload_id, {each("coalesce(@, []) as @", ("times", *SLOPES, "bands"))},
+        case when series.times is null then 0 else peak end as label_height
+    from zoom_requests join {CURRENT_SENSOR_FILES} using (well)
+        left join series using (request_id) left join marked using (request_id)
+    where well in (select well from fitted)"""
+
+UPLOAD_RATE_SERIES = f"""
+    with uploaded as materialized {UPLOADED_READINGS}
+    select well, line_no, upload_id, reading_time, virtual_rate, estimated
+    from {rate_backfilled("uploaded")} where reading_time is not null"""

@@ -16,7 +16,7 @@ from liftwatch.operators.labels import describe_labels, of_day, published_form,
 from liftwatch.schema import HALF_HOUR_KEY, READING, TIME_ORDER
 from liftwatch.sources.files import FORMATS, save_table
 from liftwatch.sources.prediction_files import read_predictions, write_predictions
-from liftwatch.sources.storage import materialise, output_folder
+from liftwatch.sources.storage import materialise, output_folder, releases_work_tables
 from liftwatch.sources.tables import read_readings, read_table
 from liftwatch.sources.well_tables import read_numbered, read_per_well, write_per_well
 
@@ -24,28 +24,29 @@ from liftwatch.sources.well_tables import read_numbered, read_per_well, write_pe
 REPORT_DAY = date(2025, 3, 30)
 
 
+@releases_work_tables
 def prediction_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every reading's pressure and rate estimates as formatted text, per model and well."""
     folder = output_folder(spark, output_dir, "predictions")
-    models = pressure_model(spark, data_dir), rate_model(spark, data_dir)
-    estimated = with_both_estimates(read_readings(spark, data_dir), *models)
+    readings = read_readings(spark, data_dir)
+    estimated = with_both_estimates(readings, pressure_model(spark, data_dir), rate_model(spark, data_dir))
     estimated = materialise(estimated.select(*READING, *ESTIMATE_COLUMNS.values()))
     for model, column in ESTIMATE_COLUMNS.items():
         write_predictions(estimated, column, model, folder)
-    return reduce(DataFrame.union, (read_predictions(spark, model, folder) for model in ESTIMATE_COLUMNS))
+    return reduce(DataFrame.union, (read_predictions(spark, model, folder, readings) for model in ESTIMATE_COLUMNS))
 
 
 def status_table_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the logged statuses in the three-label form with code, advice and reason, one text table per well."""
-    log = usable_rows(read_table(spark, data_dir, "status_log"))
-    table = describe_labels(log, read_table(spark, data_dir, "status_codes")).select(
+    log = read_table(spark, data_dir, "status_log")
+    table = describe_labels(usable_rows(log), read_table(spark, data_dir, "status_codes")).select(
         *HALF_HOUR_KEY, F.col("status").alias("logged_status"), *published_form(F.col("prediction"))
     )
     path = f"{output_folder(spark, output_dir, 'status_tables')}/statuses.csv"
     # Log rows have no id. The scanning task stands in for one, so that a flood of equal rows can be divided.
     divisible = table.withColumn("origin", F.spark_partition_id())
-    write_per_well(divisible, path, ["window_start", "logged_status", "origin"], columns=table.columns)
-    return read_per_well(spark, path, table.schema)
+    write_per_well(divisible, path, ["window_start", "logged_status", "origin"], columns=table.columns, wells=log)
+    return read_per_well(spark, path, table.schema, wells=log)
 
 
 def status_day_extract(

@@ -1,20 +1,25 @@
-"""Jobs that read uploaded files. What they can't read is reported beside their output, and they go on."""
+"""Jobs that read uploads and files. What they can't read is reported beside their output, and they go on."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import clean_name
 from liftwatch.operators.columns import one_row_each
 from liftwatch.sources import production_files, sensor_files
-from liftwatch.sources.delimited import with_header
+from liftwatch.sources.delimited import usable, with_header
+from liftwatch.sources.disk_files import DiskFiles, find_files
 from liftwatch.sources.rate_files import parse_flow_tests
-from liftwatch.sources.storage import materialise, output_folder, store
+from liftwatch.sources.storage import materialise, output_folder, releases_work_tables, store, write_together
 from liftwatch.sources.tables import read_table
 from liftwatch.sources.well_tables import in_order
 
 
+@releases_work_tables
 def sensor_file_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -24,10 +29,28 @@ def sensor_file_ingest(
     """
     folder = output_folder(spark, output_dir, "sensor_files")
     uploads = read_table(spark, data_dir, "uploads")
-    parsed = materialise(sensor_files.parse_readings(uploads, strict=strict))
-    store(sensor_files.rejected_files(uploads), f"{folder}/rejected_files.parquet")
-    store(sensor_files.dropped_lines(uploads), f"{folder}/dropped_lines.parquet")
-    return store(in_order(parsed, "well", "reading_time", "upload_id", "line_no"), f"{folder}/readings.parquet")
+    lines = materialise(sensor_files.parse_all_lines(uploads, strict=strict))
+    tables = {
+        "readings": in_order(usable(lines), "well", "reading_time", "upload_id", "line_no"),
+        "dropped_lines": lines.dropna(subset="fault").select("upload_id", "well", "line_no", "line", "fault"),
+        "rejected_files": sensor_files.rejected_files(uploads),
+    }
+    writes = (partial(store, rows, f"{folder}/{name}.parquet") for name, rows in tables.items())
+    return write_together(spark, *writes)[0]
+
+
+def export_scan(
+    spark: SparkSession, data_dir: str, *, wells: Sequence[str] = (), output_dir: str | None = None
+) -> DataFrame:
+    """Read sensor exports on disk, each called ``<well>.csv`` and with its own header, into typed readings.
+
+    Here ``data_dir`` is the folder of the exports, or one file. With ``wells``, only their files are read,
+    and a missing one is an error. Files of which no line can be read are listed in ``rejected_files.parquet``.
+    """
+    exports = DiskFiles.read(spark, find_files(spark, data_dir, wells))
+    folder = output_folder(spark, output_dir, "sensor_exports")
+    store(sensor_files.rejected_exports(exports), f"{folder}/rejected_files.parquet")
+    return sensor_files.parse_exports(exports)
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Single-model runs: each well's readings are ordered and filled forward, and one model scores them all."""
+"""Single-model runs: each well's readings are ordered and filled forward, and one model scores them all.
+
+``input_path`` and ``wells`` choose the readings, as for the main job. A channel that the input lacks
+takes its standard value.
+"""
 
 from __future__ import annotations
 
@@ -10,57 +14,68 @@ from pyspark.sql import functions as F
 from liftwatch.functions.numbers import or_zero
 from liftwatch.models.estimates import PRESSURE_MODEL, RATE_MODEL
 from liftwatch.models.neighbours import NeighbourModel, failure_model, pressure_model, rate_model
-from liftwatch.operators.columns import conform, nullify_non_finite
 from liftwatch.operators.filling import fill_gaps
 from liftwatch.operators.timeline import Timeline
 from liftwatch.operators.trends import smoothed_slopes
-from liftwatch.schema import DEFAULT_VALUES, READING, TABLES, TREND_CHANNELS
-from liftwatch.sources.sensor_files import load_readings
-from liftwatch.sources.storage import materialise
-from liftwatch.sources.tables import table_path
+from liftwatch.schema import DEFAULT_VALUES, READING, TREND_CHANNELS
+from liftwatch.sources.job_input import load_input
+from liftwatch.sources.storage import materialise, releases_work_tables
 
 
 def pressure_model_run(
     spark: SparkSession, data_dir: str, *, input_path: str | None = None, wells: Sequence[str] = ()
 ) -> DataFrame:
     """Estimate the discharge pressure of every reading."""
-    return _estimate(_input(spark, data_dir, input_path, wells), pressure_model(spark, data_dir))
+    return _pressures(load_input(spark, data_dir, input_path, wells, DEFAULT_VALUES).readings, data_dir)
 
 
 def rate_model_run(
     spark: SparkSession, data_dir: str, *, input_path: str | None = None, wells: Sequence[str] = ()
 ) -> DataFrame:
     """Estimate the flow rate of every reading; stopped pumps get no special treatment."""
-    return _estimate(_input(spark, data_dir, input_path, wells), rate_model(spark, data_dir))
+    return _rates(load_input(spark, data_dir, input_path, wells, DEFAULT_VALUES).readings, data_dir)
 
 
 def failure_model_run(
     spark: SparkSession, data_dir: str, *, input_path: str | None = None, wells: Sequence[str] = ()
 ) -> DataFrame:
     """Classify every reading from its channel levels, which stand in for the slopes; no rule applies."""
-    filled, inputs = _filled(_input(spark, data_dir, input_path, wells), TREND_CHANNELS)
-    return failure_model(spark, data_dir).classify(filled, inputs).select(*READING, "prediction")
+    return _failures(load_input(spark, data_dir, input_path, wells, DEFAULT_VALUES).readings, data_dir)
 
 
 def slope_model_run(
     spark: SparkSession, data_dir: str, *, input_path: str | None = None, wells: Sequence[str] = ()
 ) -> DataFrame:
-    """The smoothed change per minute of the estimated rate, which also gives a trend to wells that report none."""
-    rates = materialise(rate_model_run(spark, data_dir, input_path=input_path, wells=wells))
-    return smoothed_slopes(rates, "prediction").select(*READING, F.col("smoothed_slope").alias("prediction"))
+    """The smoothed change per minute of the estimated rate, which also gives a trend to wells that report none.
+
+    A reading without a time has no neighbours to change from, so its value is 0.
+    """
+    return _slopes(load_input(spark, data_dir, input_path, wells, DEFAULT_VALUES).readings, data_dir)
+
+
+def _pressures(readings: DataFrame, model_dir: str) -> DataFrame:
+    return _estimate(readings, pressure_model(readings.sparkSession, model_dir))
+
+
+def _rates(readings: DataFrame, model_dir: str) -> DataFrame:
+    return _estimate(readings, rate_model(readings.sparkSession, model_dir))
+
+
+@releases_work_tables
+def _failures(readings: DataFrame, model_dir: str) -> DataFrame:
+    model = failure_model(readings.sparkSession, model_dir)
+    return model.classify(*_filled(readings, TREND_CHANNELS)).select(*READING, "prediction")
 
 
-SINGLE_MODELS = {
-    PRESSURE_MODEL: pressure_model_run,
-    RATE_MODEL: rate_model_run,
-    "slope": slope_model_run,
-    "failure_prediction": failure_model_run,
-}
+@releases_work_tables
+def _slopes(readings: DataFrame, model_dir: str) -> DataFrame:
+    rates = materialise(_rates(readings, model_dir))
+    timed = smoothed_slopes(rates, "prediction").select(*READING, F.col("smoothed_slope").alias("prediction"))
+    return timed.union(rates.where(F.col("reading_time").isNull()).select(*READING, F.lit(0.0)))
 
 
-def _input(spark: SparkSession, data_dir: str, input_path: str | None, wells: Sequence[str]) -> DataFrame:
-    loaded = load_readings(spark, input_path or table_path(data_dir, "pump_readings"), wells)
-    return nullify_non_finite(conform(loaded, TABLES["pump_readings"], DEFAULT_VALUES))
+# Each takes clean readings and the folder of the examples.
+SINGLE_MODELS = {PRESSURE_MODEL: _pressures, RATE_MODEL: _rates, "slope": _slopes, "failure_prediction": _failures}
 
 
 def _filled(readings: DataFrame, channels: Sequence[str]) -> tuple[DataFrame, list[Column]]:
@@ -68,5 +83,6 @@ def _filled(readings: DataFrame, channels: Sequence[str]) -> tuple[DataFrame, li
     return filled.rows, [or_zero(F.col(name)) for name in channels]
 
 
+@releases_work_tables
 def _estimate(readings: DataFrame, model: NeighbourModel) -> DataFrame:
     return model.estimate(*_filled(readings, model.features), "prediction").select(*READING, "prediction")

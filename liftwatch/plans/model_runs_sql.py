@@ -29,4 +29,5 @@ FAILURE_MODEL_RUN = f"""
 
 SLOPE_MODEL_RUN = f"""
     with rates as (select *, prediction as virtual_rate from ({RATE_MODEL_RUN}))
-    select reading_id, well, reading_time, smoothed_slope as prediction from {smoothed_slopes("rates")}"""
+    select reading_id, well, reading_time, smoothed_slope as prediction from {smoothed_slopes("rates")}
+    union all select reading_id, well, reading_time, 0 from rates where reading_time is null"""

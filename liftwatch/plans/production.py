@@ -9,6 +9,7 @@ from liftwatch.operators import production
 from liftwatch.operators.identity import first_site_names
 from liftwatch.operators.joins import lookup, salted_join
 from liftwatch.sources import rate_files
+from liftwatch.sources.disk_files import SUFFIX
 from liftwatch.sources.storage import materialise
 from liftwatch.sources.tables import read_flow_tests, read_readings, read_table
 
@@ -36,7 +37,7 @@ def daily_production_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def observed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wells have usable flow tests. A well's first site name picks its file, and no other file is parsed."""
-    file_name = F.concat("site_name", F.lit(rate_files.SUFFIX)).alias("file_name")
+    file_name = F.concat("site_name", F.lit(SUFFIX)).alias("file_name")
     wells = materialise(first_site_names(read_readings(spark, data_dir)).select("well", file_name))
     named = wells.select("file_name").distinct()
     files = lookup(read_table(spark, data_dir, "rate_files"), named, ["file_name"], "left_semi")

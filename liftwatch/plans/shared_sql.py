@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from liftwatch.schema import CHANNELS, PRODUCTION_NUMBERS, SENSOR_HEADERS, SLOPES, TREND_CHANNELS
+from liftwatch.schema import CHANNELS, MEASURED_CHANNELS, PRODUCTION_NUMBERS, SENSOR_HEADERS, SLOPES, TREND_CHANNELS
 
 PRESSURE_FEATURES = ("amps", "intake_psi", "intake_temp", "motor_temp", "vibration")
 RATE_FEATURES = ("amps", "frequency", "intake_psi", "discharge_psi")
@@ -115,10 +115,20 @@ def rate_backfilled(readings: str = READINGS) -> str:
         from flagged left join {rate_estimates("(from flagged where estimated)")} using (reading_id))"""
 
 
-PRESSURE_BACKFILLED = f"""(
-    with flagged as (select *, count(discharge_psi) over (partition by well) = 0 as estimated from {READINGS})
-    select flagged.* replace (case when estimated then estimate else discharge_psi end as discharge_psi)
-    from flagged left join {pressure_estimates("(from flagged where estimated)")} using (reading_id))"""
+def pressure_backfilled(readings: str = READINGS) -> str:
+    return f"""(
+        with flagged as (select *, count(discharge_psi) over (partition by well) = 0 as estimated from {readings})
+        select flagged.* replace (case when estimated then estimate else discharge_psi end as discharge_psi)
+        from flagged left join {pressure_estimates("(from flagged where estimated)")} using (reading_id))"""
+
+
+def metered(readings: str = READINGS) -> str:
+    required = ("site_name", "uwi", "reading_time", *MEASURED_CHANNELS)
+    return f"""(
+        with complete as materialized (select * from {readings} where {each("@ is not null", required, " and ")})
+        select complete.* replace (case when amps = 0 and frequency = 0 then 0 else estimate end as virtual_rate)
+        from complete join {rate_estimates("complete", ("amps", "intake_psi", "intake_temp", "motor_temp"))}
+            using (reading_id))"""
 
 
 def shut_in_flags(summary: str) -> str:
@@ -224,10 +234,10 @@ PRODUCTION = f"""(
     where prod_date is not null)"""
 
 
-def with_watercut(summary: str) -> str:
+def with_watercut(summary: str, production: str = PRODUCTION) -> str:
     return f"""(
         select h.*, wc, coalesce(abs(wc - 100) <= 0.001001, false) as full_watercut
-        from {summary} h left join (from {PRODUCTION} where first_of_day) p
+        from {summary} h left join (from {production} where first_of_day) p
             on p.well = h.well and prod_date = window_start::date)"""
 
 
@@ -272,6 +282,8 @@ def sensor_readings(files: str = SENSOR_FILES) -> str:
         from {data_lines(files, "sensor_csv", "upload_id")} where list_contains(header, 'Reading Time'))"""
 
 
+UPLOADED_READINGS = f"(select *, row_number() over () as reading_id from {sensor_readings(CURRENT_SENSOR_FILES)})"
+
 FILED_FLOW_TESTS = f"""(
     select file_name, line_no, {moment("cells[1]")} as reading_time, {number("cells[9]")} as observed_rate
     from {data_lines("rate_files", "csv_text", "file_name")}

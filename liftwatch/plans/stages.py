@@ -1,26 +1,46 @@
-"""The analysis in four stages with the full rule set. Each runs on its own, or all in a chain that can resume."""
+"""The analysis in four stages with the full rule set. Each runs on its own, or all in a chain that can resume.
+
+``input_path`` and ``wells`` choose the readings, as for the main job.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Sequence
 from datetime import date
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftwatch.models.estimates import backfill_pressure, classify_half_hours, meter_rate
 from liftwatch.models.neighbours import STAGED_RATE_FEATURES, failure_model, pressure_model, rate_model
-from liftwatch.operators import blocks, events, half_hours
-from liftwatch.operators.identity import site_names
+from liftwatch.operators import blocks, events, half_hours, production
+from liftwatch.operators.identity import first_site_names, site_names
+from liftwatch.operators.joins import lookup, salted_join
 from liftwatch.operators.labels import describe_codes, of_day
-from liftwatch.operators.production import compare_with_flow_tests, with_watercut
 from liftwatch.operators.rules import full_override
 from liftwatch.plans.exports import REPORT_DAY
 from liftwatch.plans.grids import block_means, half_hour_grid
 from liftwatch.schema import HALF_HOUR_KEY, MEASURED_CHANNELS, READING, SLOPES
+from liftwatch.sources import rate_files
+from liftwatch.sources.disk_files import SUFFIX, DiskFiles, find_files
 from liftwatch.sources.files import save_table
-from liftwatch.sources.storage import finished_folders, mark_finished, output_folder, store
-from liftwatch.sources.tables import read_flow_tests, read_readings, read_table
+from liftwatch.sources.job_input import as_readings, load_input, named_wells
+from liftwatch.sources.sensor_files import parse_exports
+from liftwatch.sources.storage import (
+    fingerprint,
+    finished_note,
+    mark_finished,
+    materialise,
+    output_folder,
+    releases_work_tables,
+    store,
+    write_together,
+)
+from liftwatch.sources.tables import read_flow_tests, read_table, table_path
+from liftwatch.sources.well_files import current_files, files_on_disk
+from liftwatch.sources.well_tables import write_per_well
 
 logger = logging.getLogger(__name__)
 
@@ -29,61 +49,203 @@ HALF_HOURS = "half_hours.parquet"
 BLOCKS = "blocks.parquet"
 
 
-def pressure_backfill_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+@releases_work_tables
+def pressure_backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
     """First stage: give wells without a discharge gauge an estimated pressure, and store the readings."""
-    folder = output_folder(spark, output_dir, "pressure")
-    completed = pressure_stage(read_readings(spark, data_dir), data_dir, folder)
+    readings = load_input(spark, data_dir, input_path, wells).readings
+    completed = pressure_stage(readings, data_dir, output_folder(spark, output_dir, "pressure"))
     return completed.select(*READING, "discharge_psi", "estimated")
 
 
-def virtual_rate_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+@releases_work_tables
+def virtual_rate_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
     """Second stage: estimate the flow rate of complete readings, store them, and compare with the flow tests."""
     folder = output_folder(spark, output_dir, "rate")
-    kept = rate_stage(read_readings(spark, data_dir), data_dir, folder)
-    store(compare_with_flow_tests(kept, read_flow_tests(spark, data_dir)), f"{folder}/comparison.parquet")
+    kept = rate_stage(load_input(spark, data_dir, input_path, wells).readings, data_dir, folder)
+    store(production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir)), f"{folder}/comparison.parquet")
     return kept.select(*READING, "virtual_rate")
 
 
-def slope_features_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+@releases_work_tables
+def slope_features_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
     """Third stage: store the slopes of half-hours with two readings or more, and the grid of half-hour means."""
-    return slope_stage(read_readings(spark, data_dir), output_folder(spark, output_dir, "slopes"))
+    readings = load_input(spark, data_dir, input_path, wells).readings
+    return slope_stage(readings, output_folder(spark, output_dir, "slopes"))
 
 
+@releases_work_tables
 def failure_rules_job(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, day: date = REPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+    day: date = REPORT_DAY,
 ) -> DataFrame:
     """Fourth stage: classify each half-hour, overruled by total water cut, shut-in and electrical problem."""
-    summary = _summarise(read_readings(spark, data_dir))
+    summary = _summarise(load_input(spark, data_dir, input_path, wells).readings)
     folder = output_folder(spark, output_dir, "rules")
     return rules_stage(store(summary, f"{folder}/{HALF_HOURS}"), data_dir, folder, day)
 
 
+@releases_work_tables
 def staged_analysis_chain(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, day: date = REPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+    day: date = REPORT_DAY,
 ) -> DataFrame:
     """All four stages, each from the stored output of the one before, ending in three-hour majority statuses.
 
-    Run again with the same ``output_dir``, it resumes at the first stage that didn't finish.
+    Each stage records the files and options that it was made from. Run again with the same ``output_dir``,
+    the chain resumes at the first stage that didn't finish or for which any of those has changed.
     """
     folder = output_folder(spark, output_dir, "stages")
 
     def stored(stage: str, table: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{stage}/{table}")
 
+    def first_stage(into: str) -> DataFrame:
+        return pressure_stage(load_input(spark, data_dir, input_path, wells).readings, data_dir, into)
+
+    def versions(*tables: str) -> list:
+        return [fingerprint(spark, table_path(data_dir, table)) for table in tables]
+
     stages = {
-        "pressure": lambda into: pressure_stage(read_readings(spark, data_dir), data_dir, into),
+        "pressure": first_stage,
         "rate": lambda into: rate_stage(stored("pressure", READINGS), data_dir, into),
         "slopes": lambda into: slope_stage(stored("rate", READINGS), into),
         "rules": lambda into: rules_stage(stored("slopes", HALF_HOURS), data_dir, into, day),
     }
-    finished = finished_folders(spark, folder)
-    for name in dropwhile(finished.__contains__, stages):
-        logger.info("Running stage %s into %s", name, folder)
-        stages[name](f"{folder}/{name}")
-        mark_finished(spark, f"{folder}/{name}")
+    readings = fingerprint(spark, input_path or table_path(data_dir, "pump_readings"))
+    inputs = {
+        "pressure": [readings, sorted(wells), *versions("pressure_examples")],
+        "rate": versions("rate_examples"),
+        "rules": [str(day), *versions("daily_production", "failure_examples", "status_codes")],
+    }
+    made_from, resumed = [], False
+    for name, run_stage in stages.items():
+        made_from += inputs.get(name, [])
+        into, note = f"{folder}/{name}", json.dumps(made_from)
+        if resumed := resumed or finished_note(spark, into) != note:
+            logger.info("Running stage %s into %s", name, folder)
+            if finished_note(spark, into):
+                mark_finished(spark, into, "out of date")
+            run_stage(into)
+            mark_finished(spark, into, note)
     return stored("rules", BLOCKS)
 
 
+@releases_work_tables
+def upload_failure_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sensor_path: str | None = None,
+    production_path: str | None = None,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The four stages on each well's own sensor file, with the water cut from its own production sheet.
+
+    The files are the wells' current uploads, or with ``sensor_path`` those called ``<well>.csv`` there and
+    in ``production_path``. Half-hour statuses, three-hour majority statuses and the files that were
+    unusable are written per well, so a rerun replaces its own wells and no others.
+    """
+    if production_path and not sensor_path:
+        raise ValueError("Production files on disk go with sensor files on disk")
+    if sensor_path:
+        given = files_on_disk(spark, sensor_path, production_path, wells)
+    else:
+        given = current_files(read_table(spark, data_dir, "uploads"), wells)
+    completed = materialise(backfill_pressure(given.readings, pressure_model(spark, data_dir)))
+    summary = materialise(_summarise(_metered(completed, data_dir)).where(half_hours.has_trend()))
+    judged = lookup(_judged(summary, given.watercuts, data_dir), given.files, ["well"], "inner")
+    statuses = judged.select(*HALF_HOUR_KEY, "sensor_upload_id", "prod_upload_id", "wc", "prediction", "status")
+    statuses = materialise(statuses)
+
+    own_wells = named_wells(spark, wells) if wells else given.files.select("well")
+    no_trends = own_wells.subtract(summary.select("well")).withColumn("file_kind", F.lit("sensor"))
+    no_dates = given.files.where("has_sheet").select("well").subtract(given.watercuts.select("well"))
+    unusable = materialise(no_trends.union(no_dates.withColumn("file_kind", F.lit("production"))))
+    folder, dominant = output_folder(spark, output_dir, "upload_rules"), blocks.by_majority_rule(statuses)
+    write_together(
+        spark,
+        lambda: write_per_well(statuses, f"{folder}/statuses.csv", ["window_start"], wells=own_wells),
+        lambda: write_per_well(dominant, f"{folder}/blocks.csv", ["group_start"], wells=own_wells),
+        lambda: write_per_well(unusable, f"{folder}/unusable.csv", ["file_kind"], wells=own_wells),
+    )
+    return statuses
+
+
+@releases_work_tables
+def export_rate_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sensor_path: str,
+    flow_test_path: str,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Check the rate model on files: each flow test beside that day's mean estimate from the well's sensor export.
+
+    The first two stages run on the exports and store their readings. A well's first site name then picks
+    its file of flow tests, and no other is read. Wells without complete readings or such a file are listed
+    in ``unmatched.csv`` while the others go on.
+    """
+    folder, offered = output_folder(spark, output_dir, "rate_check"), find_files(spark, flow_test_path)
+    exports = DiskFiles.read(spark, find_files(spark, sensor_path, wells))
+    completed = backfill_pressure(materialise(as_readings(parse_exports(exports))), pressure_model(spark, data_dir))
+    kept = rate_stage(store(completed, f"{folder}/pressure/{READINGS}"), data_dir, f"{folder}/rate")
+
+    on_disk = named_wells(spark, list(offered)).select(F.col("well").alias("site_name"), F.lit(True).alias("found"))
+    sites = materialise(salted_join(first_site_names(kept), on_disk, ["site_name"], "left"))
+    fault = F.when(F.isnull("site_name"), "no_complete_readings").otherwise("no_flow_test_file").alias("fault")
+    unmatched = exports.files.join(sites, "well", "left").where(F.isnull("found"))
+    save_table(unmatched.select("well", fault), f"{folder}/unmatched.csv")
+
+    # These are among the names that were listed above, so there are no more of them.
+    named = [row.site_name for row in sites.where("found").select("site_name").distinct().collect()]
+    tests = rate_files.parse_flow_tests_on_disk(DiskFiles.read(spark, {site: offered[site] for site in named}))
+    dated = tests.withColumnRenamed("well", "site_name").withColumn("test_date", F.to_date("reading_time"))
+    days = production.daily_mean_rates(kept, "test_date").join(sites, "well")
+    return salted_join(materialise(dated), days, ["site_name", "test_date"]).select(
+        "well",
+        "line_no",
+        F.concat("site_name", F.lit(SUFFIX)).alias("file_name"),
+        "test_date",
+        "observed_rate",
+        F.col("n_values").alias("n_readings"),
+        "mean_virtual_rate",
+    )
+
+
 def pressure_stage(readings: DataFrame, model_dir: str, folder: str) -> DataFrame:
     """Store and return the completed readings; beside them, their three-hour means and site names."""
     model = pressure_model(readings.sparkSession, model_dir)
@@ -95,9 +257,7 @@ def pressure_stage(readings: DataFrame, model_dir: str, folder: str) -> DataFram
 
 def rate_stage(readings: DataFrame, model_dir: str, folder: str) -> DataFrame:
     """Store and return the readings without any gap, with an estimate in place of their own rate."""
-    complete = readings.dropna(subset=["site_name", "uwi", "reading_time", *MEASURED_CHANNELS])
-    model = rate_model(readings.sparkSession, model_dir, STAGED_RATE_FEATURES)
-    return store(meter_rate(complete, model, "virtual_rate"), f"{folder}/{READINGS}")
+    return store(_metered(readings, model_dir), f"{folder}/{READINGS}")
 
 
 def slope_stage(readings: DataFrame, folder: str) -> DataFrame:
@@ -111,16 +271,25 @@ def slope_stage(readings: DataFrame, folder: str) -> DataFrame:
 
 def rules_stage(summary: DataFrame, data_dir: str, folder: str, day: date) -> DataFrame:
     """Store and return the half-hour statuses; beside them, one day's, the three-hour blocks and their shares."""
-    spark = summary.sparkSession
-    judged = with_watercut(summary.where(half_hours.has_trend()), read_table(spark, data_dir, "daily_production"))
-    classified = classify_half_hours(judged, failure_model(spark, data_dir), full_override())
-    described = describe_codes(classified, read_table(spark, data_dir, "status_codes"))
-    statuses = store(described.select(*HALF_HOUR_KEY, "prediction", "status"), f"{folder}/statuses.parquet")
+    watercuts = production.daily_numbers(read_table(summary.sparkSession, data_dir, "daily_production"), "wc")
+    judged = _judged(summary.where(half_hours.has_trend()), watercuts, data_dir)
+    statuses = store(judged.select(*HALF_HOUR_KEY, "prediction", "status"), f"{folder}/statuses.parquet")
     save_table(of_day(statuses, day), f"{folder}/statuses_{day}.csv")
     dominant = store(blocks.by_majority_rule(statuses), f"{folder}/{BLOCKS}")
     store(events.distribution(dominant), f"{folder}/shares.parquet")
     return statuses
 
 
+def _metered(readings: DataFrame, model_dir: str) -> DataFrame:
+    complete = readings.dropna(subset=["site_name", "uwi", "reading_time", *MEASURED_CHANNELS])
+    return meter_rate(complete, rate_model(readings.sparkSession, model_dir, STAGED_RATE_FEATURES), "virtual_rate")
+
+
 def _summarise(readings: DataFrame) -> DataFrame:
     return half_hours.summarise(readings, *half_hours.means(), *half_hours.slopes(), half_hours.variation())
+
+
+def _judged(summary: DataFrame, watercuts: DataFrame, model_dir: str) -> DataFrame:
+    spark, known = summary.sparkSession, production.with_daily_watercut(summary, watercuts)
+    classified = classify_half_hours(known, failure_model(spark, model_dir), full_override())
+    return describe_codes(classified, read_table(spark, model_dir, "status_codes"))

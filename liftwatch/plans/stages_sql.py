@@ -1,35 +1,29 @@
 """What the four stages and their chain return, as DuckDB SQL for the tests."""
 
+from liftwatch.plans.ingest_sql import WATERCUT_FILE_LOAD
 from liftwatch.plans.shared_sql import (
     GAUGES,
-    PRESSURE_BACKFILLED,
+    PRODUCTION,
     READINGS,
     SLOPE_LIST,
+    UPLOADED_READINGS,
     classes,
     each,
     half_hours,
     majority_blocks,
-    rate_estimates,
+    metered,
+    pressure_backfilled,
     with_watercut,
 )
-from liftwatch.schema import MEASURED_CHANNELS
+from liftwatch.streaming.jobs_sql import UPLOAD_STORE_UPSERT
 
 
-def _metered(readings: str) -> str:
-    required = ("site_name", "uwi", "reading_time", *MEASURED_CHANNELS)
-    return f"""(
-        with complete as materialized (select * from {readings} where {each("@ is not null", required, " and ")})
-        select complete.* replace (case when amps = 0 and frequency = 0 then 0 else estimate end as virtual_rate)
-        from complete join {rate_estimates("complete", ("amps", "intake_psi", "intake_temp", "motor_temp"))}
-            using (reading_id))"""
-
-
-def _statuses(readings: str) -> str:
+def _statuses(readings: str, production: str = PRODUCTION) -> str:
     def zero(*names: str) -> str:
         return each("abs(@) <= 1e-8", names, " and ")
 
     return f"""
-        with summary as materialized (select * from {with_watercut(half_hours(readings))} where n_readings >= 2),
+        with summary as materialized (from {with_watercut(half_hours(readings), production)} where n_readings >= 2),
         judged as (
             select well, window_start,
                 case when full_watercut then 12
@@ -40,14 +34,24 @@ def _statuses(readings: str) -> str:
         select well, window_start, prediction, status from judged join status_codes on code = prediction"""
 
 
-PRESSURE_BACKFILL_JOB = f"select reading_id, well, reading_time, discharge_psi, estimated from {PRESSURE_BACKFILLED}"
+PRESSURE_BACKFILL_JOB = f"select reading_id, well, reading_time, discharge_psi, estimated from {pressure_backfilled()}"
 
-VIRTUAL_RATE_JOB = f"select reading_id, well, reading_time, virtual_rate from {_metered(READINGS)}"
+VIRTUAL_RATE_JOB = f"select reading_id, well, reading_time, virtual_rate from {metered()}"
 
 SLOPE_FEATURES_JOB = f"select well, window_start, {SLOPE_LIST} from {half_hours()} where n_readings >= 2"
 
 FAILURE_RULES_JOB = _statuses(READINGS)
 
 STAGED_ANALYSIS_CHAIN = f"""
-    with statuses as ({_statuses(_metered(PRESSURE_BACKFILLED))})
+    with statuses as ({_statuses(metered(pressure_backfilled()))})
     select well, group_start, n_rows as n_windows, dominant_status from {majority_blocks("statuses")}"""
+
+UPLOAD_FAILURE_RULES = f"""
+    with files as ({UPLOAD_STORE_UPSERT}), uploaded as materialized {UPLOADED_READINGS},
+    sheets as materialized (
+        select *, line_no = min(line_no) over (partition by well, prod_date) as first_of_day
+        from ({WATERCUT_FILE_LOAD}) where upload_id in (select prod_upload_id from files)),
+    statuses as ({_statuses(metered(pressure_backfilled("uploaded")), "sheets")})
+    select s.well, window_start, sensor_upload_id, prod_upload_id, wc, prediction, status
+    from statuses s join files using (well)
+        left join sheets on sheets.well = s.well and prod_date = window_start::date and first_of_day"""

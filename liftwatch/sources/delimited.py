@@ -1,8 +1,9 @@
-"""Lines and cells of comma-separated files whose whole text lies in a column, each with its own header."""
+"""Lines and cells of comma-separated files, each with its own header."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from liftwatch.settings import shuffle_partitions
 
 LINES_PER_PIECE = 500
 
+# Turns one row per file into one for each ``line_no`` and ``line`` after its header, with the file's other columns.
+Lines = Callable[[DataFrame], DataFrame]
+
 
 def with_header(files: DataFrame, text: str) -> DataFrame:
     """Add ``header``, the names on line 1. A missing, empty or badly quoted line has none."""
@@ -30,28 +34,47 @@ def absent_columns(headers: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*(F.when(~has_column(header), name) for name, header in headers.items())))
 
 
-def read_lines(files: DataFrame, text: str, key: str, columns: Mapping[str, str | int]) -> DataFrame:
-    """One row per usable line after the header, with its ``line_no`` and the files' other columns.
+def read_cells(files: DataFrame, lines_of: Lines, columns: Mapping[str, str | int]) -> DataFrame:
+    """One row per line after the header, with its ``line_no`` and the files' other columns.
 
     ``files`` comes from `with_header`. ``columns`` maps each wanted column to its header name (the
-    first, if repeated) or to its position from 1. Empty, missing and absent cells are null.
+    first, if repeated) or to its position from 1. Empty, missing and absent cells are null. A line
+    that can't be read has no cells, but a ``fault`` and its text as ``line``.
     """
     places = [
         F.lit(where) if isinstance(where, int) else F.array_position("header", where) for where in columns.values()
     ]
-    lines = _numbered_lines(files.withColumn("places", F.array(*places).cast("array<int>")), text, key)
-    cells = {name: empty_as_null(F.get("cells", F.col("places")[at] - 1)) for at, name in enumerate(columns)}
-    return lines.where(F.col("fault").isNull()).withColumns(cells).drop("places", "line", "cells", "fault")
+    shapes = files.withColumns({"places": F.array(*places).cast("array<int>"), "width": F.size("header")})
+    fault = (
+        F.when(F.col("line") == "", "empty")
+        .when(F.col("cells").isNull(), "odd_quotes")
+        .when(F.size("cells") > F.col("width"), "too_many_cells")
+    )
+    lines = lines_of(shapes.drop("header")).withColumn("cells", computed_once(split_cells(F.col("line"))))
+    is_usable = F.col("fault").isNull()
+    cells = (empty_as_null(F.get("cells", F.col("places")[at] - 1)) for at in range(len(columns)))
+    picked = {name: F.when(is_usable, cell) for name, cell in zip(columns, cells)}
+    judged = lines.withColumn("fault", fault).withColumns({**picked, "line": F.when(~is_usable, F.col("line"))})
+    return judged.drop("places", "width", "cells")
+
+
+def usable(cells: DataFrame) -> DataFrame:
+    """The rows of `read_cells` that have no fault."""
+    return cells.where(F.col("fault").isNull()).drop("line", "fault")
 
 
-def dropped_lines(files: DataFrame, text: str, key: str) -> DataFrame:
-    """The lines that `read_lines` leaves out, each with its ``fault``."""
-    return _numbered_lines(files, text, key).where(F.col("fault").isNotNull()).drop("cells")
+def read_lines(files: DataFrame, text: str, key: str, columns: Mapping[str, str | int]) -> DataFrame:
+    """The cells of the usable lines, for files whose whole text lies in the column ``text``."""
+    return usable(read_cells(files, lines_in_column(text, key), columns))
+
+
+def lines_in_column(text: str, key: str) -> Lines:
+    return partial(_numbered_lines, text=text, key=key)
 
 
 def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
     """Files travel in pieces before their cells are split, so that a long one occupies many tasks."""
-    others = [name for name in files.columns if name not in (text, "header")]
+    others = [name for name in files.columns if name != text]
     all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     first_no, last_no = F.col("first_no"), F.col("last_no")
     pieces = (
@@ -59,17 +82,8 @@ def _numbered_lines(files: DataFrame, text: str, key: str) -> DataFrame:
         .withColumn("last_no", F.size("lines") - F.endswith(text, F.lit("\n")).cast("int"))
         .withColumn("first_no", F.explode(F.when(last_no > 1, F.sequence(F.lit(2), last_no, F.lit(LINES_PER_PIECE)))))
         .withColumn("lines", F.slice("lines", first_no, F.least(last_no - first_no + 1, F.lit(LINES_PER_PIECE))))
-        .select(*others, F.size("header").alias("width"), "first_no", "lines")
+        .select(*others, "first_no", "lines")
         .repartition(shuffle_partitions(files.sparkSession), key, "first_no")
     )
-    lines = (
-        pieces.select(*others, "width", "first_no", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("line_no", first_no + F.col("offset"))
-        .withColumn("cells", computed_once(split_cells(F.col("line"))))
-    )
-    fault = (
-        F.when(F.col("line") == "", "empty")
-        .when(F.col("cells").isNull(), "odd_quotes")
-        .when(F.size("cells") > F.col("width"), "too_many_cells")
-    )
-    return lines.select(*others, "line_no", "line", "cells", fault.alias("fault"))
+    lines = pieces.select(*others, "first_no", F.posexplode("lines").alias("offset", "line"))
+    return lines.select(*others, (first_no + F.col("offset")).alias("line_no"), "line")

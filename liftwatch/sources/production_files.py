@@ -1,4 +1,4 @@
-"""Uploaded daily production sheets."""
+"""Daily production sheets, uploaded or on disk."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from liftwatch.operators.columns import computed_once
 from liftwatch.operators.production import clean_production
 from liftwatch.schema import PRODUCTION_NUMBERS
 from liftwatch.sources import delimited
+from liftwatch.sources.disk_files import DiskFiles
 
 _SHEET_PLACES = {name: place for place, name in enumerate(("prod_date", *PRODUCTION_NUMBERS), start=1)}
 _WATERCUT_HEADERS = {"prod_date": "Date", "wc": "WC"}
@@ -30,17 +31,13 @@ def misshapen_sheets(uploads: DataFrame) -> DataFrame:
 
 def parse_watercut(uploads: DataFrame) -> DataFrame:
     """Date and water cut by header name: the cell as it is, as a plain number, and cleaned."""
-    files = _files(uploads).where(F.size(delimited.absent_columns(_WATERCUT_HEADERS)) == 0)
-    cells = delimited.read_lines(files, "prod_csv", "upload_id", _WATERCUT_HEADERS)
-    return cells.select(
-        "upload_id",
-        "line_no",
-        "well",
-        computed_once(parse_sheet_date(F.col("prod_date"))).alias("prod_date"),
-        F.col("wc").alias("wc_raw"),
-        parse_number(F.col("wc")).alias("wc_plain"),
-        clean_number(F.col("wc")).alias("wc"),
-    ).dropna(subset="prod_date")
+    lines = _watercuts(_files(uploads), delimited.lines_in_column("prod_csv", "upload_id"))
+    return lines.select("upload_id", "line_no", "well", "prod_date", "wc_raw", "wc_plain", "wc")
+
+
+def parse_watercut_on_disk(sheets: DiskFiles) -> DataFrame:
+    """Like `parse_watercut`, for one file per well."""
+    return _watercuts(sheets.files, sheets.lines_of)
 
 
 def sheets_without_watercut(uploads: DataFrame) -> DataFrame:
@@ -49,6 +46,15 @@ def sheets_without_watercut(uploads: DataFrame) -> DataFrame:
     return _files(uploads).select("upload_id", "well", missing).where(F.size("missing_columns") > 0)
 
 
+def _watercuts(files: DataFrame, lines_of: delimited.Lines) -> DataFrame:
+    complete = files.where(F.size(delimited.absent_columns(_WATERCUT_HEADERS)) == 0)
+    cells = delimited.usable(delimited.read_cells(complete, lines_of, _WATERCUT_HEADERS))
+    dated = cells.withColumn("prod_date", computed_once(parse_sheet_date(F.col("prod_date"))))
+    cell = F.col("wc")
+    forms = {"wc_raw": cell, "wc_plain": parse_number(cell), "wc": clean_number(cell)}
+    return dated.dropna(subset="prod_date").withColumns(forms)
+
+
 def _files(uploads: DataFrame) -> DataFrame:
     sheets = uploads.where(F.col("prod_csv").isNotNull()).select("upload_id", "well", "prod_csv")
     return delimited.with_header(sheets, "prod_csv")

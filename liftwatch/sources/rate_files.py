@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from liftwatch.functions.cells import parse_number, parse_time
 from liftwatch.operators.columns import computed_once
 from liftwatch.sources import delimited
+from liftwatch.sources.disk_files import SUFFIX, DiskFiles
 
-SUFFIX = ".csv"
 _PLACES = {"reading_time": 1, "observed_rate": 9}
 
 
 def parse_flow_tests(files: DataFrame) -> DataFrame:
     """The lines that have both a time and an observed rate. These go by position, as their headers are often blank."""
-    wide_enough = delimited.with_header(files, "csv_text").where(F.size("header") >= max(_PLACES.values()))
-    cells = delimited.read_lines(wide_enough, "csv_text", "file_name", _PLACES)
+    tests = _tests(delimited.with_header(files, "csv_text"), delimited.lines_in_column("csv_text", "file_name"))
+    well = F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well")
+    return tests.select("file_name", "line_no", well, "test.*").dropna()
+
+
+def parse_flow_tests_on_disk(files: DiskFiles) -> DataFrame:
+    """Like `parse_flow_tests`, with the ``well`` that each file is named after."""
+    return _tests(files.files, files.lines_of).select("well", "line_no", "test.*").dropna()
+
+
+def _tests(files: DataFrame, lines_of: delimited.Lines) -> DataFrame:
+    wide_enough = files.where(F.size("header") >= max(_PLACES.values()))
+    cells = delimited.usable(delimited.read_cells(wide_enough, lines_of, _PLACES))
     test = F.struct(
         parse_time(F.col("reading_time")).alias("reading_time"),
         parse_number(F.col("observed_rate")).alias("observed_rate"),
     )
-    well = F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well")
-    return cells.withColumn("test", computed_once(test)).select("file_name", "line_no", well, "test.*").dropna()
+    return cells.withColumn("test", computed_once(test))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import first_line, parse_number, parse_time, parse_time_strictly
-from liftwatch.operators.columns import convert_columns, require_columns
+from liftwatch.operators.columns import convert_columns
 from liftwatch.schema import CHANNELS, DEFAULT_VALUES, SENSOR_HEADERS
 from liftwatch.sources import delimited
-from liftwatch.sources.files import file_format
+from liftwatch.sources.disk_files import DiskFiles
 
 _EXPECTED_HEADERS = {name: header for name, header in SENSOR_HEADERS.items() if name != "virtual_rate"}
 _DEFAULTED_HEADERS = {**{name: SENSOR_HEADERS[name] for name in CHANNELS}, "slope": "Slope"}
+_UPLOADED_LINES = delimited.lines_in_column("sensor_csv", "upload_id")
 
 
 def parse_readings(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -22,35 +23,42 @@ def parse_readings(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
 
     With ``strict``, an unreadable time fails the job; otherwise it becomes null.
     """
-    cells = delimited.read_lines(_accepted(uploads), "sensor_csv", "upload_id", SENSOR_HEADERS)
-    return _typed(cells.select("upload_id", "line_no", "well", *SENSOR_HEADERS), strict)
+    return delimited.usable(parse_all_lines(uploads, strict=strict))
+
+
+def parse_all_lines(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Like `parse_readings`, but a line that can't be read stays, with its ``fault`` and its text as ``line``."""
+    cells = delimited.read_cells(_accepted(uploads), _UPLOADED_LINES, SENSOR_HEADERS)
+    return _typed(cells.select("upload_id", "line_no", "well", *SENSOR_HEADERS, "line", "fault"), strict)
+
+
+def parse_exports(exports: DiskFiles, defaults: Mapping[str, float] | None = None) -> DataFrame:
+    """The typed lines of every file with a time column. A channel that a file lacks takes its default, or null."""
+    files = _with_absent(exports.files.where(_has_time_column()))
+    typed = _typed(delimited.usable(delimited.read_cells(files, exports.lines_of, SENSOR_HEADERS)))
+    return _defaulted(typed, defaults or {}).select("well", "line_no", *SENSOR_HEADERS)
 
 
 def parse_with_defaults(uploads: DataFrame) -> DataFrame:
     """The numbers of every line, with standard values for the columns that its file lacks."""
-    files = _accepted(uploads).withColumn("absent", delimited.absent_columns(_DEFAULTED_HEADERS))
-    cells = delimited.read_lines(files, "sensor_csv", "upload_id", _DEFAULTED_HEADERS)
-    values = [
-        F.when(F.array_contains("absent", name), default).otherwise(F.col(name)).alias(name)
-        for name, default in DEFAULT_VALUES.items()
-    ]
-    return convert_columns(cells, list(DEFAULT_VALUES), parse_number).select("upload_id", "line_no", *values)
+    cells = delimited.read_lines(_with_absent(_accepted(uploads)), "sensor_csv", "upload_id", _DEFAULTED_HEADERS)
+    numbers = convert_columns(cells, list(DEFAULT_VALUES), parse_number)
+    return _defaulted(numbers, DEFAULT_VALUES).select("upload_id", "line_no", *DEFAULT_VALUES)
 
 
 def defaulted_columns(uploads: DataFrame) -> DataFrame:
     """Which columns `parse_with_defaults` adds to which file."""
-    added = F.explode(delimited.absent_columns(_DEFAULTED_HEADERS))
-    return _accepted(uploads).select("upload_id", "well", added.alias("added_column"))
+    return _with_absent(_accepted(uploads)).select("upload_id", "well", F.explode("absent").alias("added_column"))
 
 
 def rejected_files(uploads: DataFrame) -> DataFrame:
     """The uploads of which no line can be read, each with its ``verdict``."""
-    return _files(uploads).select("upload_id", "well", _header_verdict().alias("verdict")).dropna(subset="verdict")
+    return _files(uploads).select("upload_id", "well", _header_verdict("sensor_csv")).dropna(subset="verdict")
 
 
-def dropped_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of accepted files that can't be read, each with its ``fault``."""
-    return delimited.dropped_lines(_accepted(uploads), "sensor_csv", "upload_id")
+def rejected_exports(exports: DiskFiles) -> DataFrame:
+    """The wells of whose file no line can be read, each with its ``verdict``."""
+    return exports.files.select("well", _header_verdict("first_line")).dropna(subset="verdict")
 
 
 def validate(uploads: DataFrame) -> DataFrame:
@@ -60,39 +68,13 @@ def validate(uploads: DataFrame) -> DataFrame:
     counts = times.groupBy("upload_id").agg(
         F.count("*").alias("n_lines"), F.count(parse_time(F.col("time"))).alias("n_timed")
     )
-    judged = files.select(
-        "upload_id",
-        "well",
-        _header_verdict().alias("verdict"),
-        delimited.absent_columns(_EXPECTED_HEADERS).alias("missing_columns"),
-    )
+    missing = delimited.absent_columns(_EXPECTED_HEADERS).alias("missing_columns")
+    judged = files.select("upload_id", "well", _header_verdict("sensor_csv"), missing)
     by_content = F.when(F.col("n_timed") == 0, "no_readings").otherwise("ok")
     counted = judged.join(counts, "upload_id", "left").fillna(0, ["n_lines", "n_timed"])
     return counted.withColumn("verdict", F.coalesce("verdict", by_content))
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Readings from files named ``<well>.csv`` that share one header; only the columns that they have.
-
-    Files of any size are read in parallel. ``reading_id`` follows the order of each file's lines.
-    """
-    cells = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    named = cells.select(
-        F.monotonically_increasing_id().alias("reading_id"),
-        F.regexp_replace(file_name, r"(?i)\.csv\z", "").alias("well"),
-        *(F.col(header).alias(name) for name, header in SENSOR_HEADERS.items() if header in cells.columns),
-    )
-    return _typed(named)
-
-
-def load_readings(spark: SparkSession, path: str, wells: Sequence[str] = ()) -> DataFrame:
-    """The readings of some wells, or all: from a Parquet table, or from exports such as ``folder/*.csv``."""
-    readings = read_exports(spark, path) if file_format(path) == "csv" else spark.read.parquet(path)
-    require_columns(readings, "reading_id", "well")
-    return readings.where(F.col("well").isin(*wells)) if wells else readings
-
-
 def _files(uploads: DataFrame) -> DataFrame:
     return delimited.with_header(uploads.select("upload_id", "well", "sensor_csv"), "sensor_csv")
 
@@ -105,15 +87,24 @@ def _has_time_column() -> Column:
     return delimited.has_column(SENSOR_HEADERS["reading_time"])
 
 
-def _header_verdict() -> Column:
+def _header_verdict(text: str) -> Column:
     return (
-        F.when(F.col("sensor_csv").isNull(), "no_file")
-        .when(first_line(F.col("sensor_csv")) == "", "no_header")
+        F.when(F.col(text).isNull(), "no_file")
+        .when(first_line(F.col(text)) == "", "no_header")
         .when(~_has_time_column(), "no_time_column")
+        .alias("verdict")
     )
 
 
+def _with_absent(files: DataFrame) -> DataFrame:
+    return files.withColumn("absent", delimited.absent_columns(_DEFAULTED_HEADERS))
+
+
+def _defaulted(numbers: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+    values = {name: F.when(F.array_contains("absent", name), value) for name, value in defaults.items()}
+    return numbers.withColumns({name: F.coalesce(name, values[name]) for name in numbers.columns if name in values})
+
+
 def _typed(cells: DataFrame, strict: bool = False) -> DataFrame:
-    if "reading_time" in cells.columns:
-        cells = convert_columns(cells, ["reading_time"], parse_time_strictly if strict else parse_time)
-    return convert_columns(cells, [name for name in CHANNELS if name in cells.columns], parse_number)
+    timed = convert_columns(cells, ["reading_time"], parse_time_strictly if strict else parse_time)
+    return convert_columns(timed, CHANNELS, parse_number)

@@ -30,6 +30,13 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return ranges.sortWithinPartitions(*ordering)
 
 
+def arrange(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Divide the rows into the ranges that `write_per_well` needs, so that several tables can share one shuffle."""
+    ranges = (F.asc_nulls_last(name) for name in (WELL_FOLDER, *order))
+    placed = rows.withColumn(WELL_FOLDER, folder_name(F.col("well")))
+    return placed.repartitionByRange(shuffle_partitions(rows.sparkSession), *ranges)
+
+
 def write_per_well(
     rows: DataFrame,
     path: str,
@@ -41,21 +48,28 @@ def write_per_well(
     """Replace the folders of the rows' wells. A well's files, taken by name, follow ``order``.
 
     ``columns`` chooses what the files hold, by default everything. ``wells`` lists the wells of the
-    run: if one of them has no rows, an empty table takes the place of its older CSV files.
+    run: if one of them has no rows, an empty table takes the place of its older CSV files. Rows that
+    have been through `arrange` aren't shuffled again.
     """
     name = file_format(path)
-    columns = columns or rows.columns
-    folder = folder_name(F.col("well")).alias(WELL_FOLDER)
+    columns = columns or rows.drop(WELL_FOLDER).columns
     if wells is not None and name == "csv" and exists(rows.sparkSession, path):
-        header = F.lit(",".join(rows.select(*columns).columns))
+        header = F.lit(",".join(rows.select(*columns).columns)).alias("header")
         emptied = wells.select("well").distinct().join(rows.select("well").distinct(), "well", "left_anti")
-        _replacing_wells(emptied.select(header.alias("header"), folder)).text(path)
-    ordered = in_order(rows.select("*", folder), WELL_FOLDER, *order).select(*columns, WELL_FOLDER)
+        _replacing_wells(emptied.select(header, folder_name(F.col("well")).alias(WELL_FOLDER))).text(path)
+    arranged = rows if WELL_FOLDER in rows.columns else arrange(rows, order)
+    ordered = arranged.sortWithinPartitions(WELL_FOLDER, *map(F.asc_nulls_last, order)).select(*columns, WELL_FOLDER)
     _replacing_wells(fit_for(ordered, name)).format(name).options(**WRITE_OPTIONS[name]).save(path)
 
 
-def read_per_well(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return load_table(spark, path, schema).drop(WELL_FOLDER)
+def read_per_well(
+    spark: SparkSession, path: str, schema: StructType | str, wells: DataFrame | None = None
+) -> DataFrame:
+    """All written rows, or only those of some wells, since earlier runs may have left others in the table."""
+    rows = load_table(spark, path, schema).drop(WELL_FOLDER)
+    if wells is None:
+        return rows
+    return lookup(rows, wells.select("well").distinct(), ["well"], "left_semi").select(*rows.columns)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]) -> DataFrame:
