@@ -12,21 +12,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-# Live tables keep every half-hour open to late readings, so their state belongs on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def job_session(name: str, **settings: str | int) -> SparkSession:
-    """The session for a submitted job. A state store that the cluster has chosen is kept."""
-    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    """The session for a submitted job."""
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
 
 
 def local_session(cores: int, **settings: str | int) -> SparkSession:

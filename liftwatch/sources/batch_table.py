@@ -3,73 +3,110 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from liftwatch.sources.storage import finished_folders, mark_finished, no_rows
+from liftwatch.sources.storage import exists, finished_folders, mark_finished, no_rows, remove_own_folder
 
+# So many folders of one level are merged into one of the next.
+FAN_IN = 8
 _BATCH = "batch"
-_SNAPSHOT = "snapshot"
+
+
+class _Folder(NamedTuple):
+    """At level 0 it holds one batch. Above, it stands for all lower folders up to its batch."""
+
+    batch: int
+    level: int
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch gets a folder that becomes visible when it is complete; older ones are never rewritten.
+    """Each batch gets a folder that becomes visible when it is complete.
 
-    With ``keys``, a batch upserts: its rows replace earlier ones with the same keys. Without, it appends.
-    Writing therefore costs only the size of the batch, however large the table has grown.
+    With ``keys``, a batch upserts: its rows replace earlier ones with the same keys. Without, it appends,
+    or with ``replaces_all`` takes the place of everything. Folders are merged in levels as they pile up,
+    so the folders that a read opens and the times that a row is rewritten grow only with the logarithm
+    of the number of batches. Superseded folders are removed if this object made them, and else ignored.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    replaces_all: bool = False
+    _made: set[_Folder] = field(default_factory=set, init=False)
 
     def batches(self) -> list[int]:
-        return self._numbers(_BATCH)
+        """The last batch of each folder that counts."""
+        return [folder.batch for folder in self._current()]
 
     def write(self, batch: int, rows: DataFrame) -> None:
+        """Only earlier batches are merged, since this one may yet be repeated."""
         if batch < max(self.batches(), default=batch):
             raise ValueError(f"Batch {batch} is older than the last one in {self.path}")
-        self._write(_BATCH, batch, rows)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        snapshot = self._numbers(_SNAPSHOT, before)[-1:]
-        batches = [batch for batch in self._numbers(_BATCH, before) if batch > max(snapshot, default=-math.inf)]
-        folders = [self._folder(_SNAPSHOT, n) for n in snapshot] + [self._folder(_BATCH, n) for n in batches]
-        rows = self._scan(folders)
+        self._write(_Folder(batch, 0), rows)
+        earlier = self._current(before=batch)
+        if self.replaces_all or _due(earlier):
+            self._remove_superseded(earlier)
+        while due := _due(earlier):
+            self._write(_Folder(due[-1].batch, due[-1].level + 1), self._rows(due))
+            earlier = self._current(before=batch)
+
+    def read(self, before: float = math.inf, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch. ``narrow`` picks keys ahead of any shuffle."""
+        return self._rows(self._current(before), narrow)
+
+    def read_last_batch(self) -> DataFrame:
+        return self._rows(self._current()[-1:])
+
+    def compact(self) -> None:
+        """Merge all folders into one. Do this only while nothing reads or writes the table."""
+        if len(folders := self._current()) > 1:
+            self._write(_Folder(folders[-1].batch, folders[0].level + 1), self._rows(folders))
+        self._remove_superseded(self._current())
+
+    def _current(self, before: float = math.inf) -> list[_Folder]:
+        names = (name.partition("-") for name in finished_folders(self.spark, self.path) if name.startswith(_BATCH))
+        found = (_Folder(int(batch), int(kind.removeprefix(_BATCH) or 0)) for kind, _, batch in names)
+        current = []
+        for folder in sorted(folder for folder in found if folder.batch < before):
+            current = [*(older for older in current if older.level >= folder.level and not self.replaces_all), folder]
+        return current
+
+    def _remove_superseded(self, current: list[_Folder]) -> None:
+        for folder in [made for made in self._made if current and made < current[-1] and made not in current]:
+            remove_own_folder(self.spark, self._path(folder))
+            self._made.remove(folder)
+
+    def _path(self, folder: _Folder) -> str:
+        return f"{self.path}/{_BATCH}{folder.level or ''}-{folder.batch}"
+
+    def _write(self, folder: _Folder, rows: DataFrame) -> None:
+        if not exists(self.spark, self._path(folder)):
+            self._made.add(folder)
+        numbered = rows.select(*self.schema.names, F.lit(folder.batch).cast("bigint").alias(_BATCH))
+        numbered.write.mode("overwrite").parquet(self._path(folder))
+        mark_finished(self.spark, self._path(folder))
+
+    def _rows(self, folders: list[_Folder], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        schema = StructType(list(self.schema)).add(_BATCH, LongType())
+        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        rows = narrow(rows) if narrow else rows
         if self.keys and len(folders) > 1:
             latest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_is_current", F.col(_BATCH) == latest).where("_is_current")
         return rows.select(*self.schema.names)
 
-    def read_last_batch(self, before: float = math.inf) -> DataFrame:
-        """Only the rows of the last batch, for state that each batch writes in full."""
-        return self._scan([self._folder(_BATCH, n) for n in self._numbers(_BATCH, before)[-1:]]).drop(_BATCH)
-
-    def compact(self) -> None:
-        """Write the table as it stands into one folder, from which later reads start."""
-        for last in self.batches()[-1:]:
-            if last not in self._numbers(_SNAPSHOT):
-                self._write(_SNAPSHOT, last, self.read(before=last + 1))
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number}"
 
-    def _numbers(self, kind: str, before: float = math.inf) -> list[int]:
-        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind and int(number) < before)
-
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        numbered = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias(_BATCH))
-        numbered.write.mode("overwrite").parquet(self._folder(kind, number))
-        mark_finished(self.spark, self._folder(kind, number))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_BATCH, LongType())
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+def _due(folders: list[_Folder]) -> list[_Folder]:
+    """The folders of the lowest level, if they are enough to be merged."""
+    lowest = [folder for folder in folders if folder.level == folders[-1].level]
+    return lowest if len(lowest) >= FAN_IN else []

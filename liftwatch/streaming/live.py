@@ -6,9 +6,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from liftwatch.settings import defaults
 from liftwatch.sources.batch_table import BatchTable
+from liftwatch.sources.storage import releases_work_tables
+
+# Every half-hour stays open to late readings, so state belongs on disk, unless the session chooses otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -27,20 +37,21 @@ class LiveTable:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def compact(self) -> None:
-        """Merge the batches so far, which keeps reading fast. Call it now and then, while the query is stopped."""
+        """The tables merge their batches as they go. This merges all that are left, once the query has caught up."""
         for table in self.tables:
             table.compact()
 
-    def _writer(self) -> DataStreamWriter:
-        updates = self.changes.writeStream.outputMode("update")
-        return updates.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.handle)
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        updates = self.changes.writeStream.outputMode("update").foreachBatch(releases_work_tables(self.handle))
+        with defaults(self.changes.sparkSession, STATE_SETTINGS):
+            return updates.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
 def upserting(changes: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from liftwatch.sources.storage import deliver, finished_folders, make_folder, mark_finished
-from liftwatch.sources.tables import read_table, table_path
+from liftwatch.schema import ddl
+from liftwatch.sources.storage import (
+    deliver,
+    files_of_table,
+    finished_folders,
+    finished_note,
+    literal_path,
+    make_folder,
+)
+from liftwatch.sources.tables import table_path
 from liftwatch.streaming.live import LiveTable
 
 N_LOADS = 3
-MIN_FILES = 4 * N_LOADS
-MAX_BATCH_FILES = 10_000
+# A load is written in at least this many files, so that each of its batches occupies several tasks.
+PIECES_PER_LOAD = 4 * N_LOADS
+MAX_LOAD_FILES = 10_000
 
 # Sets up a live table for a stream, in a folder.
 Job = Callable[[DataFrame, str], LiveTable]
@@ -40,18 +53,16 @@ def split_into_loads(rows: DataFrame, key: str, n_loads: int, done: Sequence[int
 def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str) -> DataFrame:
     """Stream an input table, in any order, through a job and return the job's table.
 
-    A batch consists of whole files. A table of many files is streamed where it lies; one with too
-    few is copied once into smaller ones, and a resumed run goes on with that copy.
+    Every run delivers the table's new files to the job's inbox, in enough pieces for several batches,
+    and records their names with them. So the table may gain files between runs. If it has changed or lost
+    one that was delivered, its rows can't be taken back, and the job fails.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < MIN_FILES:
-        path = f"{folder}/inbox"
-        if "inbox" not in finished_folders(spark, folder):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_FILES)).parquet(path, mode="overwrite")
-            mark_finished(spark, path)
-    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    batch_files = min(math.ceil(n_files / N_LOADS), MAX_BATCH_FILES)
-    live = job(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_files).parquet(path), folder)
+    inbox = f"{folder}/inbox"
+    make_folder(spark, inbox)
+    n_loads = _deliver_new_files(spark, data_dir, table, folder)
+    n_files = len(files_of_table(spark, f"{inbox}/{n_loads - 1}").inputFiles()) if n_loads else 1
+    batches = _inbox_reader(spark, ddl(table)).option("maxFilesPerTrigger", math.ceil(n_files / N_LOADS))
+    live = job(batches.parquet(inbox), folder)
     live.catch_up()
     return live.read()
 
@@ -63,7 +74,7 @@ def replay_in_order(rows: DataFrame, key: str, job: Job, folder: str, n_loads: i
     """
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
     make_folder(spark, inbox)
-    live = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox), folder)
+    live = job(_inbox_reader(spark, rows.schema).parquet(inbox), folder)
     delivered = [int(name) for name in finished_folders(spark, inbox)]
     if delivered:
         live.catch_up()
@@ -71,3 +82,27 @@ def replay_in_order(rows: DataFrame, key: str, job: Job, folder: str, n_loads: i
         deliver(load, f"{inbox}/{number}", staging=folder)
         live.catch_up()
     return live.read()
+
+
+def _deliver_new_files(spark: SparkSession, data_dir: str, table: str, folder: str) -> int:
+    """Returns the number of loads so far. Files go by their path within the table; only their listing is fetched."""
+    path, inbox = table_path(data_dir, table), f"{folder}/inbox"
+    listing = files_of_table(spark, path).withColumn("name", F.substring_index("path", f"/{table}.parquet", -1))
+    files = {file.name: file for file in listing.select("name", "path", "length").collect()}
+    reader = spark.read.schema(ddl(table)).options(**({"basePath": path} if any(files) else {}))
+
+    n_loads = len(finished_folders(spark, inbox))
+    for load in range(n_loads):
+        for name, length in json.loads(finished_note(spark, f"{inbox}/{load}")).items():
+            if name not in files or files.pop(name).length != length:
+                raise ValueError(f"{path}{name} has changed or gone since it was streamed; use a new output folder")
+    for new in batched(sorted(files.values()), MAX_LOAD_FILES):
+        rows = reader.parquet(*(literal_path(file.path) for file in new))
+        note = json.dumps({file.name: file.length for file in new})
+        deliver(rows, f"{inbox}/{n_loads}", folder, note, file_rows=math.ceil(rows.count() / PIECES_PER_LOAD))
+        n_loads += 1
+    return n_loads
+
+
+def _inbox_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True)

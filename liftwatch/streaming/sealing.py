@@ -32,12 +32,12 @@ def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta =
     spark = readings.sparkSession
     is_sealed = F.col("clock") >= F.col("window_start") + interval(HALF_HOUR + grace)
     shape = _as_sums(with_half_hour(readings).withColumn("clock", F.col("reading_time")))
-    state = BatchTable(spark, f"{folder}/state", shape.schema)
+    state = BatchTable(spark, f"{folder}/state", shape.schema, replaces_all=True)
     published = BatchTable(spark, f"{folder}/table", _as_means(shape).schema)
     set_aside = late_readings(readings, folder)
 
     def seal(arrived: DataFrame, batch: int) -> None:
-        still_open = state.read_last_batch(before=batch).where(~is_sealed)
+        still_open = state.read(before=batch).where(~is_sealed)
         seen = Timeline.of(with_half_hour(arrived), order=["reading_id"]).running_max(seen=F.col("reading_time")).rows
         clocked = lookup(seen, _clocks(still_open), ["well"]).withColumn("clock", F.greatest("seen", "clock")).persist()
         try:
@@ -46,7 +46,7 @@ def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta =
             state.write(batch, lookup(_add_up(sums.drop("clock")), _clocks(sums), ["well"]))
         finally:
             clocked.unpersist()
-        published.write(batch, _as_means(state.read_last_batch().where(is_sealed)))
+        published.write(batch, _as_means(state.read().where(is_sealed)))
 
     return LiveTable(readings, folder, seal, [published, set_aside], published.read)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from liftwatch.functions.times import DAY, clock_time, interval
 from liftwatch.operators import blocks
+from liftwatch.operators.joins import lookup
 from liftwatch.schema import BLOCK_KEY
 from liftwatch.sources.batch_table import BatchTable
 from liftwatch.streaming.live import LiveTable
@@ -23,7 +24,8 @@ def live_report(log: DataFrame, folder: str) -> LiveTable:
 
     def refresh(changed: DataFrame, batch: int) -> None:
         counts.write(batch, changed)
-        report.write(batch, blocks.report_from_tally(_same_days(counts.read(), counts.read_last_batch())))
+        touched = counts.read(narrow=lambda stored: _same_days(stored, counts.read_last_batch()))
+        report.write(batch, blocks.report_from_tally(touched))
 
     return LiveTable(changes, folder, refresh, [counts, report], report.read)
 
@@ -33,7 +35,7 @@ def _same_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
     start, day = F.col("group_start"), F.to_date("group_start")
     first, last = changed.agg(F.min(day), F.max(day)).first()
     if first is None:
-        return changed
+        return stored.limit(0)
     recent = stored.where((start >= clock_time(first)) & (start < clock_time(last) + interval(DAY)))
     days = changed.select("well", day.alias("day")).distinct()
-    return recent.withColumn("day", day).join(days, ["well", "day"], "left_semi")
+    return lookup(recent.withColumn("day", day), days, ["well", "day"], "left_semi")

@@ -6,37 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.operators import half_hours
-from liftwatch.operators.joins import lookup
 from liftwatch.schema import HALF_HOUR_KEY
 from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.sensor_files import parse_readings
+from liftwatch.sources.storage import exists, materialise, no_rows
 from liftwatch.sources.upload_store import accepted, superseding
+from liftwatch.sources.well_tables import read_per_well, write_per_well
 from liftwatch.streaming.live import LiveTable
 
 _CHANNELS = ("discharge_psi", "virtual_rate")
 
 
 def live_upload_tables(uploads: DataFrame, folder: str) -> LiveTable:
-    """Only files that are newer than their well's current one are parsed.
+    """Only files that are newer than their well's current one are parsed, and each replaces its well's folder.
 
-    Half-hours are stored under their upload's id, and a second table names each well's current
-    upload. Writing that one last swaps all of a well's rows at once, even for none.
+    A second table names each well's current upload. It is written last, so a repeated batch redoes the same wells.
     """
-    spark = uploads.sparkSession
-    series = BatchTable(spark, f"{folder}/half_hours", _series(uploads).schema)
+    spark, path, schema = uploads.sparkSession, f"{folder}/half_hours.csv", _series(uploads).schema
     stamps = uploads.select("well", "upload_id", "uploaded_at")
     current = BatchTable(spark, f"{folder}/current", stamps.schema, ["well"])
 
     def refresh(arrived: DataFrame, batch: int) -> None:
         newer = superseding(accepted(arrived), current.read(before=batch), "well")
-        series.write(batch, _series(newer))
+        write_per_well(materialise(_series(newer)), path, ["window_start"], wells=newer)
         current.write(batch, newer)
 
     def read() -> DataFrame:
-        in_force = lookup(series.read(), current.read().select("upload_id"), ["upload_id"], "left_semi")
-        return in_force.select(*series.schema.names)
+        return read_per_well(spark, path, schema) if exists(spark, path) else no_rows(spark, schema)
 
-    return LiveTable(uploads.drop("prod_csv"), folder, refresh, [series, current], read)
+    return LiveTable(uploads.drop("prod_csv"), folder, refresh, [current], read)
 
 
 def _series(files: DataFrame) -> DataFrame:
