@@ -6,7 +6,9 @@ import pytest
 
 from liftwatch.session import local_session
 from liftwatch.settings import Setting
+from tests.building import rows_of
 from tests.odd_fleet import write_odd_fleet
+from tests.plain_fleet import plain_fleet
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -18,10 +20,14 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.log.level": "OFF",
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Jobs this short end before the JVM's optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    return local_session(4, **settings)
+    session = local_session(4, **settings)
+    # The tests write thousands of tiny files, and a checksum file beside each would double that.
+    session._jvm.org.apache.hadoop.fs.FileSystem.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return session
 
 
 @pytest.fixture
@@ -38,6 +44,16 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on the given tables and the plain examples, and returns the given columns of its rows, or all."""
+
+    def rows_of_job(job, *columns, **tables):
+        return rows_of(job(spark, plain_fleet(tmp_path, **tables)), *columns)
+
+    return rows_of_job
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -98,14 +98,6 @@ def test_unusable_production_files_are_reported(spark, tmp_path):
     assert rows_of(rejected) == [(2, "W-1", ["prod_date", "wc"])]
 
 
-def test_exports_on_disk_are_named_after_their_well(spark, tmp_path):
-    for well in ("A+B 1%", "C-2"):
-        (tmp_path / f"{well}.csv").write_text(f"\ufeffReading Time,{AMPS}\n3/30/2025 2:30,NA\nnever,2\n")
-    readings = sensor_files.load_readings(spark, f"{tmp_path}/*.csv", ["A+B 1%"])
-    assert readings.columns == ["reading_id", "well", "reading_time", "amps"]
-    assert [row[1:] for row in rows_of(readings)] == [("A+B 1%", at("02:30"), None), ("A+B 1%", None, 2.0)]
-
-
 @pytest.mark.parametrize("name", ["table.CSV", "table.Parquet"])
 def test_saving_loses_nothing_and_replaces_older_output(spark, tmp_path, name):
     texts = [None, "", " ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "#a", "null", "井", "\t", "\ufeffa"]

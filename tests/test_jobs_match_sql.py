@@ -42,7 +42,7 @@ def test_job_matches_sql(request, results, name, fleet):
     assert_same_rows(results[name, fleet].result(), expected)
 
 
-def test_only_jobs_with_an_open_result_lack_sql():
+def test_only_jobs_with_an_open_result_or_files_as_input_lack_sql():
     assert {name for name in JOBS if not SQL[name]} == {
         "channel_quantiles_approx",
         "median_interval_approx",
@@ -51,4 +51,7 @@ def test_only_jobs_with_an_open_result_lack_sql():
         "rate_model_training",
         "failure_model_training",
         "stored_model_scoring",
+        "trained_model_analysis",
+        "export_scan",
+        "export_rate_check",
     }

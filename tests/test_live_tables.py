@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from liftwatch.models.neighbours import rate_model
-from liftwatch.schema import ddl
-from liftwatch.sources.batch_table import BatchTable
+from liftwatch.models.neighbours import failure_model, rate_model
+from liftwatch.schema import TABLES, ddl
+from liftwatch.sources.batch_table import FAN_IN, BatchTable
+from liftwatch.sources.files import load_table
 from liftwatch.sources.tables import read_table
 from liftwatch.sources.upload_store import UploadStore
 from liftwatch.streaming import jobs, jobs_sql, readings
-from liftwatch.streaming.replay import MIN_FILES, N_LOADS
+from liftwatch.streaming.replay import N_LOADS
 from liftwatch.streaming.sealing import late_readings, live_sealed_half_hours
 from liftwatch.streaming.slope_store import SlopeStore
 from liftwatch.streaming.statuses import live_report
 from liftwatch.streaming.uploads import live_upload_tables
-from tests.building import at, rows_of, series, table
+from tests.building import at, rows_of, series, table, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.plain_fleet import plain_fleet
 
 
 class Feed:
@@ -66,15 +71,43 @@ def test_a_batch_table_upserts_and_hides_unfinished_batches(spark, tmp_path):
     rows(("a", 99)).write.parquet(f"{tmp_path}/batch-11")
     assert rows_of(stored.read()) == [("a", 2), ("b", 1)]
 
+    assert rows_of(stored.read(before=10)) == [("a", 1), ("b", 1)]
     stored.compact()
     stored.write(11, rows(("b", 3)))
     assert rows_of(stored.read()) == [("a", 2), ("b", 3)]
-    assert {file.split("/")[-2] for file in stored.read().inputFiles()} == {"snapshot-10", "batch-11"}
-    assert rows_of(stored.read(before=10)) == [("a", 1), ("b", 1)]
+    assert {file.split("/")[-2] for file in stored.read().inputFiles()} == {"batch1-10", "batch-11"}
     with pytest.raises(ValueError, match="older"):
         stored.write(8, rows())
 
 
+def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("liftwatch.sources.batch_table.FAN_IN", 3)
+    schema = spark.sql("SELECT 0 AS key, 0 AS value").schema
+
+    def fill(name: str, **options) -> list[tuple]:
+        stored = BatchTable(spark, f"{tmp_path}/{name}", schema, **options)
+        for batch in [*range(10), 9, *range(10, 20)]:
+            stored.write(batch, spark.sql(f"SELECT {batch % 7} AS key, {batch} AS value"))
+            assert len(stored.batches()) <= 6
+            assert len(list(tmp_path.glob(f"{name}/batch*"))) <= 11
+        return rows_of(stored.read(), "value")
+
+    with ThreadPoolExecutor() as pool:
+        kinds = {"appended": {}, "upserted": {"keys": ["key"]}, "replaced": {"replaces_all": True}}
+        filled = [pool.submit(fill, name, **options) for name, options in kinds.items()]
+    assert [kind.result() for kind in filled] == [[(n,) for n in range(first, 20)] for first in (0, 13, 19)]
+
+
+def test_folders_of_earlier_runs_are_superseded_but_never_removed(spark, tmp_path):
+    for batch in range(FAN_IN + 1):
+        stored = BatchTable(spark, str(tmp_path), spark.range(0).schema)
+        stored.write(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert stored.batches() == [FAN_IN - 1, FAN_IN]
+    stored.compact()
+    assert stored.read().count() == FAN_IN + 1
+    assert {folder.name for folder in tmp_path.glob("batch-*")} == {f"batch-{batch}" for batch in range(FAN_IN)}
+
+
 def test_a_running_query_corrects_a_slope_and_can_be_compacted(spark, tmp_path):
     feed = Feed(spark, tmp_path, "pump_readings", readings.live_slopes)
     live = readings.live_slopes(feed.stream, feed.folder)
@@ -86,6 +119,7 @@ def test_a_running_query_corrects_a_slope_and_can_be_compacted(spark, tmp_path):
             assert rows_of(live.read(), "amps_slope") == [(slope,)]
     finally:
         query.stop()
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     live.compact()
     assert rows_of(live.read(), "amps_slope") == [(2,)]
 
@@ -97,6 +131,16 @@ def test_an_alert_is_withdrawn(spark, tmp_path):
     assert rows_of(feed.send({"reading_time": "02:05", "amps": 40})) == []
 
 
+def test_a_class_is_revised_across_a_crash(spark, tmp_path):
+    data = plain_fleet(tmp_path / "in")
+    codes = read_table(spark, data, "status_codes")
+    job = partial(readings.live_statuses, failure=failure_model(spark, data), codes=codes)
+    feed = Feed(spark, tmp_path, "pump_readings", job)
+    assert rows_of(feed.send({"reading_time": "02:00:10", "amps": 50})) == [("W-1", at("02:00"), 0, "Running")]
+    revised = feed.send_with_a_crash({"reading_time": "02:00:00", "amps": 40})
+    assert rows_of(revised) == [("W-1", at("02:00"), 1, "Low PI")]
+
+
 def test_an_older_or_missing_value_never_replaces_the_latest(spark, tmp_path):
     feed = Feed(spark, tmp_path, "pump_readings", readings.live_latest_values)
     feed.send({"reading_time": "02:10", "amps": 1})
@@ -145,6 +189,7 @@ def test_only_a_newer_file_replaces_a_wells_rows(spark, tmp_path):
     stored = feed.send_with_a_crash(*later, after_writing="current")
     expected = [("KEPT", at("01:00"), 1), ("RENEWED", at("03:00"), 5)]
     assert rows_of(stored, "well", "window_start", "upload_id") == expected
+    assert load_table(spark, f"{tmp_path}/half_hours.csv").count() == len(expected)
 
 
 def test_the_upload_store_ignores_order_and_repeats(spark, tmp_path):
@@ -166,13 +211,62 @@ def test_a_repeated_load_of_readings_counts_once(spark, tmp_path):
     assert rows_of(slope_store.read(), "window_start", "n", "slope") == [(at("02:00"), 2, 2.0), (at("05:00"), 1, None)]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_fleet, tmp_path):
-    history = read_table(spark, odd_fleet, "pump_readings")
-    history.repartition(MIN_FILES).write.parquet(f"{tmp_path}/pump_readings.parquet")
-    slopes = jobs.stream_window_slopes(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
-    assert_same_rows(slopes.toArrow(), run_sql(jobs_sql.STREAM_WINDOW_SLOPES, odd_fleet))
+def test_a_merge_shuffles_only_the_stored_rows_of_its_own_half_hours(spark, tmp_path, monkeypatch):
+    slope_store, stored = SlopeStore(spark, str(tmp_path)), []
+    for load in range(2):
+        slope_store.merge(load, series(spark, "amps", *((f"{hour:02}:0{load}", 1.0) for hour in range(24))))
+    monkeypatch.setattr("liftwatch.operators.slope_sums.add_stored", lambda new, old: stored.append(old) or new)
+    SlopeStore.merge.__wrapped__(slope_store, 2, series(spark, "amps", ("00:10", 1.0), ("23:10", 1.0)))
+    assert rows_of(stored[0], "window_start") == [(at("00:00"),), (at("23:00"),)]
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+STREAMED_TABLES = {
+    "stream_window_slopes": "pump_readings",
+    "stream_shut_in_alerts": "pump_readings",
+    "stream_window_status": "pump_readings",
+    "stream_rate_estimates": "pump_readings",
+    "stream_latest_values": "pump_readings",
+    "stream_dominant_status": "status_log",
+    "stream_upload_refresh": "uploads",
+}
+
+
+def grow_table(folder, like: str, name: str, n_files: int) -> str:
+    """The first ``n_files`` of 14 parts of a table. The parts that are there already stay untouched."""
+    rows, path = pq.read_table(f"{like}/{name}.parquet"), folder / f"{name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    for other in set(TABLES) - {name}:
+        shutil.copy(f"{like}/{other}.parquet", folder)
+    for part in range(len(list(path.iterdir())), n_files):
+        pq.write_table(rows.take(list(range(part, len(rows), 14))), path / f"part-{part}.parquet")
+    return str(folder)
+
+
+def test_every_stream_resumes_with_the_files_that_came_meanwhile(spark, odd_fleet, tmp_path):
+    def resume(name: str, sizes: tuple[int, ...]) -> None:
+        folder = tmp_path / f"{name}-{sizes[-1]}-{len(sizes)}"
+        for n_files in sizes:
+            data = grow_table(folder / "in", odd_fleet, STREAMED_TABLES[name], n_files)
+            result = getattr(jobs, name)(spark, data, output_dir=f"{folder}/out")
+            assert_same_rows(result.toArrow(), run_sql(getattr(jobs_sql, name.upper()), data))
+
+    cases = [(name, (3, 5, 14)) for name in STREAMED_TABLES]
+    cases += [("stream_window_slopes", sizes) for sizes in ((3, 13), (12, 14))]
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(resume, *zip(*cases)))
+
+
+def test_one_file_arrives_in_several_batches_and_may_not_change_afterwards(spark, tmp_path):
+    def run(n_readings: int):
+        data = write_tables(tmp_path / "in", pump_readings=[{"reading_time": "02:00"}] * n_readings)
+        return jobs.stream_window_slopes(spark, data, output_dir=f"{tmp_path}/out")
+
+    assert rows_of(run(24), "n_readings") == [(24,)]
     assert len(list(tmp_path.glob("out/table/batch-*"))) == N_LOADS
-    assert not (tmp_path / "out" / "inbox").exists()
+    with pytest.raises(ValueError, match="has changed or gone"):
+        run(25)
 
 
 @pytest.mark.parametrize("name", ["incremental_slope_merge", "stream_sealed_windows"])

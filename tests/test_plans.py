@@ -9,10 +9,13 @@ import pytest
 
 from liftwatch.cli import all_jobs, build_parser
 from liftwatch.operators.labels import of_day
+from liftwatch.plans import charts
 from liftwatch.plans.exports import REPORT_DAY
-from liftwatch.sources.sensor_files import load_readings
-from liftwatch.sources.storage import materialise, shared_folder
-from liftwatch.sources.tables import read_table, table_path
+from liftwatch.settings import SEGMENT_ROWS
+from liftwatch.sources.job_input import load_input
+from liftwatch.sources.storage import exists, materialise, releases_work_tables, shared_folder, write_together
+from liftwatch.sources.tables import read_table
+from tests.building import at, rows_of, write_tables
 
 
 def plan_of(rows) -> str:
@@ -23,6 +26,76 @@ def planned(spark, data_dir: str, job: str) -> str:
     return plan_of(all_jobs()[job](spark, data_dir))
 
 
+def executed(spark, data_dir: str, job: str) -> list[tuple[str, str]]:
+    """The name and description of every node of every query that a whole run of the job executes."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = last_query()
+    all_jobs()[job](spark, data_dir).write.format("noop").mode("overwrite").save()
+    graphs = [history.planGraph(query).allNodes() for query in range(before + 1, last_query())]
+    return [(nodes.apply(at).name(), nodes.apply(at).desc()) for nodes in graphs for at in range(nodes.size())]
+
+
+@pytest.mark.parametrize(
+    "job", ["pressure_model_run", "rate_model_run", "failure_model_run", "slope_model_run", "rolling_features"]
+)
+def test_the_readings_are_scanned_three_times_when_a_well_is_cut(spark, configure, odd_fleet, job):
+    configure(SEGMENT_ROWS, 40)
+    scans = [text for name, text in executed(spark, odd_fleet, job) if name.startswith("Scan parquet")]
+    assert sum("pump_readings.parquet" in text for text in scans) == 3
+
+
+def test_the_main_job_orders_the_readings_once_and_the_half_hours_once(spark, odd_fleet, monkeypatch):
+    frame, orders = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda *given: orders.append(given[0].columns) or by_range(*given))
+    all_jobs()["fleet_full_analysis"](spark, odd_fleet)
+    assert ["reading_time" in columns for columns in orders] == [True, False]
+
+
+def test_smoothing_shuffles_each_reading_only_once_more(spark, small_fleet):
+    plan = planned(spark, small_fleet, "rate_smoothed_slope")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "inline" not in plan
+
+
+def test_only_the_requested_wells_and_days_reach_the_zoom_aggregations(spark, tmp_path, monkeypatch):
+    times = [f"2025-03-{day} 12:{minute}" for day in (10, 20, 30) for minute in ("00", "20")]
+    placed = [(well, time) for well in ("ASKED", "OTHER", "WHOLE") for time in times]
+    data = write_tables(
+        tmp_path,
+        pump_readings=[{"well": well, "reading_time": time} for well, time in placed],
+        status_log=[{"well": well, "window_start": time} for well, time in placed],
+        zoom_requests=[
+            {"well": "ASKED", "zoom_start": times[0], "zoom_end": times[0]},
+            {"well": "ASKED", "zoom_start": times[4], "zoom_end": "9999-12-31 23:59"},
+            {"well": "OTHER", "zoom_start": times[4], "zoom_end": times[0]},
+            {"well": "WHOLE", "zoom_end": times[0]},
+        ],
+    )
+    reached = []
+
+    def watch(name: str, time: str) -> None:
+        def watched(rows, aggregate=getattr(charts, name)):
+            assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({time}.*In\(well", plan_of(rows))
+            reached.append(rows_of(rows, "well", time))
+            return aggregate(rows)
+
+        monkeypatch.setattr(charts, name, watched)
+
+    watch("window_slopes", "reading_time")
+    watch("by_plain_rule", "window_start")
+    charts.zoom_slopes(spark, data)
+    charts.zoom_bands(spark, data)
+    requested = [*(("ASKED", at(time)) for time in times[:2] + times[4:]), *(("WHOLE", at(time)) for time in times)]
+    assert reached == [requested] * 3
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [("window_slopes_30m", 1), ("shut_in_windows", 1), ("forward_fill", 1), ("daily_event_summary", 2)],
@@ -55,7 +128,7 @@ def test_scans_are_pruned_and_filtered(spark, odd_fleet):
     read_columns = "ReadSchema: struct<well:string,reading_time:timestamp_ntz,virtual_rate:double>"
     assert read_columns in planned(spark, odd_fleet, "daily_mean_rate")
     assert "GreaterThanOrEqual(window_start" in plan_of(of_day(read_table(spark, odd_fleet, "status_log"), REPORT_DAY))
-    assert "In(well" in plan_of(load_readings(spark, table_path(odd_fleet, "pump_readings"), ["A", "B"]))
+    assert "In(well" in plan_of(load_input(spark, odd_fleet, wells=["A", "B"]).readings)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -63,6 +136,30 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_spent_work_tables_are_removed_and_those_in_use_stay(spark):
+    files = {}
+
+    def made(name: str):
+        rows = materialise(spark.range(3))
+        files[name] = rows.inputFiles()[0]
+        return rows
+
+    @releases_work_tables
+    def step(given):
+        write_together(spark, lambda: made("spent"))
+        return made("handed on").union(given)
+
+    def left() -> set[str]:
+        return {name for name, file in files.items() if exists(spark, file)}
+
+    @releases_work_tables
+    def job(given):
+        assert (step(given).count(), left()) == (6, {"given", "handed on"})
+        return made("result")
+
+    assert (job(made("given")).count(), left()) == (3, {"given", "result"})
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
