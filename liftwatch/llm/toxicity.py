@@ -15,6 +15,7 @@ from liftwatch.llm.lexicon import Lexicon, fold, logistic
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import Shared, annotate, map_slices
 from liftwatch.llm.words import Words, as_list
+from liftwatch.sources.storage import releases_work_tables
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -35,6 +36,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return annotate(docs, "score double, density double, terms array<string>", score)
 
 
+@releases_work_tables
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
@@ -43,7 +45,7 @@ def learn_lexicon(
     sample_bytes: int = 64 << 20,
     max_terms: int = 5000,
     min_ratio: float = 20.0,
-    min_evidence: float = 6.0,
+    min_evidence: float = 8.0,
     seed: int = 0,
 ) -> Lexicon:
     """Learn terms, exceptions and the score curve from the ``label``, 0 or 1, that ``labels`` gives to some ``doc_id``.
@@ -73,23 +75,18 @@ def learn_lexicon(
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """The toxic and the clean documents that have each word and each stem."""
+    """For each word, the toxic and the clean documents that have it; for each stem, the sums over its words."""
 
     def count(rows: pa.RecordBatch) -> list:
-        words, labels, found = Words.of(fold(rows["text"])), rows["label"].to_numpy(), []
+        words = Words.of(fold(rows["text"]))
         owners, entries = np.divmod(pc.unique(words.owners << 32 | words.codes).to_numpy(), 1 << 32)
-        lengths = pc.utf8_length(words.vocabulary).to_numpy()[entries]
-        stems = ((n, pc.utf8_replace_slice(words.vocabulary, n, 1 << 30, "*")) for n in STEM_LENGTHS)
-        for shortest, per_entry in ((1, words.vocabulary), *stems):
-            terms = per_entry.dictionary_encode()
-            held = pc.unique((owners << 32 | terms.indices.to_numpy()[entries])[lengths >= shortest]).to_numpy()
-            found.append(pa.table({"term": terms.dictionary.take(held % (1 << 32)), "label": labels[held >> 32]}))
-        totals = pa.concat_tables(found).group_by("term", use_threads=False)
-        totals = totals.aggregate([("label", "sum"), ("label", "count")])
-        return [totals[name].combine_chunks() for name in ("term", "label_sum", "label_count")]
-
-    partial = map_slices(examples, "term string, toxic long, held long", count)
-    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.expr("sum(held - toxic)").alias("clean"))
+        labels = rows["label"].to_numpy()[owners]
+        return [words.vocabulary, *(np.bincount(entries[labels == c], minlength=len(words.vocabulary)) for c in (1, 0))]
+
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    by_word = map_slices(examples, "word string, toxic long, clean long", count).groupBy("word").agg(*sums)
+    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS)
+    return by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term").agg(*sums)
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
