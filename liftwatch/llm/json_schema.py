@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each JSON Schema type, and how the canonical text of such a value looks.
+# Each JSON type, and how the canonical text of such a value looks.
 _TYPES = {
     "object": r"^\{",
     "array": r"^\[",
@@ -16,7 +18,6 @@ _TYPES = {
     "boolean": "^(true|false)",
     "null": "^null",
     "number": r"^-?\d",
-    "integer": r"^-?\d+(\.0)?$",
 }
 _KEYWORDS = {
     *("type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern", "items", "minItems", "maxItems"),
@@ -41,9 +42,18 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     number, text = as_a("number", "double"), as_a("string", "string")
     items, fields = as_a("array", "array<variant>"), as_a("object", "map<string, variant>")
     properties = schema.get("properties", {})
+
+    def is_a(kind: str) -> Column:
+        return (number % 1).eqNullSafe(0) if kind == "integer" else canonical.rlike(_TYPES[kind])
+
+    def equals(choice: object) -> Column:
+        if type(choice) in (int, float):
+            return number.eqNullSafe(choice)
+        return canonical == F.to_json(F.parse_json(F.lit(json.dumps(choice))))
+
     holds = {
-        "type": lambda kinds: canonical.rlike("|".join(map(_TYPES.get, [kinds] if isinstance(kinds, str) else kinds))),
-        "enum": lambda choices: canonical.isin([F.to_json(F.parse_json(F.lit(json.dumps(c)))) for c in choices]),
+        "type": lambda kinds: reduce(or_, map(is_a, [kinds] if isinstance(kinds, str) else kinds), value.isNull()),
+        "enum": lambda choices: reduce(or_, map(equals, choices), value.isNull()),
         "minimum": lambda least: number >= least,
         "maximum": lambda most: number <= most,
         "minLength": lambda least: F.length(text) >= least,

@@ -107,6 +107,7 @@ def _search_shard(
         return block.select(["query_id", "vec_id", "distance"]).slice(0, 0)
     width = max(1, *(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in (block, shard)))
     queries, points = _matrix(block["embedding"], width), _matrix(shard["embedding"], width)
+    _refuse_overflow(queries, points, metric)
     query_ids, never = block["query_id"].to_numpy(), infinity(queries.dtype)
     limits = block["distance"].fill_null(never).to_numpy()[:, None]
     limit_ids = block["vec_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[:, None]
@@ -119,11 +120,15 @@ def _search_shard(
     return pa.table({"query_id": np.repeat(query_ids, is_new.sum(axis=1)), **found})
 
 
+def _refuse_overflow(queries: np.ndarray, points: np.ndarray, metric: str) -> None:
+    of_queries, of_points = (np.abs(vectors.astype(float)).max(axis=0) for vectors in (queries, points))
+    largest = of_queries @ of_points if metric == "inner_product" else ((of_queries + of_points) ** 2).sum()
+    if largest >= 0.999 * infinity(points.dtype):
+        raise OverflowError(f"Scores as large as {largest:.3g} could overflow; scale the vectors down")
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     values = pc.list_flatten(vectors).to_numpy()
-    largest = np.abs(values.astype(float)).max(initial=0)
-    if largest >= math.sqrt(min(infinity(values.dtype), np.finfo(float).max) / (4 * width)):
-        raise OverflowError(f"Scores could overflow with components as large as {largest}; scale the vectors down")
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
     return matrix

@@ -45,6 +45,7 @@ def result(turn, call_id, text="ok", conv=1):
 def test_arguments_are_checked_against_their_schema(spark):
     cases = {
         '{"city": "Oslo", "days": 2.0, "unit": 1.50, "hours": [{"at": null}]}': [],
+        '{"city": "Oslo", "days": 1e10, "unit": 15e-1}': ["$.days: maximum"],
         '{"city": "Oslo", "days": null, "unit": null}': [],
         '{"days": "2"}': ["$.city: required", "$.days: type"],
         '{"city": null, "days": 7.5}': ["$.city: type", "$.days: type", "$.days: maximum"],

@@ -57,6 +57,12 @@ def test_odd_vectors(spark):
     assert rows_of(found) == [(0, 1, 1, 3.0), (0, 2, 3, 1.5), (0, 3, 2, 0.0)]
 
 
+def test_whole_number_scores_are_exact_beyond_the_digits_of_a_double(spark):
+    rows = [(0, [2**31, 1]), (1, [2**31, 1]), (2, [2**31, 2])]
+    vectors = frame(spark, "vec_id long, embedding array<long>", rows)
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors)) == [(0, 1, 2, 2**62 + 2), (0, 2, 1, 2**62 + 1)]
+
+
 def test_empty_tables_and_overflow(spark):
     huge = frame(spark, "vec_id long, embedding array<long>", [(0, [2**40]), (1, [2**40])])
     assert top_k(huge, huge.limit(0)).count() == top_k(huge.limit(0), huge).count() == 0
