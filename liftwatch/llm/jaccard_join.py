@@ -56,9 +56,10 @@ def jaccard_components(
     The other options change only the work: tokens in up to ``pair_holders`` prefixes name pairs, a
     tile compares two blocks of about ``block_shingles``, and shingles are counted in ``2 ** count_bits`` buckets.
 
-    A similarity of exactly the threshold links. A null or wordless text links to nothing. A row without
-    an id links to nothing either, and its component is null. Repeated rows are copies of each other,
-    and rows with one id are always in one component. Other columns are ignored, and no rows give no rows.
+    A similarity of exactly the threshold links, and texts of any length are compared whole. A null or
+    wordless text links to nothing. A row without an id links to nothing either, and its component is
+    null. Repeated rows are copies of each other; different texts need different ids. Other columns are
+    ignored, and no rows give no rows.
     """
     share = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < share <= 1 or shingle_words < 1:

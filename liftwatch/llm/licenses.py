@@ -40,8 +40,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_s
     Returns all columns but ``text``, and adds or replaces ``license``, ``similarity``, ``license_path``
     (the file that states it) and ``inherited``; all four are null where no licence applies. Ties go to
     the first licence and then path by name, and of a directory's licence files the most similar counts.
-    Null and empty texts state nothing. A file without a repository or path neither inherits nor hands
-    down. Repeated rows stay repeated, and no rows give no rows.
+    Null and empty texts state nothing, and long ones are searched to their end. A file without a
+    repository or path neither inherits nor hands down. Repeated rows stay repeated, and no rows give no rows.
     """
     added = ("license", "similarity", "license_path", "inherited")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))

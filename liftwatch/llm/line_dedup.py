@@ -42,9 +42,9 @@ def dedup_lines(
     are copied for every ``lane_probes`` probes, and gets back those to drop.
 
     Returns all columns, with ``text`` holding the lines that stay, and adds or replaces ``n_lines``
-    (before) and ``n_dropped``. Null and empty texts are one empty line. The first document keeps every
-    copy of its line, and so do repeated rows, since one id is one document. A row without an id isn't
-    counted and loses nothing. No rows give no rows.
+    (before) and ``n_dropped``. Null and empty texts are one empty line, and lines and texts may be of
+    any length. The first document keeps every copy of its line, and so do repeats of its row, since one
+    id is one document. A row without an id isn't counted and loses nothing. No rows give no rows.
     """
     if min_docs < 2:
         raise ValueError("A repeated line is in at least 2 documents")

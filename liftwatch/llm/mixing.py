@@ -45,9 +45,9 @@ def plan_mix(
 
     Returns, for each row: ``doc_id``, ``source``, ``draw`` (its seeded hash), ``size`` and
     ``source_size`` in words, ``target``, ``shard``, ``shard_blocks`` and ``taken``. Null is a source of
-    its own. Null and empty texts have size 0, and nothing is taken of them. Repeated rows and rows
-    without an id all count. Tied quotients go to the earlier source or shard. Other columns are
-    ignored, and no rows give no rows.
+    its own. Null and empty texts have size 0, and nothing is taken of them; a very long one simply
+    spans many blocks. Repeated rows and rows without an id all count. Tied quotients go to the earlier
+    source or shard. Other columns are ignored, and no rows give no rows.
     """
     if budget < 0 or min(max_passes, block_words, shard_docs) < 1:
         raise ValueError("The budget can't be negative, and passes, blocks and shards must be at least 1")

@@ -52,8 +52,8 @@ def apply_quality_rules(
       n-grams are on average one and a half times as likely in the raw corpus as in trusted texts.
 
     Nothing is drawn at random, so equal texts and repeated rows get equal results, and a value exactly
-    at a limit passes. Null and empty texts measure 0 throughout. Other columns, null or not, are only
-    passed on, and no rows give no rows.
+    at a limit passes. Null and empty texts measure 0 throughout, and long ones are measured whole. Other
+    columns, null or not, are only passed on, and no rows give no rows.
     """
     shared, bits = Shared(docs.sparkSession, log_ratios), len(log_ratios).bit_length() - 1
 

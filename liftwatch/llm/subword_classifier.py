@@ -88,8 +88,9 @@ def train_classifier(
 def classify(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add or replace ``score``, the probability of label 1, from every whole text alone and without a shuffle.
 
-    Null and wordless texts have the zero vector, and so the score of the bias. Equal texts and repeated
-    rows score the same. Other columns, null or not, are only passed on, and no rows give no rows.
+    Null and wordless texts have the zero vector, and so the score of the bias. However long a text is,
+    all its words weigh the same. Equal texts and repeated rows score the same. Other columns, null or
+    not, are only passed on, and no rows give no rows.
     """
     shared = Shared(docs.sparkSession, model)
     return annotate(docs, "score double", lambda rows: [shared.value.scores(rows["text"])])

@@ -44,7 +44,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Equal rows are one message. Rows without a ``conv_id`` form one conversation in which nothing
     links, and a null ``call_id`` links to nothing. A null turn comes last. Ties are ordered by role and
-    a hash of the message. Other columns are ignored, and no rows give no rows.
+    a hash of the message. An empty text is empty content, and a long one is never cut. Other columns
+    are ignored, and no rows give no rows.
     """
     distinct = messages.select(*MESSAGE).distinct()
     place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
@@ -103,7 +104,8 @@ def _dependencies(calls: DataFrame) -> DataFrame:
     """For each call with dependencies, their faults and its ``depth``: the longest chain of them within its turn.
 
     This is Kahn's algorithm for all turns at once. Each step drops the edges to calls that wait for
-    nothing. The edges that are left when a step drops none lie on a cycle or lead to one.
+    nothing, so there are as many steps as the longest chain within one turn has links. The edges that
+    are left when a step drops none lie on a cycle or lead to one.
     """
     wanted = calls.select(*_CALL_KEY, "call_place", F.explode(F.array_compact("needs")).alias("needed"))
     offered = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("call_place").alias("needed_place"))

@@ -25,7 +25,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Adds or replaces ``score`` (0 to 1), ``density`` and ``terms``, the distinct terms found. Only the
     text counts, so equal texts and repeated rows score the same. Null and empty texts score like any
-    text without a match. Other columns, null or not, are only passed on, and no rows give no rows.
+    text without a match, and a very long text needs proportionally many. Other columns, null or not,
+    are only passed on, and no rows give no rows.
     """
     shared = Shared(docs.sparkSession, lexicon)
 
