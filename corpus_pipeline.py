@@ -63,13 +63,18 @@ STAGES = [
 ]
 
 
-@releases_work_tables
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of the folder, and return ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _after(len(STAGES), spark, sf_dir)
+
+
+@releases_work_tables
+def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of the first stages. Each table is released as soon as the next is written."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    return stored(stage(spark, _after(n_stages - 1, spark, sf_dir), sf_dir))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
