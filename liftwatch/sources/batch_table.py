@@ -16,6 +16,9 @@ from liftwatch.sources.storage import exists, finished_folders, mark_finished, n
 # So many folders of one level are merged into one of the next.
 FAN_IN = 8
 _BATCH = "batch"
+# The level of a folder that stands for all earlier ones, and the names of all levels.
+_SNAPSHOT = 64
+_LEVELS = (_BATCH, *(f"merged{level}" for level in range(1, _SNAPSHOT)), "snapshot")
 
 
 class _Folder(NamedTuple):
@@ -68,15 +71,16 @@ class BatchTable:
     def compact(self) -> None:
         """Merge all folders into one. Do this only while nothing reads or writes the table."""
         if len(folders := self._current()) > 1:
-            self._write(_Folder(folders[-1].batch, folders[0].level + 1), self._rows(folders))
+            self._write(_Folder(folders[-1].batch, _SNAPSHOT), self._rows(folders))
         self._remove_superseded(self._current())
 
     def _current(self, before: float = math.inf) -> list[_Folder]:
-        names = (name.partition("-") for name in finished_folders(self.spark, self.path) if name.startswith(_BATCH))
-        found = (_Folder(int(batch), int(kind.removeprefix(_BATCH) or 0)) for kind, _, batch in names)
+        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
+        found = (_Folder(int(batch), _LEVELS.index(kind)) for kind, _, batch in names if kind in _LEVELS)
         current = []
         for folder in sorted(folder for folder in found if folder.batch < before):
-            current = [*(older for older in current if older.level >= folder.level and not self.replaces_all), folder]
+            is_complete = self.replaces_all or folder.level == _SNAPSHOT
+            current = [*(older for older in current if older.level >= folder.level and not is_complete), folder]
         return current
 
     def _remove_superseded(self, current: list[_Folder]) -> None:
@@ -85,7 +89,7 @@ class BatchTable:
             self._made.remove(folder)
 
     def _path(self, folder: _Folder) -> str:
-        return f"{self.path}/{_BATCH}{folder.level or ''}-{folder.batch}"
+        return f"{self.path}/{_LEVELS[folder.level]}-{folder.batch}"
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
         if not exists(self.spark, self._path(folder)):

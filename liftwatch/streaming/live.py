@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so no other may be changing them just then.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class LiveTable:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         updates = self.changes.writeStream.outputMode("update").foreachBatch(releases_work_tables(self.handle))
-        with defaults(self.changes.sparkSession, STATE_SETTINGS):
+        with _STARTING, defaults(self.changes.sparkSession, STATE_SETTINGS):
             return updates.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 

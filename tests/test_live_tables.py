@@ -75,7 +75,7 @@ def test_a_batch_table_upserts_and_hides_unfinished_batches(spark, tmp_path):
     stored.compact()
     stored.write(11, rows(("b", 3)))
     assert rows_of(stored.read()) == [("a", 2), ("b", 3)]
-    assert {file.split("/")[-2] for file in stored.read().inputFiles()} == {"batch1-10", "batch-11"}
+    assert {file.split("/")[-2] for file in stored.read().inputFiles()} == {"snapshot-10", "batch-11"}
     with pytest.raises(ValueError, match="older"):
         stored.write(8, rows())
 
@@ -89,7 +89,7 @@ def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
         for batch in [*range(10), 9, *range(10, 20)]:
             stored.write(batch, spark.sql(f"SELECT {batch % 7} AS key, {batch} AS value"))
             assert len(stored.batches()) <= 6
-            assert len(list(tmp_path.glob(f"{name}/batch*"))) <= 11
+            assert len(list(tmp_path.glob(f"{name}/*-*"))) <= 11
         return rows_of(stored.read(), "value")
 
     with ThreadPoolExecutor() as pool:
