@@ -1,9 +1,9 @@
 """What the estimating jobs return, as DuckDB SQL for the tests."""
 
 from liftwatch.plans.shared_sql import (
-    PRESSURE_BACKFILLED,
     READINGS,
     imputed,
+    pressure_backfilled,
     pressure_estimates,
     rate_backfilled,
     rate_estimates,
@@ -12,7 +12,7 @@ from liftwatch.plans.shared_sql import (
 RATE_BACKFILL = f"select reading_id, well, virtual_rate, estimated from {rate_backfilled()}"
 
 RATE_FROM_ESTIMATED_PRESSURE = f"""
-    with completed as materialized {imputed(PRESSURE_BACKFILLED, ["discharge_psi"])}
+    with completed as materialized {imputed(pressure_backfilled(), ["discharge_psi"])}
     select reading_id, well, estimated as pressure_estimated, discharge_psi, estimate as rate_estimate
     from completed join {rate_estimates("completed")} using (reading_id)"""
 
