@@ -42,7 +42,7 @@ def write_odd_fleet(folder: Path, seed: int = 7) -> str:
     return write_tables(
         folder,
         pump_readings=_readings(rng),
-        uploads=_uploads(rng),
+        uploads=[*_uploads(rng), *_complete_uploads(random.Random(seed))],
         daily_production=_production(rng),
         status_log=_status_log(rng),
         rate_logs=_flow_tests(rng),
@@ -190,3 +190,26 @@ def _uploads(rng: random.Random) -> list[dict]:
         for text in texts
     ]
     return [*uploads, {"well": "LONG", "uploaded_at": "09:00", "sensor_csv": _sensor_file(rng, 1100)}]
+
+
+def _complete_uploads(rng: random.Random) -> list[dict]:
+    """Files with few enough gaps for the staged jobs: a pump that runs, stops or has frozen gauges, over two days."""
+
+    def text(names: list[str]) -> str:
+        lines = []
+        for half_hour in range(12):
+            stopped = {"amps": 0, "frequency": 0}
+            state = rng.choice([{}, {}, stopped, {**LEVELS, **stopped}])
+            for minute in range(0, 30, 5):
+                values = {channel: _value(rng, channel) for channel in CHANNELS} | state
+                values["reading_time"] = START + timedelta(minutes=30 * half_hour + minute)
+                lines.append([str(values.get(name, "W 1")) for name in names])
+        return _file(rng, [SENSOR_HEADERS[name] for name in names], lines)
+
+    sheet = "Date,WC\n29-Mar-25,100 %\n30-Mar-25,-\n30-Mar-25,100"
+    without_gauge = [name for name in SENSOR_HEADERS if name != "discharge_psi"]
+    return [
+        {"well": "FULL", "uploaded_at": "08:00", "sensor_csv": "", "prod_csv": sheet},
+        {"well": "FULL", "uploaded_at": "09:00", "sensor_csv": text(list(SENSOR_HEADERS))},
+        {"well": "UNGAUGED", "uploaded_at": "09:00", "sensor_csv": text(without_gauge)},
+    ]
