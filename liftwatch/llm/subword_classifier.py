@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from liftwatch.llm.labelled import draw_sample
-from liftwatch.llm.tasks import Shared, annotate, map_slices
+from liftwatch.llm.tasks import SLICE_BYTES, Shared, annotate, map_slices
 from liftwatch.llm.words import (
     Words,
     as_list,
@@ -74,7 +74,8 @@ def train_classifier(
         return [rows["draw"], rows["label"], *Features.of(rows["text"], bits).as_sparse_rows()]
 
     fields = "draw long, label int, buckets array<int>, weights array<float>"
-    examples = map_slices(sample.rows, fields, describe).toArrow().sort_by("draw")
+    # Listing each text's buckets takes 200 times the memory of the text, so the slices are smaller than usual.
+    examples = map_slices(sample.rows, fields, describe, slice_bytes=SLICE_BYTES // 8).toArrow().sort_by("draw")
     classes = np.bincount(examples["label"].to_numpy(), minlength=2)
     random = np.random.default_rng(seed)
     output = random.normal(size=(2, dimensions)) / np.sqrt(dimensions)

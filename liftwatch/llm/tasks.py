@@ -35,22 +35,26 @@ class Shared:
         return slot["model"]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in slices of about `SLICE_BYTES` of the given column."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices of about ``slice_bytes`` of the given column."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        slice_of_row = (np.cumsum(sizes) - sizes) // slice_bytes
         for start, stop in pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)), len(sizes)]):
             yield batch.slice(start, stop - start)
 
 
-def map_slices(rows: DataFrame, fields: str | StructType, compute: Columns, by: str = "text") -> DataFrame:
+def map_slices(
+    rows: DataFrame, fields: str | StructType, compute: Columns, by: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """The rows whose columns ``compute`` returns for each slice, in the order of ``fields``."""
     schema = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, by):
+        for piece in text_slices(batches, by, slice_bytes):
             yield pa.record_batch(list(compute(piece)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
