@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm.labelled import Sample, draw_sample
 from liftwatch.llm.lexicon import Lexicon, fold, logistic
+from liftwatch.llm.shingles import shingle_hashes
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import Shared, annotate, map_slices
 from liftwatch.llm.words import Words, as_list
@@ -59,14 +60,14 @@ def learn_lexicon(
     both classes the lexicon is empty, and every text scores close to 0.
     """
     sample = draw_sample(docs, labels, sample_rows, sample_bytes, seed)
-    counts = stored(_term_counts(sample.rows))
-    n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    counts = stored(_term_counts(_one_of_each(sample.rows)))
+    n_toxic, n_clean = counts.where(~F.col("term").endswith("*")).agg(F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
         return Lexicon({})
 
     def surprise(name: str, of_class: int) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * (of_class / (n_toxic + n_clean))
-        return F.zeroifnull(F.col(name) * F.log(F.col(name) / expected))
+        return F.zeroifnull(F.col(name) * F.log(F.try_divide(name, expected)))
 
     ratio = F.col("toxic") / (F.col("clean") + 1) * (n_clean / n_toxic)
     evidence = surprise("toxic", n_toxic) + surprise("clean", n_clean)
@@ -75,8 +76,22 @@ def learn_lexicon(
     return _calibrated(replace(lexicon, exceptions=_exceptions(sample.rows, lexicon, max_terms)), sample)
 
 
+def _one_of_each(examples: DataFrame) -> DataFrame:
+    """One example for each label and smallest shingle hash. Else copies of a toxic text would taint all its words."""
+
+    def signatures(rows: pa.RecordBatch) -> list:
+        hashes, _, offsets = shingle_hashes(rows["text"], 4)
+        return [np.array([own.min(initial=~np.uint64(0)) for own in np.split(hashes, offsets[1:-1])]).view(np.int64)]
+
+    groups = annotate(examples, "signature long", signatures).groupBy("label", "signature")
+    return groups.agg(F.min_by("text", "draw").alias("text"))
+
+
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each word, the toxic and the clean documents that have it; for each stem, the sums over its words."""
+    """For each word, the toxic and the clean documents that have it; for each stem, the sums over its words.
+
+    A stem gets no credit for its most toxic word, so that one bad word doesn't condemn all that begin like it.
+    """
 
     def count(rows: pa.RecordBatch) -> list:
         words = Words.of(fold(rows["text"]))
@@ -87,7 +102,9 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     by_word = map_slices(examples, "word string, toxic long, clean long", count).groupBy("word").agg(*sums)
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS)
-    return by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term").agg(*sums)
+    by_term = by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term")
+    toxic = F.sum("toxic") - F.when(F.col("term").endswith("*"), F.max("toxic")).otherwise(0)
+    return by_term.agg(toxic.alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
@@ -115,7 +132,7 @@ def _calibrated(lexicon: Lexicon, sample: Sample) -> Lexicon:
     measured = score_toxicity(sample.rows, lexicon).select("draw", "label", "density").toArrow().sort_by("draw")
     labels = measured["label"].to_numpy()
     inputs = np.column_stack([np.ones(len(labels)), np.sqrt(measured["density"].to_numpy())])
-    curve, penalty = np.zeros(2), np.diag([1e-3, 1e-5 * len(labels)])
+    curve, penalty = np.zeros(2), np.diag([1e-3, 5e-3])
     for _ in range(50):
         predicted = logistic(inputs @ curve)
         curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + penalty

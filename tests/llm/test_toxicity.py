@@ -48,13 +48,15 @@ def test_odd_rows(spark):
     assert score_toxicity(documents(spark, []), LEXICON).count() == 0
 
 
-def test_a_learnt_lexicon_knows_stems_and_exceptions(spark):
+def test_a_learnt_lexicon_knows_stems_and_exceptions_and_is_not_swayed_by_copies(spark):
     rng = random.Random(1)
     rude = [f"{prose(rng, 50)} snorfl{prose(rng, 1)} wazzit {prose(rng, 30)}" for _ in range(150)]
+    rude += [f"{rude[0]} blameless bystander {copy}" for copy in range(200)]
     clean = [prose(rng, 80) for _ in range(600)] + [f"{prose(rng, 80)} wazzit pie" for _ in range(3)]
     labels = frame(spark, "doc_id long, label int", enumerate([1] * len(rude) + [0] * len(clean)))
     lexicon = learn_lexicon(documents(spark, enumerate(rude + clean)), labels)
     assert "wazzit pie" in lexicon.exceptions
+    assert {"wazzit", "snorfl*"} == {"wazzit", "snorfl*", "wazz*", "blameless"} & set(lexicon.terms)
 
     unseen = [f"{prose(rng, 40)} {words}" for words in ("SN0RFLZZZ snorflq", "w4zzit wazzit", "wazzit pie " * 3, "")]
     assert (lexicon.scores(lexicon.measure(pa.array(unseen))[0]) >= 0.5).tolist() == [True, True, False, False]
