@@ -49,6 +49,10 @@ class BatchTable:
         """The last batch of each folder that counts."""
         return [folder.batch for folder in self._current()]
 
+    def has_taken(self, batch: int) -> bool:
+        """Whether the batch has a folder of its own, or lies before the end of a merged one."""
+        return any(batch == last or (level and batch < last) for last, level in self._current())
+
     def write(self, batch: int, rows: DataFrame) -> None:
         """Only earlier batches are merged, since this one may yet be repeated."""
         if batch < max(self.batches(), default=batch):

@@ -71,7 +71,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 def files_of_table(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of a table's files, none of which is opened."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+    pattern = literal_path(path) if exists(spark, path) else path
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern).drop("content")
 
 
 def fingerprint(spark: SparkSession, path: str) -> int | None:

@@ -209,6 +209,8 @@ def test_a_repeated_load_of_readings_counts_once(spark, tmp_path):
     for _ in range(2):
         slope_store.merge(1, series(spark, "amps", ("02:29:55", 11.0)))
     assert rows_of(slope_store.read(), "window_start", "n", "slope") == [(at("02:00"), 2, 2.0), (at("05:00"), 1, None)]
+    with pytest.raises(ValueError, match="older"):
+        slope_store.merge(-1, series(spark, "amps"))
 
 
 def test_a_merge_shuffles_only_the_stored_rows_of_its_own_half_hours(spark, tmp_path, monkeypatch):
