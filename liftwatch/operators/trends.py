@@ -47,9 +47,7 @@ def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HO
     """
     numbered = point_slopes(readings, channel).numbered("place").rows
     steps = materialise(numbered.select(*READING, "place", "gap_micros", "point_slope"))
-    usual_gap = F.when(F.col("median") == 0, MICROS_PER_MINUTE).otherwise(F.col("median"))
-    k = F.greatest(F.floor(whole_seconds(span) * MICROS_PER_SECOND / usual_gap), F.lit(1))
-    widths = materialise(median_gaps(steps).select("well", k.alias("k")))
+    widths = materialise(_widths(steps, whole_seconds(span) * MICROS_PER_SECOND))
     widest, tile_rows = widths.agg(F.max("k")).first()[0] or 0, SEGMENT_ROWS.of(readings.sparkSession)
     rows = lookup(steps, widths, ["well"])
     sums = _centred_sums(rows.where(F.col("k") <= tile_rows), "point_slope", tile_rows)
@@ -100,6 +98,24 @@ def _steps(readings: DataFrame, *channels: str) -> Timeline:
     return _timeline(readings).look_back(1, with_previous).with_columns(gaps)
 
 
+def _widths(gaps: DataFrame, span_micros: int) -> DataFrame:
+    """Each well's ``k``. Gaps are tallied by how often they fit into the span, which leaves a bounded few classes.
+
+    If the two middle gaps lie in different classes, they are the longest of one and the shortest of the next.
+    If they lie in one, then any gap of that class gives the same ``k`` as their mean.
+    """
+    gap, well = F.col("gap_micros"), Window.partitionBy("well")
+    classes = gaps.groupBy("well", F.floor(F.try_divide(F.lit(span_micros), gap))).agg(
+        F.count(gap).alias("copies"), F.min(gap).alias("shortest"), F.max(gap).alias("longest")
+    )
+    totals = {"up_to": F.sum("copies").over(well.orderBy("shortest")), "n": F.sum("copies").over(well)}
+    lower = F.min(F.when(2 * F.col("up_to") >= F.col("n"), F.col("longest")))
+    upper = F.min(F.when(2 * F.col("up_to") > F.col("n"), F.col("shortest")))
+    usual_gap = F.when(lower + upper == 0, MICROS_PER_MINUTE).otherwise((lower + upper) / 2)
+    k = F.greatest(F.floor(span_micros / usual_gap), F.lit(1))
+    return classes.withColumns(totals).groupBy("well").agg(k.alias("k"))
+
+
 def _centred_sums(rows: DataFrame, value: str, tile_rows: int) -> DataFrame:
     """The ``sum`` of the ``k`` values around each ``place``, where ``k``, at most ``tile_rows``, differs by well.
 

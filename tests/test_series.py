@@ -148,6 +148,22 @@ def test_each_well_is_smoothed_over_its_own_number_of_readings(spark):
     assert [slope for *_, slope in smoothed] == approx(expected)
 
 
+def test_the_width_follows_the_exact_median_gap_and_frames_cross_the_edges_of_tiles(spark, configure):
+    configure(SEGMENT_ROWS, 30)
+    rng = random.Random(6)
+    gaps = {30: [0, 0, 900], 20: [0, 180], 6: [100, 199, 401, 440], 4: [100, 361, 440, 4000], 1: []}
+    gaps |= {k: [1800 // k - rng.randrange(2) for _ in range(100)] for k in (2, 7, 29)}
+    rows, expected = [], []
+    for k, own in gaps.items():
+        values = [rng.uniform(0, 100) for _ in range(len(own) + 1)]
+        times = (at("00:00") + timedelta(seconds=int(second)) for second in np.cumsum([0, *own]))
+        rows += [{"well": str(k), "reading_time": time, "amps": value} for time, value in zip(times, values)]
+        slopes = [0, *(60 * change / gap if gap else 0 for change, gap in zip(np.diff(values), own))]
+        expected += [(k, sum(slopes[max(0, n - k // 2) : n + (k + 1) // 2]) / k) for n in range(len(values))]
+    smoothed = trends.smoothed_slopes(table(spark, "pump_readings", rows), "amps")
+    assert [row[1:] for row in rows_of(smoothed, "reading_id", "k", "smoothed_slope")] == list(map(approx, expected))
+
+
 def test_smoothing_a_burst_that_is_too_long_for_one_task(spark, configure):
     configure(SEGMENT_ROWS, 50)
     values = np.random.default_rng(5).uniform(0, 100, size=400)
