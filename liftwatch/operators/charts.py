@@ -21,7 +21,7 @@ _DAY_KEY = ["well", "chart_date"]
 # The days of a request are listed up to this many. A well's longer requests are kept as one range.
 _LISTED_DAYS = 62
 # Up to this many requested wells are named to the scan, so that it can skip the files of all others.
-_NAMED_WELLS = 1000
+_NAMED_WELLS = 100
 # So many days on either side of 1970 take in all years with four digits.
 _ALL_DAYS = 3_000_000
 
