@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,13 +53,14 @@ JOB_MODULES = (
     training,
     live_jobs,
 )
+PURPOSE = "Monitoring jobs for a fleet of pumped wells."
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -66,10 +68,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="liftwatch", description="Monitoring jobs for a fleet of pumped wells.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, purpose: str = PURPOSE) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="liftwatch", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -83,15 +85,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, purpose: str = PURPOSE
+) -> None:
+    options = vars(build_parser(modules, purpose).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("liftwatch").setLevel(options.pop("log_level"))
     if result_path:
         # Refuse an unknown suffix before the work is done rather than after.
         file_format(result_path)
-    result = all_jobs()[name](job_session(f"liftwatch {name}"), **options)
+    result = all_jobs(modules)[name](job_session(f"liftwatch {name}"), **options)
     if result_path:
         save_table(result, result_path)
     else:
