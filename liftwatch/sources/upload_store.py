@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from liftwatch.operators.columns import one_row_each
 from liftwatch.sources.batch_table import BatchTable
+from liftwatch.sources.well_tables import of_wells
 
 _TEXT_COLUMNS = ("sensor_csv", "prod_csv")
 _KEY = ("well", "file_kind")
@@ -43,7 +44,8 @@ class UploadStore:
         each_file = one_row_each("file_kind", {name: {"text": F.col(name)} for name in _TEXT_COLUMNS})
         files = accepted(uploads).select("well", "upload_id", "uploaded_at", each_file).dropna(subset="text")
         measured = files.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
-        self.table.write(max(self.table.batches(), default=-1) + 1, superseding(measured, self.table.read(), *_KEY))
+        newer = superseding(measured, self.table.read(narrow=of_wells(uploads)), *_KEY)
+        self.table.write(max(self.table.batches(), default=-1) + 1, newer)
 
     def current(self, text_column: str) -> DataFrame:
         """Each well's current ``sensor_csv`` or ``prod_csv``, in the shape of an upload."""

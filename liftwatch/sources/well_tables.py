@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,9 +67,12 @@ def read_per_well(
 ) -> DataFrame:
     """All written rows, or only those of some wells, since earlier runs may have left others in the table."""
     rows = load_table(spark, path, schema).drop(WELL_FOLDER)
-    if wells is None:
-        return rows
-    return lookup(rows, wells.select("well").distinct(), ["well"], "left_semi").select(*rows.columns)
+    return rows if wells is None else of_wells(wells)(rows)
+
+
+def of_wells(wells: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps only the rows of these wells."""
+    return lambda rows: lookup(rows, wells.select("well").distinct(), ["well"], "left_semi").select(*rows.columns)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.sensor_files import parse_readings
 from liftwatch.sources.storage import exists, materialise, no_rows
 from liftwatch.sources.upload_store import accepted, superseding
-from liftwatch.sources.well_tables import read_per_well, write_per_well
+from liftwatch.sources.well_tables import of_wells, read_per_well, write_per_well
 from liftwatch.streaming.live import LiveTable
 
 _CHANNELS = ("discharge_psi", "virtual_rate")
@@ -27,7 +27,7 @@ def live_upload_tables(uploads: DataFrame, folder: str) -> LiveTable:
     current = BatchTable(spark, f"{folder}/current", stamps.schema, ["well"])
 
     def refresh(arrived: DataFrame, batch: int) -> None:
-        newer = superseding(accepted(arrived), current.read(before=batch), "well")
+        newer = superseding(accepted(arrived), current.read(before=batch, narrow=of_wells(arrived)), "well")
         write_per_well(materialise(_series(newer)), path, ["window_start"], wells=newer)
         current.write(batch, newer)
 
