@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftwatch.llm.tables import stored
+from liftwatch.llm.tables import read_corpus_table, stored
 
 FOLDS = 5
 
@@ -23,6 +23,10 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
     return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def read_training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return training_labels(read_corpus_table(spark, data_dir, "labels"), name)
+
+
 @dataclass(frozen=True)
 class Sample:
     """Rows of ``draw``, ``label`` and ``text``, and how many labelled documents of each class there are in all."""

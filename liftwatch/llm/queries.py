@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm import bpe
 from liftwatch.llm.jaccard_join import jaccard_components
-from liftwatch.llm.labelled import is_held_out, training_labels
+from liftwatch.llm.labelled import is_held_out, read_training_labels
 from liftwatch.llm.line_dedup import dedup_lines
 from liftwatch.llm.mixing import plan_mix
 from liftwatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
@@ -84,10 +84,6 @@ def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
-def read_training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return training_labels(read_corpus_table(spark, data_dir, "labels"), name)
-
-
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     """The production tokenizer in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

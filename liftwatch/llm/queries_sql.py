@@ -3,6 +3,14 @@
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+
+def _windows(n: int) -> str:
+    """Each word of the table ``split``, joined with up to ``n - 1`` that follow it."""
+    following = ", ".join(f"lead(word, {step}) OVER (PARTITION BY doc_id ORDER BY place)" for step in range(1, n))
+    placed = "doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place"
+    return f"(SELECT *, concat_ws(' ', word, {following}) AS shingle FROM (SELECT {placed} FROM split))"
+
+
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS v
@@ -24,9 +32,7 @@ WITH split AS (
         [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, words[place:place + 2] AS three
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS place FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+    FROM {_windows(3)} WHERE place <= n_words - 2 QUALIFY count(*) OVER (PARTITION BY doc_id, shingle) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM windows, range(3) steps(step) GROUP BY doc_id
 )
@@ -40,8 +46,7 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, {_WORDS.format(_LOWER.format("text"))} AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[place:place + 3], ' ') AS shingle
-    FROM (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 2, 2))) AS place FROM split WHERE len(words) > 0)
+    SELECT DISTINCT doc_id, shingle FROM {_windows(4)} WHERE place <= greatest(n_words - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from liftwatch import cli
 from liftwatch.llm import queries, queries_sql
 from liftwatch.llm.tables import read_corpus_table
 from tests.building import rows_of
@@ -22,6 +23,12 @@ def test_job_matches_sql(spark, sample_corpus, name):
     assert_same_rows(getattr(queries, name)(spark, sample_corpus).toArrow(), expected)
 
 
+def test_the_jobs_run_from_the_command_line(spark, sample_corpus, tmp_path):
+    assert len(cli.all_jobs([queries])) == 8
+    cli.main(["nearest_embeddings", "--data-dir", sample_corpus, "--result", f"{tmp_path}/top.parquet"], [queries])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/top.parquet").agg(F.max("rank"))) == [(10,)]
+
+
 def test_quality_measures_match_sql_and_keep_exactly_the_good_documents(spark, sample_corpus):
     measured = queries.quality_measures(spark, sample_corpus).toArrow()
     assert_same_rows(measured.drop(["kept", "log_ratio"]), run_sql(queries_sql.QUALITY_BASE_MEASURES, sample_corpus))
