@@ -4,6 +4,9 @@
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage takes all that the one before
 kept, and its result is written to the shared folder, so a lost executor never repeats an earlier stage.
+
+In every stage, texts of any length are taken whole and no rows give no rows. Up to the encoding, further
+columns pass through unchanged, null or not and whatever their names.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm import bpe
 from liftwatch.llm.jaccard_join import drop_near_duplicates
+from liftwatch.llm.labelled import read_training_labels
 from liftwatch.llm.line_dedup import dedup_lines
 from liftwatch.llm.mixing import mix_documents
-from liftwatch.llm.queries import MIN_QUALITY, MIX, read_training_labels, tokenizer_file
+from liftwatch.llm.queries import MIN_QUALITY, MIX, tokenizer_file
 from liftwatch.llm.subword_classifier import classify, train_classifier
 from liftwatch.llm.tables import read_corpus_table, stored
 from liftwatch.session import job_session
@@ -25,14 +29,21 @@ from liftwatch.sources.storage import releases_work_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the quality labels, rejects. Without labels, all stay."""
+    """Drop the documents that a classifier, trained on the quality labels, rejects. Without labels, all stay.
+
+    A score exactly at the bar stays. Repeated rows share one verdict, and so do all null and empty texts.
+    """
     model = train_classifier(docs, read_training_labels(spark, sf_dir, "quality"))
     scored = classify(_set_aside(docs), model)
     return _restore(scored.where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document has, and the documents that lose all their words by that."""
+    """Drop the lines that a document with a smaller id has, and the documents that lose all their words by that.
+
+    ``n_chars`` is counted again. A null text becomes empty and stays, a row without an id loses nothing,
+    and repeated rows are one document.
+    """
     kept = dedup_lines(_set_aside(docs))
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     staying = _restore(kept.where((F.col("n_dropped") == 0) | has_words), docs)
@@ -40,17 +51,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that a similarity of 0.8 on shingles of five words links."""
+    """Keep the smallest id of each group that a similarity of 0.8 or more on shingles of five words links.
+
+    Null and empty texts and rows without an id are in no group and stay, as do repeats of a row that stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the mix."""
+    """Leave out or repeat whole documents until each source has its share of the mix.
+
+    Null is a source of its own. Null and empty texts add no words and are left out. Repeated rows all count.
+    """
     return mix_documents(docs, **MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of packed token ids for each row of the mix."""
+    """One row of packed token ids for each row, repeated or not. Null and empty texts have no tokens."""
     return bpe.encode(docs, tokenizer_file())
 
 
