@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from liftwatch.llm.tasks import text_slices
-from liftwatch.llm.words import as_list, buckets_of
+from liftwatch.llm.words import buckets_of
 
 # The counts take 8 bytes per bucket in every task, so at most 128 MiB.
 MAX_BITS = 24
 _STRIPE_BUCKETS = 4096
-_STRIPES = "stripe long, counts binary"
+_STRIPES = "stripe long, type string, counts binary"
 
 
 def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: int) -> np.ndarray:
@@ -37,21 +38,27 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], b
     partial = docs.select("text").mapInArrow(count, _STRIPES)
     summed = partial.repartition("stripe").mapInArrow(lambda batches: _pack(_add_up(batches)), _STRIPES)
     totals = np.zeros(1 << bits, np.int64)
-    for at, stripe in _add_up(summed.toArrow().to_batches()).items():
+    for at, stripe in _unpack(summed.toArrow().to_batches()):
         totals.reshape(-1, width)[at] = stripe
     return totals
 
 
 def _pack(stripes: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    numbers = list(stripes)
-    for start in range(0, len(numbers), 64):
-        some = numbers[start : start + 64]
-        yield pa.record_batch({"stripe": some, "counts": [stripes[at].tobytes() for at in some]})
+    """Each stripe travels in the narrowest type that holds its counts, which is mostly one or two bytes."""
+    for some in batched(stripes, 64):
+        narrow = [stripes[at].astype(np.min_scalar_type(stripes[at].max())) for at in some]
+        types, counts = zip(*((stripe.dtype.str, stripe.tobytes()) for stripe in narrow))
+        yield pa.record_batch({"stripe": some, "type": types, "counts": counts})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["stripe"], np.frombuffer(row["counts"], row["type"]).astype(np.int64)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals = defaultdict(int)
-    for batch in batches:
-        for at, counts in zip(batch["stripe"].to_pylist(), as_list(batch["counts"])):
-            totals[at] += np.frombuffer(counts, np.int64)
+    for at, stripe in _unpack(batches):
+        totals[at] += stripe
     return totals

@@ -50,8 +50,10 @@ class Shingler:
     def from_counts(cls, counts: np.ndarray, n_words: int, threshold: Fraction) -> Shingler:
         usual = float(np.median(counts))
         noise = math.sqrt(usual + 1)
-        levels = np.log2(np.maximum((counts - usual) / noise, 1)).clip(max=_HIGHEST_LEVEL)
-        return cls(n_words, threshold, levels.astype(np.uint8), noise)
+        levels = np.zeros(len(counts), np.uint8)
+        for level in range(1, _HIGHEST_LEVEL + 1):
+            levels += counts >= math.ceil(usual + noise * 2**level)
+        return cls(n_words, threshold, levels, noise)
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         hashes, lengths, offsets = shingle_hashes(texts, self.n_words)
