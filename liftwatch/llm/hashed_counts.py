@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from liftwatch.llm.tasks import text_slices
+from liftwatch.llm.tasks import map_batches, text_slices
 from liftwatch.llm.words import buckets_of
 
 # The counts take 8 bytes per bucket in every task, so at most 128 MiB.
@@ -35,7 +35,7 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], b
             np.add.at(counts, buckets_of(hashes_of(rows["text"]), bits), 1)
         yield from _pack({at: stripe for at, stripe in enumerate(counts.reshape(-1, width)) if stripe.any()})
 
-    partial = docs.select("text").mapInArrow(count, _STRIPES)
+    partial = map_batches(docs.select("text"), count, _STRIPES)
     summed = partial.repartition("stripe").mapInArrow(lambda batches: _pack(_add_up(batches)), _STRIPES)
     totals = np.zeros(1 << bits, np.int64)
     for at, stripe in _unpack(summed.toArrow().to_batches()):

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 # A slice holds this much text, plus the rest of its last document. Work arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Callable[[pa.RecordBatch], Sequence[Any]]
 
@@ -46,6 +47,18 @@ def text_slices(
             yield batch.slice(start, stop - start)
 
 
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str | StructType
+) -> DataFrame:
+    """`mapInArrow` in batches of a few slices. Unless the session has set their size, this sets it from now on.
+
+    By default a batch may hold 64 MiB, and each task keeps several copies of it outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 * SLICE_BYTES)
+    return rows.mapInArrow(run, fields)
+
+
 def map_slices(
     rows: DataFrame, fields: str | StructType, compute: Columns, by: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -57,7 +70,7 @@ def map_slices(
         for piece in text_slices(batches, by, slice_bytes):
             yield pa.record_batch(list(compute(piece)), schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def annotate(docs: DataFrame, fields: str, compute: Columns, reads: Sequence[str] = ("text",)) -> DataFrame:
