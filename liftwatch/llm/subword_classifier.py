@@ -75,7 +75,7 @@ def train_classifier(
 
     fields = "draw long, label int, buckets array<int>, weights array<float>"
     # Listing each text's buckets takes 200 times the memory of the text, so the slices are smaller than usual.
-    examples = map_slices(sample.rows, fields, describe, slice_bytes=SLICE_BYTES // 8).toArrow().sort_by("draw")
+    examples = map_slices(sample.rows, fields, describe, slice_bytes=SLICE_BYTES // 8).toArrow()
     classes = np.bincount(examples["label"].to_numpy(), minlength=2)
     random = np.random.default_rng(seed)
     output = random.normal(size=(2, dimensions)) / np.sqrt(dimensions)
@@ -167,8 +167,9 @@ _EMBEDDING_STEP = 200
 
 def _descend(model: SubwordModel, examples: pa.Table, steps: int, rate: float, random: np.random.Generator) -> None:
     """Minimise the cross-entropy one example at a time, in shuffled epochs, at a rate that falls to 0."""
-    labels, buckets, weights = (as_list(examples[name]) for name in ("label", "buckets", "weights"))
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(steps // len(labels) + 1)])
+    buckets, weights = ([row.values.to_numpy() for row in examples[name]] for name in ("buckets", "weights"))
+    labels, by_draw = as_list(examples["label"]), np.argsort(examples["draw"].to_numpy())
+    order = np.concatenate([random.permutation(by_draw) for _ in range(steps // len(labels) + 1)])
     for at, step in zip(order, np.linspace(rate, 0, steps).tolist()):
         vectors = model.embeddings.take(buckets[at], axis=0)
         hidden = weights[at] @ vectors
