@@ -50,12 +50,18 @@ def salted_join(
     large = counts.where(F.col("count") > SEGMENT_ROWS.of(spark)).select(*keys, needed.alias("_lanes"))
     largest = F.broadcast(large.orderBy(F.desc("_lanes"), *keys).limit(MAX_SALTED_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))
-    spread = rows.join(largest, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes))
+    spread = rows.join(largest, keys, "left").withColumn("_lane", F.pmod(_row_hash(rows), lanes))
     copied = table.join(largest, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     copied = copied.drop("_lanes").hint(hint) if hint else copied.drop("_lanes")
     return spread.drop("_lanes").join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps and variants, so a column that holds one is hashed as text."""
+    columns = ((F.col(name), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(column.cast("string") if as_text else column for column, as_text in columns))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
     # A nested value takes at most 8 bytes for each character of its JSON.
