@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import map_slices
 from liftwatch.llm.words import count_words
+from liftwatch.operators.joins import lookup
+from liftwatch.sources.storage import releases_work_tables
 
 # Weights are settings, so their table is small. More sources than this are refused.
 MAX_SOURCES = 1_000_000
 # Beyond this many, a source's shards grow instead, which bounds each apportionment.
 MAX_SHARDS = 65_536
 
+_SHARD = ("place", "n_shards", "shard", "shard_blocks", "laps")
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -43,20 +47,20 @@ def plan_mix(
     about a block of its target, at most two documents of a shard are taken in part, and a source of
     any size is spread over many tasks.
 
-    Returns, for each row: ``doc_id``, ``source``, ``draw`` (its seeded hash), ``size`` and
-    ``source_size`` in words, ``target``, ``shard``, ``shard_blocks`` and ``taken``. Null is a source of
-    its own. Null and empty texts have size 0, and nothing is taken of them; a very long one simply
-    spans many blocks. Repeated rows and rows without an id all count. Tied quotients go to the earlier
-    source or shard. Other columns are ignored, and no rows give no rows.
+    Returns, for each row: ``doc_id``, ``source``, ``draw`` (its seeded hash), and its ``size`` and what
+    is ``taken`` of it in words; its source's ``source_size``, ``target``, ``place`` in the order and
+    ``n_shards``; and its ``shard``, whose quota of ``shard_blocks`` passes the ring's end ``laps`` times.
+
+    Null is a source of its own. Null and empty texts have size 0, and nothing is taken of them; a very
+    long one simply spans many blocks. Repeated rows and rows without an id all count. Tied quotients go
+    to the earlier source or shard. Other columns are ignored, and no rows give no rows.
     """
     if budget < 0 or min(max_passes, block_words, shard_docs) < 1:
         raise ValueError("The budget can't be negative, and passes, blocks and shards must be at least 1")
     drawn = docs.select("doc_id", "source", _draw(seed).alias("draw"), "text")
     fields = drawn.drop("text").withColumn("size", F.lit(0).cast("long")).schema
     sized = stored(map_slices(drawn, fields, lambda rows: [*rows.columns[:3], count_words(rows["text"])]))
-    sources = _source_quotas(sized, weights, budget, max_passes, block_words, shard_docs)
-    placed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    placed = placed.withColumn("shard", F.pmod("draw", "n_shards"))
+    placed = _in_shards(sized, _source_quotas(sized, weights, budget, max_passes, block_words, shard_docs))
 
     ring = Window.partitionBy("place", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     length = F.greatest("shard_size", F.lit(1))
@@ -71,19 +75,33 @@ def plan_mix(
         placed.join(_shard_quotas(placed, max_passes, block_words), ["place", "shard"])
         .withColumn("offset", F.coalesce(F.sum("size").over(ring), F.lit(0)))
         .withColumn("taken", own_words_before(stop) - own_words_before(start))
-        .select("doc_id", "source", "draw", "size", "source_size", "target", "shard", "shard_blocks", "taken")
+        .withColumn("laps", F.call_function("div", stop, length))
+        .select("doc_id", "source", "draw", "size", "taken", "source_size", "target", *_SHARD)
     )
 
 
+@releases_work_tables
 def mix_documents(docs: DataFrame, weights: Weights, *, seed: int = 0, **options: float) -> DataFrame:
     """The mix that `plan_mix` decides on: each row of ``docs``, with all its columns, as often as it is taken.
 
     Texts stay whole, so a document that is taken in part counts as the nearest whole number of copies.
+
+    All documents of a shard are taken once per lap, except for one arc of its ring that is taken once
+    more or once less. So a document needs only the ends of its shard's arc, and where the table of
+    arcs is measured to be small, no text is shuffled.
     """
     plan = plan_mix(docs, weights, seed=seed, **options).where("size > 0")
-    copies = plan.groupBy("draw").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-    packed = docs.select(_draw(seed).alias("draw"), F.struct("*").alias("row"))
-    return packed.join(copies, "draw").select(F.inline(F.array_repeat("row", "copies")))
+    by_draw = plan.groupBy("source", *_SHARD, "draw").agg(F.round(F.sum("taken") / F.sum("size")).alias("copies"))
+    draw, copies = (F.when(F.col("copies") != F.col("laps"), F.col(name)) for name in ("draw", "copies"))
+    of_arc = (F.min(draw).alias("first"), F.max(draw).alias("last"), F.max(copies).alias("in_arc"))
+    arcs = stored(by_draw.groupBy(F.col("source").alias("name"), *_SHARD).agg(*of_arc))
+
+    with_words = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    packed = with_words.select("source", _draw(seed).alias("draw"), F.struct("*").alias("row"))
+    placed = _in_shards(packed, arcs.select("name", "place", "n_shards").distinct())
+    ruled = lookup(placed, arcs.drop("name", "n_shards", "shard_blocks"), ["place", "shard"], "inner")
+    n_copies = F.when(F.col("draw").between(F.col("first"), F.col("last")), F.col("in_arc")).otherwise(F.col("laps"))
+    return ruled.select(F.inline(F.array_repeat("row", n_copies.cast("int"))))
 
 
 def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -125,6 +143,12 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", F.col("text").isNull(), "text")
 
 
+def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, of which there are `MAX_SOURCES` at most, and the row's ``shard``."""
+    placed = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    return placed.withColumn("shard", F.pmod("draw", "n_shards"))
+
+
 def _source_quotas(
     sized: DataFrame, weights: Weights, budget: float, max_passes: int, block_words: int, shard_docs: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from liftwatch.llm.mixing import capped_shares, mix_documents, plan_mix, sainte_lague
+from liftwatch.settings import BROADCAST_BYTES
 from tests.building import rows_of
 from tests.llm.corpus import frame
 
@@ -75,6 +76,18 @@ def test_odd_rows_and_clashing_columns_go_through_the_mix(spark):
     assert Counter(rows_of(mixed, "doc_id", "text", "draw")) == {(3, "x y", "draw"): 4, (None, "z", "draw"): 2}
 
 
+@pytest.mark.parametrize(("budget", "broadcast_bytes"), [(0.4, BROADCAST_BYTES.default), (1.7, 0)])
+def test_each_document_comes_as_often_as_the_plan_takes_it(spark, configure, budget, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    rng = random.Random(2)
+    rows = [(n, rng.choice(["a", "a", "b", None]), "w " * rng.choice([0, 1, 2, 8, 300])) for n in range(400)]
+    docs = frame(spark, SCHEMA, rows).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    options = {"weights": (3, 1, 2), "budget": budget, "max_passes": 3, "block_words": 4, "shard_docs": 5}
+    plan = rows_of(plan_mix(docs, **options).where("size > 0"), "doc_id", "size", "taken")
+    expected = Counter({(number,): (2 * taken + size) // (2 * size) for number, size, taken in plan})
+    assert Counter(rows_of(mix_documents(docs, **options), "doc_id")) == expected
+
+
 def test_no_rows_give_no_rows_and_negative_weights_are_refused(spark):
     assert mix_documents(frame(spark, SCHEMA, []), (1,)).count() == 0
     with pytest.raises(ValueError, match="not negative"):
