@@ -27,6 +27,7 @@ class Shared:
 
     def __init__(self, spark: SparkSession, model: object):
         self._slot = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+        _return_free_memory()
 
     @property
     def value(self) -> Any:
@@ -56,7 +57,12 @@ def map_batches(
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 * SLICE_BYTES)
-    return rows.mapInArrow(run, fields)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(task, fields)
 
 
 def map_slices(
@@ -80,3 +86,9 @@ def annotate(docs: DataFrame, fields: str, compute: Columns, reads: Sequence[str
     schema = StructType([*(docs.schema[at] for at in kept), *added])
     plainly_named = docs.toDF(*(name if name in reads else f"_{at}" for at, name in enumerate(docs.columns)))
     return map_slices(plainly_named, schema, lambda rows: [*map(rows.column, kept), *compute(rows)], by=reads[0])
+
+
+def _return_free_memory() -> None:
+    """Python processes outlive a task or a fit, and each allocator would hold on to its own peak in later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
