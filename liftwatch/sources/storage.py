@@ -48,6 +48,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def address_of(spark: SparkSession, path: str) -> str:
+    """The full address at which a Python task finds an existing path, with mount points resolved."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.resolvePath(file_system.makeQualified(hadoop_path)).toString().rstrip("/")
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path)) as stream:
