@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.llm import bpe
+from liftwatch.llm.conversation_repair import audit_conversations, repair_conversations
 from liftwatch.llm.jaccard_join import jaccard_components
 from liftwatch.llm.labelled import is_held_out, read_training_labels
+from liftwatch.llm.lexical_search import Bm25, search
 from liftwatch.llm.line_dedup import dedup_lines
 from liftwatch.llm.mixing import plan_mix
 from liftwatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
@@ -17,7 +19,10 @@ from liftwatch.llm.subword_classifier import classify, train_classifier
 from liftwatch.llm.tables import read_corpus_table
 from liftwatch.llm.top_k import is_finite_vector, top_k
 from liftwatch.llm.toxicity import learn_lexicon, score_toxicity
+from liftwatch.llm.turn_grammar import DELETE
+from liftwatch.llm.warc import read_warc, resolve_revisits, write_warc
 from liftwatch.operators.joins import lookup
+from liftwatch.sources.storage import output_folder, releases_work_tables, store
 
 # The training mix: weights that repeat over the sources by name, one and a half corpora, no source more than twice.
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_passes": 2}
@@ -84,6 +89,33 @@ def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that BM25 ranks highest: those that may have leaked it."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return search(items, _texts(spark, data_dir), k=10, ranking=Bm25(k1_tenths=8, b_percent=75))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make users and assistants take turns."""
+    edits = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return edits.where(F.col("edit") != DELETE).select("conv_id", "position", "role", "text")
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cost, the edits and a digest of its repair."""
+    return audit_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+@releases_work_tables
+def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives with an index, and return each page's size and digest as read back."""
+    folder = output_folder(spark, output_dir, "warc")
+    store(write_warc(read_corpus_table(spark, data_dir, "pages"), f"{folder}/archives"), f"{folder}/index.parquet")
+    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    pages = resolve_revisits(read_warc(spark, f"{folder}/archives"), **measures)
+    return pages.select("page_id", *measures, "record_type", "refers_to")
+
+
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     """The production tokenizer in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

@@ -79,3 +79,35 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWER.format('text')}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), weighted AS (
+    SELECT doc_id, term, tf, 25 + (75 * sum(tf) OVER (PARTITION BY doc_id) * n_docs) // n_terms AS m,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w
+    FROM counts, corpus
+), scored AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark) JOIN weighted USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last_id FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', last_id, NULL) AS refers_to
+FROM payloads
+"""

@@ -12,7 +12,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``embeddings`` and ``conversations``, with all its columns."""
+    """A table of the corpus, such as ``documents``, ``labels``, ``pages`` or ``conversations``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

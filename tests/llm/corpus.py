@@ -33,6 +33,6 @@ def words_of(text: str | None) -> list[str]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "labels"):
+        for name in ("documents", "embeddings", "labels", "benchmark", "pages"):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()

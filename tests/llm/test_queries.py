@@ -17,14 +17,16 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import run_sql
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "near_duplicate_groups", "line_dedup_digests"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "near_duplicate_groups", "line_dedup_digests", "benchmark_matches", "archived_pages"]
+)
 def test_job_matches_sql(spark, sample_corpus, name):
     expected = run_sql(getattr(queries_sql, name.upper()), sample_corpus)
     assert_same_rows(getattr(queries, name)(spark, sample_corpus).toArrow(), expected)
 
 
 def test_the_jobs_run_from_the_command_line(spark, sample_corpus, tmp_path):
-    assert len(cli.all_jobs([queries])) == 8
+    assert len(cli.all_jobs([queries])) == 12
     cli.main(["nearest_embeddings", "--data-dir", sample_corpus, "--result", f"{tmp_path}/top.parquet"], [queries])
     assert rows_of(spark.read.parquet(f"{tmp_path}/top.parquet").agg(F.max("rank"))) == [(10,)]
 
