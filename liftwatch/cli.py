@@ -25,6 +25,7 @@ from liftwatch.plans import (
     preparation,
     production,
     profiles,
+    refresh,
     reports,
     stages,
     training,
@@ -37,6 +38,7 @@ from liftwatch.streaming import jobs as live_jobs
 JOB_MODULES = (
     analysis,
     stages,
+    refresh,
     model_runs,
     estimates,
     conditions,

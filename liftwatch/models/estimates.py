@@ -35,12 +35,14 @@ def with_both_estimates(
     return without_well_means(rows.withColumn("virtual_rate", _backfilled_rate()))
 
 
-def backfill_pressure(readings: DataFrame, pressure: NeighbourModel) -> DataFrame:
+def backfill_pressure(
+    readings: DataFrame, pressure: NeighbourModel, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Estimate ``discharge_psi`` in wells that never measured it, and flag them as ``estimated``."""
     lacks = well_lacks("discharge_psi")
-    rows = _estimate(with_well_means(readings, [*pressure.features, "discharge_psi"]), pressure, "estimate", lacks)
-    completed = rows.withColumn("discharge_psi", F.coalesce("discharge_psi", "estimate"))
-    return completed.select(*readings.columns, lacks.alias("estimated"))
+    rows = arrange(with_well_means(readings, [*pressure.features, "discharge_psi"]))
+    completed = {"discharge_psi": F.coalesce("discharge_psi", "estimate"), "estimated": lacks}
+    return without_well_means(_estimate(rows, pressure, "estimate", lacks).withColumns(completed)).drop("estimate")
 
 
 def backfill_rate(readings: DataFrame, rate: NeighbourModel) -> DataFrame:

@@ -18,21 +18,22 @@ from liftwatch.statuses import RUNNING, SEVERITY, SHUT_IN
 
 def by_report_rule(log: DataFrame) -> DataFrame:
     """The commonest status. Ties go to the one commoner that day, then more severe, then seen earlier that day."""
-    return report_from_tally(tally(log))
+    return report_from_tally(tally(log)).drop("n_windows")
 
 
-def report_from_tally(counts: DataFrame) -> DataFrame:
-    """`by_report_rule` for a `tally` that is kept elsewhere."""
+def report_from_tally(counts: DataFrame, *, is_by_well: bool = False) -> DataFrame:
+    """`by_report_rule` for a `tally`, with each block's ``n_windows``. One partitioned by well needs no shuffle."""
     severity = mapped(F.col("status"), SEVERITY, 0)
     blocks = (
-        _with_day_totals(counts)
+        _with_day_totals(counts, is_by_well)
         .groupBy(*BLOCK_KEY, "event_date")
         .agg(
             leader("status", -F.col("n"), -F.col("day_n"), -severity, F.col("day_first_seen")).alias("dominant_status"),
             _rows_where(F.col("status") != RUNNING).alias("non_running_count"),
+            F.sum("n").alias("n_windows"),
         )
     )
-    return blocks.select(*BLOCK_KEY, _group_end(), "event_date", "dominant_status", "non_running_count")
+    return blocks.select(*BLOCK_KEY, _group_end(), "event_date", "dominant_status", "non_running_count", "n_windows")
 
 
 def by_plain_rule(log: DataFrame) -> DataFrame:
@@ -61,17 +62,19 @@ def leader(name: str, *order: Column) -> Column:
     return F.min(F.struct(*order, F.col(name).alias("leader"))).leader
 
 
-def tally(log: DataFrame) -> DataFrame:
-    """Per well, block and status: the number ``n`` of log rows, and when it was ``first_seen``."""
+def tally(log: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per well, block and status: the number ``n`` of log rows, or the sum of their ``weight``, and ``first_seen``."""
     placed = usable_rows(log).withColumn("group_start", floor_time("window_start", BLOCK))
-    return placed.groupBy(*BLOCK_KEY, "status").agg(F.count("*").alias("n"), F.min("window_start").alias("first_seen"))
+    n = F.sum(weight) if weight else F.count("*")
+    return placed.groupBy(*BLOCK_KEY, "status").agg(n.alias("n"), F.min("window_start").alias("first_seen"))
 
 
-def _with_day_totals(counts: DataFrame) -> DataFrame:
+def _with_day_totals(counts: DataFrame, is_by_well: bool = False) -> DataFrame:
     """One shuffle by well and day serves these totals and every later grouping within the day."""
     day = Window.partitionBy("well", "event_date", "status")
-    dated = counts.withColumn("event_date", F.to_date("group_start")).repartition("well", "event_date")
-    return dated.withColumns({"day_n": F.sum("n").over(day), "day_first_seen": F.min("first_seen").over(day)})
+    dated = counts.withColumn("event_date", F.to_date("group_start"))
+    grouped = dated if is_by_well else dated.repartition("well", "event_date")
+    return grouped.withColumns({"day_n": F.sum("n").over(day), "day_first_seen": F.min("first_seen").over(day)})
 
 
 def _rows_where(condition: Column) -> Column:

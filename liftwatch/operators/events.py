@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwatch.functions.numbers import mapped
@@ -15,11 +15,20 @@ def events(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("dominant_status") != RUNNING)
 
 
-def labelled_events(blocks: DataFrame) -> DataFrame:
-    """Each event with a ``label`` such as ``2025-03-30 03:00:00–06:00:00: Low PI``."""
+def event_label() -> Column:
+    """A block's ``label``, such as ``2025-03-30 03:00:00–06:00:00: Low PI``."""
     start, end = time_text(F.col("group_start")), F.right(time_text(F.col("group_end")), F.lit(8))
-    label = F.concat(start, F.lit("–"), end, F.lit(": "), "dominant_status")
-    return events(blocks).select("well", "group_start", "group_end", "dominant_status", label.alias("label"))
+    return F.concat(start, F.lit("–"), end, F.lit(": "), "dominant_status").alias("label")
+
+
+def summary_text(lines: Column) -> Column:
+    """An array of advice lines under their heading; the empty text if there are none."""
+    return F.when(F.size(lines) > 0, F.concat_ws("\n", F.lit(SUMMARY_HEADING), lines)).otherwise("")
+
+
+def labelled_events(blocks: DataFrame) -> DataFrame:
+    """Each event with its `event_label`."""
+    return events(blocks).select("well", "group_start", "group_end", "dominant_status", event_label())
 
 
 def daily_summary(blocks: DataFrame) -> DataFrame:
@@ -48,8 +57,7 @@ def advice(blocks: DataFrame) -> DataFrame:
     """Per well with events, ``summary_text``: the advice for its problems, the commonest first."""
     line = mapped(F.col("dominant_status"), SUMMARY_LINES)
     ranked = F.when(line.isNotNull(), F.struct(-F.col("n_blocks"), "first_block", line.alias("line")))
-    lines = F.sort_array(F.collect_list(ranked)).line
-    text = F.when(F.size(lines) > 0, F.concat_ws("\n", F.lit(SUMMARY_HEADING), lines)).otherwise("")
+    text = summary_text(F.sort_array(F.collect_list(ranked)).line)
     return _count_statuses(events(blocks), "well").groupBy("well").agg(text.alias("summary_text"))
 
 

@@ -10,9 +10,11 @@ from liftwatch.models.neighbours import pressure_model, rate_model
 from liftwatch.operators import charts
 from liftwatch.operators.blocks import by_plain_rule
 from liftwatch.operators.half_hours import window_slopes
-from liftwatch.schema import READING
-from liftwatch.sources.storage import materialise, output_folder
-from liftwatch.sources.tables import read_readings, read_statuses, read_table
+from liftwatch.operators.pyramid import Pyramid
+from liftwatch.schema import READING, SLOPES, ddl
+from liftwatch.sources.files import load_table
+from liftwatch.sources.storage import materialise, output_folder, releases_work_tables
+from liftwatch.sources.tables import read_readings, read_statuses, read_table, table_path
 
 
 def slope_chart_payload(
@@ -42,6 +44,33 @@ def zoom_bands(spark: SparkSession, data_dir: str, *, status_path: str | None =
     return charts.bands_in_view(requests, window_slopes(readings), by_plain_rule(log))
 
 
+@releases_work_tables
+def zoom_chart_envelope(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_buckets: int = 200,
+    request_path: str | None = None,
+    pyramid_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """For every zoom request, the extremes of the flow rate and the seven slopes in ``max_buckets`` buckets at most.
+
+    The extremes at every width are first stored in ``output_dir``. Name that as ``pyramid_path`` to serve
+    further requests, such as the table at ``request_path``, without reading any reading.
+    """
+    if pyramid_path:
+        pyramid = Pyramid(spark, pyramid_path)
+    else:
+        readings = read_readings(spark, data_dir)
+        rates = readings.unpivot(["well", "reading_time"], "virtual_rate", "series", "value")
+        slopes = window_slopes(readings).unpivot(["well", "window_start"], list(SLOPES), "series", "value")
+        points = rates.union(slopes).withColumnRenamed("reading_time", "time")
+        pyramid = Pyramid.build(points, output_folder(spark, output_dir, "chart_pyramid"))
+    requests = load_table(spark, request_path or table_path(data_dir, "zoom_requests"), ddl("zoom_requests"))
+    return pyramid.envelopes(requests, max_buckets)
+
+
 def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed reading's reported pressure and rate beside their estimates, for the charts that compare them."""
     readings = read_readings(spark, data_dir).withColumn("reported_rate", F.col("virtual_rate"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import clean_name
+from liftwatch.operators import column_trends, time_layouts
 from liftwatch.operators.columns import one_row_each
 from liftwatch.sources import production_files, sensor_files
 from liftwatch.sources.delimited import usable, with_header
@@ -16,7 +17,7 @@ from liftwatch.sources.disk_files import DiskFiles, find_files
 from liftwatch.sources.rate_files import parse_flow_tests
 from liftwatch.sources.storage import materialise, output_folder, releases_work_tables, store, write_together
 from liftwatch.sources.tables import read_table
-from liftwatch.sources.well_tables import in_order
+from liftwatch.sources.well_tables import WellOutputs, in_order
 
 
 @releases_work_tables
@@ -47,12 +48,62 @@ def export_scan(
     Here ``data_dir`` is the folder of the exports, or one file. With ``wells``, only their files are read,
     and a missing one is an error. Files of which no line can be read are listed in ``rejected_files.parquet``.
     """
-    exports = DiskFiles.read(spark, find_files(spark, data_dir, wells))
+    exports = DiskFiles.read(find_files(spark, data_dir, wells))
     folder = output_folder(spark, output_dir, "sensor_exports")
     store(sensor_files.rejected_exports(exports), f"{folder}/rejected_files.parquet")
     return sensor_files.parse_exports(exports)
 
 
+def mixed_time_scan(
+    spark: SparkSession, data_dir: str, *, wells: Sequence[str] = (), output_dir: str | None = None
+) -> DataFrame:
+    """Like `export_scan`, for exports that each write their times in a layout of their own.
+
+    ``time_layouts.parquet`` reports each file's layout, its number of unreadable times, and whether day
+    and month may be swapped. The main job reads its exports in this way with ``infer_times``.
+    """
+    exports = DiskFiles.read(find_files(spark, data_dir, wells))
+    folder = output_folder(spark, output_dir, "mixed_times")
+    store(sensor_files.rejected_exports(exports), f"{folder}/rejected_files.parquet")
+    return ingest_mixed_times(sensor_files.parse_untimed_exports(exports), ["well"], folder)
+
+
+def ingest_mixed_times(lines: DataFrame, file_key: Sequence[str], folder: str) -> DataFrame:
+    """Read each line's ``time_text`` in the layout that its file votes for, and report the votes in the folder."""
+    layouts = store(time_layouts.vote(lines, file_key), f"{folder}/time_layouts.parquet")
+    return time_layouts.read_times(lines, layouts, file_key)
+
+
+@releases_work_tables
+def column_trend_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+    infer_times: bool = False,
+) -> DataFrame:
+    """Half-hour means and slopes of every numeric column of the exports in ``data_dir``, known channel or not.
+
+    A column is numeric if its file has more numbers than other texts in it. Written per well are
+    ``columns.csv``, which says so for every column, ``slopes.csv``, ``grid.csv`` with the means of all
+    half-hours, empty ones included, and ``rejected_files.csv``.
+    """
+    exports = DiskFiles.read(find_files(spark, data_dir, wells))
+    summary = materialise(column_trends.summarise_cells(sensor_files.parse_all_cells(exports, infer_times=infer_times)))
+    types = materialise(column_trends.infer_types(exports.files, summary))
+    trends = column_trends.numeric_trends(summary, types)
+    outputs = WellOutputs.of_run(output_folder(spark, output_dir, "column_trends"), exports.files)
+    write_together(
+        spark,
+        lambda: outputs.write("columns.csv", types, "column_no"),
+        lambda: outputs.write("slopes.csv", trends.drop("mean_value"), "window_start", "column_no"),
+        lambda: outputs.write("grid.csv", column_trends.mean_grid(trends, types), "window_start", "column_no"),
+        lambda: outputs.write("rejected_files.csv", sensor_files.rejected_exports(exports)),
+    )
+    return trends
+
+
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every upload whether it can be analysed, and which expected columns it lacks."""
     return sensor_files.validate(read_table(spark, data_dir, "uploads"))

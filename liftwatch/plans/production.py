@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwatch.operators import production
+from liftwatch.functions.times import clock_time
+from liftwatch.operators import blocks, events, production
 from liftwatch.operators.identity import first_site_names
 from liftwatch.operators.joins import lookup, salted_join
+from liftwatch.operators.labels import of_day
+from liftwatch.plans.exports import REPORT_DAY
 from liftwatch.sources import rate_files
 from liftwatch.sources.disk_files import SUFFIX
-from liftwatch.sources.storage import materialise
-from liftwatch.sources.tables import read_flow_tests, read_readings, read_table
+from liftwatch.sources.storage import materialise, output_folder, releases_work_tables
+from liftwatch.sources.tables import read_flow_tests, read_readings, read_statuses, read_table
+from liftwatch.sources.well_tables import of_wells
 
 
 def production_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +41,17 @@ def daily_production_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return production.reconcile(sheets, read_readings(spark, data_dir), log)
 
 
-def observed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which wells have usable flow tests. A well's first site name picks its file, and no other file is parsed."""
-    file_name = F.concat("site_name", F.lit(SUFFIX)).alias("file_name")
-    wells = materialise(first_site_names(read_readings(spark, data_dir)).select("well", file_name))
+def observed_rate_lookup(spark: SparkSession, data_dir: str, *, archive_path: str | None = None) -> DataFrame:
+    """Which wells have usable flow tests. A well's first site name picks its file, and no other file is parsed.
+
+    With ``archive_path``, the files come from the archive that `event_flow_tests` writes, and no other is opened.
+    """
+    wells = materialise(_file_names(read_readings(spark, data_dir)))
     named = wells.select("file_name").distinct()
-    files = lookup(read_table(spark, data_dir, "rate_files"), named, ["file_name"], "left_semi")
+    if archive_path:
+        files = rate_files.pick_from_archive(archive_path, named)
+    else:
+        files = lookup(read_table(spark, data_dir, "rate_files"), named, ["file_name"], "left_semi")
     # One row for each file that was found, so that those without tests are counted too.
     tests = rate_files.parse_flow_tests(files).unionByName(files.select("file_name"), allowMissingColumns=True)
     summaries = tests.groupBy("file_name").agg(
@@ -51,3 +62,40 @@ def observed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matched = salted_join(wells, summaries, ["file_name"], "left").fillna({"found": False, "n_tests": 0})
     return matched.select("well", *summaries.columns)
+
+
+@releases_work_tables
+def event_flow_tests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = REPORT_DAY,
+    status_path: str | None = None,
+    archive_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """For each well with events on a day, its last flow test before that day and its first one since the day began.
+
+    The wells' readings pick their files from an archive with a partition per site, of which no other is
+    opened. Without ``archive_path``, that is first written as ``rate_files.parquet`` in ``output_dir``.
+    """
+    if not archive_path:
+        archive_path = f"{output_folder(spark, output_dir, 'flow_test_archive')}/rate_files.parquet"
+        rate_files.write_archive(read_table(spark, data_dir, "rate_files"), archive_path)
+    report = blocks.by_report_rule(of_day(read_statuses(spark, data_dir, status_path), day))
+    troubled = materialise(events.daily_summary(report).drop("event_date"))
+    wells = materialise(troubled.join(_file_names(of_wells(troubled)(read_readings(spark, data_dir))), "well", "left"))
+    tests = rate_files.parse_flow_tests(rate_files.pick_from_archive(archive_path, wells))
+
+    def nearest(side: str) -> list[Column]:
+        return [F.col(f"{side}.reading_time").alias(f"tested_{side}"), F.col(f"{side}.observed_rate").alias(f"rate_{side}")]
+
+    test, is_before = F.struct("reading_time", "line_no", "observed_rate"), F.col("reading_time") < clock_time(day)
+    around = tests.groupBy("file_name").agg(
+        F.max(F.when(is_before, test)).alias("before"), F.min(F.when(~is_before, test)).alias("since")
+    )
+    return salted_join(wells, around, ["file_name"], "left").select(*wells.columns, *nearest("before"), *nearest("since"))
+
+
+def _file_names(readings: DataFrame) -> DataFrame:
+    return first_site_names(readings).select("well", F.concat("site_name", F.lit(SUFFIX)).alias("file_name"))

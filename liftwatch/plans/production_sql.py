@@ -1,6 +1,6 @@
 """What the production jobs return, as DuckDB SQL for the tests."""
 
-from liftwatch.plans.shared_sql import FILED_FLOW_TESTS, FLOW_TESTS, PRODUCTION, TIMED
+from liftwatch.plans.shared_sql import FILED_FLOW_TESTS, FLOW_TESTS, PRODUCTION, TIMED, daily_events, report_blocks
 
 PRODUCTION_CLEAN = f"select * from {PRODUCTION}"
 
@@ -35,3 +35,18 @@ OBSERVED_RATE_LOOKUP = f"""
         from pump_readings where site_name is not null group by well
     ) left join {FILED_FLOW_TESTS} using (file_name)
     group by well, file_name"""
+
+EVENT_FLOW_TESTS = f"""
+    with tests as materialized {FILED_FLOW_TESTS}
+    select well, n_events, status, file_name, earlier.reading_time as tested_before, earlier.observed_rate as rate_before,
+        later.reading_time as tested_since, later.observed_rate as rate_since
+    from {daily_events(report_blocks())} left join ({OBSERVED_RATE_LOOKUP}) using (well)
+        left join (
+            from tests where reading_time < '2025-03-30'
+            qualify row_number() over (partition by file_name order by reading_time desc, line_no desc) = 1
+        ) earlier using (file_name)
+        left join (
+            from tests where reading_time >= '2025-03-30'
+            qualify row_number() over (partition by file_name order by reading_time, line_no) = 1
+        ) later using (file_name)
+    where event_date = '2025-03-30'"""

@@ -5,11 +5,17 @@ Each reads the status log, or the table at ``status_path``, such as the one that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftwatch.operators import blocks, events
 from liftwatch.operators.labels import describe_labels, usable_rows
+from liftwatch.operators.well_reports import whole_reports
+from liftwatch.schema import N_ROWS
+from liftwatch.sources.status_store import read_status_store, write_status_store
+from liftwatch.sources.storage import output_folder
 from liftwatch.sources.tables import read_statuses, read_statuses_if_any, read_table, table_path
 from liftwatch.statuses import RUNNING, SHUT_IN
 
@@ -90,5 +96,33 @@ def status_table_preview(
     return described.select("well", "row_no", "window_start", "prediction", "status", "recommendation")
 
 
+def fleet_report_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    status_path: str | None = None,
+    output_dir: str | None = None,
+    table: str | None = None,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Store the statuses as one bucketed catalog table, and build every well's whole report from it.
+
+    The table lies in ``statuses.parquet`` within ``output_dir``, in ``n_buckets`` files however many wells
+    there are: by default one for each shuffle partition. Unless it is named, it is called after its place.
+    """
+    folder = output_folder(spark, output_dir, "status_store")
+    write_status_store(read_statuses(spark, data_dir, status_path), table_path(folder, "statuses"), table, n_buckets)
+    return stored_fleet_report(spark, folder)
+
+
+def stored_fleet_report(spark: SparkSession, data_dir: str, *, wells: Sequence[str] = ()) -> DataFrame:
+    """The whole report of some wells, or all, from the status store alone: in one scan and without a shuffle.
+
+    Here ``data_dir`` is the ``output_dir`` of `fleet_report_store`.
+    """
+    counts = blocks.tally(read_status_store(spark, table_path(data_dir, "statuses"), wells), N_ROWS)
+    return whole_reports(blocks.report_from_tally(counts, is_by_well=True))
+
+
 def _blocks(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
     return blocks.by_report_rule(read_statuses(spark, data_dir, status_path))

@@ -73,3 +73,25 @@ STATUS_TABLE_PREVIEW = f"""
     select well, (row_number() over (partition by well order by window_start, status))::int as row_no, window_start,
         code::int as prediction, status, coalesce(recommendation, 'Unidentified') as recommendation
     from {LOG} left join status_codes using (status) qualify row_no <= 500"""
+
+FLEET_REPORT_STORE = f"""
+    select well, n_statuses, blocks, coalesce(event_labels, []) as event_labels, shares,
+        coalesce(daily_events, []) as daily_events, summary_text
+    from (select well, count(*) as n_statuses from {LOG} group by well)
+        join (
+            select well, list(
+                struct_pack(group_start := group_start::varchar, dominant_status, non_running_count)
+                order by group_start) as blocks
+            from ({EVENT_REPORT_3H}) group by well) using (well)
+        join (
+            select well, list(
+                struct_pack(dominant_status, n_blocks, percent_all, percent_non_running) order by status_rank) as shares
+            from ({STATUS_DISTRIBUTION}) group by well) using (well)
+        left join (
+            select well, list(label order by group_start) as event_labels
+            from ({DETECTED_EVENTS}) group by well) using (well)
+        left join (
+            select well, list(
+                struct_pack(event_date := event_date::varchar, n_events, status) order by event_date) as daily_events
+            from ({DAILY_EVENT_SUMMARY}) group by well) using (well)
+        left join ({RECOMMENDATION_SUMMARY}) using (well)"""

@@ -1,6 +1,7 @@
 """The analysis in four stages with the full rule set. Each runs on its own, or all in a chain that can resume.
 
-``input_path`` and ``wells`` choose the readings, as for the main job.
+``input_path`` and ``wells`` choose the readings, as for the main job. Every table has a folder per well, so
+a run replaces and reads back its own wells and no others.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +24,18 @@ from liftwatch.operators.labels import describe_codes, of_day
 from liftwatch.operators.rules import full_override
 from liftwatch.plans.exports import REPORT_DAY
 from liftwatch.plans.grids import block_means, half_hour_grid
-from liftwatch.schema import HALF_HOUR_KEY, MEASURED_CHANNELS, READING, SLOPES
+from liftwatch.schema import HALF_HOUR_KEY, MEASURED_CHANNELS, READING, SLOPES, TIME_ORDER, ddl
 from liftwatch.sources import rate_files
 from liftwatch.sources.disk_files import SUFFIX, DiskFiles, find_files
-from liftwatch.sources.files import save_table
-from liftwatch.sources.job_input import as_readings, load_input, named_wells
+from liftwatch.sources.job_input import as_readings, input_files, load_input, named_wells
 from liftwatch.sources.sensor_files import parse_exports
 from liftwatch.sources.storage import (
+    files_of_table,
     fingerprint,
     finished_note,
     mark_finished,
     materialise,
+    no_rows,
     output_folder,
     releases_work_tables,
     store,
@@ -40,13 +43,15 @@ from liftwatch.sources.storage import (
 )
 from liftwatch.sources.tables import read_flow_tests, read_table, table_path
 from liftwatch.sources.well_files import current_files, files_on_disk
-from liftwatch.sources.well_tables import write_per_well
+from liftwatch.sources.well_tables import WELL_FOLDER, WellOutputs, arrange, write_per_well
 
 logger = logging.getLogger(__name__)
 
 READINGS = "readings.parquet"
 HALF_HOURS = "half_hours.parquet"
 BLOCKS = "blocks.parquet"
+_COMPLETED = f"{ddl('pump_readings')}, estimated boolean"
+_MAJORITIES = "well string, group_start timestamp_ntz, n_windows bigint, dominant_status string"
 
 
 @releases_work_tables
@@ -59,8 +64,9 @@ def pressure_backfill_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """First stage: give wells without a discharge gauge an estimated pressure, and store the readings."""
-    readings = load_input(spark, data_dir, input_path, wells).readings
-    completed = pressure_stage(readings, data_dir, output_folder(spark, output_dir, "pressure"))
+    given = load_input(spark, data_dir, input_path, wells)
+    outputs = WellOutputs.of_run(output_folder(spark, output_dir, "pressure"), given.wells)
+    completed = pressure_stage(given.readings, data_dir, outputs)
     return completed.select(*READING, "discharge_psi", "estimated")
 
 
@@ -74,9 +80,10 @@ def virtual_rate_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Second stage: estimate the flow rate of complete readings, store them, and compare with the flow tests."""
-    folder = output_folder(spark, output_dir, "rate")
-    kept = rate_stage(load_input(spark, data_dir, input_path, wells).readings, data_dir, folder)
-    store(production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir)), f"{folder}/comparison.parquet")
+    given = load_input(spark, data_dir, input_path, wells)
+    outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate"), given.wells)
+    kept = rate_stage(given.readings, data_dir, outputs)
+    outputs.write("comparison.parquet", production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir)), "log_id")
     return kept.select(*READING, "virtual_rate")
 
 
@@ -90,8 +97,9 @@ def slope_features_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Third stage: store the slopes of half-hours with two readings or more, and the grid of half-hour means."""
-    readings = load_input(spark, data_dir, input_path, wells).readings
-    return slope_stage(readings, output_folder(spark, output_dir, "slopes"))
+    given = load_input(spark, data_dir, input_path, wells)
+    summary = slope_stage(given.readings, WellOutputs.of_run(output_folder(spark, output_dir, "slopes"), given.wells))
+    return summary.where(half_hours.has_trend()).select(*HALF_HOUR_KEY, *SLOPES)
 
 
 @releases_work_tables
@@ -105,9 +113,9 @@ def failure_rules_job(
     day: date = REPORT_DAY,
 ) -> DataFrame:
     """Fourth stage: classify each half-hour, overruled by total water cut, shut-in and electrical problem."""
-    summary = _summarise(load_input(spark, data_dir, input_path, wells).readings)
-    folder = output_folder(spark, output_dir, "rules")
-    return rules_stage(store(summary, f"{folder}/{HALF_HOURS}"), data_dir, folder, day)
+    given = load_input(spark, data_dir, input_path, wells)
+    outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rules"), given.wells)
+    return rules_stage(outputs.store(HALF_HOURS, _summarise(given.readings), "window_start"), data_dir, outputs, day)
 
 
 @releases_work_tables
@@ -126,27 +134,31 @@ def staged_analysis_chain(
     the chain resumes at the first stage that didn't finish or for which any of those has changed.
     """
     folder = output_folder(spark, output_dir, "stages")
+    own_wells = f"{folder}/pressure/wells.parquet"
 
-    def stored(stage: str, table: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{stage}/{table}")
+    def outputs(stage: str) -> WellOutputs:
+        return WellOutputs(spark, f"{folder}/{stage}", spark.read.parquet(own_wells))
 
-    def first_stage(into: str) -> DataFrame:
-        return pressure_stage(load_input(spark, data_dir, input_path, wells).readings, data_dir, into)
+    def first_stage() -> DataFrame:
+        given = load_input(spark, data_dir, input_path, wells)
+        store(given.wells.distinct(), own_wells)
+        return pressure_stage(given.readings, data_dir, outputs("pressure"))
 
-    def versions(*tables: str) -> list:
-        return [fingerprint(spark, table_path(data_dir, table)) for table in tables]
+    def version(*tables: str) -> int | None:
+        return fingerprint(files_of_table(spark, *(table_path(data_dir, table) for table in tables)))
 
+    summary_schema = _summarise(no_rows(spark, _COMPLETED)).schema
     stages = {
         "pressure": first_stage,
-        "rate": lambda into: rate_stage(stored("pressure", READINGS), data_dir, into),
-        "slopes": lambda into: slope_stage(stored("rate", READINGS), into),
-        "rules": lambda into: rules_stage(stored("slopes", HALF_HOURS), data_dir, into, day),
+        "rate": lambda: rate_stage(outputs("pressure").read(READINGS, _COMPLETED), data_dir, outputs("rate")),
+        "slopes": lambda: slope_stage(outputs("rate").read(READINGS, _COMPLETED), outputs("slopes")),
+        "rules": lambda: rules_stage(outputs("slopes").read(HALF_HOURS, summary_schema), data_dir, outputs("rules"), day),
     }
-    readings = fingerprint(spark, input_path or table_path(data_dir, "pump_readings"))
+    readings = fingerprint(input_files(spark, data_dir, input_path, wells))
     inputs = {
-        "pressure": [readings, sorted(wells), *versions("pressure_examples")],
-        "rate": versions("rate_examples"),
-        "rules": [str(day), *versions("daily_production", "failure_examples", "status_codes")],
+        "pressure": [readings, sorted(wells), version("pressure_examples")],
+        "rate": [version("rate_examples")],
+        "rules": [str(day), version("daily_production", "failure_examples", "status_codes")],
     }
     made_from, resumed = [], False
     for name, run_stage in stages.items():
@@ -156,9 +168,9 @@ def staged_analysis_chain(
             logger.info("Running stage %s into %s", name, folder)
             if finished_note(spark, into):
                 mark_finished(spark, into, "out of date")
-            run_stage(into)
+            run_stage()
             mark_finished(spark, into, note)
-    return stored("rules", BLOCKS)
+    return stored_blocks(WellOutputs(spark, folder, spark.read.parquet(own_wells)))
 
 
 @releases_work_tables
@@ -219,20 +231,18 @@ def export_rate_check(
     its file of flow tests, and no other is read. Wells without complete readings or such a file are listed
     in ``unmatched.csv`` while the others go on.
     """
-    folder, offered = output_folder(spark, output_dir, "rate_check"), find_files(spark, flow_test_path)
-    exports = DiskFiles.read(spark, find_files(spark, sensor_path, wells))
-    completed = backfill_pressure(materialise(as_readings(parse_exports(exports))), pressure_model(spark, data_dir))
-    kept = rate_stage(store(completed, f"{folder}/pressure/{READINGS}"), data_dir, f"{folder}/rate")
+    offered, exports = find_files(spark, flow_test_path), DiskFiles.read(find_files(spark, sensor_path, wells))
+    outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate_check"), exports.files)
+    readings = materialise(as_readings(parse_exports(exports), exports.files))
+    kept = rate_stage(_store_completed(readings, data_dir, outputs.within("pressure")), data_dir, outputs.within("rate"))
 
-    on_disk = named_wells(spark, list(offered)).select(F.col("well").alias("site_name"), F.lit(True).alias("found"))
+    on_disk = offered.select(F.col("well").alias("site_name"), F.lit(True).alias("found"))
     sites = materialise(salted_join(first_site_names(kept), on_disk, ["site_name"], "left"))
     fault = F.when(F.isnull("site_name"), "no_complete_readings").otherwise("no_flow_test_file").alias("fault")
-    unmatched = exports.files.join(sites, "well", "left").where(F.isnull("found"))
-    save_table(unmatched.select("well", fault), f"{folder}/unmatched.csv")
+    outputs.write("unmatched.csv", exports.files.join(sites, "well", "left").where(F.isnull("found")).select("well", fault))
 
-    # These are among the names that were listed above, so there are no more of them.
-    named = [row.site_name for row in sites.where("found").select("site_name").distinct().collect()]
-    tests = rate_files.parse_flow_tests_on_disk(DiskFiles.read(spark, {site: offered[site] for site in named}))
+    named = offered.join(sites.select(F.col("site_name").alias("well")).distinct(), "well", "left_semi")
+    tests = rate_files.parse_flow_tests_on_disk(DiskFiles.read(named))
     dated = tests.withColumnRenamed("well", "site_name").withColumn("test_date", F.to_date("reading_time"))
     days = production.daily_mean_rates(kept, "test_date").join(sites, "well")
     return salted_join(materialise(dated), days, ["site_name", "test_date"]).select(
@@ -246,40 +256,69 @@ def export_rate_check(
     )
 
 
-def pressure_stage(readings: DataFrame, model_dir: str, folder: str) -> DataFrame:
+def run_stages(readings: DataFrame, data_dir: str, outputs: WellOutputs, day: date = REPORT_DAY) -> DataFrame:
+    """All four stages in one go, each from what the one before has stored. Returns the `stored_blocks`."""
+    completed = pressure_stage(readings, data_dir, outputs.within("pressure"))
+    summary = slope_stage(rate_stage(completed, data_dir, outputs.within("rate")), outputs.within("slopes"))
+    rules_stage(summary, data_dir, outputs.within("rules"), day)
+    return stored_blocks(outputs)
+
+
+def stored_blocks(outputs: WellOutputs) -> DataFrame:
+    """The three-hour majority statuses in the folder of a chain."""
+    return outputs.within("rules").read(BLOCKS, _MAJORITIES).drop(WELL_FOLDER)
+
+
+def pressure_stage(readings: DataFrame, model_dir: str, outputs: WellOutputs) -> DataFrame:
     """Store and return the completed readings; beside them, their three-hour means and site names."""
-    model = pressure_model(readings.sparkSession, model_dir)
-    completed = store(backfill_pressure(readings, model), f"{folder}/{READINGS}")
-    store(block_means(completed), f"{folder}/block_means.parquet")
-    save_table(site_names(completed), f"{folder}/site_names.csv")
+    completed = _store_completed(readings, model_dir, outputs)
+    write_together(
+        outputs.spark,
+        lambda: outputs.write("block_means.parquet", block_means(completed), "group_start"),
+        lambda: outputs.write("site_names.csv", site_names(completed), "identity_no"),
+    )
     return completed
 
 
-def rate_stage(readings: DataFrame, model_dir: str, folder: str) -> DataFrame:
+def rate_stage(readings: DataFrame, model_dir: str, outputs: WellOutputs) -> DataFrame:
     """Store and return the readings without any gap, with an estimate in place of their own rate."""
-    return store(_metered(readings, model_dir), f"{folder}/{READINGS}")
+    return outputs.store(READINGS, _metered(arrange(readings, TIME_ORDER), model_dir), *TIME_ORDER)
 
 
-def slope_stage(readings: DataFrame, folder: str) -> DataFrame:
-    """Store the half-hour summary and what is cut from it; return the slopes with their window start."""
-    summary = store(_summarise(readings), f"{folder}/{HALF_HOURS}")
-    slopes = store(summary.where(half_hours.has_trend()).select(*HALF_HOUR_KEY, *SLOPES), f"{folder}/slopes.parquet")
-    store(slopes.select(*SLOPES), f"{folder}/classifier_input.parquet")
-    store(half_hour_grid(summary, time="window_start"), f"{folder}/grid.parquet")
-    return slopes
+def slope_stage(readings: DataFrame, outputs: WellOutputs) -> DataFrame:
+    """Store and return the half-hour summary; beside it, the slopes with and without their start, and the grid."""
+    summary = outputs.store(HALF_HOURS, _summarise(readings), "window_start")
+    trends = summary.where(half_hours.has_trend())
+    write_together(
+        outputs.spark,
+        lambda: outputs.write("slopes.parquet", trends, "window_start", columns=[*HALF_HOUR_KEY, *SLOPES]),
+        lambda: outputs.write("classifier_input.parquet", trends, "window_start", columns=SLOPES),
+        lambda: outputs.write("grid.parquet", half_hour_grid(summary, time="window_start"), "window_start"),
+    )
+    return summary
 
 
-def rules_stage(summary: DataFrame, data_dir: str, folder: str, day: date) -> DataFrame:
+def rules_stage(summary: DataFrame, data_dir: str, outputs: WellOutputs, day: date) -> DataFrame:
     """Store and return the half-hour statuses; beside them, one day's, the three-hour blocks and their shares."""
-    watercuts = production.daily_numbers(read_table(summary.sparkSession, data_dir, "daily_production"), "wc")
+    watercuts = production.daily_numbers(read_table(outputs.spark, data_dir, "daily_production"), "wc")
     judged = _judged(summary.where(half_hours.has_trend()), watercuts, data_dir)
-    statuses = store(judged.select(*HALF_HOUR_KEY, "prediction", "status"), f"{folder}/statuses.parquet")
-    save_table(of_day(statuses, day), f"{folder}/statuses_{day}.csv")
-    dominant = store(blocks.by_majority_rule(statuses), f"{folder}/{BLOCKS}")
-    store(events.distribution(dominant), f"{folder}/shares.parquet")
+    statuses = materialise(judged.select(*HALF_HOUR_KEY, "prediction", "status"))
+    dominant = materialise(blocks.by_majority_rule(statuses))
+    write_together(
+        outputs.spark,
+        lambda: outputs.write("statuses.parquet", statuses, "window_start"),
+        lambda: outputs.write(f"statuses_{day}.csv", of_day(statuses, day), "window_start"),
+        lambda: outputs.write(BLOCKS, dominant, "group_start"),
+        lambda: outputs.write("shares.parquet", events.distribution(dominant), "status_rank"),
+    )
     return statuses
 
 
+def _store_completed(readings: DataFrame, model_dir: str, outputs: WellOutputs) -> DataFrame:
+    completed = backfill_pressure(readings, pressure_model(outputs.spark, model_dir), partial(arrange, order=TIME_ORDER))
+    return outputs.store(READINGS, completed, *TIME_ORDER)
+
+
 def _metered(readings: DataFrame, model_dir: str) -> DataFrame:
     complete = readings.dropna(subset=["site_name", "uwi", "reading_time", *MEASURED_CHANNELS])
     return meter_rate(complete, rate_model(readings.sparkSession, model_dir, STAGED_RATE_FEATURES), "virtual_rate")

@@ -34,6 +34,12 @@ def _statuses(readings: str, production: str = PRODUCTION) -> str:
         select well, window_start, prediction, status from judged join status_codes on code = prediction"""
 
 
+def chain_of(readings: str) -> str:
+    return f"""
+        with statuses as ({_statuses(metered(pressure_backfilled(readings)))})
+        select well, group_start, n_rows as n_windows, dominant_status from {majority_blocks("statuses")}"""
+
+
 PRESSURE_BACKFILL_JOB = f"select reading_id, well, reading_time, discharge_psi, estimated from {pressure_backfilled()}"
 
 VIRTUAL_RATE_JOB = f"select reading_id, well, reading_time, virtual_rate from {metered()}"
@@ -42,9 +48,7 @@ SLOPE_FEATURES_JOB = f"select well, window_start, {SLOPE_LIST} from {half_hours(
 
 FAILURE_RULES_JOB = _statuses(READINGS)
 
-STAGED_ANALYSIS_CHAIN = f"""
-    with statuses as ({_statuses(metered(pressure_backfilled()))})
-    select well, group_start, n_rows as n_windows, dominant_status from {majority_blocks("statuses")}"""
+STAGED_ANALYSIS_CHAIN = chain_of(READINGS)
 
 UPLOAD_FAILURE_RULES = f"""
     with files as ({UPLOAD_STORE_UPSERT}), uploaded as materialized {UPLOADED_READINGS},

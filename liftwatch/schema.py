@@ -19,6 +19,8 @@ READING = ("reading_id", "well", "reading_time")
 TIME_ORDER = ("reading_time", "reading_id")
 HALF_HOUR_KEY = ("well", "window_start")
 BLOCK_KEY = ("well", "group_start")
+# In the status store, the number of equal log rows that a row stands for.
+N_ROWS = "n_rows"
 
 # The column headers of a sensor export.
 SENSOR_HEADERS = {

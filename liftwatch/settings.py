@@ -30,6 +30,10 @@ BROADCAST_EXAMPLES = Setting("spark.liftwatch.broadcastExamples", 65_536)
 CELL_EXAMPLES = Setting("spark.liftwatch.cellExamples", 8_192)
 # A pickled model is broadcast, so a larger one than this is refused.
 PICKLE_BYTES = Setting("spark.liftwatch.pickleBytes", 256 * 1024 * 1024)
+# A text file on disk is read in byte ranges of this size.
+RANGE_BYTES = Setting("spark.liftwatch.rangeBytes", 8 * 1024 * 1024)
+# A store takes up changed files in steps of so many.
+STEP_FILES = Setting("spark.liftwatch.stepFiles", 10_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

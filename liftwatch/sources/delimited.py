@@ -44,18 +44,22 @@ def read_cells(files: DataFrame, lines_of: Lines, columns: Mapping[str, str | in
     places = [
         F.lit(where) if isinstance(where, int) else F.array_position("header", where) for where in columns.values()
     ]
-    shapes = files.withColumns({"places": F.array(*places).cast("array<int>"), "width": F.size("header")})
+    lines = split_lines(files.withColumn("places", F.array(*places).cast("array<int>")), lines_of)
+    is_usable = F.col("fault").isNull()
+    cells = (empty_as_null(F.get("cells", F.col("places")[at] - 1)) for at in range(len(columns)))
+    picked = {name: F.when(is_usable, cell) for name, cell in zip(columns, cells)}
+    return lines.withColumns({**picked, "line": F.when(~is_usable, F.col("line"))}).drop("places", "width", "cells")
+
+
+def split_lines(files: DataFrame, lines_of: Lines) -> DataFrame:
+    """Each ``line`` after the header with all its ``cells``, the header's ``width``, and its ``fault`` if it has one."""
+    shapes = files.withColumn("width", F.size("header")).drop("header")
     fault = (
         F.when(F.col("line") == "", "empty")
         .when(F.col("cells").isNull(), "odd_quotes")
         .when(F.size("cells") > F.col("width"), "too_many_cells")
     )
-    lines = lines_of(shapes.drop("header")).withColumn("cells", computed_once(split_cells(F.col("line"))))
-    is_usable = F.col("fault").isNull()
-    cells = (empty_as_null(F.get("cells", F.col("places")[at] - 1)) for at in range(len(columns)))
-    picked = {name: F.when(is_usable, cell) for name, cell in zip(columns, cells)}
-    judged = lines.withColumn("fault", fault).withColumns({**picked, "line": F.when(~is_usable, F.col("line"))})
-    return judged.drop("places", "width", "cells")
+    return lines_of(shapes).withColumn("cells", computed_once(split_cells(F.col("line")))).withColumn("fault", fault)
 
 
 def usable(cells: DataFrame) -> DataFrame:

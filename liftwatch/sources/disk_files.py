@@ -1,35 +1,67 @@
-"""Comma-separated files on disk, each with its own header. A file of any size is read by many tasks."""
+"""Comma-separated files on disk, each with its own header. A file of any name and size is read where it lies.
+
+The files to read are the rows of a table, so a join can pick them and no name passes through the driver.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import glob
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftwatch.operators.joins import lookup
+from liftwatch.settings import RANGE_BYTES, defaults
+from liftwatch.sources import byte_ranges
+from liftwatch.sources.byte_ranges import map_ranges
 from liftwatch.sources.delimited import with_header
-from liftwatch.sources.storage import list_files, literal_path, materialise, no_rows
+from liftwatch.sources.folder_source import WellFileSource
+from liftwatch.sources.storage import exists, folders_at, materialise, register_source
 
 SUFFIX = ".csv"
+RANGES_PER_TASK = 16
+
+_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
+# Spark refuses to push a filter if another thread takes that setting back just then.
+_LISTING = Lock()
+# Fixed, so that a file's digest doesn't depend on a setting.
+_DIGEST_RANGE_BYTES = 8 << 20
 
 
-def find_files(spark: SparkSession, path: str, wells: Sequence[str] = ()) -> dict[str, str]:
-    """The files ``<well>.csv`` in a folder or under a pattern, by well. If wells are named, each must have one.
+def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, required: bool = True) -> DataFrame:
+    """The ``well``, ``path``, ``size`` and ``modified`` time of the files ``<well>.csv`` in a folder or under a pattern.
 
-    A single file belongs to the one well that is named for it, whatever the file is called.
+    If wells are named, only their files are looked up, and each must have one if ``required``. A single
+    file belongs to the one well that is named for it, whatever the file is called.
     """
-    listed = list_files(spark, path)
-    if len(wells) == len(listed) == 1 and _name(listed[0]) == _name(path):
-        return {wells[0]: listed[0]}
-    named = [(_name(file).removesuffix(SUFFIX), file) for file in listed if file.endswith(SUFFIX)]
-    n_files = Counter(well for well, _ in named)
-    if wrong := [well for well in wells or n_files if n_files[well] != 1]:
-        raise FileNotFoundError(f"{path} must have exactly one file for each of {', '.join(map(repr, wrong))}")
-    return {well: file for well, file in named if not wells or well in wells}
+    parent, _, name = path.rstrip("/").rpartition("/")
+    is_there = exists(spark, path)
+    if is_there and (folders := folders_at(spark, path)):
+        files = _listed(spark, folders, "*", SUFFIX, wells)
+    elif is_there and len(wells) == 1:
+        return _listed(spark, folders_at(spark, parent or "."), "*", "", [name]).withColumn("well", F.lit(wells[0]))
+    else:
+        folders = folders_at(spark, parent or ".")
+        files = _listed(spark, folders, glob.escape(name) if is_there else name, SUFFIX, wells) if folders else None
+        if files is None or not (is_there or wells or files.first()):
+            raise FileNotFoundError(f"There is nothing at {path}")
+
+    wrong = set(wells) - {row.well for row in files.select("well").distinct().collect()} if required and wells else set()
+    if len(folders) > 1:
+        wrong |= {row.well for row in files.groupBy("well").count().where("count > 1").take(10)}
+    if wrong:
+        raise FileNotFoundError(f"{path} must have exactly one file for each of {', '.join(map(repr, sorted(wrong)))}")
+    return files
+
+
+def content_digests(listing: DataFrame) -> DataFrame:
+    """The ``well`` of each listed file, and a ``digest`` that depends on its bytes alone."""
+    ranges, n_tasks = _ranges(listing, _DIGEST_RANGE_BYTES)
+    hashed = map_ranges(ranges.repartition(n_tasks), byte_ranges.digest, "hash binary")
+    return hashed.groupBy("well").agg(F.bit_xor(F.xxhash64("start", "hash")).alias("digest"))
 
 
 @dataclass(frozen=True)
@@ -37,54 +69,42 @@ class DiskFiles:
     """``files`` has each file's ``well``, ``first_line`` and ``header``. Its other lines are in `lines_of`."""
 
     files: DataFrame
-    _lines: DataFrame
+    ranges: DataFrame
+    n_tasks: int
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: Mapping[str, str]) -> DiskFiles:
-        """Read the given file of each well, once. Spark hides names that begin with _ or a dot; those have no lines."""
-        names = pa.table({"well": list(paths), "file": [_name(path) for path in paths.values()]})
-        wells = spark.createDataFrame(names, "well string, file string")
-        visible = [literal_path(path) for path in paths.values() if not _name(path).startswith(("_", "."))]
-        lines = _numbered_lines(spark, visible, wells)
-        first_lines = lines.where(F.col("line_no") == 1).select("well", F.col("line").alias("first_line"))
-        is_visible = ~F.col("file").rlike(r"\A[_.]")
-        first_line = F.when(is_visible, F.coalesce("first_line", F.lit(""))).alias("first_line")
-        files = wells.join(first_lines, "well", "left").select("well", first_line)
-        return cls(materialise(with_header(files, "first_line")), lines)
+    def read(cls, listing: DataFrame) -> DiskFiles:
+        """Open the files of some rows of `find_files` for their headers, and cut them into byte ranges.
+
+        A line's number follows from the line feeds of the earlier ranges, so only those counts are stored.
+        """
+        ranges, n_tasks = _ranges(listing, RANGE_BYTES.of(listing.sparkSession))
+        fields = "n_line_feeds bigint, first_line string"
+        surveyed = materialise(map_ranges(ranges.repartition(n_tasks), byte_ranges.survey, fields))
+        earlier = F.sum("n_line_feeds").over(Window.partitionBy("well").orderBy("start")) - F.col("n_line_feeds")
+        files = with_header(surveyed.where(F.col("start") == 0).select("well", "first_line"), "first_line")
+        return cls(files, surveyed.select(*ranges.columns, (earlier + 2).alias("first_no")), n_tasks)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The ``line_no`` and ``line`` after the header, for some of the files and with their columns."""
-        return lookup(self._lines.where(F.col("line_no") > 1), files.drop("first_line"), ["well"], "inner")
-
-
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str], wells: DataFrame) -> DataFrame:
-    """A line's number is its place in its split plus the lines of the earlier splits, however the file is split."""
-    if not paths:
-        return no_rows(spark, "well string, line_no int, line string")
-    file = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    scanned = spark.read.text(paths, lineSep="\n").select(
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "_metadata.file_size",
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-    )
-    lines = materialise(scanned)
-    splits = lines.groupBy("file", "split", "file_size").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("n"), F.sum(F.octet_length("value") + 1).alias("size")
-    )
-    of_file = Window.partitionBy("file")
-    earlier = F.sum("n").over(of_file.orderBy("split")) - F.col("n")
-    # The reader drops line feeds, and the 3 bytes of a byte order mark. So the sizes tell if the last line is ended.
-    all_ended = (F.col("file_size") - F.sum("size").over(of_file)).isin(0, 3)
-    n_ended = F.sum("n").over(of_file) - F.when(all_ended, 0).otherwise(1)
-    shifts = splits.withColumns({"shift": earlier + 1 - F.col("first_place"), "n_ended": n_ended}).join(wells, "file")
-    placed = lookup(lines, materialise(shifts.select("file", "split", "well", "shift", "n_ended")), ["file", "split"])
-    line_no = (F.col("place") + F.col("shift")).cast("int")
-    ends_in_return = (line_no <= F.col("n_ended")) & F.endswith("value", F.lit("\r"))
-    line = F.when(ends_in_return, F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    return placed.select("well", line_no.alias("line_no"), line.alias("line"))
+        described = files.drop("first_line")
+        ranges = self.ranges.join(described, "well").repartition(self.n_tasks)
+        pieces = map_ranges(ranges, byte_ranges.pieces, "n_before bigint, text string")
+        lines = pieces.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        line_no = (F.col("first_no") + F.col("n_before") + F.col("place")).cast("int")
+        return lines.select(*described.columns, line_no.alias("line_no"), "line")
+
+
+def _listed(spark: SparkSession, folders: list[str], pattern: str, suffix: str, wells: Sequence[str]) -> DataFrame:
+    with _LISTING, defaults(spark, {_PUSHDOWN: "true"}):
+        reader = spark.read.format(register_source(spark, WellFileSource)).option("pushdown", spark.conf.get(_PUSHDOWN))
+        files = reader.load(folders=json.dumps(folders), pattern=pattern, suffix=suffix)
+        return materialise(files.where(F.col("well").isin(*wells)) if wells else files)
+
+
+def _ranges(listing: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
+    """The ranges of the files, an empty one included, and the number of tasks that should read them."""
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))).alias("start")
+    ranges = listing.select("well", "path", "size", start).withColumn("end", F.least(F.col("start") + range_bytes, "size"))
+    n_ranges, n_cores = ranges.count(), listing.sparkSession.sparkContext.defaultParallelism
+    return ranges, max(1, min(n_ranges, n_cores), n_ranges // RANGES_PER_TASK)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,11 @@ def fit_for(rows: DataFrame, format_name: str) -> DataFrame:
     )
 
 
+def as_csv_line(names: Sequence[str]) -> Column:
+    """The line that `save_table` would write for these columns."""
+    return F.to_csv(F.struct(*names), {option: str(value).lower() for option, value in _CSV_DIALECT.items()})
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows, creating missing folders and replacing older output, and return the saved table."""
     name = file_format(path)

@@ -7,18 +7,21 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftwatch.operators.columns import conform, nullify_non_finite, require_columns
+from liftwatch.operators.joins import lookup
 from liftwatch.schema import SENSOR_HEADERS, TABLES
 from liftwatch.sources.disk_files import DiskFiles, find_files
 from liftwatch.sources.sensor_files import parse_exports, rejected_exports
-from liftwatch.sources.storage import materialise
+from liftwatch.sources.storage import files_of_table, materialise
 from liftwatch.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
+_FILE_GROUPS = 1 << 20
+
 
 class JobInput(NamedTuple):
     """Clean readings, and the wells that the run stands for, which include those that turn out to have none."""
@@ -33,15 +36,17 @@ def load_input(
     input_path: str | None = None,
     wells: Sequence[str] = (),
     defaults: Mapping[str, float] | None = None,
+    infer_times: bool = False,
 ) -> JobInput:
     """The readings of some wells, or all. Absent channels take their ``defaults``, or are null.
 
     ``input_path`` replaces the readings of ``data_dir``. It names a ``.parquet`` table, or exports called
     ``<well>.csv``: a folder of them, a pattern or one file. Input without a time column is an error.
+    With ``infer_times``, each export may write its times in any of the known layouts.
     """
     path = input_path or table_path(data_dir, "pump_readings")
-    if not path.rstrip("/").lower().endswith(".parquet"):
-        return _load_exports(spark, path, wells, defaults)
+    if not _is_table(path):
+        return _load_exports(DiskFiles.read(find_files(spark, path, wells)), path, defaults, infer_times)
     table = spark.read.parquet(path)
     require_columns(table, "reading_id", "well", "reading_time")
     readings = nullify_non_finite(conform(table, TABLES["pump_readings"], defaults))
@@ -50,24 +55,38 @@ def load_input(
     return JobInput(readings.where(F.col("well").isin(*wells)), named_wells(spark, wells))
 
 
+def input_files(spark: SparkSession, data_dir: str, input_path: str | None, wells: Sequence[str]) -> DataFrame:
+    """A listing of the files that `load_input` reads."""
+    path = input_path or table_path(data_dir, "pump_readings")
+    return files_of_table(spark, path) if _is_table(path) else find_files(spark, path, wells)
+
+
 def named_wells(spark: SparkSession, wells: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"well": sorted(set(wells))}), "well string")
 
 
-def as_readings(lines: DataFrame) -> DataFrame:
-    """The lines of one file per well as readings. The id follows from well and line alone, and rises with the line."""
-    of_file = F.shiftleft(F.crc32("well") % 2**31, 32)
-    return lines.withColumn("reading_id", of_file + F.col("line_no")).select(*TABLES["pump_readings"])
+def as_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of one file per well as readings, with unique ids that rise with the line.
 
+    Files are dealt to many groups by name and numbered within those. So no task sorts them all, and a
+    well's ids seldom depend on which others are in the run.
+    """
+    group = F.crc32("well") % _FILE_GROUPS
+    file_no = (F.row_number().over(Window.partitionBy(group).orderBy("well")) - 1) * _FILE_GROUPS + group
+    numbered = lookup(lines, files.select("well", file_no.alias("file_no")), ["well"], "inner")
+    reading_id = F.shiftleft("file_no", 32) + F.col("line_no")
+    return numbered.withColumn("reading_id", reading_id).select(*TABLES["pump_readings"])
 
-def _load_exports(
-    spark: SparkSession, path: str, wells: Sequence[str], defaults: Mapping[str, float] | None
-) -> JobInput:
-    paths = find_files(spark, path, wells)
-    exports = DiskFiles.read(spark, paths)
-    n_rejected = rejected_exports(exports).count()
-    if n_rejected == len(paths):
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".parquet")
+
+
+def _load_exports(exports: DiskFiles, path: str, defaults: Mapping[str, float] | None, infer_times: bool) -> JobInput:
+    n_files, n_rejected = exports.files.count(), rejected_exports(exports).count()
+    if n_rejected == n_files:
         raise ValueError(f"No export in {path} has the time column {SENSOR_HEADERS['reading_time']!r}")
     if n_rejected:
-        logger.warning("%d of the %d exports in %s can't be read; export_scan lists them", n_rejected, len(paths), path)
-    return JobInput(materialise(as_readings(parse_exports(exports, defaults))), exports.files.select("well"))
+        logger.warning("%d of the %d exports in %s can't be read; export_scan lists them", n_rejected, n_files, path)
+    lines = parse_exports(exports, defaults, infer_times=infer_times)
+    return JobInput(materialise(as_readings(lines, exports.files)), exports.files.select("well"))

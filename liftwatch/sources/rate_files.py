@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import parse_number, parse_time
 from liftwatch.operators.columns import computed_once
+from liftwatch.schema import ddl
 from liftwatch.sources import delimited
 from liftwatch.sources.disk_files import SUFFIX, DiskFiles
+from liftwatch.sources.well_tables import read_per_well, write_per_well
 
 _PLACES = {"reading_time": 1, "observed_rate": 9}
 
@@ -16,8 +18,7 @@ _PLACES = {"reading_time": 1, "observed_rate": 9}
 def parse_flow_tests(files: DataFrame) -> DataFrame:
     """The lines that have both a time and an observed rate. These go by position, as their headers are often blank."""
     tests = _tests(delimited.with_header(files, "csv_text"), delimited.lines_in_column("csv_text", "file_name"))
-    well = F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well")
-    return tests.select("file_name", "line_no", well, "test.*").dropna()
+    return tests.select("file_name", "line_no", _well(), "test.*").dropna()
 
 
 def parse_flow_tests_on_disk(files: DiskFiles) -> DataFrame:
@@ -25,6 +26,21 @@ def parse_flow_tests_on_disk(files: DiskFiles) -> DataFrame:
     return _tests(files.files, files.lines_of).select("well", "line_no", "test.*").dropna()
 
 
+def write_archive(files: DataFrame, path: str) -> None:
+    """Keep each file ``<site>.csv`` unchanged in a partition of its own. Older files of other sites stay."""
+    write_per_well(files.where(F.col("file_name").endswith(SUFFIX)).select("*", _well()), path, [], columns=files.columns)
+
+
+def pick_from_archive(path: str, names: DataFrame) -> DataFrame:
+    """The archived files that some row's ``file_name`` asks for, by dynamic partition pruning."""
+    sites = names.where(F.col("file_name").endswith(SUFFIX)).select(_well())
+    return read_per_well(names.sparkSession, path, ddl("rate_files"), sites)
+
+
+def _well() -> Column:
+    return F.regexp_replace("file_name", rf"\{SUFFIX}\z", "").alias("well")
+
+
 def _tests(files: DataFrame, lines_of: delimited.Lines) -> DataFrame:
     wide_enough = files.where(F.size("header") >= max(_PLACES.values()))
     cells = delimited.usable(delimited.read_cells(wide_enough, lines_of, _PLACES))

@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwatch.functions.cells import first_line, parse_number, parse_time, parse_time_strictly
-from liftwatch.operators.columns import convert_columns
+from liftwatch.functions.cells import empty_as_null, first_line, parse_number, parse_time, parse_time_strictly
+from liftwatch.operators import time_layouts
+from liftwatch.operators.columns import computed_once, convert_columns
 from liftwatch.schema import CHANNELS, DEFAULT_VALUES, SENSOR_HEADERS
 from liftwatch.sources import delimited
 from liftwatch.sources.disk_files import DiskFiles
+from liftwatch.sources.storage import materialise
 
 _EXPECTED_HEADERS = {name: header for name, header in SENSOR_HEADERS.items() if name != "virtual_rate"}
 _DEFAULTED_HEADERS = {**{name: SENSOR_HEADERS[name] for name in CHANNELS}, "slope": "Slope"}
@@ -32,11 +34,35 @@ def parse_all_lines(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
     return _typed(cells.select("upload_id", "line_no", "well", *SENSOR_HEADERS, "line", "fault"), strict)
 
 
-def parse_exports(exports: DiskFiles, defaults: Mapping[str, float] | None = None) -> DataFrame:
-    """The typed lines of every file with a time column. A channel that a file lacks takes its default, or null."""
+def parse_exports(
+    exports: DiskFiles, defaults: Mapping[str, float] | None = None, *, infer_times: bool = False
+) -> DataFrame:
+    """The typed lines of every file with a time column. A channel that a file lacks takes its default, or null.
+
+    With ``infer_times``, each file is read in the time layout that its lines vote for, not in the two standard ones.
+    """
+    lines = _with_times(parse_untimed_exports(exports, defaults), infer_times)
+    return lines.select("well", "line_no", *SENSOR_HEADERS)
+
+
+def parse_untimed_exports(exports: DiskFiles, defaults: Mapping[str, float] | None = None) -> DataFrame:
+    """Like `parse_exports`, but with the unread ``time_text`` in place of the time."""
     files = _with_absent(exports.files.where(_has_time_column()))
-    typed = _typed(delimited.usable(delimited.read_cells(files, exports.lines_of, SENSOR_HEADERS)))
-    return _defaulted(typed, defaults or {}).select("well", "line_no", *SENSOR_HEADERS)
+    cells = delimited.usable(delimited.read_cells(files, exports.lines_of, SENSOR_HEADERS))
+    numbers = _defaulted(convert_columns(cells, CHANNELS, parse_number), defaults or {})
+    return numbers.select("well", "line_no", *SENSOR_HEADERS).withColumnRenamed("reading_time", "time_text")
+
+
+def parse_all_cells(exports: DiskFiles, *, infer_times: bool = False) -> DataFrame:
+    """A row for each column of each timed line: ``well``, ``reading_time``, ``column_no`` and its ``cell``, if any."""
+    place = F.array_position("header", SENSOR_HEADERS["reading_time"]).cast("int")
+    files = exports.files.where(_has_time_column()).withColumn("time_place", place)
+    lines = delimited.usable(delimited.split_lines(files, exports.lines_of))
+    timed = _with_times(lines.withColumn("time_text", empty_as_null(F.get("cells", F.col("time_place") - 1))), infer_times)
+    padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells")))
+    once = timed.withColumn("reading_time", computed_once(F.col("reading_time"))).dropna(subset="reading_time")
+    cells = once.select("well", "reading_time", F.posexplode(padded).alias("place", "cell"))
+    return cells.select("well", "reading_time", (F.col("place") + 1).alias("column_no"), "cell")
 
 
 def parse_with_defaults(uploads: DataFrame) -> DataFrame:
@@ -105,6 +131,12 @@ def _defaulted(numbers: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     return numbers.withColumns({name: F.coalesce(name, values[name]) for name in numbers.columns if name in values})
 
 
-def _typed(cells: DataFrame, strict: bool = False) -> DataFrame:
+def _with_times(lines: DataFrame, infer: bool) -> DataFrame:
+    if infer:
+        return time_layouts.read_times(lines, materialise(time_layouts.vote(lines, ["well"])), ["well"])
+    return lines.withColumn("reading_time", parse_time(F.col("time_text")))
+
+
+def _typed(cells: DataFrame, strict: bool) -> DataFrame:
     timed = convert_columns(cells, ["reading_time"], parse_time_strictly if strict else parse_time)
     return convert_columns(timed, CHANNELS, parse_number)

@@ -16,6 +16,7 @@ from typing import ParamSpec, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
@@ -65,25 +66,30 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The paths of the files in a folder, of a single file, or of those that a pattern matches."""
+def folders_at(spark: SparkSession, path: str) -> list[str]:
+    """The address of the path if it is a folder, or if it is a pattern those of the folders that it matches."""
     file_system, hadoop_path = _resolve(spark, path)
-    if file_system.exists(hadoop_path):
-        found = file_system.listStatus(hadoop_path)
-    elif not (found := file_system.globStatus(hadoop_path)):
-        raise FileNotFoundError(f"There is nothing at {path}")
-    return sorted(status.getPath().toString() for status in found if status.isFile())
+    found = [file_system.getFileStatus(hadoop_path)] if exists(spark, path) else file_system.globStatus(hadoop_path)
+    return [address_of(spark, status.getPath().toString()) for status in found or () if status.isDirectory()]
 
 
-def files_of_table(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of a table's files, none of which is opened."""
-    pattern = literal_path(path) if exists(spark, path) else path
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern).drop("content")
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Returns the format's name. Spark looks that up in the thread's active session, so this becomes it."""
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(source.name()):
+        spark.dataSource.register(source)
+    return source.name()
 
 
-def fingerprint(spark: SparkSession, path: str) -> int | None:
-    """A number that changes whenever a file of the table comes, goes or is written again."""
-    return files_of_table(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def files_of_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of some tables' files, none of which is opened."""
+    patterns = [literal_path(path) if exists(spark, path) else path for path in paths]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns).drop("content")
+
+
+def fingerprint(files: DataFrame) -> int | None:
+    """A number that changes whenever a file of a listing comes, goes or is written again."""
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
 
 
 def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:

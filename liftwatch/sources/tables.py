@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.operators.columns import nullify_non_finite, require_columns
-from liftwatch.schema import TABLES, ddl
+from liftwatch.schema import N_ROWS, TABLES, ddl
 from liftwatch.sources.files import load_table
 from liftwatch.sources.storage import exists, no_rows
 
+_RUN_ROWS = 65_536
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -55,4 +57,8 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 
 
 def _as_log(stored: DataFrame) -> DataFrame:
+    """A row of the status store is repeated as often as it was logged, in runs of bounded length."""
+    if N_ROWS in stored.columns:
+        runs = stored.withColumn("_left", F.explode(F.sequence(N_ROWS, F.lit(1), F.lit(-_RUN_ROWS))))
+        stored = runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_RUN_ROWS)))))
     return stored.select(*(F.col(name).try_cast(kind) for name, kind in TABLES["status_log"].items()))

@@ -37,11 +37,11 @@ def files_on_disk(
     spark: SparkSession, sensor_path: str, production_path: str | None, wells: Sequence[str] = ()
 ) -> WellFiles:
     """Files have no upload ids. A folder of sheets may lack some wells; a single sheet is that of the named well."""
-    sensor_paths, offered = find_files(spark, sensor_path, wells), {}
+    exports = find_files(spark, sensor_path, wells)
+    offered = exports.limit(0)
     if production_path:
-        offered = find_files(spark, production_path, wells if production_path.endswith(SUFFIX) else ())
-    sensors = DiskFiles.read(spark, sensor_paths)
-    sheets = DiskFiles.read(spark, {well: path for well, path in offered.items() if well in sensor_paths})
+        offered = find_files(spark, production_path, wells, required=production_path.endswith(SUFFIX))
+    sensors, sheets = DiskFiles.read(exports), DiskFiles.read(offered.join(exports.select("well"), "well", "left_semi"))
     without_ids = (read.files.withColumn("upload_id", F.lit(None).cast("bigint")) for read in (sensors, sheets))
     return _gathered(*without_ids, sensor_files.parse_exports(sensors), production_files.parse_watercut_on_disk(sheets))
 
@@ -50,4 +50,4 @@ def _gathered(sensors: DataFrame, sheets: DataFrame, sensor_lines: DataFrame, sh
     with_sheet = sheets.select("well", F.col("upload_id").alias("prod_upload_id"), F.lit(True).alias("has_sheet"))
     files = sensors.select("well", F.col("upload_id").alias("sensor_upload_id")).join(with_sheet, "well", "left")
     watercuts = sheet_lines.groupBy("well", "prod_date").agg(F.min_by("wc", "line_no").alias("wc"))
-    return WellFiles(*map(materialise, (files, as_readings(sensor_lines), watercuts)))
+    return WellFiles(*map(materialise, (files, as_readings(sensor_lines, sensors), watercuts)))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftwatch.operators.joins import lookup
 from liftwatch.settings import shuffle_partitions
-from liftwatch.sources.files import WRITE_OPTIONS, file_format, fit_for, load_table
-from liftwatch.sources.storage import exists, materialise
-
-WELL_FOLDER = "well_folder"
+from liftwatch.sources.files import as_csv_line, file_format, fit_for, load_table
+from liftwatch.sources.storage import address_of, exists, make_folder, materialise, no_rows, remove_own_folder
+from liftwatch.sources.well_folders import STAGED, WELL_FOLDER, FolderWriter
 
 
 def folder_name(well: Column) -> Column:
@@ -32,6 +34,8 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
 
 def arrange(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Divide the rows into the ranges that `write_per_well` needs, so that several tables can share one shuffle."""
+    if WELL_FOLDER in rows.columns:
+        return rows
     ranges = (F.asc_nulls_last(name) for name in (WELL_FOLDER, *order))
     placed = rows.withColumn(WELL_FOLDER, folder_name(F.col("well")))
     return placed.repartitionByRange(shuffle_partitions(rows.sparkSession), *ranges)
@@ -48,26 +52,82 @@ def write_per_well(
     """Replace the folders of the rows' wells. A well's files, taken by name, follow ``order``.
 
     ``columns`` chooses what the files hold, by default everything. ``wells`` lists the wells of the
-    run: if one of them has no rows, an empty table takes the place of its older CSV files. Rows that
-    have been through `arrange` aren't shuffled again.
+    run: if one of them has no rows, an empty table takes the place of its older files. Rows that have
+    been through `arrange` aren't shuffled again.
+
+    No well is touched until all files are written. Tasks then put them in place, many wells at a time,
+    where Spark's own overwrite of partitions would have the driver rename one folder after another.
     """
-    name = file_format(path)
-    columns = columns or rows.drop(WELL_FOLDER).columns
-    if wells is not None and name == "csv" and exists(rows.sparkSession, path):
-        header = F.lit(",".join(rows.select(*columns).columns)).alias("header")
-        emptied = wells.select("well").distinct().join(rows.select("well").distinct(), "well", "left_anti")
-        _replacing_wells(emptied.select(header, folder_name(F.col("well")).alias(WELL_FOLDER))).text(path)
-    arranged = rows if WELL_FOLDER in rows.columns else arrange(rows, order)
-    ordered = arranged.sortWithinPartitions(WELL_FOLDER, *map(F.asc_nulls_last, order)).select(*columns, WELL_FOLDER)
-    _replacing_wells(fit_for(ordered, name)).format(name).options(**WRITE_OPTIONS[name]).save(path)
+    spark, name = rows.sparkSession, file_format(path)
+    ordered = arrange(rows, order).sortWithinPartitions(WELL_FOLDER, *map(F.asc_nulls_last, order))
+    content = fit_for(ordered.select(*columns or rows.drop(WELL_FOLDER).columns, WELL_FOLDER), name)
+    schema = content.drop(WELL_FOLDER).schema
+    if name == "csv":
+        content = content.select(as_csv_line(schema.names).alias("line"), WELL_FOLDER)
+
+    is_rerun, staging = exists(spark, path), f"{path}/_staging-{uuid.uuid4().hex}"
+    make_folder(spark, staging)
+    try:
+        writer = FolderWriter(address_of(spark, path), address_of(spark, staging), name, to_arrow_schema(schema))
+        staged = content.mapInArrow(writer.stage, STAGED)
+        if wells is not None and is_rerun:
+            staged = staged.unionByName(_folders_of(wells), allowMissingColumns=True)
+        by_well = staged.repartition(spark.sparkContext.defaultParallelism, WELL_FOLDER).groupBy(WELL_FOLDER)
+        files = by_well.agg(F.sort_array(F.collect_list("file")).alias("files"))
+        files.mapInArrow(writer.publish, f"{WELL_FOLDER} string").write.save(format="noop", mode="append")
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def read_per_well(
     spark: SparkSession, path: str, schema: StructType | str, wells: DataFrame | None = None
 ) -> DataFrame:
     """All written rows, or only those of some wells, since earlier runs may have left others in the table."""
-    rows = load_table(spark, path, schema).drop(WELL_FOLDER)
-    return rows if wells is None else of_wells(wells)(rows)
+    return read_arranged(spark, path, schema, wells).drop(WELL_FOLDER)
+
+
+def read_arranged(
+    spark: SparkSession, path: str, schema: StructType | str, wells: DataFrame | None = None
+) -> DataFrame:
+    """Like `read_per_well`, but the rows keep their folder, so that they can be written again without a shuffle.
+
+    The wells are joined to the table's partition column. While they are few enough to be broadcast, Spark
+    prunes the partitions as the query runs, and opens no file of another well.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = load_table(spark, path, StructType(list(fields)).add(WELL_FOLDER, "string"))
+    return rows if wells is None else lookup(rows, _folders_of(wells), [WELL_FOLDER], "left_semi").select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class WellOutputs:
+    """A folder of per-well tables, as a run sees it that stands for some ``wells``, or for all that are there."""
+
+    spark: SparkSession
+    folder: str
+    wells: DataFrame | None = None
+
+    @classmethod
+    def of_run(cls, folder: str, wells: DataFrame) -> WellOutputs:
+        """A new folder has no other wells, so the run's own needn't be listed."""
+        spark = wells.sparkSession
+        return cls(spark, folder, materialise(wells.select("well").distinct()) if exists(spark, folder) else None)
+
+    def within(self, name: str) -> WellOutputs:
+        return replace(self, folder=f"{self.folder}/{name}")
+
+    def write(self, table: str, rows: DataFrame, *order: str, columns: Sequence[str] = ()) -> None:
+        write_per_well(rows, f"{self.folder}/{table}", order, columns=columns, wells=self.wells)
+
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
+        """The run's own rows, as `read_arranged` gives them. A table that hasn't been written has none."""
+        if not exists(self.spark, f"{self.folder}/{table}"):
+            return no_rows(self.spark, schema)
+        return read_arranged(self.spark, f"{self.folder}/{table}", schema, self.wells)
+
+    def store(self, table: str, rows: DataFrame, *order: str) -> DataFrame:
+        self.write(table, rows, *order)
+        return self.read(table, rows.drop(WELL_FOLDER).schema)
 
 
 def of_wells(wells: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -89,5 +149,6 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType | str, orde
     return lookup(placed, offsets, ["well", "file_name"]).select(*placed.columns[:-2], row_no)
 
 
-def _replacing_wells(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy(WELL_FOLDER).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _folders_of(wells: DataFrame) -> DataFrame:
+    """No folder's name is empty, but Spark prunes partitions only by the side of a join that has a filter."""
+    return wells.select(folder_name(F.col("well")).alias(WELL_FOLDER)).distinct().where(F.length(WELL_FOLDER) > 0)

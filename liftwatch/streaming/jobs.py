@@ -5,6 +5,7 @@ Each can be run again with the same ``output_dir`` after a stop.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from liftwatch.sources.storage import output_folder
 from liftwatch.sources.tables import read_readings, read_table
 from liftwatch.sources.upload_store import UploadStore
 from liftwatch.streaming import readings
-from liftwatch.streaming.replay import N_LOADS, replay, replay_in_order, split_into_loads
+from liftwatch.streaming.daily_report import live_daily_report
+from liftwatch.streaming.replay import N_LOADS, replay, replay_by_time, replay_in_order, split_into_loads
 from liftwatch.streaming.sealing import live_sealed_half_hours
 from liftwatch.streaming.slope_store import SlopeStore
 from liftwatch.streaming.statuses import live_report
@@ -65,6 +67,18 @@ def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: st
     return replay(spark, data_dir, "status_log", live_report, output_folder(spark, output_dir, "live_report"))
 
 
+def stream_event_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, delay_minutes: int = 10, n_loads: int = N_LOADS
+) -> DataFrame:
+    """From streaming readings to the three-hour report: publish each finished day once, and then forget it.
+
+    A day is finished when any well reports a time ``delay_minutes`` past its end. Open days have no rows yet.
+    """
+    job = partial(live_daily_report, failure=failure_model(spark, data_dir), delay=timedelta(minutes=delay_minutes))
+    folder = output_folder(spark, output_dir, "live_daily_report")
+    return replay_by_time(read_table(spark, data_dir, "pump_readings"), job, folder, n_loads)
+
+
 def stream_upload_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild a well's half-hour pressure and rate whenever a newer sensor file arrives for it."""
     return replay(spark, data_dir, "uploads", live_upload_tables, output_folder(spark, output_dir, "live_uploads"))

@@ -47,6 +47,15 @@ STREAM_SEALED_WINDOWS = f"""
 
 STREAM_DOMINANT_STATUS = f"select well, group_start, dominant_status, non_running_count from {report_blocks()}"
 
+STREAM_EVENT_REPORT = f"""
+    with statuses as (
+        select well, window_start,
+            case when cause is not null then 'Shut-in' when prediction = 1 then 'Low PI' else 'Running' end as status
+        from ({STREAM_WINDOW_STATUS}) left join ({STREAM_SHUT_IN_ALERTS}) using (well, window_start))
+    select well, group_start, group_end, n_rows as n_windows, dominant_status, non_running_count
+    from {report_blocks("statuses")}
+    where event_date + interval 1 day + interval 10 minute <= (select max(reading_time) from pump_readings)"""
+
 STREAM_UPLOAD_REFRESH = f"""
     select well, window_start, upload_id, n_readings, discharge_psi, virtual_rate
     from {half_hours(sensor_readings(CURRENT_SENSOR_FILES))} join {CURRENT_SENSOR_FILES} using (well)"""

@@ -28,6 +28,8 @@ _STARTING = Lock()
 class LiveTable:
     """``handle`` gets each batch's new or changed rows and writes ``tables``, from which ``read`` serves.
 
+    In the ``mode`` append, it gets each row once, when a watermark has made it final.
+
     Spark's checkpoint replays an interrupted batch under its old number, and a `BatchTable` then
     overwrites that batch. So a stopped query resumes without losing or doubling rows.
     """
@@ -37,6 +39,7 @@ class LiveTable:
     handle: Callable[[DataFrame, int], None]
     tables: Sequence[BatchTable]
     read: Callable[[], DataFrame]
+    mode: str = "update"
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
@@ -52,7 +55,7 @@ class LiveTable:
             table.compact()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        updates = self.changes.writeStream.outputMode("update").foreachBatch(releases_work_tables(self.handle))
+        updates = self.changes.writeStream.outputMode(self.mode).foreachBatch(releases_work_tables(self.handle))
         with _STARTING, defaults(self.changes.sparkSession, STATE_SETTINGS):
             return updates.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 

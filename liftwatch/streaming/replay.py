@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from liftwatch.functions.times import epoch_micros
 from liftwatch.schema import ddl
 from liftwatch.sources.storage import (
     deliver,
@@ -84,6 +85,32 @@ def replay_in_order(rows: DataFrame, key: str, job: Job, folder: str, n_loads: i
     return live.read()
 
 
+def replay_by_time(readings: DataFrame, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
+    """Like `replay_in_order`, in order of ``reading_time``. Readings without a time are skipped.
+
+    Each load notes the highest id and time that it covers. So a later run delivers exactly the readings
+    that are left, also those that have arrived since for times that were already delivered.
+    """
+    spark, inbox = readings.sparkSession, f"{folder}/inbox"
+    make_folder(spark, inbox)
+    live = job(_inbox_reader(spark, readings.schema).parquet(inbox), folder)
+    n_delivered, covered = len(finished_folders(spark, inbox)), []
+    for number in range(n_delivered):
+        last_id, end = json.loads(finished_note(spark, f"{inbox}/{number}"))
+        covered = [*(corner for corner in covered if corner[0] > last_id or corner[1] > end), (last_id, end)]
+    if n_delivered:
+        live.catch_up()
+
+    left = readings.withColumn("micros", epoch_micros(F.col("reading_time")))
+    for last_id, end in covered:
+        left = left.where((F.col("reading_id") > last_id) | (F.col("micros") > end))
+    last_id = readings.agg(F.max("reading_id")).first()[0]
+    for number, (end, load) in enumerate(split_into_loads(left, "micros", n_loads).items(), start=n_delivered):
+        deliver(load.drop("micros"), f"{inbox}/{number}", folder, json.dumps([last_id, end]))
+        live.catch_up()
+    return live.read()
+
+
 def _deliver_new_files(spark: SparkSession, data_dir: str, table: str, folder: str) -> int:
     """Returns the number of loads so far. Files go by their path within the table; only their listing is fetched."""
     path, inbox = table_path(data_dir, table), f"{folder}/inbox"

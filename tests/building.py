@@ -59,6 +59,19 @@ def write_tables(folder: Path, like: str | None = None, **tables: Iterable[Mappi
     return str(folder)
 
 
+def lay_out(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts into a folder, each under its name."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def files_in(folder: Path, pattern: str) -> dict[Path, int]:
+    """The matching files, each with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.glob(pattern)}
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, sorted."""
     chosen = rows.select(*columns or rows.columns)

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+import io
+import json
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo, In, IsNotNull
 
 from liftwatch.plans import analysis, ingest, model_runs, stages
 from liftwatch.schema import SENSOR_HEADERS
-from liftwatch.sources.disk_files import DiskFiles
+from liftwatch.settings import RANGE_BYTES
+from liftwatch.sources import byte_ranges, disk_files
+from liftwatch.sources.disk_files import DiskFiles, find_files
 from liftwatch.sources.files import load_table
+from liftwatch.sources.folder_source import NamedFiles
 from liftwatch.sources.job_input import load_input
 from liftwatch.sources.sensor_files import parse_readings
-from tests.building import at, rows_of, table
+from tests.building import at, lay_out, rows_of, table
 from tests.plain_fleet import complete, export_text, plain_fleet
 
 AMPS, RATE = SENSOR_HEADERS["amps"], SENSOR_HEADERS["virtual_rate"]
 
 
-def lay_out(folder, files: dict[str, str]) -> str:
-    folder.mkdir()
-    for name, text in files.items():
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @pytest.fixture
 def exports(tmp_path) -> str:
     files = {
@@ -33,7 +36,7 @@ def exports(tmp_path) -> str:
         "C.2.csv": f"{RATE},Location,Reading Time\n7,Elsewhere,2025-03-30 01:00:00",
         "EMPTY.csv": "",
         "UNTIMED.csv": f"Time,{AMPS}\n1,2",
-        "_HIDDEN.csv": "Reading Time\n3/30/2025 2:30",
+        **dict.fromkeys(["_B.csv", ".C.csv", "B:1.csv"], "Reading Time\n3/30/2025 2:30"),
         **dict.fromkeys(["D.txt", "D.csv.bak", "D.CSV"], "Reading Time\n3/30/2025 2:30"),
     }
     return lay_out(tmp_path / "exports", files)
@@ -42,12 +45,15 @@ def exports(tmp_path) -> str:
 def test_every_file_has_its_own_header(spark, exports, tmp_path):
     scanned = ingest.export_scan(spark, exports, output_dir=f"{tmp_path}/out")
     assert rows_of(scanned, "well", "line_no", "site_name", "reading_time", "amps", "virtual_rate") == [
+        (".C", 2, None, at("02:30"), None, None),
         ("A+B #1 (50%) [x]{y}", 2, None, at("02:30"), 10, None),
         ("A+B #1 (50%) [x]{y}", 4, None, None, None, None),
+        ("B:1", 2, None, at("02:30"), None, None),
         ("C.2", 2, "Elsewhere", at("01:00"), None, 7),
+        ("_B", 2, None, at("02:30"), None, None),
     ]
     rejected = load_table(spark, f"{tmp_path}/out/rejected_files.parquet")
-    assert rows_of(rejected) == [("EMPTY", "no_header"), ("UNTIMED", "no_time_column"), ("_HIDDEN", "no_file")]
+    assert rows_of(rejected) == [("EMPTY", "no_header"), ("UNTIMED", "no_time_column")]
 
 
 def test_named_wells_patterns_and_single_files(spark, exports):
@@ -59,14 +65,61 @@ def test_named_wells_patterns_and_single_files(spark, exports):
         ingest.export_scan(spark, f"{exports}-mistyped")
 
 
+def test_a_filter_on_the_well_reaches_the_source(spark, exports, monkeypatch):
+    plans, store = [], disk_files.materialise
+    monkeypatch.setattr(disk_files, "materialise", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or store(rows))
+    assert rows_of(find_files(spark, exports, ["_B", "B:1"]), "well") == [("B:1",), ("_B",)]
+    assert re.search(r"PushedFilters: \[.*In\(well", plans[0])
+
+    # The folder is missing, so a listing would fail.
+    reader = NamedFiles({"folders": json.dumps([f"file:{exports}/missing"]), "pattern": "*", "suffix": ".csv"})
+    filters = [In(("well",), ("A", "../C.2", None)), IsNotNull(("well",)), EqualTo(("size",), 1)]
+    assert list(reader.pushFilters(filters)) == filters[1:]
+    assert (reader.wells, list(reader.read(*reader.partitions()))) == ({"A", "../C.2"}, [])
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(strategies.text("aé\r\n", max_size=24), strategies.integers(1, 9))
+def test_ranges_of_any_size_give_each_line_once_with_its_number(text, range_bytes):
+    content, found, n_earlier = text.encode(), [], 0
+
+    def read(how, start: int) -> list[tuple]:
+        (file := io.BytesIO(content)).seek(start)
+        return list(how(file, {"start": start, "end": min(start + range_bytes, len(content)), "size": len(content)}))
+
+    for start in range(0, max(len(content), 1), range_bytes):
+        [(n_line_feeds, first_line)] = read(byte_ranges.survey, start)
+        found += [] if start else [(1, first_line)]
+        for n_before, piece in read(byte_ranges.pieces, start):
+            found += enumerate(piece.split("\n"), start=2 + n_earlier + n_before)
+        n_earlier += n_line_feeds
+    assert found == list(enumerate(re.split(r"\r?\n", text), start=1))[: -1 if text.endswith("\n") else None]
+
+
+def test_a_large_file_spans_tasks_and_is_read_where_it_lies(spark, configure, tmp_path):
+    configure(RANGE_BYTES, 300_000)
+    folder = lay_out(tmp_path / "exports", {"LONG.csv": "\n".join(map(str, range(1, 200_001)))})
+    exports = DiskFiles.read(find_files(spark, folder))
+    lines = exports.lines_of(exports.files).withColumn("task", F.spark_partition_id())
+    assert rows_of(lines.agg(F.count_if(F.col("line") == F.col("line_no").cast("string")), F.count("*"))) == [(199_999,) * 2]
+    assert lines.select("task").distinct().count() > 1
+    lay_out(tmp_path / "exports", {"LONG.csv": "shorter"})
+    with pytest.raises(PythonException, match="has changed"):
+        lines.count()
+
+
+def test_wells_whose_names_hash_alike_get_different_reading_ids(spark, tmp_path):
+    folder = lay_out(tmp_path / "exports", dict.fromkeys(["HXT-882.csv", "UYH-69.csv"], "Reading Time\nx\ny"))
+    assert len(set(rows_of(load_input(spark, "", folder).readings, "reading_id"))) == 4
+
+
 def test_files_read_like_uploads_however_they_are_split(spark, odd_fleet, tmp_path):
     texts = [*filter(None, pq.read_table(f"{odd_fleet}/uploads.parquet")["sensor_csv"].to_pylist())]
     texts += [f"{mark}Reading Time,UWI\n,a\rb\r\r\n,c\r{ending}" for mark in ("", "\ufeff") for ending in ("", "\n")]
     folder = lay_out(tmp_path / "exports", {f"{number}.csv": text for number, text in enumerate(texts)})
     uploads = table(spark, "uploads", [{"well": str(number), "sensor_csv": text} for number, text in enumerate(texts)])
     splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 9000)
-    splitting.conf.set("spark.sql.files.openCostInBytes", 1)
+    splitting.conf.set(RANGE_BYTES.key, 900)
 
     scanned = ingest.export_scan(splitting, folder)
     assert rows_of(scanned) == rows_of(parse_readings(uploads), *scanned.columns)
@@ -100,12 +153,12 @@ def test_flow_tests_beside_the_daily_estimates(spark, tmp_path, monkeypatch):
         "flow_test_path": lay_out(tmp_path / "tests", {"Site.csv": tests, "Unused.csv": tests}),
     }
     opened, read = [], DiskFiles.read
-    monkeypatch.setattr(DiskFiles, "read", lambda spark, files: opened.append(sorted(files)) or read(spark, files))
+    monkeypatch.setattr(DiskFiles, "read", lambda files: opened.append(rows_of(files, "well")) or read(files))
     compared = stages.export_rate_check(spark, plain_fleet(tmp_path), output_dir=f"{tmp_path}/out", **paths)
     day = date(2025, 3, 30)
     assert rows_of(compared) == [("ONE", 2, "Site.csv", day, 900, 2, 1000), ("TWO", 2, "Site.csv", day, 900, 1, 0)]
-    assert opened[1] == ["Site"]
+    assert opened[1] == [("Site",)]
     unmatched = load_table(spark, f"{tmp_path}/out/unmatched.csv")
-    assert rows_of(unmatched) == [("GAPS", "no_complete_readings"), ("LOST", "no_flow_test_file")]
+    assert rows_of(unmatched, "well", "fault") == [("GAPS", "no_complete_readings"), ("LOST", "no_flow_test_file")]
     stored = (load_table(spark, f"{tmp_path}/out/{stage}/readings.parquet") for stage in ("pressure", "rate"))
     assert [readings.count() for readings in stored] == [6, 4]

@@ -10,6 +10,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from liftwatch.plans import charts, exports, ingest
 from liftwatch.schema import SENSOR_HEADERS
@@ -129,6 +130,20 @@ def test_every_well_gets_its_own_folder_and_a_rerun_replaces_only_its_own(spark,
     assert stored == {wells[0]: "new", **dict.fromkeys(wells[2:], "old")}
 
 
+def test_a_rerun_with_fewer_parts_leaves_no_older_rows_and_a_failed_one_changes_nothing(spark, tmp_path):
+    def write(n_rows: int, value: str = "id") -> None:
+        write_per_well(spark.range(n_rows).selectExpr("'W' AS well", "id"), path, ["id"], columns=[F.expr(f"{value} AS id")])
+
+    path = f"{tmp_path}/table.parquet"
+    write(100)
+    assert len(list(tmp_path.glob("table.parquet/*=W/*"))) > 1
+    write(1)
+    with pytest.raises(Exception, match="lost"):
+        write(100, "if(id < 99, id, raise_error('lost'))")
+    assert rows_of(read_per_well(spark, path, "id bigint")) == [(0,)]
+    assert [folder.name for folder in tmp_path.glob("table.parquet/*")] == ["well_folder=W"]
+
+
 def test_sorted_readings_lie_in_order_across_a_wells_files(spark, odd_fleet, tmp_path):
     exports.sorted_readings_export(spark, odd_fleet, output_dir=str(tmp_path))
     files = sorted(tmp_path.glob("readings.parquet/*=BIG-1/*.parquet"))

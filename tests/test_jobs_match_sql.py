@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,7 +13,14 @@ from liftwatch.settings import SEGMENT_ROWS
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = all_jobs()
-SQL = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
+
+
+def sql_of(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+SQL = {name: sql_of(name) for name in JOBS}
 
 
 @pytest.fixture(scope="module")
@@ -54,4 +62,9 @@ def test_only_jobs_with_an_open_result_or_files_as_input_lack_sql():
         "trained_model_analysis",
         "export_scan",
         "export_rate_check",
+        "mixed_time_scan",
+        "column_trend_scan",
+        "refresh_exports",
+        "refresh_reading_sums",
+        "stored_fleet_report",
     }

@@ -14,7 +14,7 @@ from liftwatch.plans import analysis, charts, conditions, estimates, model_runs,
 from liftwatch.schema import TREND_CHANNELS
 from liftwatch.settings import PICKLE_BYTES
 from liftwatch.sources.files import load_table
-from tests.building import at, rows_of
+from tests.building import at, files_in, rows_of
 from tests.plain_fleet import complete, export_text, logged, plain_fleet
 
 DAY, NEXT_DAY = date(2025, 3, 30), date(2025, 3, 31)
@@ -91,7 +91,7 @@ def test_the_pressure_stage_and_what_it_stores(spark, tmp_path, written):
     assert [row[3:] for row in completed] == [(1000, True), (2000, True), (2000, True), (1300, False), (None, False)]
     means = written("block_means.parquet", "well", "group_start", "amps", "discharge_psi")
     assert means == [("BLIND", at("00:00"), 0, 1500), ("GAUGED", at("00:00"), 30, 1300)]
-    assert written("site_names.csv") == [("BLIND", "Site", "1"), ("GAUGED", "Site", "1")]
+    assert written("site_names.csv") == [("BLIND", "Site", "1", "BLIND"), ("GAUGED", "Site", "1", "GAUGED")]
 
 
 def test_the_rate_stage_and_its_comparison(spark, tmp_path, written):
@@ -101,15 +101,15 @@ def test_the_rate_stage_and_its_comparison(spark, tmp_path, written):
     data = plain_fleet(tmp_path, pump_readings=readings, rate_logs=[{"reading_time": "09:00", "observed_rate": 700}])
     kept = stages.virtual_rate_job(spark, data, wells=["W-1"], output_dir=f"{tmp_path}/out")
     assert rows_of(kept, "reading_id", "virtual_rate") == [(1, 1500), (2, 0), (3, 500)]
-    assert written("comparison.parquet") == [(1, "W-1", DAY, 700, 2000 / 3)]
+    assert written("comparison.parquet") == [(1, "W-1", DAY, 700, 2000 / 3, "W-1")]
 
 
 def test_the_chain_redoes_exactly_the_stages_whose_input_has_changed(spark, tmp_path, written):
     def run_chain(**options):
         return rows_of(stages.staged_analysis_chain(spark, data, output_dir=f"{tmp_path}/out", **options))
 
-    def stage_files() -> list[set]:
-        return [set(tmp_path.glob(f"out/{name}/*/part-*")) for name in ("pressure", "rate", "slopes", "rules")]
+    def stage_files() -> list[dict]:
+        return [files_in(tmp_path, f"out/{name}/*/*/part-*") for name in ("pressure", "rate", "slopes", "rules")]
 
     readings = [*half_hour("01:00", 1), *half_hour("01:30", 0), *stopped("03:00"), *half_hour("2025-03-31 01:00", 0)]
     data = plain_fleet(tmp_path, pump_readings=readings)
