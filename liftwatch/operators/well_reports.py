@@ -23,12 +23,13 @@ def whole_reports(blocks: DataFrame) -> DataFrame:
     )
 
     n_events = F.size("events").cast("bigint")
-    leading = F.get(_ranked(F.col("events.dominant_status")), 0).status
-    of_day = F.struct(F.col("event_date").cast("string").alias("event_date"), n_events.alias("n_events"), leading.alias("status"))
-    wells = days.groupBy("well").agg(
+    leading = F.get(_ranked(F.col("events.dominant_status")), 0).status.alias("status")
+    of_day = F.struct(F.col("event_date").cast("string").alias("event_date"), n_events.alias("n_events"), leading)
+    by_well = days.withColumn("of_day", F.when(n_events > 0, of_day)).groupBy("well")
+    wells = by_well.agg(
         F.sum("n_statuses").alias("n_statuses"),
         *(F.flatten(_in_order(F.struct("event_date", name))[name]).alias(name) for name in ("blocks", "events")),
-        _in_order(F.when(n_events > 0, of_day)).alias("daily_events"),
+        _in_order(F.col("of_day")).alias("daily_events"),
     )
 
     def share(entry: Column) -> Column:
