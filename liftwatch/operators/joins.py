@@ -57,9 +57,13 @@ def salted_join(
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Spark refuses to hash maps and variants, so a column that holds one is hashed as text."""
+    """The partition takes part, so that equal rows are spread too; unlike a row's place in it, it survives a retry.
+
+    Spark refuses to hash maps and variants, so a column that holds one is hashed as text.
+    """
     columns = ((F.col(name), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes)
-    return F.xxhash64(*(column.cast("string") if as_text else column for column, as_text in columns))
+    hashed = (column.cast("string") if as_text else column for column, as_text in columns)
+    return F.xxhash64(F.spark_partition_id(), *hashed)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

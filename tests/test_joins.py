@@ -14,3 +14,13 @@ def test_a_large_key_is_salted_whatever_its_rows_carry(spark, configure, payload
     rows = spark.range(9).withColumns({"key": (F.col("id") > 0).cast("long"), "payload": F.expr(payload)})
     table = spark.range(2).selectExpr("id AS key", "10 * id AS value")
     assert rows_of(salted_join(rows, table, ["key"]), "id", "value") == [(0, 0), *((n, 10) for n in range(1, 9))]
+
+
+def test_equal_rows_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    for key, value in {SEGMENT_ROWS.key: 10, "spark.sql.adaptive.enabled": False}.items():
+        session.conf.set(key, value)
+    rows, table = session.range(0, 1600, 1, 16).selectExpr("id div 1600 AS key"), session.range(1).toDF("key")
+    per_task = salted_join(rows, table, ["key"], hint="merge").groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(per_task, "count")]
+    assert sum(sizes) == 1600 and max(sizes) <= 800
