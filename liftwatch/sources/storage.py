@@ -141,10 +141,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def deliver(rows: DataFrame, path: str, staging: str, note: str = "", file_rows: int = 0) -> None:
+def deliver(rows: DataFrame, path: str, staging: str, note: str = "") -> None:
     """Write a finished table that a stream sees whole or not at all: first within ``staging``, then moved."""
     spark, written = rows.sparkSession, f"{staging}/_delivery-{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", file_rows).parquet(written)
+    rows.write.parquet(written)
     mark_finished(spark, written, note)
     (file_system, source), (_, target) = _resolve(spark, written), _resolve(spark, path)
     if not file_system.rename(source, target):

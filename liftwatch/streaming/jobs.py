@@ -16,7 +16,7 @@ from liftwatch.sources.tables import read_readings, read_table
 from liftwatch.sources.upload_store import UploadStore
 from liftwatch.streaming import readings
 from liftwatch.streaming.daily_report import live_daily_report
-from liftwatch.streaming.replay import N_LOADS, replay, replay_by_time, replay_in_order, split_into_loads
+from liftwatch.streaming.replay import N_LOADS, replay, replay_in_order, split_into_loads
 from liftwatch.streaming.sealing import live_sealed_half_hours
 from liftwatch.streaming.slope_store import SlopeStore
 from liftwatch.streaming.statuses import live_report
@@ -58,8 +58,8 @@ def stream_sealed_windows(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_loads: int = N_LOADS
 ) -> DataFrame:
     """Publish each half-hour's means once, ten minutes after it ends by the well's own clock."""
-    history, folder = read_table(spark, data_dir, "pump_readings"), output_folder(spark, output_dir, "live_means")
-    return replay_in_order(history, "reading_id", live_sealed_half_hours, folder, n_loads)
+    folder = output_folder(spark, output_dir, "live_means")
+    return replay_in_order(spark, data_dir, "reading_id", live_sealed_half_hours, folder, n_loads)
 
 
 def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,12 @@ def stream_dominant_status(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def stream_event_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, delay_minutes: int = 10, n_loads: int = N_LOADS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    delay_minutes: int = 10,
+    n_loads: int = N_LOADS,
 ) -> DataFrame:
     """From streaming readings to the three-hour report: publish each finished day once, and then forget it.
 
@@ -76,7 +81,7 @@ def stream_event_report(
     """
     job = partial(live_daily_report, failure=failure_model(spark, data_dir), delay=timedelta(minutes=delay_minutes))
     folder = output_folder(spark, output_dir, "live_daily_report")
-    return replay_by_time(read_table(spark, data_dir, "pump_readings"), job, folder, n_loads)
+    return replay_in_order(spark, data_dir, "reading_time", job, folder, n_loads)
 
 
 def stream_upload_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,135 +1,139 @@
-"""Feeding a stored table to a live job in several loads, to backfill its history."""
+"""Feeding a stored table to a live job in several batches, to backfill its history.
+
+No row is copied for that. The job's inbox gets only short lists of pieces of the table's files. Spark keeps
+track of those lists as of any files in a stream, and each batch reads the row groups that one of them names.
+"""
 
 from __future__ import annotations
 
 import json
 import math
 from collections.abc import Callable, Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from liftwatch.functions.times import epoch_micros
 from liftwatch.schema import ddl
-from liftwatch.sources.storage import (
-    deliver,
-    files_of_table,
-    finished_folders,
-    finished_note,
-    literal_path,
-    make_folder,
-)
-from liftwatch.sources.tables import table_path
+from liftwatch.settings import shuffle_partitions
+from liftwatch.sources.parquet_pieces import PIECES, Bounds, read_pieces
+from liftwatch.sources.storage import address_of, deliver, files_of_table, finished_folders, finished_note, make_folder
+from liftwatch.sources.tables import read_table, table_path
 from liftwatch.streaming.live import LiveTable
 
 N_LOADS = 3
-# A load is written in at least this many files, so that each of its batches occupies several tasks.
-PIECES_PER_LOAD = 4 * N_LOADS
-MAX_LOAD_FILES = 10_000
+# Every batch has at least this many pieces, so that it occupies several tasks, and no piece is much larger than this.
+PIECES_PER_BATCH = 4
+PIECE_BYTES = 256 << 20
+
+_VERSION = ["name", "size", "modified"]
 
 # Sets up a live table for a stream, in a folder.
 Job = Callable[[DataFrame, str], LiveTable]
 
 
-def split_into_loads(rows: DataFrame, key: str, n_loads: int, done: Sequence[int] = ()) -> dict[int, DataFrame]:
-    """The rows that came after the loads ``done``, in consecutive ranges of the rising id ``key``.
-
-    A load is numbered by the end of its range. So a later run takes up exactly the remaining rows,
-    even if the table has grown or is split differently.
-    """
-    if n_loads < 1:
-        raise ValueError("There must be at least one load")
-    remaining = rows.where(F.col(key) > max(done)) if done else rows
-    first, last = remaining.agg(F.min(key), F.max(key)).first()
-    if first is None:
-        return {}
-    ends = sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
-    starts = [first, *(end + 1 for end in ends)]
-    return {end: rows.where(F.col(key).between(start, end)) for start, end in zip(starts, ends)}
+class TableFeed:
+    """An input table as a stream. Files go by their path within the table, and no listing reaches the driver."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, folder: str):
+        self.spark, self.table, self.path = spark, table, table_path(data_dir, table)
+        self._folder, self._inbox = folder, f"{folder}/inbox"
+        make_folder(spark, self._inbox)
+        self.n_loads = len(finished_folders(spark, self._inbox))
+
+    def stream(self) -> DataFrame:
+        """The rows of all that is delivered, under the table's declared schema."""
+        lists = self.spark.readStream.schema(PIECES).options(recursiveFileLookup=True, maxFilesPerTrigger=1)
+        pieces = lists.parquet(self._inbox).repartition(shuffle_partitions(self.spark))
+        return read_pieces(pieces, address_of(self.spark, self.path), ddl(self.table))
+
+    def files(self) -> DataFrame:
+        """The ``name``, ``size`` and ``modified`` time of each file that the table has now."""
+        name = F.substring_index("path", f"/{self.table}.parquet", -1)
+        listing = files_of_table(self.spark, self.path).select(name, "length", F.unix_millis("modificationTime"))
+        return listing.toDF(*_VERSION).where(F.col("size") > 0)
+
+    def delivered_files(self) -> DataFrame:
+        """Like `files`, as they were when they were delivered."""
+        pieces = self.spark.read.schema(PIECES).option("recursiveFileLookup", True).parquet(self._inbox)
+        return pieces.where(F.col("piece") == 0).select(*_VERSION)
+
+    def last_note(self) -> str | None:
+        return finished_note(self.spark, f"{self._inbox}/{self.n_loads - 1}")
+
+    def deliver(self, files: DataFrame, n_batches: int, bounds: Bounds | None = None, note: str = "") -> None:
+        """Let the stream take these files, or their rows within ``bounds``, in so many batches."""
+        if not (n_bytes := files.agg(F.sum("size")).first()[0]):
+            return
+        piece_bytes = min(PIECE_BYTES, math.ceil(n_bytes / (n_batches * PIECES_PER_BATCH)))
+        pieces = (
+            files.withColumn("n_pieces", F.ceil(F.col("size") / piece_bytes))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+            .withColumn("bounds", F.lit(json.dumps(bounds or {})))
+        )
+        lists = pieces.repartitionByRange(n_batches, "name", "piece")
+        deliver(lists, f"{self._inbox}/{self.n_loads}", self._folder, note)
+        self.n_loads += 1
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: Job, folder: str) -> DataFrame:
     """Stream an input table, in any order, through a job and return the job's table.
 
-    Every run delivers the table's new files to the job's inbox, in enough pieces for several batches,
-    and records their names with them. So the table may gain files between runs. If it has changed or lost
-    one that was delivered, its rows can't be taken back, and the job fails.
+    Every run streams the files that the table has gained. If one that was streamed is gone, or has another
+    length or modification time, its rows can't be taken back, and the job fails.
     """
-    inbox = f"{folder}/inbox"
-    make_folder(spark, inbox)
-    n_loads = _deliver_new_files(spark, data_dir, table, folder)
-    n_files = len(files_of_table(spark, f"{inbox}/{n_loads - 1}").inputFiles()) if n_loads else 1
-    batches = _inbox_reader(spark, ddl(table)).option("maxFilesPerTrigger", math.ceil(n_files / N_LOADS))
-    live = job(batches.parquet(inbox), folder)
+    feed = TableFeed(spark, data_dir, table, folder)
+    new = feed.files()
+    if feed.n_loads:
+        known = feed.delivered_files()
+        if lost := known.join(new, _VERSION, "left_anti").first():
+            raise ValueError(f"{feed.path}{lost.name} has changed or gone since it was streamed; use a new output")
+        new = new.join(known, "name", "left_anti")
+    feed.deliver(new, N_LOADS)
+    live = job(feed.stream(), folder)
     live.catch_up()
     return live.read()
 
 
-def replay_in_order(rows: DataFrame, key: str, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
-    """Deliver the rows to the job's inbox in order of ``key``, let it catch up after each load, and return its table.
+def replay_in_order(
+    spark: SparkSession, data_dir: str, order: str, job: Job, folder: str, n_loads: int = N_LOADS
+) -> DataFrame:
+    """Stream the readings through a job in rising ranges of ``reading_id`` or ``reading_time``, and return its table.
 
-    Run again with the same folder, the replay goes on with the rows that it hasn't delivered yet.
+    By time, readings without one are skipped. Each load notes its own bounds and those of the loads that
+    are to follow. So a later run first makes up for what a stopped one has left, and then goes on with the
+    readings that have arrived since, also if their times lie in ranges that are done.
     """
-    spark, inbox = rows.sparkSession, f"{folder}/inbox"
-    make_folder(spark, inbox)
-    live = job(_inbox_reader(spark, rows.schema).parquet(inbox), folder)
-    delivered = [int(name) for name in finished_folders(spark, inbox)]
-    if delivered:
+    feed, readings = TableFeed(spark, data_dir, "pump_readings", folder), read_table(spark, data_dir, "pump_readings")
+    live = job(feed.stream(), folder)
+    if planned := json.loads(feed.last_note() or "[]"):
         live.catch_up()
-    for number, load in split_into_loads(rows, key, n_loads, delivered).items():
-        deliver(load, f"{inbox}/{number}", staging=folder)
+        readings = readings.where(F.col("reading_id") > max(planned[-1]["reading_id"]))
+
+    key = epoch_micros(F.col(order)) if order == "reading_time" else F.col(order)
+    *ids, first, last = readings.agg(F.min("reading_id"), F.max("reading_id"), F.min(key), F.max(key)).first()
+    loads = [*planned[1:], *({"reading_id": ids, order: own} for own in _ranges(first, last, n_loads))]
+    for at, bounds in enumerate(loads):
+        feed.deliver(feed.files(), 1, bounds, note=json.dumps(loads[at:]))
         live.catch_up()
     return live.read()
 
 
-def replay_by_time(readings: DataFrame, job: Job, folder: str, n_loads: int = N_LOADS) -> DataFrame:
-    """Like `replay_in_order`, in order of ``reading_time``. Readings without a time are skipped.
+def split_into_loads(rows: DataFrame, key: str, n_loads: int, done: Sequence[int] = ()) -> dict[int, DataFrame]:
+    """The rows that came after the loads ``done``, in consecutive ranges of the rising id ``key``.
 
-    Each load notes the highest id and time that it covers. So a later run delivers exactly the readings
-    that are left, also those that have arrived since for times that were already delivered.
+    A load is numbered by the end of its range. So a later run takes up exactly the remaining rows,
+    even if the table has grown or is split differently.
     """
-    spark, inbox = readings.sparkSession, f"{folder}/inbox"
-    make_folder(spark, inbox)
-    live = job(_inbox_reader(spark, readings.schema).parquet(inbox), folder)
-    n_delivered, covered = len(finished_folders(spark, inbox)), []
-    for number in range(n_delivered):
-        last_id, end = json.loads(finished_note(spark, f"{inbox}/{number}"))
-        covered = [*(corner for corner in covered if corner[0] > last_id or corner[1] > end), (last_id, end)]
-    if n_delivered:
-        live.catch_up()
-
-    left = readings.withColumn("micros", epoch_micros(F.col("reading_time")))
-    for last_id, end in covered:
-        left = left.where((F.col("reading_id") > last_id) | (F.col("micros") > end))
-    last_id = readings.agg(F.max("reading_id")).first()[0]
-    for number, (end, load) in enumerate(split_into_loads(left, "micros", n_loads).items(), start=n_delivered):
-        deliver(load.drop("micros"), f"{inbox}/{number}", folder, json.dumps([last_id, end]))
-        live.catch_up()
-    return live.read()
+    remaining = rows.where(F.col(key) > max(done)) if done else rows
+    ranges = _ranges(*remaining.agg(F.min(key), F.max(key)).first(), n_loads)
+    return {end: rows.where(F.col(key).between(start, end)) for start, end in ranges}
 
 
-def _deliver_new_files(spark: SparkSession, data_dir: str, table: str, folder: str) -> int:
-    """Returns the number of loads so far. Files go by their path within the table; only their listing is fetched."""
-    path, inbox = table_path(data_dir, table), f"{folder}/inbox"
-    listing = files_of_table(spark, path).withColumn("name", F.substring_index("path", f"/{table}.parquet", -1))
-    files = {file.name: file for file in listing.select("name", "path", "length").collect()}
-    reader = spark.read.schema(ddl(table)).options(**({"basePath": path} if any(files) else {}))
-
-    n_loads = len(finished_folders(spark, inbox))
-    for load in range(n_loads):
-        for name, length in json.loads(finished_note(spark, f"{inbox}/{load}")).items():
-            if name not in files or files.pop(name).length != length:
-                raise ValueError(f"{path}{name} has changed or gone since it was streamed; use a new output folder")
-    for new in batched(sorted(files.values()), MAX_LOAD_FILES):
-        rows = reader.parquet(*(literal_path(file.path) for file in new))
-        note = json.dumps({file.name: file.length for file in new})
-        deliver(rows, f"{inbox}/{n_loads}", folder, note, file_rows=math.ceil(rows.count() / PIECES_PER_LOAD))
-        n_loads += 1
-    return n_loads
-
-
-def _inbox_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True)
+def _ranges(first: int | None, last: int | None, n_loads: int) -> list[tuple[int, int]]:
+    if n_loads < 1:
+        raise ValueError("There must be at least one load")
+    if first is None:
+        return []
+    ends = sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
+    return list(zip([first, *(end + 1 for end in ends)], ends))
