@@ -49,7 +49,8 @@ def numeric_trends(summary: DataFrame, types: DataFrame) -> DataFrame:
 
 def mean_grid(trends: DataFrame, types: DataFrame) -> DataFrame:
     """Each numeric column's mean in every half-hour from its well's first to its last, empty ones included."""
-    places = lookup(grid(trends, HALF_HOUR, time="window_start", bucket="window_start"), _numeric(types), ["well"], "inner")
+    starts = grid(trends, HALF_HOUR, time="window_start", bucket="window_start")
+    places = lookup(starts, _numeric(types), ["well"], "inner")
     key = [*COLUMN_KEY, "window_start"]
     return places.join(trends.select(*key, "mean_value"), key, "left")
 

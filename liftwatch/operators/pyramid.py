@@ -36,7 +36,7 @@ class Pyramid:
 
     @classmethod
     def build(cls, points: DataFrame, path: str) -> Pyramid:
-        """Store the rows of ``well``, ``series``, ``time`` and ``value`` at all levels. Those with a null are skipped."""
+        """Store rows of ``well``, ``series``, ``time`` and ``value`` at all levels, unless they hold a null."""
         pyramid, value = cls(points.sparkSession, path), F.col("value")
         alone = {"level": F.lit(0), "n_points": F.lit(1), "min_value": value, "max_value": value}
         pyramid._write(points.dropna().withColumns({**alone, "bucket": _minute(F.col("time"))}), "overwrite")
@@ -64,7 +64,8 @@ class Pyramid:
 
         levels = self._levels(*(row.level for row in wanted.select("level").distinct().collect()))
         paged = levels.withColumn("page", F.shiftright("bucket", _PAGE_BITS))
-        in_pages = salted_join(wanted, lookup(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, "left_semi"), _PAGE_KEY)
+        touched = lookup(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, "left_semi")
+        in_pages = salted_join(wanted, touched, _PAGE_KEY)
         width = F.expr("shiftleft(1L, level)")
         start = clock_time("1970-01-01") + (F.col("bucket") * width).cast("interval minute")
         return in_pages.where(F.col("bucket").between(F.col("first"), F.col("last"))).select(
@@ -97,7 +98,8 @@ class Pyramid:
         return placed.withColumns({name: _at_level(F.col(name), F.col("level")) for name in ("first", "last")})
 
     def _levels(self, *levels: int) -> DataFrame:
-        return self.spark.read.schema(_LEVELS).parquet(f"{self.path}/levels.parquet").where(F.col("level").isin(*levels))
+        stored = self.spark.read.schema(_LEVELS).parquet(f"{self.path}/levels.parquet")
+        return stored.where(F.col("level").isin(*levels))
 
     def _write(self, parts: DataFrame, mode: str) -> None:
         order = ("level", "well", "bucket")

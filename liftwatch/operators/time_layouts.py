@@ -47,7 +47,7 @@ MONTH_FIRST, DAY_FIRST = 3, 4
 
 
 def vote(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Per file, the ``layout`` in which most of its ``time_text`` are real moments: the first if tied, null without any.
+    """Per file, the ``layout`` in which most of its ``time_text`` are real moments: the first if tied, null if none.
 
     Also its ``pattern``, the file's ``n_times``, those of them that are ``n_unreadable`` in it, and
     ``day_first_doubt``: month first has won, but day first fits as many texts and gives another moment.
@@ -73,7 +73,7 @@ def vote(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def read_times(lines: DataFrame, layouts: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Add the file's ``layout`` and ``day_first_doubt``, and the ``reading_time`` in that layout if the text fits it."""
+    """Add the file's ``layout`` and ``day_first_doubt``, and the ``reading_time`` if the text fits that layout."""
     matched = lookup(lines, layouts.select(*file_key, "layout", "day_first_doubt"), file_key, "inner")
     in_each = (F.when(F.col("layout") == n, reader(F.col("time_text"))) for n, reader in enumerate(LAYOUTS.values()))
     return matched.select(*lines.columns, "layout", F.coalesce(*in_each).alias("reading_time"), "day_first_doubt")

@@ -33,7 +33,8 @@ ZOOM_CHART_ENVELOPE = f"""
         select well, 'virtual_rate' as series, epoch_us(reading_time) / 6e7 as minutes, virtual_rate as y
         from {TIMED} where virtual_rate is not null
         union all
-        select well, series, epoch_us(window_start) / 6e7, y from {half_hours()} unpivot (y for series in ({SLOPE_LIST}))),
+        select well, series, epoch_us(window_start) / 6e7, y
+        from {half_hours()} unpivot (y for series in ({SLOPE_LIST}))),
     ranges as (
         select request_id, well, if({_UNBOUNDED}, earliest, epoch_us(zoom_start) / 6e7) as low,
             if({_UNBOUNDED}, latest, epoch_us(zoom_end) / 6e7) as high
@@ -44,7 +45,8 @@ ZOOM_CHART_ENVELOPE = f"""
         select request_id, well, low, high, min(width) as width
         from ranges, (select 1::bigint << range as width from range(40))
         where floor(high / width) - floor(low / width) + 1 <= 200 group by all)
-    select request_id, series, timestamp '1970-01-01' + to_minutes(floor(minutes / width)::bigint * width) as bucket_start,
+    select request_id, series,
+        timestamp '1970-01-01' + to_minutes(floor(minutes / width)::bigint * width) as bucket_start,
         well, width as width_minutes, count(*) as n_points, min(y) as min_value, max(y) as max_value
     from views join points using (well)
     where floor(minutes / width) between floor(low / width) and floor(high / width) group by all"""

@@ -88,13 +88,14 @@ def event_flow_tests(
     tests = rate_files.parse_flow_tests(rate_files.pick_from_archive(archive_path, wells))
 
     def nearest(side: str) -> list[Column]:
-        return [F.col(f"{side}.reading_time").alias(f"tested_{side}"), F.col(f"{side}.observed_rate").alias(f"rate_{side}")]
+        return [F.col(side).reading_time.alias(f"tested_{side}"), F.col(side).observed_rate.alias(f"rate_{side}")]
 
     test, is_before = F.struct("reading_time", "line_no", "observed_rate"), F.col("reading_time") < clock_time(day)
     around = tests.groupBy("file_name").agg(
         F.max(F.when(is_before, test)).alias("before"), F.min(F.when(~is_before, test)).alias("since")
     )
-    return salted_join(wells, around, ["file_name"], "left").select(*wells.columns, *nearest("before"), *nearest("since"))
+    matched = salted_join(wells, around, ["file_name"], "left")
+    return matched.select(*wells.columns, *nearest("before"), *nearest("since"))
 
 
 def _file_names(readings: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ OBSERVED_RATE_LOOKUP = f"""
 
 EVENT_FLOW_TESTS = f"""
     with tests as materialized {FILED_FLOW_TESTS}
-    select well, n_events, status, file_name, earlier.reading_time as tested_before, earlier.observed_rate as rate_before,
+    select well, n_events, status, file_name,
+        earlier.reading_time as tested_before, earlier.observed_rate as rate_before,
         later.reading_time as tested_since, later.observed_rate as rate_since
     from {daily_events(report_blocks())} left join ({OBSERVED_RATE_LOOKUP}) using (well)
         left join (

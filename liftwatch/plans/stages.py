@@ -83,7 +83,8 @@ def virtual_rate_job(
     given = load_input(spark, data_dir, input_path, wells)
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate"), given.wells)
     kept = rate_stage(given.readings, data_dir, outputs)
-    outputs.write("comparison.parquet", production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir)), "log_id")
+    compared = production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir))
+    outputs.write("comparison.parquet", compared, "log_id")
     return kept.select(*READING, "virtual_rate")
 
 
@@ -147,12 +148,12 @@ def staged_analysis_chain(
     def version(*tables: str) -> int | None:
         return fingerprint(files_of_table(spark, *(table_path(data_dir, table) for table in tables)))
 
-    summary_schema = _summarise(no_rows(spark, _COMPLETED)).schema
+    summary = _summarise(no_rows(spark, _COMPLETED)).schema
     stages = {
         "pressure": first_stage,
         "rate": lambda: rate_stage(outputs("pressure").read(READINGS, _COMPLETED), data_dir, outputs("rate")),
         "slopes": lambda: slope_stage(outputs("rate").read(READINGS, _COMPLETED), outputs("slopes")),
-        "rules": lambda: rules_stage(outputs("slopes").read(HALF_HOURS, summary_schema), data_dir, outputs("rules"), day),
+        "rules": lambda: rules_stage(outputs("slopes").read(HALF_HOURS, summary), data_dir, outputs("rules"), day),
     }
     readings = fingerprint(input_files(spark, data_dir, input_path, wells))
     inputs = {
@@ -234,12 +235,14 @@ def export_rate_check(
     offered, exports = find_files(spark, flow_test_path), DiskFiles.read(find_files(spark, sensor_path, wells))
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate_check"), exports.files)
     readings = materialise(as_readings(parse_exports(exports), exports.files))
-    kept = rate_stage(_store_completed(readings, data_dir, outputs.within("pressure")), data_dir, outputs.within("rate"))
+    completed = _store_completed(readings, data_dir, outputs.within("pressure"))
+    kept = rate_stage(completed, data_dir, outputs.within("rate"))
 
     on_disk = offered.select(F.col("well").alias("site_name"), F.lit(True).alias("found"))
     sites = materialise(salted_join(first_site_names(kept), on_disk, ["site_name"], "left"))
     fault = F.when(F.isnull("site_name"), "no_complete_readings").otherwise("no_flow_test_file").alias("fault")
-    outputs.write("unmatched.csv", exports.files.join(sites, "well", "left").where(F.isnull("found")).select("well", fault))
+    unmatched = exports.files.join(sites, "well", "left").where(F.isnull("found"))
+    outputs.write("unmatched.csv", unmatched.select("well", fault))
 
     named = offered.join(sites.select(F.col("site_name").alias("well")).distinct(), "well", "left_semi")
     tests = rate_files.parse_flow_tests_on_disk(DiskFiles.read(named))
@@ -315,7 +318,8 @@ def rules_stage(summary: DataFrame, data_dir: str, outputs: WellOutputs, day: da
 
 
 def _store_completed(readings: DataFrame, model_dir: str, outputs: WellOutputs) -> DataFrame:
-    completed = backfill_pressure(readings, pressure_model(outputs.spark, model_dir), partial(arrange, order=TIME_ORDER))
+    model = pressure_model(outputs.spark, model_dir)
+    completed = backfill_pressure(readings, model, partial(arrange, order=TIME_ORDER))
     return outputs.store(READINGS, completed, *TIME_ORDER)
 
 

@@ -24,8 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Lines are handed to Spark in pieces of about this size.
 _PIECE_BYTES = 1 << 18
 
+Reader = Callable[[io.BufferedReader, Mapping], Iterable[tuple]]
 
-def map_ranges(ranges: DataFrame, read: Callable[[io.BufferedReader, Mapping], Iterable[tuple]], fields: str) -> DataFrame:
+
+def map_ranges(ranges: DataFrame, read: Reader, fields: str) -> DataFrame:
     """Each range's columns, beside each row of ``fields`` that ``read`` makes of the file as it stands at its start."""
     added = StructType.fromDDL(fields)
     schema = StructType([*ranges.schema, *added])

@@ -52,7 +52,7 @@ def read_cells(files: DataFrame, lines_of: Lines, columns: Mapping[str, str | in
 
 
 def split_lines(files: DataFrame, lines_of: Lines) -> DataFrame:
-    """Each ``line`` after the header with all its ``cells``, the header's ``width``, and its ``fault`` if it has one."""
+    """Each ``line`` after the header with all its ``cells``, the header's ``width``, and its ``fault`` if any."""
     shapes = files.withColumn("width", F.size("header")).drop("header")
     fault = (
         F.when(F.col("line") == "", "empty")

@@ -32,7 +32,7 @@ _DIGEST_RANGE_BYTES = 8 << 20
 
 
 def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, required: bool = True) -> DataFrame:
-    """The ``well``, ``path``, ``size`` and ``modified`` time of the files ``<well>.csv`` in a folder or under a pattern.
+    """The ``well``, ``path``, ``size`` and ``modified`` time of each ``<well>.csv`` in a folder or under a pattern.
 
     If wells are named, only their files are looked up, and each must have one if ``required``. A single
     file belongs to the one well that is named for it, whatever the file is called.
@@ -49,7 +49,7 @@ def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, req
         if files is None or not (is_there or wells or files.first()):
             raise FileNotFoundError(f"There is nothing at {path}")
 
-    wrong = set(wells) - {row.well for row in files.select("well").distinct().collect()} if required and wells else set()
+    wrong = set(wells) - {row.well for row in files.select("well").collect()} if required and wells else set()
     if len(folders) > 1:
         wrong |= {row.well for row in files.groupBy("well").count().where("count > 1").take(10)}
     if wrong:
@@ -105,6 +105,7 @@ def _listed(spark: SparkSession, folders: list[str], pattern: str, suffix: str,
 def _ranges(listing: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
     """The ranges of the files, an empty one included, and the number of tasks that should read them."""
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))).alias("start")
-    ranges = listing.select("well", "path", "size", start).withColumn("end", F.least(F.col("start") + range_bytes, "size"))
+    end = F.least(F.col("start") + range_bytes, "size")
+    ranges = listing.select("well", "path", "size", start).withColumn("end", end)
     n_ranges, n_cores = ranges.count(), listing.sparkSession.sparkContext.defaultParallelism
     return ranges, max(1, min(n_ranges, n_cores), n_ranges // RANGES_PER_TASK)

@@ -53,5 +53,5 @@ class ExportLedger:
         entries = self.table.read(narrow=lambda rows: rows.where(F.col("well").isin(*wells)) if wells else rows)
         known = entries.where(~F.col("is_settled") | F.col("digest").isNotNull())
         both = listing.join(known.select("well", F.struct(*_VERSION, "is_settled").alias("known")), "well", "full")
-        looks_same = F.col("size").eqNullSafe(F.col("known.size")) & F.col("modified").eqNullSafe(F.col("known.modified"))
+        looks_same = F.equal_null("size", "known.size") & F.equal_null("modified", "known.modified")
         return both if compare_all else both.where(~looks_same | ~F.col("known.is_settled"))

@@ -28,7 +28,8 @@ def parse_flow_tests_on_disk(files: DiskFiles) -> DataFrame:
 
 def write_archive(files: DataFrame, path: str) -> None:
     """Keep each file ``<site>.csv`` unchanged in a partition of its own. Older files of other sites stay."""
-    write_per_well(files.where(F.col("file_name").endswith(SUFFIX)).select("*", _well()), path, [], columns=files.columns)
+    of_sites = files.where(F.col("file_name").endswith(SUFFIX)).select("*", _well())
+    write_per_well(of_sites, path, [], columns=files.columns)
 
 
 def pick_from_archive(path: str, names: DataFrame) -> DataFrame:

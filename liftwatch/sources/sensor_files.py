@@ -58,7 +58,8 @@ def parse_all_cells(exports: DiskFiles, *, infer_times: bool = False) -> DataFra
     place = F.array_position("header", SENSOR_HEADERS["reading_time"]).cast("int")
     files = exports.files.where(_has_time_column()).withColumn("time_place", place)
     lines = delimited.usable(delimited.split_lines(files, exports.lines_of))
-    timed = _with_times(lines.withColumn("time_text", empty_as_null(F.get("cells", F.col("time_place") - 1))), infer_times)
+    time_text = empty_as_null(F.get("cells", F.col("time_place") - 1))
+    timed = _with_times(lines.withColumn("time_text", time_text), infer_times)
     padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells")))
     once = timed.withColumn("reading_time", computed_once(F.col("reading_time"))).dropna(subset="reading_time")
     cells = once.select("well", "reading_time", F.posexplode(padded).alias("place", "cell"))

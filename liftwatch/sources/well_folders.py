@@ -28,7 +28,7 @@ FILE_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class FolderWriter:
-    """``table`` and ``staging`` are addresses. ``schema`` is that of the files; for CSV, rows come as finished lines."""
+    """``table`` and ``staging`` are addresses. ``schema`` is that of the files; for CSV, rows come as lines."""
 
     table: str
     staging: str

@@ -40,7 +40,8 @@ def test_every_numeric_column_gets_its_means_and_slopes(spark, tmp_path):
         ("A", "5", "1", "2", "false"),
         ("A", "6", "1", "1", "false"),
     ]
-    assert [mean for *_, mean in written("grid", "column_no", "window_start", "mean_value")[:3]] == ["11.0", None, "4.0"]
+    grid = written("grid", "column_no", "window_start", "mean_value")
+    assert [mean for *_, mean in grid[:3]] == ["11.0", None, "4.0"]
     assert written("rejected_files", "well", "verdict") == [("C", "no_time_column")]
 
     again = column_trend_scan(spark, folder, wells=["B"], infer_times=True, output_dir=f"{tmp_path}/out")

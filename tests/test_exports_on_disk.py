@@ -66,10 +66,16 @@ def test_named_wells_patterns_and_single_files(spark, exports):
 
 
 def test_a_filter_on_the_well_reaches_the_source(spark, exports, monkeypatch):
-    plans, store = [], disk_files.materialise
-    monkeypatch.setattr(disk_files, "materialise", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or store(rows))
+    """No filter is left in the plan, so it is the source that picks the files."""
+
+    def note_plan(rows, store=disk_files.materialise):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    plans = []
+    monkeypatch.setattr(disk_files, "materialise", note_plan)
     assert rows_of(find_files(spark, exports, ["_B", "B:1"]), "well") == [("B:1",), ("_B",)]
-    assert re.search(r"PushedFilters: \[.*In\(well", plans[0])
+    assert "BatchScan well_files" in plans[0] and not re.search(r"\bFilter ", plans[0])
 
     # The folder is missing, so a listing would fail.
     reader = NamedFiles({"folders": json.dumps([f"file:{exports}/missing"]), "pattern": "*", "suffix": ".csv"})
@@ -101,7 +107,8 @@ def test_a_large_file_spans_tasks_and_is_read_where_it_lies(spark, configure, tm
     folder = lay_out(tmp_path / "exports", {"LONG.csv": "\n".join(map(str, range(1, 200_001)))})
     exports = DiskFiles.read(find_files(spark, folder))
     lines = exports.lines_of(exports.files).withColumn("task", F.spark_partition_id())
-    assert rows_of(lines.agg(F.count_if(F.col("line") == F.col("line_no").cast("string")), F.count("*"))) == [(199_999,) * 2]
+    is_in_place = F.col("line") == F.col("line_no").cast("string")
+    assert rows_of(lines.agg(F.count_if(is_in_place), F.count("*"))) == [(199_999, 199_999)]
     assert lines.select("task").distinct().count() > 1
     lay_out(tmp_path / "exports", {"LONG.csv": "shorter"})
     with pytest.raises(PythonException, match="has changed"):
@@ -129,10 +136,10 @@ def test_files_read_like_uploads_however_they_are_split(spark, odd_fleet, tmp_pa
 
 
 def test_the_main_job_and_single_models_take_a_folder(spark, exports, tmp_path):
-    """The file without amps gets the standard 50, while the other keeps its own 10."""
+    """The files without amps get the standard 50, while the other keeps its own 10."""
     data = plain_fleet(tmp_path)
     rates = model_runs.rate_model_run(spark, data, input_path=exports)
-    assert [rate for _, rate in rows_of(rates, "well", "prediction")] == [500, 500, 1500]
+    assert [rate for _, rate in rows_of(rates, "well", "prediction")] == [1500, 500, 500, 1500, 1500, 1500]
     statuses = analysis.fleet_full_analysis(spark, data, input_path=exports, wells=["C.2", "EMPTY"])
     assert rows_of(statuses, "well", "window_start", "status") == [("C.2", at("01:00"), "Running")]
     with pytest.raises(ValueError, match="time column"):

@@ -132,7 +132,8 @@ def test_every_well_gets_its_own_folder_and_a_rerun_replaces_only_its_own(spark,
 
 def test_a_rerun_with_fewer_parts_leaves_no_older_rows_and_a_failed_one_changes_nothing(spark, tmp_path):
     def write(n_rows: int, value: str = "id") -> None:
-        write_per_well(spark.range(n_rows).selectExpr("'W' AS well", "id"), path, ["id"], columns=[F.expr(f"{value} AS id")])
+        rows = spark.range(n_rows).selectExpr("'W' AS well", "id")
+        write_per_well(rows, path, ["id"], columns=[F.expr(f"{value} AS id")])
 
     path = f"{tmp_path}/table.parquet"
     write(100)

@@ -44,9 +44,14 @@ def test_only_new_replaced_and_vanished_exports_are_redone(spark, tmp_path):
     untouched = {well: files_in(tmp_path, f"out/*/*/*={well}/*") for well in ("KEPT", "RESENT")}
 
     (folder / "GONE.csv").unlink()
-    gaps = export_text(*trend(50, 50, uwi=None))
-    lay_out(folder, {"REPLACED.csv": RISING, "RESENT.csv": STEADY, "SPOILT.csv": "", "_NEW.csv": FALLING, "GAPS.csv": gaps})
-    assert run() == [("KEPT", "Running", 1), ("REPLACED", "Low PI", 2), ("RESENT", "Running", 1), ("_NEW", "Pump Wear", 2)]
+    lay_out(folder, {"REPLACED.csv": RISING, "RESENT.csv": STEADY, "SPOILT.csv": ""})
+    lay_out(folder, {"_NEW.csv": FALLING, "GAPS.csv": export_text(*trend(50, 50, uwi=None))})
+    assert run() == [
+        ("KEPT", "Running", 1),
+        ("REPLACED", "Low PI", 2),
+        ("RESENT", "Running", 1),
+        ("_NEW", "Pump Wear", 2),
+    ]
     assert rows_of(load_table(spark, f"{tmp_path}/out/changes/run-2.csv")) == [
         ("GAPS", "added", "no_trends"),
         ("GONE", "removed", None),
@@ -55,9 +60,11 @@ def test_only_new_replaced_and_vanished_exports_are_redone(spark, tmp_path):
         ("_NEW", "added", "ok"),
     ]
     for well, files in untouched.items():
-        assert files_in(tmp_path, f"out/*/*/*={well}/*") == files and len(files) == N_STAGE_TABLES
+        assert files_in(tmp_path, f"out/*/*/*={well}/*") == files
+        assert len({file.parent for file in files}) == N_STAGE_TABLES
     for well in ("GONE", "SPOILT"):
-        assert [n_rows(file) for file in tmp_path.glob(f"out/*/*/*={well}/*")] == [0] * N_STAGE_TABLES
+        left = [sum(map(n_rows, own.iterdir())) for own in tmp_path.glob(f"out/*/*/*={well}")]
+        assert left == [0] * N_STAGE_TABLES
 
 
 def test_the_ledger_redoes_what_a_stopped_run_has_touched(spark, tmp_path):
@@ -83,11 +90,12 @@ def test_the_ledger_redoes_what_a_stopped_run_has_touched(spark, tmp_path):
     assert run("B", "C", compare_all=True) == (3, [("B", "replaced")])
 
 
-@pytest.mark.parametrize("name", ["pressure_backfill_job", "virtual_rate_job", "slope_features_job", "failure_rules_job"])
+@pytest.mark.parametrize("name", ["pressure_backfill", "virtual_rate", "slope_features", "failure_rules"])
 def test_a_stage_run_for_one_well_keeps_the_others(spark, tmp_path, name):
     def run(amps: int, **options) -> set:
         data = plain_fleet(tmp_path / "tables", pump_readings=[*trend(50, amps, well="A"), *trend(50, amps, well="B")])
-        return set(rows_of(getattr(stages, name)(spark, data, output_dir=f"{tmp_path}/out", **options), "well"))
+        job = getattr(stages, f"{name}_job")
+        return set(rows_of(job(spark, data, output_dir=f"{tmp_path}/out", **options), "well"))
 
     assert run(50) == {("A",), ("B",)}
     own, others = (files_in(tmp_path, f"out/*/*={well}/*") for well in "AB")

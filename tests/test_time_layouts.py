@@ -35,8 +35,10 @@ def test_each_layout_takes_exactly_its_own_real_moments(spark):
         "30/3/2025 23:59": {4: at("23:59")},
         "3/4/2025 0:00": {3: at("2025-03-04"), 4: at("2025-04-03")},
     }
-    unreal = ["2025-02-30 01:00:00", "2025-03-30T24:00:00", "3/30/2025 13:00:00 PM", "3/30/2025 0:10:00 AM", "29/2/2025 1:00"]
-    misshapen = ["2025-03-30", "2025-03-30 02:30:00.1234567", "2025-03-30T14:05:00Z", " 3/30/2025 2:30", "3/30/25 2:30", ""]
+    unreal = ["2025-02-30 01:00:00", "2025-03-30T24:00:00", "3/30/2025 13:00:00 PM", "3/30/2025 0:10:00 AM"]
+    unreal += ["29/2/2025 1:00"]
+    misshapen = ["2025-03-30", "2025-03-30 02:30:00.1234567", "2025-03-30T14:05:00Z"]
+    misshapen += [" 3/30/2025 2:30", "3/30/25 2:30", ""]
     assert readings_of(spark, [*cases, *unreal, *misshapen]) == {**cases, **dict.fromkeys(unreal + misshapen, {})}
 
 
@@ -61,7 +63,7 @@ TIMES = {
 
 
 def exports(folder) -> str:
-    texts = {f"{well}.csv": "\n".join(["UWI,Reading Time", *(f"U,{own}" for own in times)]) for well, times in TIMES.items()}
+    texts = {f"{well}.csv": "\nU,".join(["UWI,Reading Time", *times]) for well, times in TIMES.items()}
     return lay_out(folder / "exports", texts)
 
 
