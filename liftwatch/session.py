@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# By default a batch for Python may hold 64 MiB, and each task keeps several copies of it outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -61,6 +61,12 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def literal_path(path: str) -> str:
     """The path in a form in which Spark's readers take none of its characters for a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -99,11 +105,8 @@ def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:
 
 def finished_note(spark: SparkSession, folder: str) -> str | None:
     """The note that the folder was marked as finished with, if it was."""
-    file_system, marker = _resolve(spark, f"{folder}/{_FINISHED}")
-    if not file_system.exists(marker):
-        return None
-    with closing(file_system.open(marker)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    marker = f"{folder}/{_FINISHED}"
+    return read_file(spark, marker).decode() if exists(spark, marker) else None
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
