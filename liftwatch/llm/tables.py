@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwatch.session import SMALL_BATCHES
 from liftwatch.settings import defaults
 from liftwatch.sources.storage import materialise
 from liftwatch.sources.tables import table_path
@@ -12,7 +13,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the corpus, such as ``documents``, ``labels``, ``pages`` or ``conversations``, with all its columns."""
+    """A table of the corpus, such as ``documents``, ``labels``, ``pages`` or ``conversations``, as it is stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -21,5 +22,5 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing needs them any more, and an operator's disk use is then that of its largest step, not the sum.
     """
-    with defaults(rows.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
+    with defaults(rows.sparkSession, {_DROP_SHUFFLE_FILES: "true", **SMALL_BATCHES}):
         return materialise(rows)

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 # A slice holds this much text, plus the rest of its last document. Work arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
-_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Callable[[pa.RecordBatch], Sequence[Any]]
 
@@ -51,12 +50,7 @@ def text_slices(
 def map_batches(
     rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str | StructType
 ) -> DataFrame:
-    """`mapInArrow` in batches of a few slices. Unless the session has set their size, this sets it from now on.
-
-    By default a batch may hold 64 MiB, and each task keeps several copies of it outside the heap.
-    """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 * SLICE_BYTES)
+    """`mapInArrow`, after which each task hands its free memory back."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
