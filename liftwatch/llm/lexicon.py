@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, product
 
 import ahocorasick
 import numpy as np
@@ -16,30 +16,35 @@ import pyarrow.compute as pc
 
 from liftwatch.llm.words import Words, as_list
 
-# Cyrillic and Greek letters with the Latin ones that they look like, and invisible characters, which are removed.
+# Cyrillic, Greek and Turkish letters with the Latin ones that they look like. Removed are invisible characters, and
+# the strokes, lines and rings that can be laid over any letter. Accents stay, since they have merged with theirs.
 _HOMOGLYPHS = {
     **str.maketrans("АВСЕНІЈКМОРЅТХУ", "ABCEHIJKMOPSTXY"),
     **str.maketrans("асԁеһіјкӏморԛѕтԝху", "acdehijklmopqstwxy"),
     **str.maketrans("ΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "ABEHIKMNOPTXYZ"),
     **str.maketrans("αεικορτυνχ", "aeikoptuvx"),
-    **dict.fromkeys((0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)),
+    **str.maketrans("İı|", "Ii!"),
+    **dict.fromkeys((0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, *range(0x0300, 0x0370), *range(0x20D0, 0x2100))),
 }
-# Digits and signs with the letters that they stand for. A 1 may be an i or an l, so the automaton gets both.
+# Digits and signs with the letters that they stand for.
 _SUBSTITUTES = str.maketrans("0345789@$", "oeastbgas")
 # Digits after a letter, and digits and signs before one. Numbers on their own stay numbers.
-_BESIDE_LETTER = re.compile(r"[\d@$](?<![\d@$].)[\d@$]*+(?=[^\W\d_])|\d(?<=[^\W\d_].)\d*")
-_MAX_SPELLINGS = 256
+_BESIDE_LETTER = re.compile(r"[\d@$](?<![\d@$].)[\d@$]*+(?=!*+[^\W\d_])|\d(?:(?<=[^\W\d_].)|(?<=[^\W\d_]!.))\d*")
+_AFTER_WORD = re.compile(r"!(?<!!!)!*+(?![^\W_])")
+# The signs that have several readings. They stay in a folded text, and the automaton can't tell any of these apart.
+READINGS = {"1": "il", "!": "il "}
+_BLURRED = bytes.maketrans(b"1!il", b"    ")
 # Added to each text's length, so that one word doesn't condemn a text of three.
 LENGTH_PRIOR = 30
 
 
 def fold(texts: pa.Array) -> pa.Array:
-    """Each text as lower-case words of letters and digits, each followed by one space."""
+    """Each text as lower-case words of letters, digits and inner exclamation marks, each followed by one space."""
     words = Words.of(texts)
     plain = unicodedata.normalize("NFKC", "\n".join(as_list(words.vocabulary))).translate(_HOMOGLYPHS).lower()
-    plain = _BESIDE_LETTER.sub(lambda found: found[0].translate(_SUBSTITUTES), plain)
+    plain = _AFTER_WORD.sub(" ", _BESIDE_LETTER.sub(lambda found: found[0].translate(_SUBSTITUTES), plain))
     entries = pa.array((plain.replace("\n", " \n") + " ").split("\n"))
-    return words.joined(pc.ascii_ltrim_whitespace(pc.replace_substring_regex(entries, r"[^\pL\pM\pN]+", " ")))
+    return words.joined(pc.ascii_ltrim_whitespace(pc.replace_substring_regex(entries, r"[^\pL\pM\pN!]+", " ")))
 
 
 @dataclass(frozen=True)
@@ -58,12 +63,8 @@ class Lexicon:
 
     def matches(self, folded: str) -> list[tuple[int, int, str]]:
         """The start, the end and the term of each match that counts in a folded text."""
-        if not self._automaton:
-            return []
-        hits = self._automaton.iter(f" {folded}")
-        by_start = sorted((end - size + 1, is_term, end, term) for end, (size, is_term, term) in hits)
         counted, excused_to = {}, -1
-        for start, is_term, end, term in by_start:
+        for start, is_term, end, term in sorted(self._hits(f" {folded}")):
             if not is_term:
                 excused_to = max(excused_to, end)
             elif end > excused_to:
@@ -81,15 +82,26 @@ class Lexicon:
     def scores(self, densities: np.ndarray) -> np.ndarray:
         return logistic(self.intercept + self.slope * np.sqrt(np.maximum(densities, 0)))
 
+    def _hits(self, text: str) -> Iterator[tuple[int, bool, int, str]]:
+        """One pattern finds all spellings of a phrase, however many. Each hit is then confirmed sign by sign."""
+        for end, entries in self._automaton.iter(_blurred(text)) if self._automaton else ():
+            for pattern, is_term, phrase in entries:
+                start = end + 1 - len(pattern)
+                signs = zip(pattern, text[start : end + 1])
+                if text.startswith(pattern, start) or all(due in sign + READINGS.get(sign, "") for due, sign in signs):
+                    yield start, is_term, end, phrase
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """Patterns begin with a space, and all but stems end with one, so they keep to the borders of words."""
-        automaton = ahocorasick.Automaton()
+        automaton, alike = ahocorasick.Automaton(), defaultdict(list)
         for is_term, phrases in ((True, list(self.terms)), (False, list(self.exceptions))):
             for phrase, folded in zip(phrases, as_list(fold(pa.array(phrases, pa.string())))):
                 pattern = f" {folded.rstrip() if phrase.endswith('*') else folded}"
-                for spelling in _spellings(pattern) if folded else ():
-                    automaton.add_word(spelling, (len(pattern), is_term, phrase))
+                if folded:
+                    alike[_blurred(pattern)].append((pattern, is_term, phrase))
+        for blurred, entries in alike.items():
+            automaton.add_word(blurred, entries)
         automaton.make_automaton()
         return automaton
 
@@ -98,5 +110,5 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _spellings(pattern: str) -> Iterator[str]:
-    return map("".join, islice(product(*(f"{c}1" if c in "il" else c for c in pattern)), _MAX_SPELLINGS))
+def _blurred(text: str) -> str:
+    return text.encode().translate(_BLURRED).decode()

@@ -45,7 +45,6 @@ def learn_lexicon(
     *,
     sample_rows: int = 12_000,
     sample_bytes: int = 64 << 20,
-    max_terms: int = 5000,
     min_ratio: float = 20.0,
     min_evidence: float = 8.0,
     seed: int = 0,
@@ -56,8 +55,8 @@ def learn_lexicon(
     stem becomes a term if toxic documents have it at least ``min_ratio`` times as often as clean ones,
     with a log-likelihood ratio of ``min_evidence`` against chance; the log of the first ratio is its
     weight. A matched word, alone or with a neighbour, becomes an exception if only clean documents
-    have it, and at least two. Of either, the ``max_terms`` best founded are kept. Without examples of
-    both classes the lexicon is empty, and every text scores close to 0.
+    have it, and at least two. All that qualify are kept; the sample bounds both lists. Without examples
+    of both classes the lexicon is empty, and every text scores close to 0.
     """
     sample = draw_sample(docs, labels, sample_rows, sample_bytes, seed)
     counts = stored(_term_counts(_one_of_each(sample.rows)))
@@ -71,9 +70,9 @@ def learn_lexicon(
 
     ratio = F.col("toxic") / (F.col("clean") + 1) * (n_clean / n_toxic)
     evidence = surprise("toxic", n_toxic) + surprise("clean", n_clean)
-    telling = counts.where((ratio >= min_ratio) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
-    lexicon = Lexicon(dict(telling.limit(max_terms).select("term", F.log(ratio)).collect()))
-    return _calibrated(replace(lexicon, exceptions=_exceptions(sample.rows, lexicon, max_terms)), sample)
+    telling = counts.where((ratio >= min_ratio) & (evidence >= min_evidence))
+    lexicon = Lexicon(dict(sorted(telling.select("term", F.log(ratio)).collect())))
+    return _calibrated(replace(lexicon, exceptions=_exceptions(sample.rows, lexicon)), sample)
 
 
 def _one_of_each(examples: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     return by_term.agg(toxic.alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+def _exceptions(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     shared = Shared(examples.sparkSession, lexicon)
 
     def contexts(rows: pa.RecordBatch) -> list:
@@ -124,7 +123,7 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
 
     by_phrase = map_slices(examples, "phrase string, label int", contexts).groupBy("phrase")
     innocent = by_phrase.agg(F.count("*").alias("held"), F.sum("label").alias("toxic")).where("held > 1 AND toxic = 0")
-    return [row.phrase for row in innocent.orderBy(F.desc("held"), "phrase").limit(most).collect()]
+    return sorted(row.phrase for row in innocent.collect())
 
 
 def _calibrated(lexicon: Lexicon, sample: Sample) -> Lexicon:

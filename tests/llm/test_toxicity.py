@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -31,6 +33,10 @@ def test_disguises_are_folded_but_numbers_and_accents_stay():
         ("toady", 2),
         ("toadstools and Silly Putty", 0),
         ("silly putty, you silly toad", 3),
+        ("sılly SİLLY s!||y", 3),
+        ("t\u0336o\u0336a\u0336d\u0336", 2),
+        ("you!s!lly!goose!", 4),
+        ("sliiy siily lsilly s lly", 0),
     ],
 )
 def test_the_density_is_the_weight_of_the_matches_over_the_length(text, weight):
@@ -38,6 +44,40 @@ def test_the_density_is_the_weight_of_the_matches_over_the_length(text, weight):
     assert density == weight / (len(text.split()) + LENGTH_PRIOR)
 
 
+def test_a_phrase_matches_in_every_one_of_thousands_of_spellings():
+    phrase = "silly little illiterate lily"
+    spellings = ["".join(signs) for signs in product(*(f"{sign}1" if sign in "il" else sign for sign in phrase))]
+    _, terms = Lexicon({phrase: 1.0}).measure(pa.array(spellings))
+    assert terms == [[phrase]] * 2**13
+
+
+def test_disguised_texts_score_like_a_plain_search_of_their_words(spark):
+    rng, vocabulary = random.Random(2), "silly goose toad toady toadstool putty lily ill oil gone".split()
+    lexicon = Lexicon({**LEXICON.terms, "ill lily": 3.0, "oil": 0.5}, [*LEXICON.exceptions, "gone ill lily oil"])
+    disguises = {"a": "A4@\u0430", "e": "E3\u03b5", "i": "I1ı", "l": "L1", "o": "O0\u043e", "s": "S5ｓ", "t": "T7"}
+
+    def disguised(word: str) -> str:
+        signs = (rng.choice(sign + disguises.get(sign, "")) + rng.choice(["", "", "\u200b"]) for sign in word[:-1])
+        return "".join([*signs, word[-1], rng.choice([" ", "\n", "! ", ", ", "-"])])
+
+    def length_at(words: list[str], phrase: str) -> int:
+        own = " ".join(words[: len(phrase.split())])
+        return len(phrase.split()) * (own.startswith(phrase[:-1]) if phrase.endswith("*") else own == phrase)
+
+    def plain_score(words: list[str]) -> float:
+        weight = excused_to = 0
+        for at in range(len(words)):
+            excused_to = max(excused_to, *(at + length_at(words[at:], phrase) for phrase in lexicon.exceptions))
+            length, own = max((length_at(words[at:], term), own) for term, own in lexicon.terms.items())
+            weight += own * (at + length > excused_to)
+        return 1 / (1 + math.exp(5 - 50 * math.sqrt(weight / (len(words) + LENGTH_PRIOR))))
+
+    texts = [rng.choices(vocabulary, k=rng.randrange(12)) for _ in range(2000)] + ["gone ill lily oil oil".split()]
+    scored = score_toxicity(documents(spark, enumerate("".join(map(disguised, words)) for words in texts)), lexicon)
+    expected = list(map(plain_score, texts))
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected, rel=1e-12)
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(7, "silly goose")] * 2, (8, "fine " * 500_000 + "toad"), (None, "silly goose")]
     scored = score_toxicity(documents(spark, rows).withColumns({"Score": F.lit("x"), "lang": F.lit("en")}), LEXICON)
@@ -62,6 +102,13 @@ def test_a_learnt_lexicon_knows_stems_and_exceptions_and_is_not_swayed_by_copies
     assert (lexicon.scores(lexicon.measure(pa.array(unseen))[0]) >= 0.5).tolist() == [True, True, False, False]
 
 
+def test_thousands_of_qualifying_terms_all_stay(spark):
+    rng, insults = random.Random(3), ["".join(letters) for letters in product("bcdfghjkmnpqrstvwxz", repeat=3)]
+    texts = [" ".join(rng.sample(insults, len(insults))) for _ in range(30)] + [prose(rng, 900) for _ in range(400)]
+    labels = frame(spark, "doc_id long, label int", [(number, int(number < 30)) for number in range(len(texts))])
+    assert sorted(learn_lexicon(documents(spark, enumerate(texts)), labels).terms) == insults
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     lexicon = learn_lexicon(docs, frame(spark, "doc_id long, label int", [(1, 1), (2, None)]))
