@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftwatch.llm.apportionment import sainte_lague
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import map_slices
 from liftwatch.llm.words import count_words
 from liftwatch.operators.joins import lookup
+from liftwatch.operators.timeline import Timeline
 from liftwatch.sources.storage import releases_work_tables
 
-# Weights are settings, so their table is small. More sources than this are refused.
-MAX_SOURCES = 1_000_000
-# Beyond this many, a source's shards grow instead, which bounds each apportionment.
-MAX_SHARDS = 65_536
-
 _SHARD = ("place", "n_shards", "shard", "shard_blocks", "laps")
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+@releases_work_tables
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
@@ -45,7 +43,7 @@ def plan_mix(
     shards of about ``shard_docs`` documents, by highest quotients. A shard's documents form a ring in
     seeded order, and its quota is a run of blocks from a seeded first one. So a source comes within
     about a block of its target, at most two documents of a shard are taken in part, and a source of
-    any size is spread over many tasks.
+    any size is spread over many tasks. Sources and shards stay in tables, so there may be any number.
 
     Returns, for each row: ``doc_id``, ``source``, ``draw`` (its seeded hash), and its ``size`` and what
     is ``taken`` of it in words; its source's ``source_size``, ``target``, ``place`` in the order and
@@ -94,91 +92,79 @@ def mix_documents(docs: DataFrame, weights: Weights, *, seed: int = 0, **options
     by_draw = plan.groupBy("source", *_SHARD, "draw").agg(F.round(F.sum("taken") / F.sum("size")).alias("copies"))
     draw, copies = (F.when(F.col("copies") != F.col("laps"), F.col(name)) for name in ("draw", "copies"))
     of_arc = (F.min(draw).alias("first"), F.max(draw).alias("last"), F.max(copies).alias("in_arc"))
-    arcs = stored(by_draw.groupBy(F.col("source").alias("name"), *_SHARD).agg(*of_arc))
+    arcs = stored(by_draw.groupBy("source", *_SHARD).agg(*of_arc))
 
     with_words = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     packed = with_words.select("source", _draw(seed).alias("draw"), F.struct("*").alias("row"))
-    placed = _in_shards(packed, arcs.select("name", "place", "n_shards").distinct())
-    ruled = lookup(placed, arcs.drop("name", "n_shards", "shard_blocks"), ["place", "shard"], "inner")
+    placed = _in_shards(packed, arcs.select("source", "place", "n_shards").distinct())
+    ruled = lookup(placed, arcs.drop("source", "n_shards", "shard_blocks"), ["place", "shard"], "inner")
     n_copies = F.when(F.col("draw").between(F.col("first"), F.col("last")), F.col("in_arc")).otherwise(F.col("laps"))
     return ruled.select(F.inline(F.array_repeat("row", n_copies.cast("int"))))
 
 
-def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share a total by weight. Shares stop at their cap, and the excess is shared again until none is above."""
-    is_full = np.zeros(len(weights), bool)
-    while True:
-        shares = (total - caps[is_full].sum()) * weights / (weights[~is_full].sum() or 1)
-        is_above = ~is_full & (shares > caps)
-        if not is_above.any():
-            return np.where(is_full, caps, shares)
-        is_full |= is_above
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "source", F.col("text").isNull(), "text")
 
 
-def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
-    """Give each seat in turn to the party with the highest ``votes / (2 * seats so far + 1)`` below its limit.
+def _name() -> Column:
+    """The source as a join key, which null can't be."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
 
-    Ties go to the earlier party. A bisection on the last quotient hands out all but the last few
-    seats at once, so the work doesn't grow with their number.
-    """
-    limits = np.where(votes > 0, limits, 0).astype(np.int64)
-    if seats >= limits.sum():
-        return limits
 
-    def won_at(seats_per_vote: float) -> np.ndarray:
-        return np.minimum(np.floor(votes * seats_per_vote + 0.5), limits).astype(np.int64)
+def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, and the row's ``shard``."""
+    placed = lookup(rows.select("*", _name()), sources.select("*", _name()).drop("source"), ["name"], "inner")
+    return placed.withColumn("shard", F.pmod("draw", "n_shards"))
 
-    low, high = 0.0, np.max(limits[votes > 0] / votes[votes > 0])
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if won_at(middle).sum() < seats else (low, middle)
-    won = won_at(low * (1 - 1e-12))
-    while left := seats - won.sum():
-        quotients = np.where(won < limits, votes / (2 * won + 1), 0)
-        won[np.flatnonzero(quotients == quotients.max())[:left]] += 1
-    return won
 
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``place`` in the order, from 0, and its ``weight``, scaled exactly to be less than 1."""
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not all(0 <= weight < math.inf for weight in given):
+        raise ValueError("Weights must be finite and not negative")
+    _, exponent = math.frexp(max(given, default=0))
+    scaled = [math.ldexp(weight, -exponent) for weight in given]
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "source", F.col("text").isNull(), "text")
+    numbered = Timeline.of(sources.withColumn("corpus", F.lit(0)), ["corpus"], ["source"]).numbered("place").rows
+    placed = numbered.withColumn("place", F.col("place") - 1)
+    if not isinstance(weights, Mapping):
+        pattern = scaled or [0.0]
+        return placed.withColumn("weight", F.get(F.lit(pattern), (F.col("place") % len(pattern)).cast("int")))
+    named = pa.table({"source": pa.array(weights, pa.string()), "weight": pa.array(scaled, pa.float64())})
+    by_name = sources.sparkSession.createDataFrame(named).select(_name(), "weight")
+    return lookup(placed.select("*", _name()), by_name, ["name"]).drop("name").fillna(0, "weight")
 
 
-def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the columns of each row's source, of which there are `MAX_SOURCES` at most, and the row's ``shard``."""
-    placed = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    return placed.withColumn("shard", F.pmod("draw", "n_shards"))
+def _fill_level(sources: DataFrame, budget: float, cap: Column) -> tuple[float, float]:
+    """The words per unit of weight of the sources that stay below their cap, and the words of the whole mix.
+
+    Each pass shares again what the full sources can't supply. Weights add up as decimals, so that reruns agree.
+    """
+    level, n_full = 0.0, None
+    while True:
+        is_full, weight = F.col("weight") * level > cap, F.col("weight").cast("decimal(38, 24)")
+        parts = "source_size", is_full.cast("long"), F.when(is_full, cap), F.when(~is_full, weight)
+        size, now_full, of_full, free_weight = (total or 0 for total in sources.agg(*map(F.sum, parts)).first())
+        if now_full == n_full or not free_weight:
+            return level, budget * size if free_weight else of_full
+        level, n_full = max(level, (budget * size - of_full) / float(free_weight)), now_full
 
 
 def _source_quotas(
     sized: DataFrame, weights: Weights, budget: float, max_passes: int, block_words: int, shard_docs: int
 ) -> DataFrame:
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
-    sources = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
-    if sources.num_rows > MAX_SOURCES:
-        raise ValueError(f"A mix can have {MAX_SOURCES} sources at most; group them first")
-    sizes = sources["size"].to_numpy()
-    if isinstance(weights, Mapping):
-        weights = [weights.get(name, 0) for name in sources["source"].to_pylist()]
-    if not all(0 <= weight < np.inf for weight in weights):
-        raise ValueError("Weights must be finite and not negative")
-    targets = capped_shares(budget * sizes.sum(), np.resize(np.array(weights, float), len(sizes)), max_passes * sizes)
-    quotas = {
-        "name": sources["source"],
-        "place": np.arange(len(sizes)),
-        "source_size": sizes,
-        "target": targets,
-        "blocks": sainte_lague(targets, round(targets.sum() / block_words), np.ceil(max_passes * sizes / block_words)),
-        "n_shards": np.minimum(-(-sources["n_docs"].to_numpy() // shard_docs), MAX_SHARDS),
-    }
-    return sized.sparkSession.createDataFrame(pa.table(quotas))
+    totals = F.sum("size").alias("source_size"), F.ceil(F.count("*") / shard_docs).alias("n_shards")
+    sources = stored(_weighted(sized.groupBy("source").agg(*totals), weights))
+    cap = max_passes * F.col("source_size")
+    level, n_words = _fill_level(sources, budget, cap)
+    aimed = sources.withColumn("target", F.least(F.col("weight") * level, cap))
+    election = {"election": F.col("corpus"), "seats": F.lit(round(n_words / block_words))}
+    parties = {"party": F.col("place"), "votes": F.col("target"), "limit": F.ceil(cap / block_words)}
+    quotas = sainte_lague(aimed.withColumns(election | parties))
+    return quotas.select("source", "place", "source_size", "target", "n_shards", F.col("won").alias("blocks"))
 
 
 def _shard_quotas(placed: DataFrame, max_passes: int, block_words: int) -> DataFrame:
-    def apportion(shards: pa.Table) -> pa.Table:
-        shards = shards.sort_by("shard")
-        sizes = shards["shard_size"].to_numpy()
-        won = sainte_lague(sizes, shards["blocks"][0].as_py(), np.ceil(max_passes * sizes / block_words))
-        return shards.select(["place", "shard", "shard_size"]).append_column("shard_blocks", [won])
-
-    shards = placed.groupBy("place", "blocks", "shard").agg(F.sum("size").alias("shard_size"))
-    return shards.groupBy("place").applyInArrow(apportion, "place long, shard long, shard_size long, shard_blocks long")
+    shards = placed.groupBy("place", "blocks", "shard").agg(F.sum("size")).toDF("election", "seats", "party", "votes")
+    quotas = sainte_lague(stored(shards.withColumn("limit", F.ceil(max_passes * F.col("votes") / block_words))))
+    return quotas.select("election", "party", "votes", "won").toDF("place", "shard", "shard_size", "shard_blocks")

@@ -1,40 +1,79 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from liftwatch.llm.mixing import capped_shares, mix_documents, plan_mix, sainte_lague
-from liftwatch.settings import BROADCAST_BYTES
+from liftwatch.llm.apportionment import sainte_lague
+from liftwatch.llm.mixing import mix_documents, plan_mix
+from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS
 from tests.building import rows_of
 from tests.llm.corpus import frame
 
 SCHEMA = "doc_id long, source string, text string"
+PARTIES = "election long, seats long, party long, votes long, limit long"
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 9)), max_size=6), st.integers(0, 40))
-def test_seats_go_one_by_one_to_the_highest_quotient_and_ties_to_the_earlier_party(parties, seats):
+def seat_by_seat(parties: list[tuple[float, int]], seats: int) -> list[int]:
     won = [0] * len(parties)
     for _ in range(seats):
         if able := [at for at, (votes, limit) in enumerate(parties) if votes and won[at] < limit]:
-            won[max(able, key=lambda at: Fraction(parties[at][0], 2 * won[at] + 1))] += 1
-    votes, limits = np.array(parties, int).reshape(-1, 2).T
-    assert sainte_lague(votes, seats, limits).tolist() == won
+            won[max(able, key=lambda at: parties[at][0] / (2 * won[at] + 1))] += 1
+    return won
 
 
-def test_a_trillion_seats_take_no_longer():
-    assert sainte_lague(np.array([3, 1]), 10**12, np.array([10**12] * 2)).tolist() == [750 * 10**9, 250 * 10**9]
-
-
-def test_the_excess_is_shared_again_until_no_share_is_above_its_cap():
-    assert capped_shares(120, np.array([3, 1, 2]), np.array([10, 500, 50])).tolist() == [10, 60, 50]
+def test_seats_go_one_by_one_to_the_highest_quotient_and_ties_to_the_earlier_party(spark, configure):
+    """One election is large enough to be ranked in segments, and in one a limit leaves the seats to tiny parties."""
+    configure(SEGMENT_ROWS, 100)
+    rng = random.Random(1)
+    elections = [([(rng.randrange(31), rng.randrange(10)) for _ in range(n % 7)], n % 41) for n in range(300)]
+    elections += [([(rng.choice([1, 3, 5]), 2) for _ in range(1500)], 900), ([(10**9, 1), (2, 9), (1, 9)], 8)]
+    rows = [(no, seats, at, *own) for no, (parties, seats) in enumerate(elections) for at, own in enumerate(parties)]
+    found = rows_of(sainte_lague(frame(spark, PARTIES, rows)), "election", "party", "won")
+    exact = (([(Fraction(votes), limit) for votes, limit in parties], seats) for parties, seats in elections)
+    assert [won for *_, won in found] == [won for election in exact for won in seat_by_seat(*election)]
+
+
+def test_a_trillion_seats_take_no_longer(spark):
+    parties = frame(spark, PARTIES, [(0, 10**12, 0, 3, 10**12), (0, 10**12, 1, 1, 10**12)])
+    assert rows_of(sainte_lague(parties), "party", "won") == [(0, 750 * 10**9), (1, 250 * 10**9)]
+
+
+def test_the_excess_is_shared_again_until_no_share_is_above_its_cap(spark):
+    docs = frame(spark, SCHEMA, [(0, "a", "w " * 10), (1, "b", "w " * 420), (2, "c", "w " * 50)])
+    assert rows_of(plan_mix(docs, (3, 1, 2), budget=0.25), "source", "target") == [("a", 10), ("b", 60), ("c", 50)]
+
+
+def test_many_sources_get_the_words_that_walking_each_ring_takes(spark, configure):
+    """Plain Python apportions and selects the blocks. Only the seeded hashes come from Spark."""
+    configure(BROADCAST_BYTES, -1)
+    configure(SEGMENT_ROWS, 40)
+    rng, names = random.Random(3), [f"host{number}" for number in range(150)]
+    rows = [(n, rng.choice(["big", None, rng.choice(names)]), "w " * rng.randrange(12)) for n in range(600)]
+    plan = plan_mix(frame(spark, SCHEMA, rows), (3, 1, 2), budget=0.7, max_passes=2, block_words=4, shard_docs=9)
+    plan = plan.withColumn("first", F.xxhash64(F.lit(0), "source", "shard")).orderBy("draw").collect()
+    in_order = [*sorted({row.source for row in plan} - {None}), None]
+    sources = [[row for row in plan if row.source == name] for name in in_order]
+
+    sizes, weights = [sum(row.size for row in own) for own in sources], (3, 1, 2) * len(sources)
+    targets = [0.0] * len(sources)
+    while (lacking := 0.7 * sum(sizes) - sum(targets)) > 1e-9:
+        free = sum(weight for weight, target, size in zip(weights, targets, sizes) if target < 2 * size)
+        targets = [min(target + lacking * w / free, 2 * size) for w, target, size in zip(weights, targets, sizes)]
+    assert [own[0].target for own in sources] == pytest.approx(targets)
+
+    parties, taken = [(own[0].target, math.ceil(size / 2)) for own, size in zip(sources, sizes)], Counter()
+    for own, blocks in zip(sources, seat_by_seat(parties, round(0.7 * sum(sizes) / 4))):
+        n_shards = math.ceil(len(own) / 9)
+        rings = [[row for row in own if row.draw % n_shards == at for _ in range(row.size)] for at in range(n_shards)]
+        for ring, quota in zip(rings, seat_by_seat([(len(ring), math.ceil(len(ring) / 2)) for ring in rings], blocks)):
+            start = 4 * (ring[0].first % math.ceil(len(ring) / 4)) if ring else 0
+            taken.update(row.doc_id for row in (ring * 3)[start : start + min(4 * quota, 2 * len(ring))])
+    assert Counter({row.doc_id: row.taken for row in plan}) == taken
 
 
 def test_each_source_comes_within_a_block_of_its_target(spark):
