@@ -73,7 +73,11 @@ def encode(docs: DataFrame, tokenizer_file: str, *, leaf_bytes: int = 32_768, wi
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add or replace ``decoded``: the text of the packed ``token_ids``, special tokens included. Null has no ids."""
+    """Add or replace ``decoded``: the text of the packed ``token_ids``, special tokens included.
+
+    Null has no ids and gives the empty text. A long text is decoded whole where its row lies, and a repeated
+    row again. Other columns, null or not, are only passed on, and no rows give no rows.
+    """
     codec = _shared_codec(encoded, tokenizer_file)
     return annotate(encoded, "decoded string", lambda rows: [codec.value.decode(rows["token_ids"])], ["token_ids"])
 

@@ -82,5 +82,6 @@ def test_truncation_and_padding_in_the_file_are_not_used():
 
 
 def test_no_rows_give_no_rows_and_null_ids_no_text(spark):
-    assert bpe.encode(documents(spark, []), path_of(FILES[0])).count() == 0
+    assert (nothing := bpe.encode(documents(spark, []), path_of(FILES[0]))).count() == 0
+    assert bpe.decode(nothing, path_of(FILES[0])).count() == 0
     assert bpe.decode(spark.sql("SELECT binary(NULL) AS token_ids"), path_of(FILES[0])).first().decoded == ""

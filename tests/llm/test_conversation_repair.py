@@ -76,7 +76,7 @@ def test_audits_equal_a_search_of_all_edit_scripts(spark):
     roles = [*["user", "assistant"] * 4, "system", "system", "tool", "", None]
     texts = [*(f"Text {n}." for n in range(12)), "Why?\n", "井!\v ", "cut sho", "Stop. ", " \t\f", "", None]
     conversations = {
-        conv_id: [(rng.choice([*range(9), None]), rng.choice(roles), rng.choice(texts)) for _ in range(rng.randint(1, 7))]
+        conv_id: [tuple(map(rng.choice, ([*range(9), None], roles, texts))) for _ in range(rng.randint(1, 7))]
         for conv_id in [*range(400), 2**62 + 1, None]
     }
     rows = [(conv_id, *row) for conv_id, own in conversations.items() for row in own]

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -52,6 +57,23 @@ def test_the_ratio_of_two_one_word_corpora(spark):
     assert found == pytest.approx([np.log(2 / 1.5), np.log(1 / 1.5)])
 
 
+def test_ratios_equal_those_of_plain_counts(spark):
+    """So few n-grams share no bucket. A word without letters is its own shape."""
+    rng, vocabulary = random.Random(4), ["one", "two", "Two,", "LOUD", "LOUD!!", "A", "3.5", "#", "é-è"]
+    texts = [" ".join(rng.choices(vocabulary[: rng.randint(3, 9)], k=rng.randint(1, 30))) for _ in range(200)]
+
+    def ngrams(text: str) -> list:
+        shapes = [re.sub(r"\w+", "W" if word.isupper() and len(word) > 1 else "w", word) for word in text.split()]
+        return [*text.split(), *shapes, *pairwise(text.split()), *pairwise(shapes)]
+
+    trusted, raw = (Counter(own for text in some for own in ngrams(text)) for some in (texts[:40], texts))
+    ratios = {own: math.log((trusted[own] + 5) / (n * trusted.total() / raw.total() + 5)) for own, n in raw.items()}
+    docs = documents(spark, enumerate(texts))
+    judged = apply_quality_rules(docs, fit_log_ratios(docs.where("doc_id < 40"), docs, bits=20))
+    expected = [fmean(map(ratios.get, ngrams(text))) for text in texts]
+    assert [ratio for _, ratio in rows_of(judged, "doc_id", "log_ratio")] == pytest.approx(expected)
+
+
 def test_junk_is_refused_and_unseen_prose_is_kept(spark):
     rng = random.Random(1)
     junk = [prose(rng, 80).upper().replace(" ", rng.choice(["!! ", " | ", "### "])) for _ in range(20)]

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from liftwatch.llm.labelled import draw_sample, training_labels
-from liftwatch.llm.subword_classifier import Features, classify, train_classifier
+from liftwatch.llm.subword_classifier import Features, SubwordModel, classify, train_classifier
+from liftwatch.llm.words import GOLDEN, scramble
 from tests.building import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words_of
 
 LABELS = "doc_id long, label int"
 
@@ -32,6 +36,31 @@ def test_training_and_scoring_see_the_same_mean():
     assert features.average(per_bucket) == pytest.approx(means, abs=1e-6)
 
 
+def test_scores_equal_a_softmax_of_vectors_averaged_one_by_one(spark):
+    rng = random.Random(2)
+    model = SubwordModel(*map(np.random.default_rng(2).standard_normal, [(64, 3), (2, 3), 2]))
+
+    def of_ngram(items: list[int]) -> np.ndarray:
+        combined = reduce(lambda so_far, item: (so_far * int(GOLDEN) + item) % 2**64, items, len(items))
+        return model.embeddings[scramble(np.array([combined], np.uint64))[0] % 64]
+
+    def of_word(word: str) -> np.ndarray:
+        marked = list(map(ord, f"\t{word}\n"))
+        parts = [of_ngram(marked[at : at + n]) for n in (2, 3, 4) for at in range(len(marked) - n + 1)]
+        return np.mean([model.embeddings[xxh3_64_intdigest(word.encode()) % 64], *parts], axis=0)
+
+    def score(text: str | None) -> float:
+        words = [" " if word == before else word for before, word in pairwise([None, *words_of(text)])]
+        pairs = pairwise(xxh3_64_intdigest(word.encode()) for word in words)
+        hidden = np.mean([*map(of_word, words), *map(of_ngram, pairs)] or [np.zeros(3)], axis=0)
+        powers = np.exp(model.output @ hidden + model.bias)
+        return powers[1] / powers.sum()
+
+    texts = [*ODD_TEXTS, *(junk(rng) for _ in range(10)), *(prose(rng, rng.randint(1, 20)) for _ in range(100))]
+    found = rows_of(classify(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [own for _, own in found] == pytest.approx(list(map(score, texts)))
+
+
 def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(1)
     texts = [prose(rng, 60) if number % 4 else junk(rng) for number in range(400)]
