@@ -38,11 +38,14 @@ class KdTree:
 
     Each node splits its points at the median of their widest dimension and keeps their tight bounding
     box. A distance is the squared Euclidean one or the negated inner product, so smaller is better.
+
+    To store the tree is to store its points in ``order``. With ``is_ordered``, only the boxes are found
+    again. They are right for any order, so a part of a stored tree is a tree too.
     """
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, metric: str, leaf_points: int):
+    def __init__(self, points: np.ndarray, ids: np.ndarray, metric: str, leaf_points: int, is_ordered: bool = False):
         self._by_product = metric == "inner_product"
-        n_leaves = 1 << ((len(points) - 1) // max(leaf_points, 2)).bit_length()
+        self.n_leaves = n_leaves = 1 << ((len(points) - 1) // max(leaf_points, 2)).bit_length()
         self._first_leaf = n_leaves - 1
         self._low, self._high = np.empty((2, 2 * n_leaves - 1, points.shape[1]), points.dtype)
         members = [np.arange(len(points))]
@@ -51,20 +54,30 @@ class KdTree:
             self._low[node], self._high[node] = inside.min(axis=0), inside.max(axis=0)
             if node < self._first_leaf:
                 half, widest = len(inside) // 2, np.argmax(self._high[node] - self._low[node])
-                members += np.split(members[node][np.argpartition(inside[:, widest], half)], [half])
+                by_side = slice(None) if is_ordered else np.argpartition(inside[:, widest], half)
+                members += np.split(members[node][by_side], [half])
 
         leaves = members[self._first_leaf :]
-        sizes = np.array([len(leaf) for leaf in leaves])
+        self.order, sizes = np.concatenate(leaves), np.array([len(leaf) for leaf in leaves])
         padded = np.stack([np.resize(leaf, sizes.max()) for leaf in leaves])
         self._points, self._ids = points[padded], ids[padded]
         self._is_padding = np.arange(sizes.max()) >= sizes[:, None]
 
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf to which the splits lead each point."""
+        nodes, widest = np.zeros(len(points), np.int64), np.argmax(self._high - self._low, axis=1)
+        for _ in range(self._first_leaf.bit_length()):
+            values, right = points[np.arange(len(points)), widest[nodes]], 2 * nodes + 2
+            nodes = right - (values < self._low[right, widest[nodes]])
+        return nodes - self._first_leaf
+
     def search(self, queries: np.ndarray, query_ids: np.ndarray | None, nearest: Nearest) -> int:
         """Improve ``nearest`` with this tree's points, and return the number of leaves that were opened.
 
         Each query always opens the node with the lowest bound, and stops when that is beyond its k-th
         distance. With ``query_ids``, it passes over the points with its own id.
         """
+        self._refuse_overflow(queries)
         opened, never = 0, infinity(queries.dtype)
         for start in range(0, len(queries), _QUERIES_IN_STEP):
             active = np.arange(start, min(start + _QUERIES_IN_STEP, len(queries)))
@@ -90,6 +103,13 @@ class KdTree:
                 opened += len(leaves)
         return opened
 
+    def _refuse_overflow(self, queries: np.ndarray) -> None:
+        corners = np.stack([self._low[0], self._high[0]])
+        of_queries, of_points = (np.abs(vectors.astype(float)).max(axis=0, initial=0) for vectors in (queries, corners))
+        largest = of_queries @ of_points if self._by_product else ((of_queries + of_points) ** 2).sum()
+        if largest >= 0.999 * infinity(queries.dtype):
+            raise OverflowError(f"Scores as large as {largest:.3g} could overflow; scale the vectors down")
+
     def _bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The distance from each query to the best point that its node's box could hold."""
         low, high = self._low[nodes], self._high[nodes]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +18,33 @@ from pyspark.sql.types import IntegralType
 
 from liftwatch.llm.kd_tree import METRICS, KdTree, Nearest, infinity
 from liftwatch.llm.tables import stored
-from liftwatch.sources.storage import releases_work_tables
+from liftwatch.llm.tasks import Shared, map_batches
+from liftwatch.settings import shuffle_partitions
+from liftwatch.sources.storage import no_rows, releases_work_tables
+
+logger = logging.getLogger(__name__)
 
 # Each wave searches this many times the shards of all earlier waves, and so finds about as many times k new rows.
 WAVE_GROWTH = 8
+_NUMBER_BYTES = 8
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    metric: str
+    skip_own_id: bool
+    leaf_points: int
+    width: int
+
+    def matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        values, lengths = pc.list_flatten(rows["embedding"]).to_numpy(), pc.list_value_length(rows["embedding"])
+        matrix = np.zeros((len(rows), self.width), values.dtype)
+        matrix[np.arange(self.width) < lengths.to_numpy()[:, None]] = values
+        return matrix
+
+    def tree(self, rows: pa.Table, *, is_ordered: bool = False) -> KdTree:
+        return KdTree(self.matrix(rows), rows["vec_id"].to_numpy(), self.metric, self.leaf_points, is_ordered)
 
 
 @releases_work_tables
@@ -29,17 +55,18 @@ def top_k(
     *,
     metric: str = "inner_product",
     skip_own_id: bool = True,
-    shard_rows: int = 8192,
-    block_queries: int = 4096,
+    shard_bytes: int = 4 << 20,
+    block_bytes: int = 16 << 20,
     leaf_points: int = 64,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the highest inner product or the least squared Euclidean distance.
 
-    Both tables have ``vec_id`` and ``embedding``. Vectors are dealt by id to shards of about
-    ``shard_rows``, so that copies of one vector are spread too, and queries to blocks of about
-    ``block_queries``. One task searches one shard's tree for one block. Shards are searched in growing
-    waves, and each query takes its k-th distance so far into the next wave, where it prunes the trees
-    from the start and holds back all rows that can't make the result.
+    Both tables have ``vec_id`` and ``embedding``. The vectors are shuffled twice, however many queries
+    there are, into shards of at most ``shard_bytes`` that each cover a small region, and every shard's tree
+    is stored. Queries are then broadcast past the trees in blocks of about ``block_bytes``. A query takes
+    its k-th distance from one tree of a task to the next, and from each wave of shards into the larger
+    next one. That prunes the trees from the start, and holds back all rows that can't make the result. The
+    share of the leaves that had to be opened is logged: it is small in few dimensions, and near 1 in many.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows only if
     there are no more candidates, and none for an empty table. Ties go to the smaller id. Whole-number
@@ -52,23 +79,16 @@ def top_k(
     if metric not in METRICS or k < 1:
         raise ValueError(f"The metric must be one of {METRICS} and k at least 1")
     is_whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, vectors))
-    number = "long" if is_whole else "double"
-    asked, points = (stored(_usable(table, number)) for table in (queries, vectors))
-    n_blocks, n_shards = (max(1, math.ceil(t.count() / n)) for t, n in ((asked, block_queries), (points, shard_rows)))
-    asked = asked.select(F.col("vec_id").alias("query_id"), "embedding", _dealt(n_blocks).alias("block"))
-    points = points.withColumn("shard", _dealt(n_shards))
-    search = partial(_search_shard, k=k, metric=metric, skip_own_id=skip_own_id, leaf_points=leaf_points)
-    fields = f"query_id long, vec_id long, distance {number}"
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-
-    best = vectors.sparkSession.createDataFrame([], f"{fields}, rank int").limit(0)
-    for first, last in _waves(n_shards):
-        limited = asked.join(best.where(F.col("rank") == k).drop("rank"), "query_id", "left")
-        per_shard = limited.withColumn("shard", _each(first, last)).groupBy("shard", "block")
-        in_wave = points.where(F.col("shard").between(first, last))
-        per_block = in_wave.withColumn("block", _each(0, n_blocks - 1)).groupBy("shard", "block")
-        found = per_shard.cogroup(per_block).applyInArrow(lambda block, shard: search(block, shard), fields)
-        best = stored(best.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= k))
+    asked, points = (stored(_usable(table, "long" if is_whole else "double")) for table in (queries, vectors))
+    counts, widths = zip(*(table.agg(F.count("*"), F.max(F.size("embedding"))).first() for table in (asked, points)))
+    search = _Search(k, metric, skip_own_id, leaf_points, max(width or 1 for width in widths))
+
+    shard_bits = max(shard_bytes // (_NUMBER_BYTES * search.width), 1).bit_length() - 1
+    n_shards = math.ceil(counts[1] / 2**shard_bits) if counts[0] else 0
+    trees = stored(_in_tree_order(points, n_shards, shard_bits, search)) if n_shards else points
+    n_blocks = max(1, math.ceil(counts[0] * _NUMBER_BYTES * (search.width + 2 * k) / block_bytes))
+    blocks = (asked.where(_dealt("vec_id", n_blocks) == block) for block in range(n_blocks))
+    best = reduce(DataFrame.union, (_search_block(block, trees, n_shards, search) for block in blocks))
     score = F.lit(0) - F.col("distance") if metric == "inner_product" else F.col("distance")
     return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
@@ -84,12 +104,65 @@ def _usable(table: DataFrame, number: str) -> DataFrame:
     return by_id.agg(F.min("embedding").cast(f"array<{number}>").alias("embedding"))
 
 
-def _dealt(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
+def _in_tree_order(points: DataFrame, n_shards: int, shard_bits: int, search: _Search) -> DataFrame:
+    """The points of each ``shard``, leaf after leaf.
+
+    The tree of a sample, as large as one shard, divides the space into regions. Shards are equal runs in the
+    order of region and id, so even the copies of one vector are spread.
+    """
+    spark = points.sparkSession
+    guide = Shared(spark, search.tree(points.orderBy(F.xxhash64("vec_id")).limit(2**shard_bits).toArrow()))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows.append_column("region", pa.array(guide.value.leaves_of(search.matrix(rows)))) for rows in batches)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for shard in _shards(batches) for rows in shard.take(search.tree(shard).order).to_batches())
+
+    located = map_batches(points, locate, points.withColumn("region", F.lit(0).cast("long")).schema)
+    ranges = located.repartitionByRange(min(n_shards, shuffle_partitions(spark)), "region", "vec_id")
+    shard = F.shiftright(F.monotonically_increasing_id(), shard_bits).alias("shard")
+    sharded = ranges.sortWithinPartitions("region", "vec_id").select("vec_id", "embedding", shard)
+    return map_batches(sharded, order, sharded.schema)
+
+
+@releases_work_tables
+def _search_block(asked: DataFrame, trees: DataFrame, n_shards: int, search: _Search) -> DataFrame:
+    spark, block = asked.sparkSession, asked.toArrow()
+    shared = Shared(spark, (block["vec_id"].to_numpy(), search.matrix(block)))
+    opened, offered = (spark.sparkContext.accumulator(0) for _ in range(2))
+    fields = f"query_id long, vec_id long, distance {asked.schema['embedding'].dataType.elementType.simpleString()}"
+
+    def beyond(limits: Shared, wave: DataFrame) -> DataFrame:
+        """Each task's best rows for each query, as far as they beat the k-th row of the earlier waves."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            query_ids, queries = shared.value
+            distances = limits.value["distance"].fill_null(infinity(queries.dtype)).to_numpy()[:, None]
+            ids = limits.value["vec_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[:, None]
+            nearest = Nearest(distances.repeat(search.k, axis=1), ids.repeat(search.k, axis=1))
+            for tree in (search.tree(shard, is_ordered=True) for shard in _shards(batches)):
+                opened.add(tree.search(queries, query_ids if search.skip_own_id else None, nearest))
+                offered.add(tree.n_leaves * len(queries))
+            new = np.nonzero((nearest.distances < distances) | (nearest.ids != ids))
+            found = {"query_id": query_ids[new[0]], "vec_id": nearest.ids[new], "distance": nearest.distances[new]}
+            yield pa.record_batch(found)
+
+        return map_batches(wave, run, fields)
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    best = no_rows(spark, f"{fields}, rank int")
+    for first, last in _waves(n_shards):
+        kth = best.where(F.col("rank") == search.k).toArrow()
+        limits = Shared(spark, kth.take(pc.index_in(block["vec_id"], kth["query_id"].combine_chunks())))
+        found = beyond(limits, trees.where(_dealt("shard", n_shards).between(first, last)))
+        best = stored(best.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= search.k))
+    logger.info("%d queries opened %d of %d leaves", len(block), opened.value, offered.value)
+    return best
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last)))
+def _dealt(name: str, n_groups: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(n_groups))
 
 
 def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
@@ -99,36 +172,11 @@ def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
         yield first, done - 1
 
 
-def _search_shard(
-    block: pa.Table, shard: pa.Table, *, k: int, metric: str, skip_own_id: bool, leaf_points: int
-) -> pa.Table:
-    """The shard's best rows for each query, as far as they beat the k-th ``distance`` and ``vec_id`` that it brings."""
-    if not block.num_rows or not shard.num_rows:
-        return block.select(["query_id", "vec_id", "distance"]).slice(0, 0)
-    width = max(1, *(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in (block, shard)))
-    queries, points = _matrix(block["embedding"], width), _matrix(shard["embedding"], width)
-    _refuse_overflow(queries, points, metric)
-    query_ids, never = block["query_id"].to_numpy(), infinity(queries.dtype)
-    limits = block["distance"].fill_null(never).to_numpy()[:, None]
-    limit_ids = block["vec_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[:, None]
-
-    nearest = Nearest(np.repeat(limits, k, axis=1), np.repeat(limit_ids, k, axis=1))
-    tree = KdTree(points, shard["vec_id"].to_numpy(), metric, leaf_points)
-    tree.search(queries, query_ids if skip_own_id else None, nearest)
-    is_new = (nearest.distances < limits) | (nearest.ids != limit_ids)
-    found = {"vec_id": nearest.ids[is_new], "distance": nearest.distances[is_new]}
-    return pa.table({"query_id": np.repeat(query_ids, is_new.sum(axis=1)), **found})
-
-
-def _refuse_overflow(queries: np.ndarray, points: np.ndarray, metric: str) -> None:
-    of_queries, of_points = (np.abs(vectors.astype(float)).max(axis=0) for vectors in (queries, points))
-    largest = of_queries @ of_points if metric == "inner_product" else ((of_queries + of_points) ** 2).sum()
-    if largest >= 0.999 * infinity(points.dtype):
-        raise OverflowError(f"Scores as large as {largest:.3g} could overflow; scale the vectors down")
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
-    return matrix
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs of rows with the same ``shard``."""
+    pieces = (
+        batch.slice(start, stop - start)
+        for batch in batches
+        for start, stop in pairwise([0, *pc.run_end_encode(batch["shard"]).run_ends.to_pylist()])
+    )
+    return (pa.Table.from_batches(own) for _, own in groupby(pieces, lambda piece: piece["shard"][0]))

@@ -38,7 +38,7 @@ def test_shards_blocks_and_waves_give_the_brute_force_result(spark, metric):
     points = np.random.default_rng(1).integers(-3, 4, size=(300, 4))
     points[::3] = points[0]
     vectors = frame(spark, "vec_id long, embedding array<long>", enumerate(points.tolist()))
-    found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 7, metric=metric, shard_rows=25, block_queries=16)
+    found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 7, metric=metric, shard_bytes=800, block_bytes=2200)
     apart, sign = distances(points, points, metric), -1 if metric == "inner_product" else 1
     expected = [
         (query, rank, other, sign * apart[query, other])
@@ -48,6 +48,18 @@ def test_shards_blocks_and_waves_give_the_brute_force_result(spark, metric):
     assert rows_of(found) == expected
 
 
+def test_whole_shards_are_skipped_in_few_dimensions(spark, caplog):
+    """There are 64 shards of 8 leaves, so shards dealt at random would have every query open 64 leaves or more."""
+    caplog.set_level("INFO", "liftwatch.llm.top_k")
+    points = np.random.default_rng(2).random((4096, 2))
+    vectors = frame(spark, "vec_id long, embedding array<double>", enumerate(points.tolist()))
+    found = top_k(vectors.where("vec_id < 50"), vectors, 1, metric="euclidean", shard_bytes=1024, leaf_points=8)
+    nearest = np.argsort(distances(points[:50], points, "euclidean"))[:, 1]
+    assert rows_of(found, "query_id", "vec_id") == list(enumerate(nearest))
+    [(n_queries, opened, _)] = [record.args for record in caplog.records if record.name == "liftwatch.llm.top_k"]
+    assert opened < 32 * n_queries
+
+
 def test_odd_vectors(spark):
     unusable = [(7, None), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0]), (None, [9.0, 9.0])]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (1, [3.0]), (1, [4.0]), (2, []), (3, [0.5] * 5000), *unusable]
