@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,19 @@ from liftwatch.llm.conversation_repair import audit_conversations, repair_conver
 from liftwatch.llm.jaccard_join import jaccard_components
 from liftwatch.llm.labelled import is_held_out, read_training_labels
 from liftwatch.llm.lexical_search import Bm25, search
+from liftwatch.llm.licenses import scan_licenses
 from liftwatch.llm.line_dedup import dedup_lines
 from liftwatch.llm.mixing import plan_mix
 from liftwatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from liftwatch.llm.subword_classifier import classify, train_classifier
 from liftwatch.llm.tables import read_corpus_table
+from liftwatch.llm.tool_calls import format_conversations
 from liftwatch.llm.top_k import is_finite_vector, top_k
 from liftwatch.llm.toxicity import learn_lexicon, score_toxicity
 from liftwatch.llm.turn_grammar import DELETE
 from liftwatch.llm.warc import read_warc, resolve_revisits, write_warc
 from liftwatch.operators.joins import lookup
-from liftwatch.sources.storage import output_folder, releases_work_tables, store
+from liftwatch.sources.storage import output_folder, read_file, releases_work_tables, store
 
 # The training mix: weights that repeat over the sources by name, one and a half corpora, no source more than twice.
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_passes": 2}
@@ -40,6 +43,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "shard_blocks")
 
 
+def chat_records(
+    spark: SparkSession, data_dir: str, *, table: str = "conversations", tools_path: str | None = None
+) -> DataFrame:
+    """Each conversation of a table of messages as canonical JSON, with its tool calls linked, ordered and checked.
+
+    ``tools_path`` names a JSON file with the JSON Schema of each tool's arguments, by the tool's name.
+    """
+    tools = json.loads(read_file(spark, tools_path)) if tools_path else {}
+    return format_conversations(read_corpus_table(spark, data_dir, table), tools)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
     finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
@@ -64,6 +78,17 @@ def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, log_ratios).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
+def repository_licenses(
+    spark: SparkSession, data_dir: str, *, table: str = "files", templates_path: str | None = None
+) -> DataFrame:
+    """The licence that each file of a table of ``repository``, ``path`` and ``text`` states or inherits.
+
+    ``templates_path`` names a Parquet table of ``license`` and ``text`` to use in place of the built-in templates.
+    """
+    templates = spark.read.parquet(templates_path) if templates_path else None
+    return scan_licenses(read_corpus_table(spark, data_dir, table), templates)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by a classifier trained on the labels that aren't held out."""
     docs = _texts(spark, data_dir)

@@ -4,94 +4,146 @@ Messages have the columns ``conv_id``, ``turn``, ``role``, ``text``, ``call_id``
 ``depends_on``. One with the role ``tool_call`` names its ``tool``, has the arguments as JSON in ``text``,
 and lists the calls of its conversation that it ``depends_on``. One with the role ``tool_result``
 answers the call with its ``call_id``. Everything here runs on Spark's own functions.
+
+Linking and numbering see only a digest of each text. The texts are shuffled once, into their records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftwatch.llm.call_order import CALL_KEY, ENDLESS, call_depths
 from liftwatch.llm.json_schema import violations
+from liftwatch.llm.strict_json import is_json, parse_exactly
 from liftwatch.llm.tables import stored
-from liftwatch.operators.joins import salted_join
+from liftwatch.operators.joins import lookup, salted_join
 from liftwatch.operators.timeline import Timeline
 from liftwatch.sources.storage import releases_work_tables
 
 CALL, RESULT = "tool_call", "tool_result"
-MESSAGE = ("conv_id", "turn", "role", "text", "call_id", "tool", "depends_on")
-_CALL_KEY = ["conv_id", "call_id"]
-_ORDER = ("place", "is_tool", "depth", "call_id", "is_result", "turn", "role", "digest")
+# A table of plain chats may lack these columns.
+TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<string>"}
+_ORDER = ("slot", "is_tool", "depth", "call_id", "is_result", "place", "role", "digest")
+_RECORD_KEY = ["conversation", "part"]
 _LAST_TURN = 2**63 - 1
 
 
-@releases_work_tables
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping], *, part_messages: int = 256, turn_links: int = 256
+) -> DataFrame:
     """Put each conversation's messages in order, and check its calls against ``tools``, a JSON Schema per name.
 
     Messages follow their turns. Within a turn the ordinary ones come first, and then the calls in
-    topological order: each after those that it depends on, and otherwise by id. A result follows its
-    call directly, whichever turn it was logged in. A conversation of any length is numbered in parallel.
+    topological order: by their longest chain of dependencies, and then by id. A result follows its call
+    directly, whichever turn it was logged in. ``turn_links`` changes only the work: see `call_depths`.
+
+    A conversation of any length is numbered in parallel, and goes on in a further ``part`` with the first
+    turn that begins after every ``part_messages``. Only a turn that is itself longer than that is divided,
+    and not between a call and its results. So a part has less than three times that many messages. Should
+    one call alone have more results, those that are carried over report ``call_in_earlier_part``.
+
+    Returns ``conv_id``, ``part`` (rising from 0), ``position`` (from 1), ``turn``, ``role``, ``call_id``,
+    ``tool``, ``problems`` and ``json``. That is canonical: keys sorted at every depth, no white space, no
+    null fields, numbers as plain decimals. No message is dropped for its problems, which are:
 
-    Returns ``conv_id``, ``position`` (from 1), ``turn``, ``role``, ``call_id``, ``tool``, ``problems``
-    and ``json``. That is canonical: keys sorted at every depth, no white space, no null fields. No
-    message is dropped for its problems, which are: ``unknown_tool``, ``invalid_json`` (the text is then
-    kept as ``content``), what `violations` finds, ``no_result``, ``several_results``, ``no_call``,
-    ``reused_call_id`` (results link to the earliest), ``unknown_dependency``, ``later_dependency`` and
-    ``cyclic_dependency`` (such calls, and those that wait for them, end their turn).
+    - ``invalid_json`` and ``number_out_of_range`` (over 38 digits); the text is then kept as ``content``;
+    - ``unknown_tool``, and what `violations` finds;
+    - ``no_result``, ``several_results``, ``no_call`` and ``reused_call_id`` (the earliest call counts);
+    - ``unknown_dependency``, ``later_dependency`` and ``cyclic_dependency`` (such calls, and those that
+      wait for them, end their turn).
 
     Equal rows are one message. Rows without a ``conv_id`` form one conversation in which nothing
     links, and a null ``call_id`` links to nothing. A null turn comes last. Ties are ordered by role and
     a hash of the message. An empty text is empty content, and a long one is never cut. Other columns
     are ignored, and no rows give no rows.
     """
-    distinct = messages.select(*MESSAGE).distinct()
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    rows = stored(distinct.withColumns({"place": place, "digest": F.xxhash64(F.to_json(F.struct(*MESSAGE)))}))
-    is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
-    can_link = (is_call | is_result) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-
-    calls = stored(_calls(rows.where(can_link)))
-    # One row per identifier, so that the hash table of a partition stays small whatever the skew of the messages.
-    ordered_calls = calls.drop("needs").join(_dependencies(calls), _CALL_KEY, "left")
-    counts = calls.withColumn("count", F.col("n_calls") + F.col("n_results"))
-    linked = salted_join(rows.where(can_link), ordered_calls, _CALL_KEY, "left", counts, hint="shuffle_hash")
-    checked = (
-        linked.unionByName(rows.where(~can_link), allowMissingColumns=True)
-        .withColumns({"is_tool": is_call | is_result, "is_result": is_result, "depth": F.zeroifnull("depth")})
-        .withColumn("place", F.coalesce(F.when(is_result, F.col("call_place")), "place"))
-        .withColumn("tool", F.coalesce(F.when(is_result, F.col("call_tool")), "tool"))
-        .withColumn("conversation", F.struct("conv_id"))
-    )
-    numbered = Timeline.of(checked, ["conversation"], _ORDER).numbered("position").rows
-    parsed = numbered.withColumn("arguments", F.when(is_call, F.try_parse_json("text")))
-    described = parsed.withColumn("problems", _problems(is_call, is_result, tools)).withColumn("json", _as_json())
-    return described.select("conv_id", "position", "turn", "role", "call_id", "tool", "problems", "json")
+    return _linked(messages, tools, part_messages, turn_links).select("conversation.conv_id", "*").drop("conversation")
 
 
-def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], *, part_messages: int = 256) -> DataFrame:
-    """Write the messages that `link_tool_calls` has ordered as records ``{"messages":[...]}``.
+def format_conversations(
+    messages: DataFrame, tools: Mapping[str, Mapping], *, part_messages: int = 256, turn_links: int = 256
+) -> DataFrame:
+    """Write each part that `link_tool_calls` makes as a record ``{"messages":[...]}``.
 
-    A conversation goes on in a further ``part`` after every ``part_messages``, so no record grows with
-    its length. Returns ``conv_id``, ``part`` (from 0), ``n_messages``, ``n_calls``, ``n_problems`` and ``json``.
+    Returns ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``n_problems`` and ``json``.
     """
-    part = F.floor((F.col("position") - 1) / part_messages).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    by_part = link_tool_calls(messages, tools).groupBy("conv_id", part)
-    return by_part.agg(
+    by_part = _linked(messages, tools, part_messages, turn_links).groupBy(*_RECORD_KEY)
+    records = by_part.agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("role") == CALL).alias("n_calls"),
         F.sum(F.size("problems")).alias("n_problems"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
     )
+    return records.select("conversation.conv_id", "*").drop("conversation")
+
+
+@releases_work_tables
+def _linked(messages: DataFrame, tools: Mapping[str, Mapping], part_messages: int, turn_links: int) -> DataFrame:
+    if part_messages < 1:
+        raise ValueError("A part needs at least one message")
+    absent = {name: F.lit(None).cast(kind) for name, kind in TOOL_COLUMNS.items() if name not in messages.columns}
+    message = F.struct("turn", "role", "text", *TOOL_COLUMNS).alias("message")
+    rows = messages.withColumns(absent).select(F.struct("conv_id").alias("conversation"), message)
+    rows = rows.select("*", *_identity(F.col("message")))
+    keys = stored(rows.select("conversation.conv_id", "place", "digest", "message.*").drop("turn", "text").distinct())
+    numbered = stored(_numbered(stored(_with_links(keys, turn_links)), part_messages))
+
+    # A record's messages and what was found for them are both sorted by identity, so they pair up without a key.
+    finding = F.struct("place", "digest", F.struct("position", "tool", "faults").alias("finding"))
+    findings = stored(numbered.groupBy(*_RECORD_KEY).agg(F.sort_array(F.collect_list(finding)).finding.alias("found")))
+    further = stored(numbered.where("part > 0").select("conversation", "place", "digest", "part"))
+    placed = lookup(rows, further, ["conversation", "place", "digest"]).fillna(0, "part")
+    records = placed.groupBy(*_RECORD_KEY).agg(F.collect_set("message").alias("messages")).join(findings, _RECORD_KEY)
+    in_order = F.sort_array(F.transform("messages", lambda own: F.struct(*_identity(own), own.alias("said")))).said
+    paired = records.select(*_RECORD_KEY, F.inline(F.arrays_zip(in_order.alias("said"), "found")))
+    as_said = (f"said.{name}" for name in ("turn", "role", "text", "call_id", "depends_on"))
+    return _checked(paired.select(*_RECORD_KEY, "found.*", *as_said), tools)
+
+
+def _identity(message: Column) -> tuple[Column, Column]:
+    place = F.coalesce(message.turn.cast("long"), F.lit(_LAST_TURN))
+    return place.alias("place"), F.xxhash64(F.to_json(message)).alias("digest")
+
+
+@releases_work_tables
+def _with_links(keys: DataFrame, turn_links: int) -> DataFrame:
+    """Each message's ``faults`` and sort keys. A result takes its call's ``tool``, and its turn as ``slot``."""
+    is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
+    can_link = (is_call | is_result) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    calls = stored(_calls(keys.where(can_link)))
+    # One row per identifier, so that the hash table of a partition stays small whatever the skew of the messages.
+    ordered_calls = calls.drop("needs").join(_dependencies(calls, turn_links), CALL_KEY, "left")
+    counts = calls.withColumn("count", F.col("n_calls") + F.col("n_results"))
+    linked = salted_join(keys.where(can_link), ordered_calls, CALL_KEY, "left", counts, hint="shuffle_hash")
+    of_call = _named(
+        no_result=F.zeroifnull("n_results") == 0,
+        several_results=F.col("n_results") > 1,
+        reused_call_id=F.col("n_calls") > 1,
+        unknown_dependency=F.col("is_unknown"),
+        later_dependency=F.col("is_later"),
+        cyclic_dependency=F.col("depth") == ENDLESS,
+    )
+    return linked.unionByName(keys.where(~can_link), allowMissingColumns=True).select(
+        F.struct("conv_id").alias("conversation"),
+        *("place", "digest", "role", "call_id"),
+        F.coalesce(F.when(is_result, F.col("call_place")), "place").alias("slot"),
+        F.coalesce(F.when(is_result, F.col("call_tool")), "tool").alias("tool"),
+        (is_call | is_result).alias("is_tool"),
+        is_result.alias("is_result"),
+        F.col("n_calls").isNotNull().alias("has_call"),
+        F.zeroifnull("depth").alias("depth"),
+        F.when(is_call, of_call).otherwise(_named(no_call=is_result & F.isnull("n_calls"))).alias("faults"),
+    )
 
 
 def _calls(tool_rows: DataFrame) -> DataFrame:
     """One row for each identifier that a call has: the earliest such call, and how many calls and results have it."""
     is_call = F.col("role") == CALL
-    by_id = tool_rows.groupBy(*_CALL_KEY).agg(
+    by_id = tool_rows.groupBy(*CALL_KEY).agg(
         F.min(F.when(is_call, F.struct("place", "digest", "tool", "depends_on"))).alias("first"),
         F.count_if(is_call).alias("n_calls"),
         F.count_if(~is_call).alias("n_results"),
@@ -100,55 +152,52 @@ def _calls(tool_rows: DataFrame) -> DataFrame:
     return by_id.where("n_calls > 0").withColumns({name: F.col(own) for name, own in of_first.items()}).drop("first")
 
 
-def _dependencies(calls: DataFrame) -> DataFrame:
-    """For each call with dependencies, their faults and its ``depth``: the longest chain of them within its turn.
-
-    This is Kahn's algorithm for all turns at once. Each step drops the edges to calls that wait for
-    nothing, so there are as many steps as the longest chain within one turn has links. The edges that
-    are left when a step drops none lie on a cycle or lead to one.
-    """
-    wanted = calls.select(*_CALL_KEY, "call_place", F.explode(F.array_compact("needs")).alias("needed"))
+def _dependencies(calls: DataFrame, turn_links: int) -> DataFrame:
+    """For each call with dependencies, whether one ``is_unknown`` or ``is_later``, and its ``depth`` in its turn."""
+    wanted = calls.select(*CALL_KEY, "call_place", F.explode(_distinct_ids("needs")).alias("needed"))
     offered = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("call_place").alias("needed_place"))
-    edges = stored(salted_join(wanted, offered, ["conv_id", "needed"], "left"))
+    links = stored(salted_join(wanted, offered, ["conv_id", "needed"], "left"))
     faults = {"is_unknown": F.col("needed_place").isNull(), "is_later": F.col("needed_place") > F.col("call_place")}
-    findings = [edges.withColumns({**faults, "depth": F.lit(0), "is_cyclic": F.lit(False)})]
-
-    waiting = edges.where("needed_place = call_place").select(*_CALL_KEY, "needed")
-    n_waiting = waiting.count()
-    while n_waiting:
-        blocked = waiting.select("conv_id", F.col("call_id").alias("needed"))
-        still = stored(waiting.join(blocked, ["conv_id", "needed"], "left_semi"))
-        is_stuck = (n_still := still.count()) == n_waiting
-        findings.append(waiting.withColumns({"depth": F.lit(len(findings)), "is_cyclic": F.lit(is_stuck)}))
-        waiting, n_waiting = still, 0 if is_stuck else n_still
-    found = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), findings)
-    return found.groupBy(*_CALL_KEY).agg(*(F.max(name).alias(name) for name in (*faults, "depth", "is_cyclic")))
-
-
-def _problems(is_call: Column, is_result: Column, tools: Mapping[str, Mapping]) -> Column:
-    of_arguments = F.when(F.col("arguments").isNull(), F.array(F.lit("invalid_json")))
-    for name, schema in tools.items():
-        of_arguments = of_arguments.when(F.col("tool") == name, violations(F.col("arguments"), schema))
-    conditions = {
-        "unknown_tool": ~F.coalesce(F.col("tool").isin(*tools), F.lit(False)),
-        "no_result": F.zeroifnull("n_results") == 0,
-        "several_results": F.col("n_results") > 1,
-        "reused_call_id": F.col("n_calls") > 1,
-        "unknown_dependency": F.col("is_unknown"),
-        "later_dependency": F.col("is_later"),
-        "cyclic_dependency": F.col("is_cyclic"),
-    }
-    of_call = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return (
-        F.when(is_call, F.concat(of_call, of_arguments.otherwise(F.array())))
-        .when(is_result & F.col("n_calls").isNull(), F.array(F.lit("no_call")))
-        .otherwise(F.array())
+    depths = call_depths(links.where("needed_place = call_place"), turn_links)
+    found = links.withColumns(faults).unionByName(depths, allowMissingColumns=True)
+    return stored(found.groupBy(*CALL_KEY).agg(*(F.max(name).alias(name) for name in (*faults, "depth"))))
+
+
+def _numbered(linked: DataFrame, size: int) -> DataFrame:
+    """A message goes into the part in which its turn begins, or failing that its call, if that is near enough."""
+    position, negated = F.col("position"), (-F.col("position")).alias("negated")
+    call = ("is_tool", "depth", F.isnull("call_id"), "call_id", F.when(~F.col("has_call"), position))
+    # Keys rise with the position, so the greatest of these so far is that of the first message with the current key.
+    firsts = {"turn": F.struct("slot", negated), "call": F.struct("slot", *call, negated)}
+    rows = Timeline.of(linked, ["conversation"], _ORDER).numbered("position").running_max(**firsts).rows
+
+    turn_start, call_start = -F.col("turn.negated"), -F.col("call.negated")
+    with_call = F.when(call_start - turn_start < size, turn_start).otherwise(call_start)
+    own = F.when(position - call_start < size, with_call).otherwise(position)
+    part, part_of_call = (F.floor((anchor - 1) / size) for anchor in (own, with_call))
+    faults = F.concat("faults", _named(call_in_earlier_part=F.col("is_result") & (part > part_of_call)))
+    return rows.withColumns({"part": part, "faults": faults}).select(
+        *_RECORD_KEY, "place", "digest", "position", "tool", "faults"
     )
 
 
+def _checked(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    is_call, text, arguments = F.col("role").eqNullSafe(CALL), F.col("text"), F.col("arguments")
+    parsed = rows.withColumn("is_json", is_call & is_json(text))
+    parsed = parsed.withColumn("arguments", F.when(F.col("is_json"), parse_exactly(text)))
+    unread = F.when(F.col("is_json"), "number_out_of_range").otherwise("invalid_json")
+    of_arguments = F.when(arguments.isNull(), F.array(unread))
+    for name, schema in tools.items():
+        of_arguments = of_arguments.when(F.col("tool") == name, violations(arguments, schema))
+    of_tool = _named(unknown_tool=~F.coalesce(F.col("tool").isin(*tools), F.lit(False)))
+    of_call = F.when(is_call, F.concat(of_tool, "faults", of_arguments.otherwise(F.array())))
+    described = parsed.withColumn("problems", F.coalesce(of_call, "faults")).withColumn("json", _as_json())
+    return described.select(*_RECORD_KEY, "position", "turn", "role", "call_id", "tool", "problems", "json")
+
+
 def _as_json() -> Column:
     """A variant keeps its keys sorted, which makes the arguments canonical at every depth."""
-    needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
+    needs = F.sort_array(_distinct_ids("depends_on"))
     message = F.struct(
         "arguments",
         "call_id",
@@ -159,3 +208,12 @@ def _as_json() -> Column:
         "tool",
     )
     return F.to_json(message, {"ignoreNullFields": "true"})
+
+
+def _distinct_ids(name: str) -> Column:
+    return F.array_distinct(F.array_compact(name))
+
+
+def _named(**conditions: Column) -> Column:
+    """The names of the conditions that hold."""
+    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from hashlib import sha256
 
 import numpy as np
@@ -26,7 +27,7 @@ def test_job_matches_sql(spark, sample_corpus, name):
 
 
 def test_the_jobs_run_from_the_command_line(spark, sample_corpus, tmp_path):
-    assert len(cli.all_jobs([queries])) == 12
+    assert len(cli.all_jobs([queries])) == 14
     cli.main(["nearest_embeddings", "--data-dir", sample_corpus, "--result", f"{tmp_path}/top.parquet"], [queries])
     assert rows_of(spark.read.parquet(f"{tmp_path}/top.parquet").agg(F.max("rank"))) == [(10,)]
 
@@ -47,6 +48,20 @@ def test_held_out_accuracy(spark, sample_corpus, name, label):
     assert (held_out.predicted == held_out[label]).mean() >= 0.97
 
 
+@pytest.mark.parametrize(
+    ("name", "learn", "score", "bar"),
+    [
+        ("toxicity_scores", "learn_lexicon", "score_toxicity", 0.5),
+        ("quality_scores", "train_classifier", "classify", 0.3),
+    ],
+)
+def test_a_score_exactly_at_the_threshold_predicts_1(spark, sample_corpus, monkeypatch, name, learn, score, bar):
+    scores = F.when(F.col("doc_id") % 2 == 0, bar).otherwise(below := math.nextafter(bar, 0))
+    monkeypatch.setattr(queries, learn, lambda docs, labels: None)
+    monkeypatch.setattr(queries, score, lambda docs, model: docs.withColumn("score", scores))
+    assert set(rows_of(getattr(queries, name)(spark, sample_corpus), "score", "predicted")) == {(bar, 1), (below, 0)}
+
+
 def test_the_mix_takes_one_and_a_half_corpora(spark, sample_corpus):
     by_source = queries.source_mix(spark, sample_corpus).groupBy("source", "source_size", "target")
     _, sizes, targets, taken = map(np.array, zip(*rows_of(by_source.agg(F.sum("taken")))))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import math
+import random
+from decimal import Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftwatch.llm.json_schema import violations
+from liftwatch.llm.queries import chat_records
+from liftwatch.llm.strict_json import is_json, parse_exactly
 from liftwatch.llm.tool_calls import CALL, RESULT, format_conversations, link_tool_calls
 from liftwatch.settings import SEGMENT_ROWS
 from tests.building import rows_of
@@ -61,6 +66,92 @@ def test_arguments_are_checked_against_their_schema(spark):
         violations(F.parse_json("text"), {"oneOf": []})
 
 
+def test_only_exactly_one_value_is_json(spark):
+    sound = ["1", " null ", '"a]"', '{"a":[1,{}]}\n', r'"\ud83d\ude00 \\ud83d"']
+    broken = [None, "", "1 2", "1,2", "1] junk", "1} junk", '1,"b":2', '1,"b"]', "{}{}", "01", "NaN", r'"\ud83d"']
+    found = frame(spark, "text string", zip(sound + broken)).select("text", is_json(F.col("text")))
+    assert dict(found.collect()) == {**dict.fromkeys(sound, True), **dict.fromkeys(broken, False)}
+
+
+def test_equal_numbers_are_written_alike_and_none_is_rounded(spark):
+    rng = random.Random(1)
+
+    def digits() -> str:
+        return "".join(rng.choices("0001579", k=rng.choice([1, 2, 5, 20, 38])))
+
+    def written(number: str) -> str | None:
+        plain = f"{Decimal(number).normalize(Context(prec=99)) or Decimal(0):f}"
+        return f'{{"1e2":[{plain}]}}' if len(plain.lstrip("-0").replace(".", "")) <= 38 else None
+
+    numbers = ["100", "100.0", "1e2", "1E+2", "1e-7", "0.0000001", "-0.0", "0e999", "1e37", "1e38", "1e-38", "1e-39"]
+    for _ in range(500):
+        fraction, exponent = rng.choice(["", f".{digits()}"]), rng.choice(["", f"e{rng.randint(-45, 45)}"])
+        numbers.append(f"{rng.choice(['', '-'])}{int(digits())}{fraction}{exponent}")
+    text = F.format_string('{ "1e2": [%s] }', "number")
+    found = frame(spark, "number string", zip([*numbers, "1e99999999999"])).select("*", F.to_json(parse_exactly(text)))
+    assert dict(found.collect()) == {**{number: written(number) for number in numbers}, "1e99999999999": None}
+
+
+def plain_linker(rows: list[tuple]) -> list[tuple]:
+    """The role, id and problems of one conversation's messages, in order. No two of its calls share id and turn."""
+    calls = {}
+    for row in sorted(row for row in rows if row[2] == CALL):
+        calls.setdefault(row[4], row)
+
+    def depth(call_id: str, seen: tuple = ()) -> float:
+        needed = [own for own in calls[call_id][6] if own in calls and calls[own][1] == calls[call_id][1]]
+        return math.inf if call_id in seen else max((1 + depth(own, (*seen, call_id)) for own in needed), default=0)
+
+    def problems(role: str, call_id: str | None) -> list[str]:
+        if role != CALL:
+            return ["no_call"] * (role == RESULT and call_id not in calls)
+        roles, (_, turn, *_, needs) = [row[2] for row in rows if row[4] == call_id], calls[call_id]
+        found = {
+            "no_result": RESULT not in roles,
+            "several_results": roles.count(RESULT) > 1,
+            "reused_call_id": roles.count(CALL) > 1,
+            "unknown_dependency": any(own not in calls for own in needs),
+            "later_dependency": any(own in calls and calls[own][1] > turn for own in needs),
+            "cyclic_dependency": depth(call_id) == math.inf,
+        }
+        return [name for name, holds in found.items() if holds]
+
+    def order(row: tuple) -> tuple:
+        _, turn, role, _, call_id, *_ = row
+        slot = calls[call_id][1] if role == RESULT and call_id in calls else turn
+        return slot, bool(call_id), depth(call_id) if call_id in calls else 0, call_id or "", role == RESULT, turn
+
+    return [(row[2], row[4], problems(row[2], row[4])) for row in sorted(rows, key=order)]
+
+
+def test_random_conversations_equal_a_plain_linker(spark):
+    """Turns with more than four links are ordered across tasks, and the others within a row."""
+    rng, conversations = random.Random(2), []
+    for conv in range(150):
+        ids = "abcdefgh"[: rng.randint(2, 8)]
+        made = {(rng.choice([1, 1, 1, 2]), rng.choice(ids)) for _ in range(10)}
+        rows = [call(turn, own, *rng.choices(f"{ids}z", k=rng.randrange(3)), conv=conv) for turn, own in sorted(made)]
+        rows += [result(rng.randrange(4), rng.choice(ids), str(number), conv) for number in range(6)]
+        conversations.append([*rows, *(say(turn, "hello", conv=conv) for turn in range(3))])
+    linked = link_tool_calls(frame(spark, SCHEMA, sum(conversations, []) * 2), TOOLS, turn_links=4)
+    found = rows_of(linked, "conv_id", "position", "role", "call_id", "problems")
+    assert [row[2:] for row in found] == sum(map(plain_linker, conversations), [])
+
+
+def test_a_longer_chain_takes_no_more_jobs_and_texts_are_shuffled_once(spark):
+    def n_jobs(length: int) -> int:
+        spark.sparkContext.setJobGroup(group := f"chain of {length}", "")
+        chain = [call(1, f"{number:03}", f"{number + 1:03}") for number in range(length)]
+        [record] = (records := format_conversations(frame(spark, SCHEMA, chain), {})).collect()
+        assert [own["call_id"] for own in json.loads(record.json)["messages"]] == [row[4] for row in reversed(chain)]
+        plan = records._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        assert plan.count("Exchange hashpartitioning") == 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive plans differ by a job or two, as their stages end in one order or another.
+    assert n_jobs(200) <= n_jobs(3) + 3
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     rows = [
         *(say(0, "question"), say(1, "let me see", "assistant"), say(2, "answer", "assistant")),
@@ -80,6 +171,7 @@ def test_every_problem_is_named_and_no_message_is_dropped(spark):
     calls = {
         "unknown_tool": [call(1, "t", tool="lost"), call(1, "u", tool=None)],
         "invalid_json": [call(1, "j", text='{"a":'), call(1, "k", text=None), call(1, "l", text='{"a":1,"a":2}')],
+        "number_out_of_range": [call(1, "m", text="[1e999]"), call(1, "n", text="7" * 42)],
         "$.city: required": [call(1, "w", tool="weather")],
         "cyclic_dependency": [call(1, "a", "b"), call(1, "b", "a"), call(1, "c", "a"), call(1, "d", "d")],
         "unknown_dependency": [call(1, "e", "nowhere", None)],
@@ -87,11 +179,15 @@ def test_every_problem_is_named_and_no_message_is_dropped(spark):
         "reused_call_id": [call(2, "r"), call(3, "r")],
         "several_results": [call(1, "s")],
     }
+    calls["invalid_json"] += [call(1, "h", text='{"a":1} trailing junk'), call(1, "i", text='{"a":1}{"b":2}')]
     expected = [(row[4], [problem]) for problem, rows in calls.items() for row in rows]
     rows = [row for own in calls.values() for row in own] + [result(5, call_id) for call_id, _ in expected]
     rows += [result(5, "s", "again"), call(1, "z")]
     linked = link_tool_calls(frame(spark, SCHEMA, rows), TOOLS).where(F.col("role") == CALL)
     assert rows_of(linked, "call_id", "problems") == [*sorted(expected), ("z", ["no_result"])]
+    unread = {row[4]: row[3] for row in calls["invalid_json"] + calls["number_out_of_range"]}
+    contents = {own: json.loads(text).get("content") for own, text in rows_of(linked, "call_id", "json")}
+    assert contents.items() >= unread.items()
 
 
 def test_records_are_canonical_whatever_the_rows(spark):
@@ -123,5 +219,25 @@ def test_a_very_long_conversation_is_cut_into_ordered_parts(spark, configure):
     assert [int(said["content"]) for *_, text in parts for said in json.loads(text)["messages"]] == [*range(450), 0]
 
 
+def test_no_part_ends_between_a_call_and_its_result(spark, configure):
+    """The call is message 8 of the first conversation. The second is one long turn, and the third one call."""
+    configure(SEGMENT_ROWS, 20)
+    rows = [*(say(turn, "hello") for turn in [*range(7), 8]), call(7, "a"), result(9, "a"), say(0, "hello", conv=2)]
+    rows += [row for own in range(99) for row in (call(0, str(own), conv=2), result(1, str(own), conv=2))]
+    rows += [call(0, "a", conv=3), *(result(0, "a", str(number), conv=3) for number in range(19))]
+    parts = rows_of(format_conversations(frame(spark, SCHEMA, rows), TOOLS, part_messages=8).drop("json"))
+    assert parts[:2] == [(1, 0, 9, 1, 0), (1, 1, 1, 0, 0)]
+    assert parts[2:-3] == [(2, 0, 9, 4, 0), *((2, part, 8, 4, 0) for part in range(1, 24)), (2, 24, 6, 3, 0)]
+    assert parts[-3:] == [(3, 0, 8, 1, 1), (3, 1, 8, 0, 8), (3, 2, 4, 0, 4)]
+
+
+def test_the_job_reads_a_table_of_messages_and_a_file_of_schemas(spark, tmp_path):
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    messages = frame(spark, SCHEMA, [call(1, "a", tool="weather"), result(1, "a")])
+    messages.drop("depends_on").write.parquet(f"{tmp_path}/chats.parquet")
+    [record] = chat_records(spark, str(tmp_path), table="chats", tools_path=f"{tmp_path}/tools.json").collect()
+    assert [own.get("problems") for own in json.loads(record.json)["messages"]] == [["$.city: required"], None]
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(frame(spark, SCHEMA, []), TOOLS).count() == 0
