@@ -8,11 +8,14 @@
    Members that link to the centre are connected already; the others are compared with the whole crowd in
    tiles of bounded size, by the same count of matches and the same verification.
 5. Connected components join the links from both ways.
+
+A whole set is sent to a pair or a tile only if small sketches haven't ruled out all its partners there.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm.components import connected_components, smallest_reachable
 from liftwatch.llm.hashed_counts import count_hashes
+from liftwatch.llm.parity_sketch import least_difference, least_differences, sketch_of
 from liftwatch.llm.shingles import Shingler, count_shared, shingle_hashes
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import Shared, map_slices
@@ -31,6 +35,8 @@ from liftwatch.sources.storage import releases_work_tables
 
 # A block of a crowd holds at most about this many documents, however short they are.
 BLOCK_DOCS = 512
+# The sketches of so many blocks form a band, and one task screens all tiles between two bands.
+BAND_BLOCKS = 32
 
 
 @releases_work_tables
@@ -79,9 +85,9 @@ def jaccard_components(
 
     involved = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).union(members.select("doc_id"))
     sets = stored(_token_sets(texts, classes.join(involved.distinct(), "doc_id", "left_semi"), shingler))
-    links = stored(_verify(pairs, sets, share))
+    links = stored(_verify(stored(_screen_pairs(pairs, sets, share)), sets, share))
     members = members.withColumn("is_settled", F.lit(False)) if count_links else _settle(members, links)
-    tiled = stored(_compare_crowds(members, sets.join(crowds, "doc_id"), shingler, block_shingles))
+    tiled = stored(_compare_crowds(_screen_crowds(members, sets, share, block_shingles), sets, crowds, shingler))
 
     edges = links.select("one", "other").union(tiled.select("root", "doc_id").where("root <> doc_id"))
     found = classes.select("digest", "doc_id", "count").join(connected_components(edges), "doc_id", "left")
@@ -172,15 +178,27 @@ def _token_sets(texts: DataFrame, classes: DataFrame, shingler: Shared) -> DataF
     def tokens(rows: pa.RecordBatch) -> list:
         sets = shingler.value.sets(rows["text"])
         is_own = [xxhash.xxh3_128_digest(own) == digest for own, digest in zip(sets, as_list(rows["digest"]))]
-        return [column.filter(is_own) for column in (rows["doc_id"], rows["count"], _as_lists(sets))]
+        made = pa.array(map(len, sets)), _as_lists(list(map(sketch_of, sets))), _as_lists(sets)
+        return [column.filter(is_own) for column in (rows["doc_id"], rows["count"], *made)]
+
+    fields = "doc_id long, count long, size long, sketch array<long>, tokens array<long>"
+    return map_slices(chosen.dropDuplicates(["digest", "text"]), fields, tokens)
+
+
+def _with_ends(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+    """Add these columns of both sets. A crowd's centre is ``one`` of very many pairs."""
+    ones, others = (sets.select("doc_id", *names).toDF(end, *(f"{end}_{n}" for n in names)) for end in ("one", "other"))
+    return salted_join(pairs.join(others, "other"), ones, ["one"], counts=pairs.groupBy("one").count())
+
 
-    return map_slices(chosen.dropDuplicates(["digest", "text"]), "doc_id long, count long, tokens array<long>", tokens)
+def _screen_pairs(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    difference = least_difference(F.col("one_sketch"), F.col("other_sketch"))
+    may_link = _may_link(F.col("one_size") + F.col("other_size"), difference, share)
+    return _with_ends(pairs, sets, "size", "sketch").where(may_link).select("one", "other")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    with_other = pairs.join(sets.toDF("other", "other_count", "other_tokens"), "other")
-    of_one = sets.toDF("one", "one_count", "one_tokens")
-    both = salted_join(with_other, of_one, ["one"], counts=pairs.groupBy("one").count())
+    both = _with_ends(pairs, sets, "count", "tokens")
     common = F.size(F.array_intersect("one_tokens", "other_tokens")).cast("long")
     sizes = F.size("one_tokens").cast("long") + F.size("other_tokens")
     return both.where(_reaches(common, sizes, share / (1 + share))).select("one", "other", "one_count", "other_count")
@@ -193,19 +211,47 @@ def _settle(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(linked, ["centre", "doc_id"], "left").select("centre", "doc_id", is_settled.alias("is_settled"))
 
 
-def _compare_crowds(members: DataFrame, sets: DataFrame, shingler: Shared, block_shingles: int) -> DataFrame:
-    """Deal each crowd into blocks, the open ones first, and compare every open block with every block."""
-    load = F.least(F.greatest(F.size("tokens") / block_shingles, F.lit(1 / BLOCK_DOCS)), F.lit(1))
+def _screen_crowds(members: DataFrame, sets: DataFrame, share: Fraction, block_shingles: int) -> DataFrame:
+    """Deal each crowd into blocks, the open ones first. Every open block forms a tile with every block.
+
+    Returns each member with its ``block``, for each tile ``low``, ``high`` in which it may have a link.
+    """
+    load = F.least(F.greatest(F.col("size") / block_shingles, F.lit(1 / BLOCK_DOCS)), F.lit(1))
     members = stored(members.join(sets.select("doc_id", load.alias("load")), "doc_id"))
     n_open, n_settled = (F.ceil(F.sum(F.col("load") * F.expr(f"int({c})"))) for c in ("!is_settled", "is_settled"))
     sizes = members.groupBy("centre").agg(n_open.alias("n_open"), n_settled.alias("n_settled")).where("n_open > 0")
 
     draw, is_settled = F.xxhash64("doc_id"), F.col("is_settled")
     block = F.when(is_settled, F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
-    n_partners = F.col("n_open") + F.when(is_settled, 0).otherwise(F.col("n_settled"))
-    placed = lookup(members, sizes, ["centre"], "inner").withColumns({"block": block, "n_partners": n_partners})
-    paired = placed.join(sets, "doc_id").withColumn("partner", F.explode(F.expr("sequence(0L, n_partners - 1)")))
-    tiles = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    placed = lookup(members, sizes, ["centre"], "inner").withColumn("block", block).drop("load", "is_settled")
+    band, n_open = F.floor(F.col("block") / BAND_BLOCKS), F.col("n_open")
+    last_block = n_open - 1 + F.when(band * BAND_BLOCKS < n_open, F.col("n_settled")).otherwise(0)
+    partners = F.explode(F.sequence(F.lit(0), F.floor(last_block / BAND_BLOCKS)))
+    paired = placed.join(sets.select("doc_id", "size", "sketch"), "doc_id").withColumn("partner", partners)
+    bands = paired.withColumns({"low_band": F.least(band, "partner"), "high_band": F.greatest(band, "partner")})
+    fields = "centre long, doc_id long, block long, low long, high long"
+    by_bands = bands.groupBy("centre", "low_band", "high_band")
+    return stored(by_bands.applyInArrow(lambda rows: _screen_tiles(rows, share), fields))
+
+
+def _screen_tiles(rows: pa.Table, share: Fraction) -> pa.Table:
+    low_band, high_band, n_open = (rows[name][0].as_py() for name in ("low_band", "high_band", "n_open"))
+    blocks, sizes, sketches = (rows[name].to_numpy() for name in ("block", "size", "sketch"))
+    lows, highs = (np.unique(blocks[blocks // BAND_BLOCKS == band]) for band in (low_band, high_band))
+    found = [np.zeros((3, 0), np.int64)]
+    for low, high in ((low, high) for low, high in product(lows[lows < n_open], highs) if low <= high):
+        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        totals, gaps = np.add.outer(sizes[left], sizes[right]), np.abs(np.subtract.outer(sizes[left], sizes[right]))
+        fits = _may_link(totals, gaps, share) & np.not_equal.outer(left, right)
+        fits &= _may_link(totals, least_differences(sketches[left], sketches[right], fits), share)
+        found.append(np.broadcast_arrays(np.union1d(left[fits.any(axis=1)], right[fits.any(axis=0)]), low, high))
+    places, lows, highs = np.hstack(found)
+    members = rows.select(["centre", "doc_id", "block"]).take(places)
+    return members.append_column("low", [lows]).append_column("high", [highs])
+
+
+def _compare_crowds(screened: DataFrame, sets: DataFrame, crowds: DataFrame, shingler: Shared) -> DataFrame:
+    tiles = screened.join(crowds, "doc_id").join(sets.select("doc_id", "count", "tokens"), "doc_id")
     fields = "doc_id long, root long, n_links long"
     return tiles.groupBy("centre", "low", "high").applyInArrow(lambda tile: _compare_tile(tile, shingler.value), fields)
 
@@ -256,5 +302,10 @@ def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, share: Fract
     return part * share.denominator >= whole * share.numerator
 
 
+def _may_link(total: Column | np.ndarray, difference: Column | np.ndarray, share: Fraction) -> Column | np.ndarray:
+    """Whether two sets with so many tokens in all could link, if so many are in just one of them."""
+    return difference * (share.denominator + share.numerator) <= total * (share.denominator - share.numerator)
+
+
 def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]), np.concatenate(arrays))

@@ -1,55 +1,68 @@
-"""The built-in templates of the licence scan: standard wordings of widely used licences, by SPDX identifier."""
+"""The built-in templates of the licence scan: standard wordings of widely used licences, by SPDX identifier.
+
+The full texts of the long licences lie in the folder ``license_texts``, as their stewards publish them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# The names that each licence goes by.
+# A tag matches only a tag, and exactly. A title matches only the beginning of a licence file.
+TAG, TITLE, WORDING = "tag", "title", "wording"
+
+# The conditions of the Creative Commons licences, and the combinations in which they occur.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
+# The GNU licences with their names and versions. Each also comes as -only and as -or-later.
+_GNU = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GFDL-1.2": ("Free Documentation License", "1.2"),
+    "GFDL-1.3": ("Free Documentation License", "1.3"),
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+
+# The names that the other licences go by.
 NAMES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
-    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
     "BSL-1.0": ("Boost Software License, Version 1.0",),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
-    "CC-BY-NC-SA-4.0": (
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "CC BY-NC-SA 4.0",
-    ),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"),
-    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License v2.0"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
-    "ISC": ("ISC License",),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
-    "MIT": ("MIT License",),
-    "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "EPL-1.0": ("Eclipse Public License, version 1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License 2.0"),
+    "ISC": ("ISC License", "ISC"),
+    "MIT": ("MIT License", "MIT"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "SSPL-1.0": ("Server Side Public License, version 1",),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
 }
 
-# The usual ways of stating a licence by name.
-STATEMENTS = (
-    "{}",
-    "Licensed under {}",
-    "Licensed under the {}",
-    "Released under the {}",
-    "Distributed under the terms of the {}",
-    "This work is licensed under the {}",
-    "This file is licensed under the {}",
-)
-
+_GNU_GRANTS = {
+    "only": "GNU {name} version {version} as published by the Free Software Foundation",
+    "or-later": (
+        "GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at "
+        "your option) any later version"
+    ),
+}
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General "
-    "Public License as published by the Free Software Foundation, either version {1} of the License, or (at your "
-    "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
-    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
-    "{0}General Public License for more details. You should have received a copy of the GNU {0}General Public License "
-    "along with this program."
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {grant}. This "
+    "program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should "
+    "have received a copy of the GNU {name} along with this program."
 )
 _BSD_TEXT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -67,7 +80,6 @@ _BSD_TEXT = (
 
 # The texts of the short licences, and the notices that the long ones prescribe for the head of a file.
 NOTICES = {
-    "AGPL-3.0": _GNU_NOTICE.format("Affero ", "3"),
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
@@ -81,8 +93,6 @@ NOTICES = {
         "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission. "
     ),
-    "GPL-2.0": _GNU_NOTICE.format("", "2"),
-    "GPL-3.0": _GNU_NOTICE.format("", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
@@ -92,9 +102,6 @@ NOTICES = {
         "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
         "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
     ),
-    "LGPL-2.1": _GNU_NOTICE.format("Lesser ", "2.1"),
-    "LGPL-3.0": _GNU_NOTICE.format("Lesser ", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -114,23 +121,52 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# The titles with which the full texts of the long licences begin.
+# The titles of long licences without a full text here. They overrule the text, which may be much like another's.
 TITLES = {
     "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
-    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
-    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
-    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
-    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CDDL-1.0": "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.0",
+    "CDDL-1.1": "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.1",
+    "SSPL-1.0": "Server Side Public License VERSION 1, OCTOBER 16, 2018",
 }
 
 
+def full_texts() -> dict[str, str]:
+    found = sorted((files(__package__) / "license_texts").iterdir(), key=str)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in found}
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """One row of ``license`` and ``text`` for each wording above."""
-    wordings = [
-        *NOTICES.items(),
-        *TITLES.items(),
-        *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
-        *((key, statement.format(name)) for key, names in NAMES.items() for name in names for statement in STATEMENTS),
+    """A row for each wording: its ``license``, ``kind`` and ``text``, and the words that a match ``needs``."""
+    texts, names = full_texts(), list(_names())
+    rows = [
+        *((key, TAG, key, key) for key in sorted({*texts, *TITLES, *dict(names)})),
+        *((key, TITLE, title, title) for key, title in TITLES.items()),
+        *((key, WORDING, name, name) for key, name in names),
+        *((key, WORDING, text, "") for key, text in [*NOTICES.items(), *texts.items()]),
+        *_gnu_notices(),
     ]
-    return spark.createDataFrame(pa.table(list(zip(*wordings)), names=["license", "text"]))
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["license", "kind", "text", "needs"]))
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    yield from ((key, name) for key, names in NAMES.items() for name in names)
+    for kind in _CC_KINDS:
+        spelt_out = "-".join(map(_CC_TERMS.get, kind.split("-")))
+        for version, reach in _CC_VERSIONS.items():
+            yield f"CC-{kind}-{version}", f"CC {kind} {version}"
+            yield f"CC-{kind}-{version}", f"{spelt_out} {version} {reach}"
+            yield f"CC-{kind}-{version}", f"Creative Commons {spelt_out} {version} {reach} License"
+    for key, (name, version) in _GNU.items():
+        for suffix, words in (("", ""), ("-only", " only"), ("-or-later", " or later")):
+            yield key + suffix, f"GNU {name}, version {version}{words}"
+            yield key + suffix, f"GNU {key.partition('-')[0]} version {version}{words}"
+            yield key + suffix, key + suffix
+
+
+def _gnu_notices() -> Iterator[tuple[str, str, str, str]]:
+    for key, (name, version) in _GNU.items():
+        for suffix, wording in _GNU_GRANTS.items():
+            grant = wording.format(name=name, version=version)
+            for text in (grant, _GNU_NOTICE.format(name=name, grant=grant)):
+                yield f"{key}-{suffix}", WORDING, text, f"{name} {version} {suffix.removeprefix('only')}"

@@ -8,34 +8,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwatch.llm.license_templates import standard_templates
+from liftwatch.llm.license_passages import declares_own, passages_of, reserves_rights, words_of
+from liftwatch.llm.license_templates import TAG, TITLE, WORDING, standard_templates
 from liftwatch.llm.tables import stored
 from liftwatch.operators.joins import lookup
 from liftwatch.sources.storage import releases_work_tables
 
-# What SPDX writes for a licence that couldn't be determined.
-UNRECOGNISED = "NOASSERTION"
+# What SPDX writes for a licence that couldn't be determined, and a name for reserving all rights.
+UNRECOGNISED, PROPRIETARY = "NOASSERTION", "LicenseRef-Proprietary"
+# Words that make a licence another one. A passage that has one matches no template without it.
+QUALIFIERS = ["affero", "lesser", "nc", "nd", "noderivatives", "noncommercial", "sharealike", "evil"]
+# Words that a statement may leave out of a licence's name.
+_OPTIONAL = ["gnu", "international", "license", "unported", "version"]
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?$"
-_CUE = r"(?i)licen[sc]e|rights reserved|public domain|permi(ssion|tted)|under (the )?(terms|gnu|mpl|cc)"
-# The comments at the head of a file: blocks in the styles of C, HTML and Python, and lines in the usual styles.
-_HEADER = r'(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;|%)[^\n]*+))++'
-_COPYRIGHT_HOLDER = r"(?i)copyright\W{1,4}(c\W{1,3})?\d{4}[^\n]*?(?=all rights reserved|\n|$)"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying\d?)([-_][^/.]*(\.\d+)?|\.(lesser|lib|apache|bsd|mit))?"
 
 
 @releases_work_tables
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_similarity: float = 0.7) -> DataFrame:
     """Find the licence of each file, given as ``repository``, ``path`` (with ``/``) and ``text``.
 
-    A file's passages are its header comment and each sentence, anywhere in the text, that speaks of
-    licensing; for a licence file (``LICENSE``, ``COPYING`` and the like) also its title and whole text.
-    A passage states the licence of the template with the highest cosine, if that reaches
-    ``min_similarity``, and the longest such passage decides. ``templates`` has ``license`` and ``text``;
-    the default is `standard_templates`. Files with equal passages are matched only once.
+    Each of a file's passages (see `passages_of`) states the licence of the template with the highest
+    cosine, if that reaches ``min_similarity``. Since one word or number can make another licence, the
+    passage must have the words that the template needs, and no `QUALIFIERS` that it lacks. An SPDX tag or
+    a known title decides, and else the longest such passage: for a licence file (``LICENSE``, ``COPYING``
+    and the like), its whole text and then its title. ``templates`` has ``license`` and ``text``, and may
+    have the other columns of the default, `standard_templates`. Files with equal passages are matched once.
 
     A file that states no licence inherits that of the licence file in its nearest directory that has
-    one. A licence file that matches nothing is `UNRECOGNISED`, and hands that down rather than let a
-    licence from further up apply to files that may not be under it.
+    one. A licence file that matches nothing is `UNRECOGNISED`, and so is a file that declares a licence
+    that matches nothing: neither takes one from further up, which it may not be under. A file that is
+    left without any, and only says "all rights reserved", is `PROPRIETARY`.
 
     Returns all columns but ``text``, and adds or replaces ``license``, ``similarity``, ``license_path``
     (the file that states it) and ``inherited``; all four are null where no licence applies. Ties go to
@@ -43,80 +46,89 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_s
     Null and empty texts state nothing, and long ones are searched to their end. A file without a
     repository or path neither inherits nor hands down. Repeated rows stay repeated, and no rows give no rows.
     """
-    added = ("license", "similarity", "license_path", "inherited")
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    added, text = ("license", "similarity", "license_path", "inherited"), F.col("text")
+    is_license_file = F.coalesce(F.col("path").rlike(rf"{_LICENSE_FILE}(\.(txt|md|rst))?$"), F.lit(False))
     passed_on = (F.col(f"`{name.replace('`', '``')}`") for name in files.drop("text", *added).columns)
     described = files.select(
         F.struct(*passed_on).alias("row"),
-        "repository",
-        "path",
+        *("repository", "path", "text"),
         F.regexp_replace(F.regexp_replace("path", "[^/]++$", ""), r"^(\.?/)+|(?<=/)(\.?/)+", "").alias("directory"),
         is_license_file.alias("is_license_file"),
-        _passages(F.col("text"), is_license_file).alias("passages"),
+        reserves_rights(text).alias("reserves_rights"),
+        passages_of(text, is_license_file).alias("passages"),
     )
-    scanned = stored(described.withColumn("notice", F.md5(F.to_json("passages"))))
+    is_own = F.col("is_license_file") | ((F.size("passages") > 0) & declares_own(text))
+    scanned = stored(described.withColumns({"notice": F.md5(F.to_json("passages")), "is_own": is_own}).drop("text"))
     notices = scanned.where(F.size("passages") > 0).select("notice", "passages").dropDuplicates(["notice"])
     templates = standard_templates(files.sparkSession) if templates is None else templates
     matches = stored(_match(notices, templates, min_similarity))
 
-    own = F.struct(F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "similarity", "path")
-    stated = F.when(F.col("license").isNotNull() | F.col("is_license_file"), own)
+    def own(license_id: Column) -> Column:
+        return F.struct(license_id.alias("license"), "similarity", "path")
+
+    stated = F.when(F.col("license").isNotNull() | F.col("is_own"), own(F.coalesce("license", F.lit(UNRECOGNISED))))
     matched = lookup(scanned.drop("passages"), matches, ["notice"]).withColumn("stated", stated)
     placed = lookup(matched, stored(_inherited(scanned, matched)), ["repository", "directory"])
-    found = F.coalesce("stated", "handed_down")
-    values = (found["license"], found["similarity"], found["path"], F.when(found.isNotNull(), F.isnull("stated")))
+    found = F.coalesce("stated", "handed_down", F.when(F.col("reserves_rights"), own(F.lit(PROPRIETARY))))
+    is_inherited = F.when(found.isNotNull(), F.isnull("stated") & F.isnotnull("handed_down"))
+    values = (found["license"], found["similarity"], found["path"], is_inherited)
     return placed.select("row.*", *(value.alias(name) for name, value in zip(added, values)))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    sentences = F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu})")
-    title = F.regexp_extract(text, r"(?s)\A\s*+(.*?)(\n\s*\n|\z)", 1)
-    blocks = F.array(F.regexp_extract(text, _HEADER, 0), F.when(is_license_file, title), F.when(is_license_file, text))
-    telling = F.array_distinct(F.filter(F.concat(blocks, sentences), lambda passage: passage.rlike(_CUE)))
-    return F.when(text.rlike(_CUE), telling).otherwise(F.array())
-
-
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency of each word and pair of words. Holders' names are left out, and 2.0 is 2."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace("text", _COPYRIGHT_HOLDER, " ")), r"(?<=\d)\.0\b", "")
-    spelt = F.replace(plain, F.lit("licence"), F.lit("license"))
-    words = texts.select(*keys, F.regexp_extract_all(spelt, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
+def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
+    """The damped frequency of each of the ``words`` and of each pair of them."""
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    terms = words.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).where("term IS NOT NULL")
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
+    terms = texts.select(key, F.explode(F.concat("words", pairs)).alias("term")).where("term IS NOT NULL")
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
-def _unit_vectors(weighted: DataFrame, *keys: str) -> DataFrame:
-    weight = F.col("frequency") * F.col("rarity")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    return weighted.select(*keys, "term", (weight / norm).alias("weight"))
+def _unit_vectors(weighted: DataFrame, key: str, n_templates: int) -> DataFrame:
+    """Rarity is counted among the templates, so no other file affects it."""
+    weight = F.col("frequency") * F.log(1 + (n_templates + 1) / (F.zeroifnull("n_holding") + 1))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+    return weighted.select(key, "term", "n_holding", (weight / norm).alias(f"{key}_weight"))
+
+
+def _template_vectors(templates: DataFrame) -> tuple[DataFrame, int]:
+    """A row for each term of each template, which tells whether it ``is_needed``; and the number of templates."""
+    defaults = {name: F.lit(own) for name, own in (("kind", WORDING), ("needs", "")) if name not in templates.columns}
+    distinct = templates.withColumns(defaults).select("license", "kind", "text", "needs").dropna().distinct()
+    needs = F.array_except(words_of(F.col("needs")), F.lit(_OPTIONAL)).alias("needs")
+    template = F.struct("license", "kind", needs, F.md5("text").alias("digest"))
+    worded = stored(distinct.select(template.alias("template"), words_of(F.col("text")).alias("words")))
+    n_templates, n_holding = worded.count(), F.count("*").over(Window.partitionBy("term"))
+    counted = _term_frequencies(worded, "template").withColumn("n_holding", n_holding)
+    vectors = _unit_vectors(counted, "template", n_templates).select("template.*", "*")
+    of_needs = {"is_needed": F.array_contains("needs", F.col("term")), "n_needed": F.size("needs")}
+    return stored(vectors.withColumns(of_needs).drop("template", "needs")), n_templates
 
 
 def _match(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The licence that each notice states. Rarity is counted among the templates, so no other file affects it."""
-    templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.md5("text"))
-    n_templates = templates.count()
-
-    def rarity(n_holding: Column) -> Column:
-        return F.log(1 + (n_templates + 1) / (n_holding + 1))
-
-    in_templates = _term_frequencies(templates, "license", "template")
-    in_templates = stored(in_templates.withColumn("n_holding", F.count("*").over(Window.partitionBy("term"))))
-    known = _unit_vectors(in_templates.withColumn("rarity", rarity(F.col("n_holding"))), "license", "template")
-    passages = notices.select("notice", F.posexplode("passages").alias("at", "text"))
-    passage = ("notice", "at", "length")
-    in_passages = _term_frequencies(passages.withColumn("length", F.length("text")), *passage)
-    weighted = lookup(in_passages, in_templates.select("term", "n_holding").distinct(), ["term"])
-    vectors = _unit_vectors(weighted.withColumn("rarity", rarity(F.zeroifnull("n_holding"))), *passage)
-
-    products = lookup(vectors, stored(known.withColumnRenamed("weight", "template_weight")), ["term"], "inner")
-    # Rounded, so that the order of the sum can't decide a tie.
-    cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
-    cosines = products.groupBy(*passage, "license", "template").agg(cosine.alias("similarity"))
-    best = F.min_by(F.struct("license", "similarity"), F.struct(-F.col("length"), -F.col("similarity"), "license"))
-    close = cosines.where(F.col("similarity") >= min_similarity)
-    return close.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+    """The ``license`` that each notice states, and its ``similarity``. One with a tag is judged by that alone."""
+    known, n_templates = _template_vectors(templates)
+    has_tag = F.array_contains("passages.kind", TAG).alias("has_tag")
+    passages = notices.select("notice", has_tag, F.posexplode("passages")).select("*", "col.*")
+    worded = passages.where(F.col("has_tag") == (F.col("kind") == TAG)).withColumn("words", words_of(F.col("text")))
+    n_qualifiers = F.size(F.array_intersect("words", F.lit(QUALIFIERS))).alias("n_qualifiers")
+    passage = F.struct("notice", "pos", "kind", "extent", n_qualifiers)
+    in_passages = _term_frequencies(worded.withColumn("passage", passage), "passage")
+    weighted = lookup(in_passages, known.select("term", "n_holding").distinct(), ["term"])
+    products = lookup(_unit_vectors(weighted, "passage", n_templates), known, ["term"], "inner")
+
+    kind, of_passage = F.col("kind"), F.col("passage.kind")
+    comparable = products.where((kind == of_passage) | ((kind == WORDING) & (of_passage == TITLE)))
+    cosines = comparable.groupBy("passage", "license", "kind", "digest", "n_needed").agg(
+        # Rounded, so that the order of the sum can't decide a tie.
+        F.round(F.sum(F.col("passage_weight") * F.col("template_weight")), 9).alias("similarity"),
+        (F.count_if("is_needed") == F.col("n_needed")).alias("has_needed"),
+        F.count_if(F.col("term").isin(QUALIFIERS)).alias("n_shared"),
+    )
+    is_close = F.col("similarity") >= F.when(kind == TAG, 1).otherwise(min_similarity)
+    close = cosines.where(is_close & F.col("has_needed") & (F.col("n_shared") == F.col("passage.n_qualifiers")))
+    order = F.struct(kind == WORDING, -F.col("passage.extent"), -F.col("similarity"), "license")
+    best = F.min_by(F.struct("license", "similarity"), order)
+    return close.groupBy("passage.notice").agg(best.alias("best")).select("notice", "best.*")
 
 
 def _inherited(scanned: DataFrame, matched: DataFrame) -> DataFrame:

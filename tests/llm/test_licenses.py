@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
@@ -10,8 +11,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from liftwatch.llm.license_templates import NOTICES, TITLES
-from liftwatch.llm.licenses import UNRECOGNISED, scan_licenses
+from liftwatch.llm.license_templates import NOTICES, full_texts
+from liftwatch.llm.licenses import PROPRIETARY, UNRECOGNISED, scan_licenses
+from liftwatch.llm.queries import repository_licenses
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS
 from tests.building import rows_of
 from tests.llm.corpus import frame
@@ -20,6 +22,11 @@ pytestmark = pytest.mark.usefixtures("no_python_on_executors")
 
 SCHEMA = "repository string, path string, text string"
 HOLDER = "Copyright (c) 2021 Nobody In Particular. All rights reserved.\n"
+LESSER_NOTICE = """This file is part of Widget, a library for widgets.
+Widget is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
 
 
 def commented(license_id: str, mark: str) -> str:
@@ -36,9 +43,9 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark, configure, way)
         "src/deep/er/main.c": ("int main() {}", "MIT", "LICENSE"),
         "src/bsd.py": (commented("BSD-3-Clause", "# ") + "\nimport os", "BSD-3-Clause", "src/bsd.py"),
         "src/two.c": (f"/*\n{commented('BSD-2-Clause', ' * ')}\n */\nint x;", "BSD-2-Clause", "src/two.c"),
-        "src/gnu.go": (commented("LGPL-2.1", "// "), "LGPL-2.1", "src/gnu.go"),
+        "src/gnu.go": (textwrap.indent(LESSER_NOTICE, "// "), "LGPL-2.1-or-later", "src/gnu.go"),
         "src/license.py": ("def renew_license(): ...", "MIT", "LICENSE"),
-        "lib/COPYING.txt": (f"{TITLES['GPL-2.0']}\n\n{'Many more terms. ' * 500}", "GPL-2.0", "lib/COPYING.txt"),
+        "lib/COPYING.txt": (full_texts()["GPL-2.0"], "GPL-2.0", "lib/COPYING.txt"),
         "./lib//inner/a.c": (None, "GPL-2.0", "lib/COPYING.txt"),
         "library/b.c": ("", "MIT", "LICENSE"),
         "vendor/LICENCE": ("Ask us first.", UNRECOGNISED, "vendor/LICENCE"),
@@ -52,21 +59,83 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark, configure, way)
     assert found == [*sorted(expected), ("two", "src/main.c", None, None, None)]
 
 
-def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    templates, text = {"A": "license to use and use again", "B": "license to sell"}, "license to use and use freely"
+def test_a_declaration_is_never_overruled_by_the_repositorys_licence(spark, tmp_path):
+    headers = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note */": "GPL-2.0-or-later",
+        "# SPDX-License-Identifier: SSPL-1.0\n# Parts were once released under the MIT License.": "SSPL-1.0",
+        "# SPDX-License-Identifier: MIT AND Elastic-2.0": UNRECOGNISED,
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC 2.5.": UNRECOGNISED,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.": "CC-BY-NC-ND-4.0",
+        "# Released under the GNU GPL v3 or later\nimport os": "GPL-3.0-or-later",
+        "# Licensed under the GNU Lesser General Public License, version 2.": UNRECOGNISED,
+        "# Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
+        "# Licensed under the Widget Public License, Version 2.0.": UNRECOGNISED,
+        "# Licensed under the Apache\n# License, Version 2.0 (see NOTICE).": "Apache-2.0",
+        '""":license: MIT, see LICENSE for more details."""': "MIT",
+        f"// {HOLDER}// Use of this source code is governed by a BSD-style\n// license that can be found in the "
+        "LICENSE file.": "BSD-3-Clause",
+        f"# {HOLDER}# The lock is released under load.": "BSD-3-Clause",
+    }
+    rows = [("bsd", f"{number:02}.c", text) for number, text in enumerate(headers)]
+    rows += [("bsd", "LICENSE", NOTICES["BSD-3-Clause"]), ("closed", "a.c", f"// {HOLDER}")]
+    frame(spark, SCHEMA, rows).write.parquet(f"{tmp_path}/files.parquet")
+    found = rows_of(repository_licenses(spark, str(tmp_path)), "repository", "path", "license")
+    assert [license_id for *_, license_id in found] == [*headers.values(), "BSD-3-Clause", PROPRIETARY]
+
+
+def test_long_licences_are_told_apart_by_their_whole_text(spark):
+    """Each is given a preface, loses its appendix and one word in fifty, and is wrapped anew."""
+    rng, texts = random.Random(1), full_texts()
+
+    def altered(text: str) -> str:
+        words = [word for word in text.partition("END OF TERMS")[0].split() if rng.random() > 0.02]
+        return f"Widget comes to you on these terms.\n\n{textwrap.fill(' '.join(words), 60)}"
+
+    rows = [(license_id, "COPYING", altered(text)) for license_id, text in texts.items()]
+    # These two stand for licences whose terms are nearly those of another.
+    terms = texts["GPL-3.0"].partition("Preamble")[2]
+    rows += [("AGPL-3.0", "LICENSE.md", f"# GNU Affero General Public License\nVersion 3, 19 November 2007{terms}")]
+    rows += [("SSPL-1.0", "LICENSE-1.0.txt", f"Server Side Public License\n VERSION 1, OCTOBER 16, 2018{terms}")]
+    found = rows_of(scan_licenses(frame(spark, SCHEMA, rows)), "repository", "license")
+    assert found == sorted((license_id, license_id) for license_id, *_ in rows)
+
+
+def test_random_trees_equal_plain_cosines_and_a_walk_up_the_directories(spark):
+    rng, vocabulary = random.Random(2), "use copy sell freely never and".split()
+
+    def wording() -> str:
+        return " ".join(["license", *rng.choices(vocabulary, k=rng.randint(2, 9))])
 
     def terms(passage: str) -> Counter:
         return Counter([*passage.split(), *pairwise(passage.split())])
 
+    templates = {name: wording() for name in "ABCDE"}
+    held = Counter(term for template in templates.values() for term in terms(template))
+
     def vector(passage: str) -> dict:
-        held = Counter(term for template in templates.values() for term in terms(template))
-        weights = {term: (1 + math.log(n)) * math.log(1 + 3 / (held[term] + 1)) for term, n in terms(passage).items()}
+        weights = {term: (1 + math.log(n)) * math.log(1 + 6 / (held[term] + 1)) for term, n in terms(passage).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    cosine = sum(weight * vector(templates["A"]).get(term, 0) for term, weight in vector(text).items())
+    def stated(repository: str, path: str) -> tuple | None:
+        own = vector(files.get((repository, path), ""))
+        cosines = {name: sum(w * own.get(t, 0) for t, w in vector(text).items()) for name, text in templates.items()}
+        if cosines[best := max(cosines, key=cosines.get)] >= 0.5:
+            return best, pytest.approx(cosines[best]), path
+        return (UNRECOGNISED, None, path) if own and path.endswith("LICENSE") else None
+
+    def found(repository: str, path: str) -> tuple:
+        above = ("/".join([*path.split("/")[:depth], "LICENSE"]) for depth in range(path.count("/"), -1, -1))
+        return next(filter(None, (stated(repository, own) for own in (path, *above))), (None,) * 3)
+
+    paths = ("/".join([*rng.choices("ab", k=rng.randrange(4)), rng.choice(["LICENSE", "x", "y"])]) for _ in range(300))
+    files = {(str(rng.randrange(20)), path): wording() for path in paths}
     own_templates = frame(spark, "license string, text string", templates.items())
-    found = scan_licenses(frame(spark, SCHEMA, [("r", "a", text)]), own_templates, min_similarity=0.5).first()
-    assert (found.license, found.similarity) == ("A", pytest.approx(cosine))
+    table = frame(spark, SCHEMA, [(*place, text) for place, text in files.items()])
+    scanned = scan_licenses(table, own_templates, min_similarity=0.5).drop("inherited")
+    assert rows_of(scanned) == [(*place, *found(*place)) for place in sorted(files)]
 
 
 def test_odd_rows(spark):
