@@ -39,14 +39,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a document with a smaller id has, and the documents that lose all their words by that.
+    """Drop the lines that a document with a smaller id has, and the documents that lose four fifths or more by that.
 
-    ``n_chars`` is counted again. A null text becomes empty and stays, a row without an id loses nothing,
-    and repeated rows are one document.
+    Those are copies, and the next stage couldn't recognise what is left of them. ``n_chars`` is counted again.
+    A null text becomes empty and stays, a row without an id loses nothing, and repeated rows are one document.
     """
-    kept = dedup_lines(_set_aside(docs))
-    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    staying = _restore(kept.where((F.col("n_dropped") == 0) | has_words), docs)
+    kept = dedup_lines(_set_aside(docs).withColumn("n_bytes", F.octet_length("text")))
+    is_own = (F.octet_length("text") > F.col("n_bytes") / 5) & F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    staying = _restore(kept.where((F.col("n_dropped") == 0) | is_own), docs)
     return staying.withColumn("n_chars", F.length("text").cast("long"))
 
 
