@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from liftwatch.llm.bpe import unpack
-from liftwatch.llm.queries import tokenizer_file
+from liftwatch.llm.labelled import read_training_labels
+from liftwatch.llm.queries import MIN_QUALITY, tokenizer_file
+from liftwatch.llm.subword_classifier import train_classifier
 from liftwatch.sources.storage import store
 from tests.building import rows_of
 from tests.llm.corpus import frame, prose
@@ -35,8 +38,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert (result.dtypes, set(rows_of(result, *extras))) == (results[0].dtypes, {tuple(extras)})
 
     _, good, deduplicated, distinct, mixed = (rows_of(result, "doc_id", "text", "n_chars") for result in results[:-1])
-    ids = [{row[0] for row in kept} - {93, 94} for kept in (good, deduplicated, distinct)]
-    assert ids == [{*range(60), *more, None} for more in ((90, 91, 92), (91, 92), (92,))]
+    model = train_classifier(results[0], read_training_labels(spark, str(tmp_path), "quality"))
+    wordless = (93, 94) if 1 / (1 + math.exp(model.bias[0] - model.bias[1])) >= MIN_QUALITY else ()
+    ids = [{row[0] for row in kept} for kept in (good, deduplicated, distinct)]
+    assert ids == [{*range(60), *more, *wordless, None} for more in ((90, 91, 92), (91, 92), (92,))]
     assert [number for number, text, _ in deduplicated if footer in text] == [0]
     assert all(n_chars == len(text) for _, text, n_chars in deduplicated)
     assert Counter(mixed) <= Counter(distinct * 2) and len(mixed) > len(distinct)
@@ -46,6 +51,36 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(own.tolist() for own in unpack(encoded["token_ids"])) == expected
 
 
+def test_no_remains_of_near_copies_reach_the_mix(spark, tmp_path, monkeypatch):
+    """Each of twelve texts of eight lines has three near copies. Without labels, the classifier keeps everything."""
+    rng, taken = random.Random(3), {}
+    originals = [[prose(rng, 40) for _ in range(8)] for _ in range(12)]
+    texts = ["\n".join(lines) for lines in originals]
+    texts += ["\n".join([*lines, prose(rng, 6)]) for lines in originals]
+    texts += ["\n".join([*lines[:3], f"changed {lines[3]}", *lines[4:]]) for lines in originals]
+    texts += [f"moreover {' '.join(lines)}" for lines in originals]
+    rows = [(number, text, "en", "web", None) for number, text in enumerate([*texts, None, ""])]
+    store(frame(spark, SCHEMA, rows), f"{tmp_path}/documents.parquet")
+    store(frame(spark, "doc_id long, quality int", []), f"{tmp_path}/labels.parquet")
+
+    def noting(name: str, stage):
+        return name, lambda *given: taken.update({name: dict(rows_of(given[1], "doc_id", "text"))}) or stage(*given)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(*stage) for stage in corpus_pipeline.STAGES])
+    assert set(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == {(number,) for number in range(12)}
+    assert set(taken["mixing"]) == {*range(12), 48, 49}
+    wordless = [(taken[name][48], taken[name][49]) for name in ("line_dedup", "near_duplicates", "mixing")]
+    assert wordless == [(None, ""), ("", ""), ("", "")]
+
+
+def test_a_score_exactly_at_the_bar_stays(spark, tmp_path, monkeypatch):
+    score = F.when(F.col("doc_id") == 0, MIN_QUALITY).otherwise(math.nextafter(MIN_QUALITY, 0))
+    monkeypatch.setattr(corpus_pipeline, "classify", lambda docs, model: docs.withColumn("score", score))
+    store(frame(spark, "doc_id long, quality int", []), f"{tmp_path}/labels.parquet")
+    docs = frame(spark, SCHEMA, [(number, "text", None, None, None) for number in range(2)])
+    assert rows_of(corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     store(frame(spark, SCHEMA, []), f"{tmp_path}/documents.parquet")
     store(frame(spark, "doc_id long, quality int", []), f"{tmp_path}/labels.parquet")
