@@ -7,6 +7,8 @@ kept, and its result is written to the shared folder, so a lost executor never r
 
 In every stage, texts of any length are taken whole and no rows give no rows. Up to the encoding, further
 columns pass through unchanged, null or not and whatever their names.
+
+The pipeline is an application, and unlike the operators it tunes its session: see `_use_small_batches`.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from liftwatch.llm.mixing import mix_documents
 from liftwatch.llm.queries import MIN_QUALITY, MIX, tokenizer_file
 from liftwatch.llm.subword_classifier import classify, train_classifier
 from liftwatch.llm.tables import read_corpus_table, stored
-from liftwatch.session import job_session
+from liftwatch.session import SMALL_BATCHES, job_session
 from liftwatch.sources.storage import releases_work_tables
 
 
@@ -33,6 +35,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A score exactly at the bar stays. Repeated rows share one verdict, and so do all null and empty texts.
     """
+    _use_small_batches(spark)
     model = train_classifier(docs, read_training_labels(spark, sf_dir, "quality"))
     scored = classify(_set_aside(docs), model)
     return _restore(scored.where(F.col("score") >= MIN_QUALITY), docs)
@@ -44,6 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Those are copies, and the next stage couldn't recognise what is left of them. ``n_chars`` is counted again.
     A null text becomes empty and stays, a row without an id loses nothing, and repeated rows are one document.
     """
+    _use_small_batches(spark)
     kept = dedup_lines(_set_aside(docs).withColumn("n_bytes", F.octet_length("text")))
     is_own = (F.octet_length("text") > F.col("n_bytes") / 5) & F.col("text").rlike(r"[^\x20\x09-\x0D]")
     staying = _restore(kept.where((F.col("n_dropped") == 0) | is_own), docs)
@@ -68,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of packed token ids for each row, repeated or not. Null and empty texts have no tokens."""
+    _use_small_batches(spark)
     return bpe.encode(docs, tokenizer_file())
 
 
@@ -94,6 +99,12 @@ def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored(stage(spark, _after(n_stages - 1, spark, sf_dir), sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Give a session that `job_session` didn't make its batch size. A stage's result is computed after it returns."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Pack the other columns away, so that none is replaced by an operator's column of the same name."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
