@@ -26,7 +26,10 @@ def test_a_day_closes_for_the_whole_fleet_and_its_state_is_evicted(spark, tmp_pa
 
     # The straggler makes Low PI the day's commonest status, which decides the ties of both blocks.
     closing = complete("23:59:50", 50), complete("2025-03-31 00:10", 50, well="W-2")
-    report = [("W-1", at("00:00"), at("03:00"), 2, "Low PI", 1), ("W-1", at("21:00"), at("2025-03-31"), 2, "Low PI", 2)]
+    report = [
+        ("W-1", at("00:00"), at("03:00"), 2, "Low PI", 1),
+        ("W-1", at("21:00"), at("2025-03-31"), 2, "Low PI", 2),
+    ]
     assert rows_of(feed.send_with_a_crash(*closing)) == report
     assert rows_of(feed.send(complete("12:00", 50))) == report
     assert n_kept() == [0, 1]
