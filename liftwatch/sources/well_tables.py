@@ -150,5 +150,6 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType | str, orde
 
 
 def _folders_of(wells: DataFrame) -> DataFrame:
-    """No folder's name is empty, but Spark prunes partitions only by the side of a join that has a filter."""
-    return wells.select(folder_name(F.col("well")).alias(WELL_FOLDER)).distinct().where(F.length(WELL_FOLDER) > 0)
+    """Spark prunes partitions only by the side of a join that has a filter, so this has one that it can't fold away."""
+    counted = wells.groupBy(folder_name(F.col("well")).alias(WELL_FOLDER)).count()
+    return counted.where(F.col("count") > 0).select(WELL_FOLDER)
