@@ -1,6 +1,7 @@
-"""What a task does with byte ranges of text files. Each is a row of ``path``, ``size``, ``start`` and ``end``.
+"""What a task does with byte ranges of text files. Each is a row of a listing, with its ``start`` and ``end``.
 
-A range owns the lines that follow its line feeds, wherever they end. Line 1 belongs to none.
+A range owns the lines that follow its line feeds, wherever they end. Line 1 belongs to none. A file with a
+``codec`` can be unpacked only from its beginning, so it is one range, which is streamed.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import hashlib
 import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftwatch.sources.byte_files import locate
+from liftwatch.sources.compression import CODECS, is_intact
 
 # Sent to executors with each task, so that they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,18 +39,26 @@ def map_ranges(ranges: DataFrame, read: Reader, fields: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span in (row for batch in batches for row in batch.to_pylist()):
             file_system, path = locate(span["path"])
+            _require_unchanged(span)
             with io.BufferedReader(file_system.open_input_file(path)) as file:
-                if file.raw.size() != span["size"]:
-                    raise OSError(f"{span['path']} has changed since it was listed")
                 file.seek(span["start"])
-                rows = [{**span, **dict(zip(names, values))} for values in read(file, span)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                for values in read(file, span):
+                    yield pa.RecordBatch.from_pylist([{**span, **dict(zip(names, values))}], arrow_schema)
+            _require_unchanged(span)
 
     return ranges.mapInArrow(run, schema)
 
 
 def survey(file: io.BufferedReader, span: Mapping) -> Iterator[tuple[int, str | None]]:
-    """The range's line feeds, unless no range follows that needs their number; and line 1 if it starts here."""
+    """The range's line feeds, unless no range follows that needs their number; and line 1 if it starts here.
+
+    A compressed file that is damaged anywhere has no line 1.
+    """
+    if span["codec"]:
+        intact = is_intact(file, span["codec"])
+        file.seek(0)
+        yield 0, _as_text(CODECS[span["codec"]](file).readline()) if intact else None
+        return
     n_line_feeds = file.read(span["end"] - span["start"]).count(b"\n") if span["end"] < span["size"] else 0
     file.seek(0)
     yield n_line_feeds, None if span["start"] else _as_text(file.readline())
@@ -55,10 +66,7 @@ def survey(file: io.BufferedReader, span: Mapping) -> Iterator[tuple[int, str |
 
 def pieces(file: io.BufferedReader, span: Mapping) -> Iterator[tuple[int, str]]:
     """The range's lines, several to a text, each text with the number of the range's lines before it."""
-    if not file.readline(span["end"] - span["start"]).endswith(b"\n"):
-        return
-    n_before = 0
-    content = io.BytesIO(file.read(span["end"] - file.tell()) + file.readline())
+    n_before, content = 0, _own_lines(file, span)
     while piece := content.read(_PIECE_BYTES) + content.readline():
         yield n_before, _as_text(piece)
         n_before += piece.count(b"\n")
@@ -68,5 +76,22 @@ def digest(file: io.BufferedReader, span: Mapping) -> Iterator[tuple[bytes]]:
     yield (hashlib.sha256(file.read(span["end"] - span["start"])).digest(),)
 
 
+def _own_lines(file: io.BufferedReader, span: Mapping) -> BinaryIO:
+    if span["codec"]:
+        content = CODECS[span["codec"]](file)
+        content.readline()
+        return content
+    has_line_feed = file.readline(span["end"] - span["start"]).endswith(b"\n")
+    return io.BytesIO(file.read(span["end"] - file.tell()) + file.readline() if has_line_feed else b"")
+
+
+def _require_unchanged(span: Mapping) -> None:
+    """Otherwise the header of one version of a file could be applied to the lines of another."""
+    file_system, path = locate(span["path"])
+    found = file_system.get_file_info(path)
+    if (found.size, found.mtime_ns) != (span["size"], span["modified"]):
+        raise OSError(f"{span['path']} has changed since it was listed")
+
+
 def _as_text(lines: bytes) -> str:
     return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")

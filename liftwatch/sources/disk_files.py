@@ -14,15 +14,18 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftwatch.settings import RANGE_BYTES, defaults
+from liftwatch.settings import RANGE_BYTES, defaults, shuffle_partitions
 from liftwatch.sources import byte_ranges
 from liftwatch.sources.byte_ranges import map_ranges
+from liftwatch.sources.compression import CODECS
 from liftwatch.sources.delimited import with_header
 from liftwatch.sources.folder_source import WellFileSource
 from liftwatch.sources.storage import exists, folders_at, materialise, register_source
 
 SUFFIX = ".csv"
 RANGES_PER_TASK = 16
+# A compressed export is taken to hold so many times its size.
+EXPANSION = 8
 
 _PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 # Spark refuses to push a filter if another thread takes that setting back just then.
@@ -35,7 +38,8 @@ def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, req
     """The ``well``, ``path``, ``size`` and ``modified`` time of each ``<well>.csv`` in a folder or under a pattern.
 
     If wells are named, only their files are looked up, and each must have one if ``required``. A single
-    file belongs to the one well that is named for it, whatever the file is called.
+    file belongs to the one well that is named for it, whatever the file is called. A pattern with the
+    ending of a codec, such as ``*.csv.gz``, takes the files that are compressed in that way.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     is_there = exists(spark, path)
@@ -44,8 +48,9 @@ def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, req
     elif is_there and len(wells) == 1:
         return _listed(spark, folders_at(spark, parent or "."), "*", "", [name]).withColumn("well", F.lit(wells[0]))
     else:
-        folders = folders_at(spark, parent or ".")
-        files = _listed(spark, folders, glob.escape(name) if is_there else name, SUFFIX, wells) if folders else None
+        folders, ending = folders_at(spark, parent or "."), name.rpartition(".")[2]
+        suffix = f"{SUFFIX}.{ending}" if ending in CODECS else SUFFIX
+        files = _listed(spark, folders, glob.escape(name) if is_there else name, suffix, wells) if folders else None
         if files is None or not (is_there or wells or files.first()):
             raise FileNotFoundError(f"There is nothing at {path}")
 
@@ -59,7 +64,7 @@ def find_files(spark: SparkSession, path: str, wells: Sequence[str] = (), *, req
 
 def content_digests(listing: DataFrame) -> DataFrame:
     """The ``well`` of each listed file, and a ``digest`` that depends on its bytes alone."""
-    ranges, n_tasks = _ranges(listing, _DIGEST_RANGE_BYTES)
+    ranges, n_tasks, _ = _ranges(listing, _DIGEST_RANGE_BYTES, codecs=())
     hashed = map_ranges(ranges.repartition(n_tasks), byte_ranges.digest, "hash binary")
     return hashed.groupBy("well").agg(F.bit_xor(F.xxhash64("start", "hash")).alias("digest"))
 
@@ -71,25 +76,33 @@ class DiskFiles:
     files: DataFrame
     ranges: DataFrame
     n_tasks: int
+    has_long_range: bool
 
     @classmethod
     def read(cls, listing: DataFrame) -> DiskFiles:
         """Open the files of some rows of `find_files` for their headers, and cut them into byte ranges.
 
         A line's number follows from the line feeds of the earlier ranges, so only those counts are stored.
+        A compressed file that can't be unpacked has a null ``first_line``, and no other lines.
         """
-        ranges, n_tasks = _ranges(listing, RANGE_BYTES.of(listing.sparkSession))
+        ranges, n_tasks, has_long_range = _ranges(listing, RANGE_BYTES.of(listing.sparkSession), list(CODECS))
         fields = "n_line_feeds bigint, first_line string"
         surveyed = materialise(map_ranges(ranges.repartition(n_tasks), byte_ranges.survey, fields))
         earlier = F.sum("n_line_feeds").over(Window.partitionBy("well").orderBy("start")) - F.col("n_line_feeds")
         files = with_header(surveyed.where(F.col("start") == 0).select("well", "first_line"), "first_line")
-        return cls(files, surveyed.select(*ranges.columns, (earlier + 2).alias("first_no")), n_tasks)
+        intact = surveyed.where(F.col("codec").isNull() | F.col("first_line").isNotNull())
+        return cls(files, intact.select(*ranges.columns, (earlier + 2).alias("first_no")), n_tasks, has_long_range)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """The ``line_no`` and ``line`` after the header, for some of the files and with their columns."""
+        """The ``line_no`` and ``line`` after the header, for some of the files and with their columns.
+
+        One task unpacks a compressed file. If any is long, the pieces are dealt out, so that many tasks parse it.
+        """
         described = files.drop("first_line")
         ranges = self.ranges.join(described, "well").repartition(self.n_tasks)
         pieces = map_ranges(ranges, byte_ranges.pieces, "n_before bigint, text string")
+        if self.has_long_range:
+            pieces = pieces.repartition(max(self.n_tasks, shuffle_partitions(files.sparkSession)), "well", "n_before")
         lines = pieces.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         line_no = (F.col("first_no") + F.col("n_before") + F.col("place")).cast("int")
         return lines.select(*described.columns, line_no.alias("line_no"), "line")
@@ -102,10 +115,14 @@ def _listed(spark: SparkSession, folders: list[str], pattern: str, suffix: str,
         return materialise(files.where(F.col("well").isin(*wells)) if wells else files)
 
 
-def _ranges(listing: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
-    """The ranges of the files, an empty one included, and the number of tasks that should read them."""
-    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))).alias("start")
-    end = F.least(F.col("start") + range_bytes, "size")
-    ranges = listing.select("well", "path", "size", start).withColumn("end", end)
-    n_ranges, n_cores = ranges.count(), listing.sparkSession.sparkContext.defaultParallelism
-    return ranges, max(1, min(n_ranges, n_cores), n_ranges // RANGES_PER_TASK)
+def _ranges(listing: DataFrame, range_bytes: int, codecs: Sequence[str]) -> tuple[DataFrame, int, bool]:
+    """The ranges of the files, an empty one included; how many tasks should read them; and whether any is too long."""
+    ending = F.substring_index("path", ".", -1)
+    files = listing.select("well", "path", "size", "modified", F.when(ending.isin(*codecs), ending).alias("codec"))
+    step = F.when(F.isnull("codec"), range_bytes).otherwise(F.col("size") + 1)
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step))
+    ranges = files.withColumn("start", start).withColumn("end", F.least(F.col("start") + step, "size"))
+    weight = F.when(F.isnull("codec"), 1).otherwise(F.floor(F.col("size") * EXPANSION / range_bytes) + 1)
+    n_ranges, work = ranges.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
+    n_cores = listing.sparkSession.sparkContext.defaultParallelism
+    return ranges, max(1, min(n_ranges, n_cores), work // RANGES_PER_TASK), work > n_ranges

@@ -85,7 +85,7 @@ def rejected_files(uploads: DataFrame) -> DataFrame:
 
 def rejected_exports(exports: DiskFiles) -> DataFrame:
     """The wells of whose file no line can be read, each with its ``verdict``."""
-    return exports.files.select("well", _header_verdict("first_line")).dropna(subset="verdict")
+    return exports.files.select("well", _header_verdict("first_line", if_null="damaged")).dropna(subset="verdict")
 
 
 def validate(uploads: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def _has_time_column() -> Column:
     return delimited.has_column(SENSOR_HEADERS["reading_time"])
 
 
-def _header_verdict(text: str) -> Column:
+def _header_verdict(text: str, if_null: str = "no_file") -> Column:
     return (
-        F.when(F.col(text).isNull(), "no_file")
+        F.when(F.col(text).isNull(), if_null)
         .when(first_line(F.col(text)) == "", "no_header")
         .when(~_has_time_column(), "no_time_column")
         .alias("verdict")

@@ -91,7 +91,8 @@ def test_ranges_of_any_size_give_each_line_once_with_its_number(text, range_byte
 
     def read(how, start: int) -> list[tuple]:
         (file := io.BytesIO(content)).seek(start)
-        return list(how(file, {"start": start, "end": min(start + range_bytes, len(content)), "size": len(content)}))
+        end = min(start + range_bytes, len(content))
+        return list(how(file, {"start": start, "end": end, "size": len(content), "codec": None}))
 
     for start in range(0, max(len(content), 1), range_bytes):
         [(n_line_feeds, first_line)] = read(byte_ranges.survey, start)
@@ -115,6 +116,14 @@ def test_a_large_file_spans_tasks_and_is_read_where_it_lies(spark, configure, tm
         lines.count()
 
 
+def test_a_header_is_never_applied_to_a_rewritten_file_of_the_same_length(spark, tmp_path):
+    folder = lay_out(tmp_path / "exports", {"A.csv": "Reading Time,UWI\nx,y"})
+    scanned = ingest.export_scan(spark, folder)
+    lay_out(tmp_path / "exports", {"A.csv": "UWI,Reading Time\ny,x"})
+    with pytest.raises(PythonException, match="has changed"):
+        scanned.collect()
+
+
 def test_wells_whose_names_hash_alike_get_different_reading_ids(spark, tmp_path):
     folder = lay_out(tmp_path / "exports", dict.fromkeys(["HXT-882.csv", "UYH-69.csv"], "Reading Time\nx\ny"))
     assert len(set(rows_of(load_input(spark, "", folder).readings, "reading_id"))) == 4
