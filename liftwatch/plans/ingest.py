@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import clean_name
-from liftwatch.operators import column_trends, time_layouts
+from liftwatch.operators import column_trends, date_orders, time_layouts
 from liftwatch.operators.columns import one_row_each
 from liftwatch.sources import production_files, sensor_files
 from liftwatch.sources.delimited import usable, with_header
@@ -41,17 +41,27 @@ def sensor_file_ingest(
 
 
 def export_scan(
-    spark: SparkSession, data_dir: str, *, wells: Sequence[str] = (), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wells: Sequence[str] = (),
+    output_dir: str | None = None,
+    date_order: str | None = None,
 ) -> DataFrame:
     """Read sensor exports on disk, each called ``<well>.csv`` and with its own header, into typed readings.
 
     Here ``data_dir`` is the folder of the exports, or one file. With ``wells``, only their files are read,
     and a missing one is an error. Files of which no line can be read are listed in ``rejected_files.parquet``.
+
+    With a ``date_order`` of vote, month_first or day_first, times may be spelt in any common way, and
+    ``date_orders.parquet`` reports which order each file's own times speak for.
     """
     exports = DiskFiles.read(find_files(spark, data_dir, wells))
     folder = output_folder(spark, output_dir, "sensor_exports")
     store(sensor_files.rejected_exports(exports), f"{folder}/rejected_files.parquet")
-    return sensor_files.parse_exports(exports)
+    if date_order:
+        store(date_orders.vote(sensor_files.parse_untimed_exports(exports), ["well"]), f"{folder}/date_orders.parquet")
+    return sensor_files.parse_exports(exports, times=sensor_files.TimeReader(date_order=date_order))
 
 
 def mixed_time_scan(
@@ -82,6 +92,7 @@ def column_trend_scan(
     wells: Sequence[str] = (),
     output_dir: str | None = None,
     infer_times: bool = False,
+    date_order: str | None = None,
 ) -> DataFrame:
     """Half-hour means and slopes of every numeric column of the exports in ``data_dir``, known channel or not.
 
@@ -90,7 +101,8 @@ def column_trend_scan(
     half-hours, empty ones included, and ``rejected_files.csv``.
     """
     exports = DiskFiles.read(find_files(spark, data_dir, wells))
-    summary = materialise(column_trends.summarise_cells(sensor_files.parse_all_cells(exports, infer_times=infer_times)))
+    cells = sensor_files.parse_all_cells(exports, times=sensor_files.TimeReader(infer_times, date_order))
+    summary = materialise(column_trends.summarise_cells(cells))
     types = materialise(column_trends.infer_types(exports.files, summary))
     trends = column_trends.numeric_trends(summary, types)
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "column_trends"), exports.files)
@@ -109,6 +121,14 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_files.validate(read_table(spark, data_dir, "uploads"))
 
 
+def upload_date_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uploaded sensor file with lines: the period that it covers, and whether its days come before its months.
+
+    Times count in any common spelling. A file that is ``in_doubt`` can be read both ways, so ask its sender.
+    """
+    return date_orders.vote(sensor_files.time_texts(read_table(spark, data_dir, "uploads")), ["upload_id", "well"])
+
+
 def sensor_default_columns(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Make uploaded sensor files fit for a single-model run by giving absent columns their standard values."""
     uploads = read_table(spark, data_dir, "uploads")

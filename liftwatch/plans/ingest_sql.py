@@ -76,3 +76,27 @@ HEADER_NAME_CLEANUP = f"""
         union all
         select 'production', upload_id, unnest(cells) from {all_lines(PRODUCTION_FILES, "prod_csv")} where line_no = 1)
     where raw_name is not null group by file_kind, raw_name"""
+
+_CLOCKS = ("", " %H:%M", " %H:%M:%S", " %H:%M:%S.%f", "T%H:%M:%S", " %I:%M %p", " %I:%M:%S %p")
+
+
+def _spelt(*dates: str) -> str:
+    return f"try_strptime(text, {[date + clock for date in dates for clock in _CLOCKS]})"
+
+
+def _in_order(start: str) -> str:
+    """Only the commonest spellings."""
+    return f"if(text ~ '[0-9]{{4}}-.*', {_spelt('%Y-%m-%d')}, {_spelt(f'{start}/%y', f'{start}/%Y')})"
+
+
+UPLOAD_DATE_ORDERS = f"""
+    select upload_id, well,
+        count(d) > count(m) or count(d) = count(m) and coalesce(max(d) - min(d) < max(m) - min(m), false) as day_first,
+        count(d) = count(m) and bool_or(d is distinct from m) as in_doubt,
+        count(text) as n_times, count(text) - greatest(count(d), count(m)) as n_unreadable,
+        if(day_first, min(d), min(m)) as first_time, if(day_first, max(d), max(m)) as last_time
+    from (
+        select upload_id, well, trim({cell("Reading Time")}) as text,
+            {_in_order("%m/%d")} as m, {_in_order("%d/%m")} as d
+        from {_SENSOR_LINES} where list_contains(header, 'Reading Time'))
+    group by upload_id, well"""

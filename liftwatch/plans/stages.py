@@ -1,7 +1,7 @@
 """The analysis in four stages with the full rule set. Each runs on its own, or all in a chain that can resume.
 
-``input_path`` and ``wells`` choose the readings, as for the main job. Every table has a folder per well, so
-a run replaces and reads back its own wells and no others.
+``input_path``, ``wells`` and ``date_order`` choose and read the input, as for the main job. Every table has a
+folder per well, so a run replaces and reads back its own wells and no others.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from liftwatch.schema import HALF_HOUR_KEY, MEASURED_CHANNELS, READING, SLOPES,
 from liftwatch.sources import rate_files
 from liftwatch.sources.disk_files import SUFFIX, DiskFiles, find_files
 from liftwatch.sources.job_input import as_readings, input_files, load_input, named_wells
-from liftwatch.sources.sensor_files import parse_exports
+from liftwatch.sources.sensor_files import TimeReader, parse_exports
 from liftwatch.sources.storage import (
     files_of_table,
     fingerprint,
@@ -61,10 +61,11 @@ def pressure_backfill_job(
     *,
     input_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """First stage: give wells without a discharge gauge an estimated pressure, and store the readings."""
-    given = load_input(spark, data_dir, input_path, wells)
+    given = load_input(spark, data_dir, input_path, wells, times=TimeReader(date_order=date_order))
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "pressure"), given.wells)
     completed = pressure_stage(given.readings, data_dir, outputs)
     return completed.select(*READING, "discharge_psi", "estimated")
@@ -77,10 +78,11 @@ def virtual_rate_job(
     *,
     input_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Second stage: estimate the flow rate of complete readings, store them, and compare with the flow tests."""
-    given = load_input(spark, data_dir, input_path, wells)
+    given = load_input(spark, data_dir, input_path, wells, times=TimeReader(date_order=date_order))
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate"), given.wells)
     kept = rate_stage(given.readings, data_dir, outputs)
     compared = production.compare_with_flow_tests(kept, read_flow_tests(spark, data_dir))
@@ -95,10 +97,11 @@ def slope_features_job(
     *,
     input_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Third stage: store the slopes of half-hours with two readings or more, and the grid of half-hour means."""
-    given = load_input(spark, data_dir, input_path, wells)
+    given = load_input(spark, data_dir, input_path, wells, times=TimeReader(date_order=date_order))
     summary = slope_stage(given.readings, WellOutputs.of_run(output_folder(spark, output_dir, "slopes"), given.wells))
     return summary.where(half_hours.has_trend()).select(*HALF_HOUR_KEY, *SLOPES)
 
@@ -110,11 +113,12 @@ def failure_rules_job(
     *,
     input_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
     day: date = REPORT_DAY,
 ) -> DataFrame:
     """Fourth stage: classify each half-hour, overruled by total water cut, shut-in and electrical problem."""
-    given = load_input(spark, data_dir, input_path, wells)
+    given = load_input(spark, data_dir, input_path, wells, times=TimeReader(date_order=date_order))
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rules"), given.wells)
     return rules_stage(outputs.store(HALF_HOURS, _summarise(given.readings), "window_start"), data_dir, outputs, day)
 
@@ -126,6 +130,7 @@ def staged_analysis_chain(
     *,
     input_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
     day: date = REPORT_DAY,
 ) -> DataFrame:
@@ -141,7 +146,7 @@ def staged_analysis_chain(
         return WellOutputs(spark, f"{folder}/{stage}", spark.read.parquet(own_wells))
 
     def first_stage() -> DataFrame:
-        given = load_input(spark, data_dir, input_path, wells)
+        given = load_input(spark, data_dir, input_path, wells, times=TimeReader(date_order=date_order))
         store(given.wells.distinct(), own_wells)
         return pressure_stage(given.readings, data_dir, outputs("pressure"))
 
@@ -157,7 +162,7 @@ def staged_analysis_chain(
     }
     readings = fingerprint(input_files(spark, data_dir, input_path, wells))
     inputs = {
-        "pressure": [readings, sorted(wells), version("pressure_examples")],
+        "pressure": [readings, sorted(wells), date_order, version("pressure_examples")],
         "rate": [version("rate_examples")],
         "rules": [str(day), version("daily_production", "failure_examples", "status_codes")],
     }
@@ -182,6 +187,7 @@ def upload_failure_rules(
     sensor_path: str | None = None,
     production_path: str | None = None,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The four stages on each well's own sensor file, with the water cut from its own production sheet.
@@ -193,7 +199,7 @@ def upload_failure_rules(
     if production_path and not sensor_path:
         raise ValueError("Production files on disk go with sensor files on disk")
     if sensor_path:
-        given = files_on_disk(spark, sensor_path, production_path, wells)
+        given = files_on_disk(spark, sensor_path, production_path, wells, TimeReader(date_order=date_order))
     else:
         given = current_files(read_table(spark, data_dir, "uploads"), wells)
     completed = materialise(backfill_pressure(given.readings, pressure_model(spark, data_dir)))
@@ -224,6 +230,7 @@ def export_rate_check(
     sensor_path: str,
     flow_test_path: str,
     wells: Sequence[str] = (),
+    date_order: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Check the rate model on files: each flow test beside that day's mean estimate from the well's sensor export.
@@ -234,7 +241,7 @@ def export_rate_check(
     """
     offered, exports = find_files(spark, flow_test_path), DiskFiles.read(find_files(spark, sensor_path, wells))
     outputs = WellOutputs.of_run(output_folder(spark, output_dir, "rate_check"), exports.files)
-    readings = materialise(as_readings(parse_exports(exports), exports.files))
+    readings = materialise(as_readings(parse_exports(exports, times=TimeReader(date_order=date_order)), exports.files))
     completed = _store_completed(readings, data_dir, outputs.within("pressure"))
     kept = rate_stage(completed, data_dir, outputs.within("rate"))
 

@@ -14,7 +14,7 @@ from liftwatch.operators.columns import conform, nullify_non_finite, require_col
 from liftwatch.operators.joins import lookup
 from liftwatch.schema import SENSOR_HEADERS, TABLES
 from liftwatch.sources.disk_files import DiskFiles, find_files
-from liftwatch.sources.sensor_files import parse_exports, rejected_exports
+from liftwatch.sources.sensor_files import TimeReader, parse_exports, rejected_exports
 from liftwatch.sources.storage import files_of_table, materialise
 from liftwatch.sources.tables import table_path
 
@@ -36,17 +36,17 @@ def load_input(
     input_path: str | None = None,
     wells: Sequence[str] = (),
     defaults: Mapping[str, float] | None = None,
-    infer_times: bool = False,
+    times: TimeReader = TimeReader(),
 ) -> JobInput:
     """The readings of some wells, or all. Absent channels take their ``defaults``, or are null.
 
     ``input_path`` replaces the readings of ``data_dir``. It names a ``.parquet`` table, or exports called
     ``<well>.csv``: a folder of them, a pattern or one file. Input without a time column is an error.
-    With ``infer_times``, each export may write its times in any of the known layouts.
+    ``times`` says how the times of exports are read.
     """
     path = input_path or table_path(data_dir, "pump_readings")
     if not _is_table(path):
-        return _load_exports(DiskFiles.read(find_files(spark, path, wells)), path, defaults, infer_times)
+        return _load_exports(DiskFiles.read(find_files(spark, path, wells)), path, defaults, times)
     table = spark.read.parquet(path)
     require_columns(table, "reading_id", "well", "reading_time")
     readings = nullify_non_finite(conform(table, TABLES["pump_readings"], defaults))
@@ -82,11 +82,11 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def _load_exports(exports: DiskFiles, path: str, defaults: Mapping[str, float] | None, infer_times: bool) -> JobInput:
+def _load_exports(exports: DiskFiles, path: str, defaults: Mapping[str, float] | None, times: TimeReader) -> JobInput:
     n_files, n_rejected = exports.files.count(), rejected_exports(exports).count()
     if n_rejected == n_files:
         raise ValueError(f"No export in {path} has the time column {SENSOR_HEADERS['reading_time']!r}")
     if n_rejected:
         logger.warning("%d of the %d exports in %s can't be read; export_scan lists them", n_rejected, n_files, path)
-    lines = parse_exports(exports, defaults, infer_times=infer_times)
+    lines = parse_exports(exports, defaults, times=times)
     return JobInput(materialise(as_readings(lines, exports.files)), exports.files.select("well"))

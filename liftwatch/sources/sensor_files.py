@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwatch.functions.cells import empty_as_null, first_line, parse_number, parse_time, parse_time_strictly
-from liftwatch.operators import time_layouts
+from liftwatch.operators import date_orders, time_layouts
 from liftwatch.operators.columns import computed_once, convert_columns
 from liftwatch.schema import CHANNELS, DEFAULT_VALUES, SENSOR_HEADERS
 from liftwatch.sources import delimited
@@ -20,6 +21,29 @@ _DEFAULTED_HEADERS = {**{name: SENSOR_HEADERS[name] for name in CHANNELS}, "slop
 _UPLOADED_LINES = delimited.lines_in_column("sensor_csv", "upload_id")
 
 
+@dataclass(frozen=True)
+class TimeReader:
+    """How the times of exports are read; by default in the two standard forms.
+
+    With ``infer_times``, each file is read in the one layout that its lines vote for: see `time_layouts`.
+    With a ``date_order`` of vote, month_first or day_first, any common spelling is read: see `date_orders`.
+    """
+
+    infer_times: bool = False
+    date_order: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.infer_times and self.date_order:
+            raise ValueError("Choose either infer_times or a date_order")
+
+    def add_times(self, lines: DataFrame) -> DataFrame:
+        if self.date_order:
+            return date_orders.read_times(lines, ["well"], self.date_order)
+        if self.infer_times:
+            return time_layouts.read_times(lines, materialise(time_layouts.vote(lines, ["well"])), ["well"])
+        return lines.withColumn("reading_time", parse_time(F.col("time_text")))
+
+
 def parse_readings(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
     """The typed lines of every ``sensor_csv`` with a time column, in one schema whatever its columns.
 
@@ -35,14 +59,10 @@ def parse_all_lines(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
 
 
 def parse_exports(
-    exports: DiskFiles, defaults: Mapping[str, float] | None = None, *, infer_times: bool = False
+    exports: DiskFiles, defaults: Mapping[str, float] | None = None, *, times: TimeReader = TimeReader()
 ) -> DataFrame:
-    """The typed lines of every file with a time column. A channel that a file lacks takes its default, or null.
-
-    With ``infer_times``, each file is read in the time layout that its lines vote for, not in the two standard ones.
-    """
-    lines = _with_times(parse_untimed_exports(exports, defaults), infer_times)
-    return lines.select("well", "line_no", *SENSOR_HEADERS)
+    """The typed lines of every file with a time column. A channel that a file lacks takes its default, or null."""
+    return times.add_times(parse_untimed_exports(exports, defaults)).select("well", "line_no", *SENSOR_HEADERS)
 
 
 def parse_untimed_exports(exports: DiskFiles, defaults: Mapping[str, float] | None = None) -> DataFrame:
@@ -53,19 +73,25 @@ def parse_untimed_exports(exports: DiskFiles, defaults: Mapping[str, float] | No
     return numbers.select("well", "line_no", *SENSOR_HEADERS).withColumnRenamed("reading_time", "time_text")
 
 
-def parse_all_cells(exports: DiskFiles, *, infer_times: bool = False) -> DataFrame:
+def parse_all_cells(exports: DiskFiles, *, times: TimeReader = TimeReader()) -> DataFrame:
     """A row for each column of each timed line: ``well``, ``reading_time``, ``column_no`` and its ``cell``, if any."""
     place = F.array_position("header", SENSOR_HEADERS["reading_time"]).cast("int")
     files = exports.files.where(_has_time_column()).withColumn("time_place", place)
     lines = delimited.usable(delimited.split_lines(files, exports.lines_of))
     time_text = empty_as_null(F.get("cells", F.col("time_place") - 1))
-    timed = _with_times(lines.withColumn("time_text", time_text), infer_times)
+    timed = times.add_times(lines.withColumn("time_text", time_text))
     padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells")))
     once = timed.withColumn("reading_time", computed_once(F.col("reading_time"))).dropna(subset="reading_time")
     cells = once.select("well", "reading_time", F.posexplode(padded).alias("place", "cell"))
     return cells.select("well", "reading_time", (F.col("place") + 1).alias("column_no"), "cell")
 
 
+def time_texts(uploads: DataFrame) -> DataFrame:
+    """The unread ``time_text`` on each line of every ``sensor_csv`` with a time column."""
+    columns = {"time_text": SENSOR_HEADERS["reading_time"]}
+    return delimited.read_lines(_accepted(uploads), "sensor_csv", "upload_id", columns)
+
+
 def parse_with_defaults(uploads: DataFrame) -> DataFrame:
     """The numbers of every line, with standard values for the columns that its file lacks."""
     cells = delimited.read_lines(_with_absent(_accepted(uploads)), "sensor_csv", "upload_id", _DEFAULTED_HEADERS)
@@ -132,12 +158,6 @@ def _defaulted(numbers: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     return numbers.withColumns({name: F.coalesce(name, values[name]) for name in numbers.columns if name in values})
 
 
-def _with_times(lines: DataFrame, infer: bool) -> DataFrame:
-    if infer:
-        return time_layouts.read_times(lines, materialise(time_layouts.vote(lines, ["well"])), ["well"])
-    return lines.withColumn("reading_time", parse_time(F.col("time_text")))
-
-
 def _typed(cells: DataFrame, strict: bool) -> DataFrame:
     timed = convert_columns(cells, ["reading_time"], parse_time_strictly if strict else parse_time)
     return convert_columns(timed, CHANNELS, parse_number)

@@ -34,7 +34,11 @@ def current_files(uploads: DataFrame, wells: Sequence[str] = ()) -> WellFiles:
 
 
 def files_on_disk(
-    spark: SparkSession, sensor_path: str, production_path: str | None, wells: Sequence[str] = ()
+    spark: SparkSession,
+    sensor_path: str,
+    production_path: str | None,
+    wells: Sequence[str] = (),
+    times: sensor_files.TimeReader = sensor_files.TimeReader(),
 ) -> WellFiles:
     """Files have no upload ids. A folder of sheets may lack some wells; a single sheet is that of the named well."""
     exports = find_files(spark, sensor_path, wells)
@@ -43,7 +47,8 @@ def files_on_disk(
         offered = find_files(spark, production_path, wells, required=production_path.endswith(SUFFIX))
     sensors, sheets = DiskFiles.read(exports), DiskFiles.read(offered.join(exports.select("well"), "well", "left_semi"))
     without_ids = (read.files.withColumn("upload_id", F.lit(None).cast("bigint")) for read in (sensors, sheets))
-    return _gathered(*without_ids, sensor_files.parse_exports(sensors), production_files.parse_watercut_on_disk(sheets))
+    sensor_lines = sensor_files.parse_exports(sensors, times=times)
+    return _gathered(*without_ids, sensor_lines, production_files.parse_watercut_on_disk(sheets))
 
 
 def _gathered(sensors: DataFrame, sheets: DataFrame, sensor_lines: DataFrame, sheet_lines: DataFrame) -> WellFiles:
