@@ -21,13 +21,18 @@ def with_well_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table: by broadcast if it is measured to be small, otherwise by `salted_join`.
+    """Join a table: by broadcast if it is measured to be small, otherwise by `salted_join`."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table may be broadcast.
 
     Measuring needs only the table's text and nested columns, so Spark skips the aggregates behind its numbers.
     """
-    if _size_in_bytes(table) <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return _size_in_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def salted_join(
