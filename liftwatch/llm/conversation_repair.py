@@ -1,36 +1,53 @@
 """Repairing the structure of conversations by the cheapest edits, streamed over secondary-sorted turns.
 
-The turns are shuffled once, by conversation. A dynamic programme runs over them from last to first and
-carries four costs from one Arrow batch to the next. Its back pointers, two bytes a turn, leave Python
-with each batch for Spark's sorter, which turns the order round and spills those of a giant conversation
-to disk. A second pass follows the pointers. So no conversation is ever held in memory.
+The turns are shuffled once, by conversation, and each conversation streams past twice: from last turn to
+first without its texts, then forwards with them. On the way back, a dynamic programme carries four costs
+from one Arrow batch to the next and stacks up its back pointers, two bytes a turn. Those of a giant
+conversation spill to the shared folder. The way forward follows them, so no conversation is held in memory.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import lru_cache
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftwatch.llm import turn_grammar as grammar
+from liftwatch.llm.pointer_stack import PointerStack
 from liftwatch.llm.turn_grammar import BLANK, DELETE, DUPLICATE, FAULTS, INSERT, KEEP, TRUNCATED
+from liftwatch.sources.storage import address_of, make_folder, shared_folder
 
-# Ids and turns pass through pandas as text, because beside a null it would round them to floats.
-_TURNS = "conv_id string, turn string, role string, text string, fault string"
-_REPAIRED = ("conv_id", "position", "edit", "role", "text", "cost", "turn", "given_role", "fault")
+# A task holds the back pointers of so many turns in memory.
+HELD_TURNS = 1 << 20
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _AUDITED = ("conv_id", *_COUNTS, "audit", "repaired_sha256")
 _AUDITS_PER_BATCH = 4096
 _LARGEST_COUNT = 2**63 - 1
 
 
-def repair_conversations(messages: DataFrame) -> DataFrame:
+class _Edit(NamedTuple):
+    """Ids and turns pass through pandas as text, because beside a null it would round them to floats."""
+
+    conv_id: str | None
+    position: int
+    edit: str
+    role: str | None
+    text: str | None
+    cost: int
+    turn: str | None = None
+    given_role: str | None = None
+    fault: str | None = None
+
+
+def repair_conversations(messages: DataFrame, *, held_turns: int = HELD_TURNS) -> DataFrame:
     """Edit each conversation, given as ``conv_id``, ``turn``, ``role`` and ``text``, into a sound one at least cost.
 
     A turn's ``fault`` is the first of: ``blank`` (only ASCII white space), ``duplicate`` (its role and
@@ -45,29 +62,41 @@ def repair_conversations(messages: DataFrame) -> DataFrame:
     Turns are taken in order, null first, and tied ones by role and then text. So a repeated row is a
     duplicate. A null text is blank, a null role can't be kept, and rows without a ``conv_id`` are one
     conversation. Texts and conversations may have any length. Other columns are ignored, and no rows give no rows.
+    A conversation of more than ``held_turns`` spills its back pointers, which changes no result.
     """
-    repaired = _with_pointers(messages).mapInPandas(_follow_pointers, _schema(_REPAIRED))
+    spill_folder = _spill_folder(messages.sparkSession)
+
+    def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(edits) for edits in _edits(batches, spill_folder, held_turns) if edits)
+
+    repaired = _back_and_forth(messages).mapInPandas(repair, _schema(_Edit._fields))
     return repaired.withColumns(_as_given(messages, "conv_id", "turn"))
 
 
-def audit_conversations(messages: DataFrame) -> DataFrame:
+def audit_conversations(messages: DataFrame, *, held_turns: int = HELD_TURNS) -> DataFrame:
     """Sum up the rows of `repair_conversations` as they stream by, in one row per conversation.
 
     Returns ``conv_id``, ``gaps`` (turn numbers that are skipped), the count of each fault, ``illegal``
     (neighbouring roles that may not follow one another), the ``cost``, the ``audit`` trail of the edits'
     initials, and ``repaired_sha256``, the digest of the repaired turns as lines of ``role:text``.
     """
+    spill_folder = _spill_folder(messages.sparkSession)
 
     def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edits = (edit for frame in _follow_pointers(batches) for edit in frame.itertuples(index=False))
+        edits = chain.from_iterable(_edits(batches, spill_folder, held_turns))
         audits = ((conv_id, *_audit(own)) for conv_id, own in groupby(edits, attrgetter("conv_id")))
         return (pd.DataFrame(list(some), columns=_AUDITED) for some in batched(audits, _AUDITS_PER_BATCH))
 
-    return _with_pointers(messages).mapInPandas(audit, _schema(_AUDITED)).withColumns(_as_given(messages, "conv_id"))
+    return _back_and_forth(messages).mapInPandas(audit, _schema(_AUDITED)).withColumns(_as_given(messages, "conv_id"))
+
 
+def _spill_folder(spark: SparkSession) -> str:
+    make_folder(spark, folder := f"{shared_folder(spark)}/liftwatch")
+    return address_of(spark, folder)
 
-def _with_pointers(messages: DataFrame) -> DataFrame:
-    """Each conversation's turns together and in order, with their ``pointers`` and whether one ``is_last``."""
+
+def _back_and_forth(messages: DataFrame) -> DataFrame:
+    """Each conversation's turns with their faults: backwards without texts, then those that are ``is_forward``."""
     turns = messages.select("conv_id", F.col("turn").cast("long"), "role", "text").repartition("conv_id")
     copy_no = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
     ending = F.right(F.rtrim("text", F.lit(" \t\n\v\f\r")), F.lit(1))
@@ -76,49 +105,52 @@ def _with_pointers(messages: DataFrame) -> DataFrame:
         .when(F.col("copy_no") > 1, DUPLICATE)
         .when(~ending.isin(*".!?"), TRUNCATED)
     )
-    last_first = map(F.desc, ("conv_id", "turn", "role", "text", "copy_no"))
-    backwards = turns.withColumn("copy_no", copy_no).sortWithinPartitions(*last_first)
-    as_text = (F.col(name).cast("string") for name in ("conv_id", "turn", "role", "text"))
-    fields = f"{_TURNS}, pointers short, is_last boolean, from_end long"
-    planned = backwards.select(*as_text, fault.alias("fault")).mapInPandas(_find_pointers, fields)
-    return planned.sortWithinPartitions(F.desc("from_end"))
-
-
-def _find_pointers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    step_back, current, costs, n_seen = lru_cache(4096)(grammar.step_back), object(), (), 0
-    for turns in batches:
-        pointers, is_last = [], []
-        for conv_id, role, fault in zip(turns["conv_id"], turns["role"], turns["fault"]):
-            is_last.append(conv_id != current)
-            costs, own = step_back(grammar.COSTS_AT_END if is_last[-1] else costs, _initial(role), fault)
-            pointers.append(own)
-            current = conv_id
-        yield turns.assign(pointers=pointers, is_last=is_last, from_end=range(n_seen, n_seen + len(turns)))
-        n_seen += len(turns)
-
-
-def _follow_pointers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    state, position = grammar.START, 0
-
-    def apply(edits: str, turn: tuple) -> Iterator[tuple]:
-        nonlocal state, position
-        for edit in edits:
-            role = {KEEP: turn.role, DELETE: None}.get(edit, grammar.DUE_ROLE[state])
-            text, *given = ("", None, None, None) if edit == INSERT else (turn.text, turn.turn, turn.role, turn.fault)
-            state, position = grammar.state_after(state, edit, _initial(turn.role)), position + 1
-            yield turn.conv_id, position, edit, role, text, grammar.cost_of(edit, turn.fault), *given
-
-    for turns in batches:
-        rows = []
-        for turn in turns.itertuples(index=False):
-            rows += apply(grammar.chosen_edits(turn.pointers, state), turn)
-            if turn.is_last:
-                rows += apply(grammar.closing_edits(state), turn)
-                state, position = grammar.START, 0
-        yield pd.DataFrame(rows, columns=_REPAIRED)
-
-
-def _audit(edits: Iterable[tuple]) -> tuple:
+    ordered = turns.withColumn("copy_no", copy_no).sortWithinPartitions("conv_id", "turn", "role", "text", "copy_no")
+    numbered = ordered.withColumns({"fault": fault, "place": F.monotonically_increasing_id() + 1})
+    twice = numbered.withColumn("step", F.explode(F.array(-F.col("place"), "place")))
+    is_forward = F.col("step") > 0
+    steps = twice.select(
+        "conv_id",
+        "step",
+        is_forward.alias("is_forward"),
+        *(F.when(is_forward, F.col(name).cast("string")).alias(name) for name in ("turn", "text")),
+        F.col("role").cast("string"),
+        "fault",
+    )
+    in_order = steps.sortWithinPartitions("conv_id", "step").drop("step")
+    return in_order.withColumn("conv_id", F.col("conv_id").cast("string"))
+
+
+def _edits(batches: Iterator[pd.DataFrame], spill_folder: str, held_turns: int) -> Iterator[list[_Edit]]:
+    """The edits of each batch of `_back_and_forth`. A conversation ends when its pointers are used up."""
+    step_back, costs, state, position = lru_cache(4096)(grammar.step_back), grammar.COSTS_AT_END, grammar.START, 0
+    with closing(PointerStack(spill_folder, held_turns)) as stack:
+        for turns in batches:
+            edits = []
+            for conv_id, is_forward, turn, text, given_role, fault in turns.itertuples(index=False, name=None):
+                initial = _initial(given_role)
+                if not is_forward:
+                    costs, pointers = step_back(costs, initial, fault)
+                    stack.push(pointers)
+                    continue
+                for edit, due_role, state in _follow(stack.pop(), state, initial, is_last=not stack):
+                    role, position = {KEEP: given_role, DELETE: None}.get(edit, due_role), position + 1
+                    own_text, *given = ("",) if edit == INSERT else (text, turn, given_role, fault)
+                    edits.append(_Edit(conv_id, position, edit, role, own_text, grammar.cost_of(edit, fault), *given))
+                if not stack:
+                    costs, state, position = grammar.COSTS_AT_END, grammar.START, 0
+            yield edits
+
+
+def _follow(pointers: int, state: int, initial: str, is_last: bool) -> Iterator[tuple[str, str, int]]:
+    """Each edit at a turn, with the role that is due there and the state that it leads to."""
+    for edit in grammar.chosen_edits(pointers, state):
+        yield edit, grammar.DUE_ROLE[state], (state := grammar.state_after(state, edit, initial))
+    for edit in grammar.closing_edits(state) if is_last else "":
+        yield edit, grammar.DUE_ROLE[state], (state := grammar.state_after(state, edit, initial))
+
+
+def _audit(edits: Iterable[_Edit]) -> tuple:
     counts, trail, digest = dict.fromkeys(_COUNTS, 0), bytearray(), hashlib.sha256()
     before, separator = None, ""
     for row in edits:

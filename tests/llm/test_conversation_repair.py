@@ -8,10 +8,12 @@ import re
 from hashlib import sha256
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftwatch.llm import queries
-from liftwatch.llm.conversation_repair import audit_conversations, repair_conversations
+from liftwatch.llm.conversation_repair import HELD_TURNS, audit_conversations, repair_conversations
+from liftwatch.llm.pointer_stack import PointerStack
 from liftwatch.llm.tables import read_corpus_table
 from tests.building import rows_of
 from tests.llm.corpus import frame
@@ -71,7 +73,8 @@ def in_small_batches(spark, n_rows: int):
     return session
 
 
-def test_audits_equal_a_search_of_all_edit_scripts(spark):
+@pytest.mark.parametrize("held_turns", [HELD_TURNS, 2])
+def test_audits_equal_a_search_of_all_edit_scripts(spark, held_turns):
     rng = random.Random(1)
     roles = [*["user", "assistant"] * 4, "system", "system", "tool", "", None]
     texts = [*(f"Text {n}." for n in range(12)), "Why?\n", "井!\v ", "cut sho", "Stop. ", " \t\f", "", None]
@@ -81,8 +84,9 @@ def test_audits_equal_a_search_of_all_edit_scripts(spark):
     }
     rows = [(conv_id, *row) for conv_id, own in conversations.items() for row in own]
     rng.shuffle(rows)
-    extras = {name: F.lit(7) for name in ("fault", "copy_no", "pointers", "cost")}
-    audits = audit_conversations(frame(in_small_batches(spark, 5), SCHEMA, rows).withColumns(extras))
+    extras = {name: F.lit(7) for name in ("fault", "copy_no", "pointers", "cost", "place", "step")}
+    messages = frame(in_small_batches(spark, 5), SCHEMA, rows).withColumns(extras)
+    audits = audit_conversations(messages, held_turns=held_turns)
     assert rows_of(audits) == [(conv_id, *brute_force(own)) for conv_id, own in conversations.items()]
 
 
@@ -102,17 +106,31 @@ def test_a_repair_worked_out_by_hand(spark):
     ]
 
 
-def test_the_end_of_a_giant_conversation_decides_its_first_edit(spark):
+@pytest.mark.parametrize("held_turns", [HELD_TURNS, 7000])
+def test_the_end_of_a_giant_conversation_decides_its_first_edit(spark, held_turns):
     """A system turn stays only if something follows it, and that comes 60,000 blank turns later or never."""
     turns = in_small_batches(spark, 1000).range(120_000).selectExpr("id % 2 AS conv_id", "id div 2 AS turn")
     text = F.when(F.col("turn") == 0, "Be brief.").when(F.expr("turn = 59999 AND conv_id = 1"), "Hi!")
     messages = turns.withColumns({"role": F.when(F.col("turn") == 0, "system").otherwise("user"), "text": text})
-    assert rows_of(audit_conversations(messages), "conv_id", "audit", "repaired_sha256") == [
+    assert rows_of(audit_conversations(messages, held_turns=held_turns), "conv_id", "audit", "repaired_sha256") == [
         (0, "D" * 60_000, sha256().hexdigest()),
         (1, f"K{'D' * 59_998}KI", sha256(b"system:Be brief.\nuser:Hi!\nassistant:").hexdigest()),
     ]
 
 
+def test_pointers_spill_compactly_and_leave_no_files(tmp_path):
+    pushed = random.Random(1).choices(range(1 << 12), k=10_001)
+    finished, failed = (PointerStack(f"file:{tmp_path}", 1000) for _ in range(2))
+    for pointers in pushed:
+        finished.push(pointers)
+        failed.push(pointers ^ 1)
+    sizes = [file.stat().st_size for file in tmp_path.iterdir()]
+    assert len(sizes) == 20 and max(sizes) < 2000
+    failed.close()
+    assert [finished.pop() for _ in pushed] == pushed[::-1]
+    assert not finished and not list(tmp_path.iterdir())
+
+
 def test_turns_are_shuffled_once_and_sound_ones_stay(spark, sample_corpus):
     repaired = queries.repaired_conversations(spark, sample_corpus)
     assert repaired._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
