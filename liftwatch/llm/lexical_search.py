@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from liftwatch.llm.score_tiles import Entries, ItemTile, Leaders
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import Shared, map_batches, map_slices
-from liftwatch.llm.words import Words, offsets_of
+from liftwatch.llm.words import Words, as_list, offsets_of
 from liftwatch.sources.storage import releases_work_tables
 
 # Each byte as it stands in a term: ASCII letters in lower case, and a space for all other ASCII but digits.
@@ -49,14 +50,26 @@ class Bm25:
 
 @dataclass(frozen=True)
 class Tiling:
-    """The items that are broadcast at once, by the bytes of their terms, and the edges of a tile."""
+    """What is broadcast at once, by the bytes of its terms: items, and a vocabulary. Then the edges of a tile."""
 
     block_bytes: int = 16 << 20
+    vocabulary_bytes: int = 32 << 20
     items: int = 256
     terms: int = 2048
     docs: int = 256
 
 
+@dataclass(frozen=True)
+class _Counted:
+    """The ``docs`` as their counts of a vocabulary's terms, with the statistics of the whole corpus."""
+
+    vocabulary: pa.Array
+    docs: DataFrame
+    holders: np.ndarray
+    n_docs: int
+    n_terms: int
+
+
 @releases_work_tables
 def search(
     items: DataFrame, docs: DataFrame, k: int = 10, *, ranking: Bm25 = Bm25(), tiling: Tiling = Tiling()
@@ -66,9 +79,10 @@ def search(
     Terms are runs of ASCII letters, digits and all other characters beyond ASCII, with A-Z in lower
     case. A term counts as often as the item has it. All statistics cover every document with a term.
 
-    No text is shuffled. For each block of items, one pass cuts the documents down to their counts of
-    the block's terms, and a second multiplies tiles of item weights by tiles of document impacts. Each
-    task sends on only its own ``k`` best per item. ``tiling`` changes the work, never the result.
+    No text is shuffled. One pass cuts the documents down to their counts of the items' terms. For each
+    block of items, a pass over those counts multiplies tiles of item weights by tiles of document impacts,
+    and each task sends on only its own ``k`` best per item. The texts are read again only if the items'
+    distinct terms are too many to broadcast at once. ``tiling`` changes the work, never the result.
 
     Returns ``item_id``, ``rank`` (from 1), ``doc_id`` and ``score``. Ties go to the smaller ``doc_id``.
     Null and empty texts have no terms, and long ones count whole. Every row of ``docs`` is a document,
@@ -79,10 +93,10 @@ def search(
         raise ValueError("k and all sizes must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     asked = stored(_item_terms(items))
-    n_bytes = asked.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0
-    n_blocks = max(1, math.ceil(n_bytes / tiling.block_bytes))
-    blocks = (asked.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block) for block in range(n_blocks))
-    return reduce(DataFrame.union, (_search_block(block, texts, k, ranking, tiling) for block in blocks))
+    n_blocks = max(1, math.ceil(_n_bytes(asked) / tiling.block_bytes))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
+    runs = _runs_of_blocks(asked, range(n_blocks), tiling.vocabulary_bytes)
+    return reduce(DataFrame.union, (_search_blocks(asked, blocks, texts, k, ranking, tiling) for blocks in runs))
 
 
 def terms_of(texts: pa.Array) -> Words:
@@ -109,20 +123,47 @@ def _item_terms(items: DataFrame) -> DataFrame:
     return map_slices(texts, fields, count).groupBy("item_id", "term").agg(F.sum("repeats").alias("repeats"))
 
 
+def _n_bytes(terms: DataFrame) -> int:
+    return terms.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0
+
+
+def _vocabulary(asked: DataFrame, blocks: range) -> DataFrame:
+    return asked.where(F.col("block").between(blocks[0], blocks[-1])).select("term").distinct()
+
+
+def _runs_of_blocks(asked: DataFrame, blocks: range, max_bytes: int) -> Iterator[range]:
+    """Halve the blocks until each run's vocabulary is measured to fit. That of one block is no larger than it."""
+    if len(blocks) == 1 or _n_bytes(_vocabulary(asked, blocks)) <= max_bytes:
+        yield blocks
+        return
+    for half in (blocks[: len(blocks) // 2], blocks[len(blocks) // 2 :]):
+        yield from _runs_of_blocks(asked, half, max_bytes)
+
+
 @releases_work_tables
-def _search_block(asked: DataFrame, texts: DataFrame, k: int, ranking: Bm25, tiling: Tiling) -> DataFrame:
-    block = asked.toArrow()
-    items, terms = (block[name].combine_chunks().dictionary_encode("encode") for name in ("item_id", "term"))
-    counted = stored(_count_terms(texts, Shared(texts.sparkSession, terms.dictionary)))
-    n_docs, n_terms = counted.agg(F.count("*"), F.sum("length")).first()
-    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(len(terms.dictionary), np.int64)
+def _search_blocks(
+    asked: DataFrame, blocks: range, texts: DataFrame, k: int, ranking: Bm25, tiling: Tiling
+) -> DataFrame:
+    counted = _count_corpus(texts, _vocabulary(asked, blocks).toArrow()["term"].combine_chunks())
+    hits = (_search_block(asked.where(F.col("block") == block), counted, k, ranking, tiling) for block in blocks)
+    return reduce(DataFrame.union, hits)
+
+
+def _count_corpus(texts: DataFrame, vocabulary: pa.Array) -> _Counted:
+    docs = stored(_count_terms(texts, vocabulary))
+    held = docs.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    holders = np.zeros(len(vocabulary), np.int64)
     holders[held["term"].to_numpy()] = held["count"].to_numpy()
+    return _Counted(vocabulary, docs, holders, *docs.agg(F.count("*"), F.sum("length")).first())
+
 
-    codes = terms.indices.to_numpy()
-    weights = block["repeats"].to_numpy() * ranking.rarities(holders, n_docs)[codes]
+def _search_block(asked: DataFrame, counted: _Counted, k: int, ranking: Bm25, tiling: Tiling) -> DataFrame:
+    block, n_docs, n_terms = asked.toArrow(), counted.n_docs, counted.n_terms
+    items = block["item_id"].combine_chunks().dictionary_encode("encode")
+    codes = pc.index_in(block["term"], counted.vocabulary).to_numpy()
+    weights = block["repeats"].to_numpy() * ranking.rarities(counted.holders[codes], n_docs)
     tiles = _item_tiles(Entries(len(items.dictionary), items.indices.to_numpy(), codes, weights), tiling)
-    shared = Shared(texts.sparkSession, (items.dictionary, tiles))
+    shared = Shared(asked.sparkSession, (items.dictionary, tiles))
 
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, item_tiles = shared.value
@@ -136,17 +177,19 @@ def _search_block(asked: DataFrame, texts: DataFrame, k: int, ranking: Bm25, til
         yield pa.record_batch(hits)
 
     fields = asked.select("item_id").schema.add("doc_id", "long").add("score", "long")
-    hits = map_batches(counted.where(F.size("terms") > 0), best_of_task, fields)
+    hits = map_batches(counted.docs.where(F.size("terms") > 0), best_of_task, fields)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return stored(hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k))
 
 
-def _count_terms(texts: DataFrame, vocabulary: Shared) -> DataFrame:
+def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """For each document with any term: its ``length``, and the ``counts`` of its ``terms`` of the vocabulary."""
+    # Arrow's own lookup would hash the whole vocabulary again for every slice of text.
+    code_of = Shared(texts.sparkSession, {term: code for code, term in enumerate(as_list(vocabulary))})
 
     def count(rows: pa.RecordBatch) -> list:
         words = terms_of(rows["text"])
-        codes = pc.index_in(words.vocabulary, vocabulary.value).fill_null(-1).to_numpy()[words.codes]
+        codes = np.fromiter(map(code_of.value.get, as_list(words.vocabulary), repeat(-1)), np.int64)[words.codes]
         counts = _tally(len(rows), words.owners[codes >= 0], codes[codes >= 0])
         offsets = offsets_of(np.bincount(counts.rows, minlength=len(rows)))
         lists = (pa.ListArray.from_arrays(offsets, own.astype(np.int32)) for own in (counts.terms, counts.values))
