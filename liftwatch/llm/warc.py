@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftwatch.llm import warc_format
+from liftwatch.llm.key_filter import sparse_lookup
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import SLICE_BYTES, map_batches
 from liftwatch.llm.warc_format import RESPONSE, REVISIT
@@ -55,8 +56,9 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a folder that has no archives yet.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id gets a
-    response record, and the others a revisit that refers to it. They are found from digests alone, and
-    while the table of repeated ones is measured to be small, no page is shuffled.
+    response record, and the others a revisit that refers to it. They are found from digests alone. While
+    the table of repeated ones is measured to be small, no page is shuffled; beyond that, only those that a
+    Bloom filter of that table lets through.
 
     Each task streams its pages into archives of its own. An archive begins with a skippable frame that
     holds a dictionary built from its own records, unless they are too few for one. Every record is a
@@ -142,8 +144,12 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     hashed = pages.select(F.col("page_id").cast("long"), "url", payload).withColumn("digest", F.sha2("payload", 256))
     may_repeat = F.col("page_id").isNotNull() & (F.octet_length("payload") >= min_bytes)
     by_payload = hashed.where(may_repeat).groupBy("digest")
-    counted = by_payload.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-    matched = lookup(hashed, stored(counted.where("copies > 1").drop("copies")), ["digest"])
+    counted = by_payload.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("count"))
+    repeated = stored(counted.where(F.col("count") > 1))
+    # A page that can't be a revisit has no key, or else all empty ones could pass the filter into one task.
+    keyed = hashed.withColumn("key", F.when(may_repeat, F.col("digest")))
+    originals, counts = (repeated.select(F.col("digest").alias("key"), name) for name in ("original", "count"))
+    matched = sparse_lookup(keyed, originals, "key", counts).drop("key")
     record_type = F.when(F.col("page_id") < F.col("original.page_id"), REVISIT).otherwise(RESPONSE)
     # The order makes a repeated task cut the same archives, and each archive's first records a fair sample.
     return matched.withColumn("record_type", record_type).sortWithinPartitions(F.xxhash64("page_id"), "url", "digest")
