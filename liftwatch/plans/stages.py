@@ -198,6 +198,8 @@ def upload_failure_rules(
     """
     if production_path and not sensor_path:
         raise ValueError("Production files on disk go with sensor files on disk")
+    if date_order and not sensor_path:
+        raise ValueError("A date order goes with sensor files on disk")
     if sensor_path:
         given = files_on_disk(spark, sensor_path, production_path, wells, TimeReader(date_order=date_order))
     else:

@@ -88,5 +88,7 @@ def test_a_stated_order_settles_the_doubt_in_the_main_job_and_the_stages(spark,
         assert rows_of(job(spark, data, **options), "window_start") == [(at("2025-04-03 01:00"),)]
     with pytest.raises(ValueError, match="either"):
         analysis.fleet_full_analysis(spark, data, infer_times=True, **options)
+    with pytest.raises(ValueError, match="on disk"):
+        stages.upload_failure_rules(spark, data, date_order=DAY_FIRST)
     with pytest.raises(ValueError, match="Unknown date order"):
         analysis.fleet_full_analysis(spark, data, input_path=folder, date_order="year_first")
