@@ -109,7 +109,9 @@ class Pyramid:
             F.max("max_value").alias("max_value"),
         )
         in_order = merged.repartitionByRange(*order).sortWithinPartitions(*order)
-        in_order.write.parquet(f"{self.path}/levels.parquet", mode, partitionBy="level")
+        # A session that overwrites partitions dynamically would keep the coarser levels of an older pyramid.
+        writer = in_order.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/levels.parquet", mode, partitionBy="level")
 
 
 def _minute(time: Column) -> Column:
