@@ -31,7 +31,8 @@ _work_tables: ContextVar[dict[str, SparkSession] | None] = ContextVar("work_tabl
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asked for package by package, the JVM would search its whole class path at each step.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -180,7 +181,7 @@ def releases_work_tables(job: Callable[_P, _R]) -> Callable[_P, _R]:
             result = job(*arguments, **options)
         finally:
             _work_tables.reset(token)
-        read_files = result.inputFiles() if made and isinstance(result, DataFrame) else ()
+        read_files = _input_files(result) if made and isinstance(result, DataFrame) else ()
         in_use = {file.split("/")[-2] for file in read_files}
         for path, spark in made.items():
             if path.rpartition("/")[2] not in in_use:
@@ -192,6 +193,13 @@ def releases_work_tables(job: Callable[_P, _R]) -> Callable[_P, _R]:
     return run
 
 
+def _input_files(rows: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, which calls the JVM once for each file. As URIs, they hold no line feed."""
+    sequences = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    joined = sequences.unsafeWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Only for a folder that the caller has itself created in this run."""
     file_system, hadoop_path = _resolve(spark, path)
