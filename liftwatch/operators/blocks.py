@@ -1,7 +1,8 @@
 """Three rules for the dominant status of a well in a three-hour block.
 
 All start from a tally with one row per well, block and status, so repeated log rows are counted
-before any shuffle, and no later step looks at more than one day of one well.
+before any shuffle, and no later step looks at more than one day of one well. The rows of the status store,
+known by their ``n_rows``, are partitioned by well already and aren't shuffled at all.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from liftwatch.functions.numbers import mapped
 from liftwatch.functions.times import BLOCK, floor_time, interval
-from liftwatch.operators.labels import usable_rows
-from liftwatch.schema import BLOCK_KEY
+from liftwatch.operators.labels import count_logged, usable_rows
+from liftwatch.schema import BLOCK_KEY, N_ROWS
 from liftwatch.statuses import RUNNING, SEVERITY, SHUT_IN
 
 
 def by_report_rule(log: DataFrame) -> DataFrame:
     """The commonest status. Ties go to the one commoner that day, then more severe, then seen earlier that day."""
-    return report_from_tally(tally(log)).drop("n_windows")
+    return report_from_tally(tally(log), is_by_well=N_ROWS in log.columns).drop("n_windows")
 
 
 def report_from_tally(counts: DataFrame, *, is_by_well: bool = False) -> DataFrame:
@@ -53,7 +54,7 @@ def by_majority_rule(log: DataFrame) -> DataFrame:
         .when(_rows_where(is_problem) >= _rows_where(status == RUNNING), worst)
         .otherwise(RUNNING)
     )
-    blocks = _with_day_totals(tally(log)).groupBy(*BLOCK_KEY, "event_date")
+    blocks = _with_day_totals(tally(log), N_ROWS in log.columns).groupBy(*BLOCK_KEY, "event_date")
     return blocks.agg(F.sum("n").alias("n_windows"), dominant.alias("dominant_status")).drop("event_date")
 
 
@@ -62,10 +63,10 @@ def leader(name: str, *order: Column) -> Column:
     return F.min(F.struct(*order, F.col(name).alias("leader"))).leader
 
 
-def tally(log: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per well, block and status: the number ``n`` of log rows, or the sum of their ``weight``, and ``first_seen``."""
+def tally(log: DataFrame) -> DataFrame:
+    """Per well, block and status: the number ``n`` of log rows, and ``first_seen``."""
     placed = usable_rows(log).withColumn("group_start", floor_time("window_start", BLOCK))
-    n = F.sum(weight) if weight else F.count("*")
+    n = count_logged(log)
     return placed.groupBy(*BLOCK_KEY, "status").agg(n.alias("n"), F.min("window_start").alias("first_seen"))
 
 

@@ -11,7 +11,7 @@ from liftwatch import statuses
 from liftwatch.functions.numbers import mapped
 from liftwatch.functions.times import on_day
 from liftwatch.operators.joins import lookup
-from liftwatch.schema import HALF_HOUR_KEY
+from liftwatch.schema import HALF_HOUR_KEY, N_ROWS
 
 
 def describe_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -44,6 +44,11 @@ def usable_rows(log: DataFrame) -> DataFrame:
     return log.where(F.col("window_start").isNotNull() & F.col("status").isNotNull())
 
 
+def count_logged(log: DataFrame) -> Column:
+    """An aggregate: the number of log rows. One from the status store stands for its ``n_rows``."""
+    return F.sum(N_ROWS) if N_ROWS in log.columns else F.count("*")
+
+
 def of_day(log: DataFrame, day: date) -> DataFrame:
     return log.where(on_day(F.col("window_start"), day))
 

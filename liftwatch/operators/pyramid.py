@@ -6,15 +6,18 @@ so coarse levels are built from finer ones, and no peak or trough is lost howeve
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftwatch.functions.times import MICROS_PER_MINUTE, clock_time, epoch_micros
 from liftwatch.operators.joins import lookup, salted_join
-from liftwatch.sources.storage import finished_note, mark_finished, materialise, store
+from liftwatch.sources.batch_table import BatchTable
+from liftwatch.sources.storage import materialise, no_rows, store
 
 # At this level, all times that Spark can hold lie in the two buckets on either side of 1970.
 TOP_LEVEL = 38
@@ -23,30 +26,51 @@ TOP_LEVEL = 38
 _TIERS = (0, 3, 9, TOP_LEVEL)
 # A request is joined only to the runs of so many buckets that it touches, never to a well's whole history.
 _PAGE_BITS = 6
-_PAGE_KEY = ("well", "level", "page")
-_LEVELS = "well string, series string, bucket bigint, n_points bigint, min_value double, max_value double, level int"
+_PAGE_KEY = ("well", "revision", "level", "page")
+_LEVELS = (
+    "well string, series string, bucket bigint, n_points bigint, min_value double, max_value double, "
+    "revision int, level int"
+)
+_SPANS = "well string, revision int, first_minute bigint, last_minute bigint"
 
 
 @dataclass(frozen=True)
 class Pyramid:
-    """The folder ``path`` has a partition for each level, sorted by well and time, and each well's span."""
+    """The folder ``path`` has a partition for each revision and level, sorted by well and time.
+
+    A revision holds the wells that were stored together. A table of spans says which one counts for each
+    well. It is written last, so a view never shows a part of a revision, and one that fails changes nothing.
+    """
 
     spark: SparkSession
     path: str
 
     @classmethod
     def build(cls, points: DataFrame, path: str) -> Pyramid:
-        """Store rows of ``well``, ``series``, ``time`` and ``value`` at all levels, unless they hold a null."""
-        pyramid, value = cls(points.sparkSession, path), F.col("value")
+        """Store rows of ``well``, ``series``, ``time`` and ``value`` at all levels, unless they hold a null.
+
+        They take the place of an older pyramid with all its revisions.
+        """
+        pyramid = cls(points.sparkSession, path)
+        store(no_rows(pyramid.spark, _LEVELS), pyramid._table)
+        return pyramid.replace(points, no_rows(pyramid.spark, "well string"))
+
+    def replace(self, points: DataFrame, wells: DataFrame) -> Pyramid:
+        """Store some wells anew, without reading or writing any other. Listed ``wells`` without points show nothing."""
+        revision, value = max(self._spans.batches(), default=-1) + 1, F.col("value")
         alone = {"level": F.lit(0), "n_points": F.lit(1), "min_value": value, "max_value": value}
-        pyramid._write(points.dropna().withColumns({**alone, "bucket": _minute(F.col("time"))}), "overwrite")
+        self._write(points.dropna().withColumns({**alone, "bucket": _minute(F.col("time"))}), revision, "overwrite")
         for base, top in pairwise(_TIERS):
-            raised = pyramid._levels(base).withColumn("level", F.explode(F.sequence(F.lit(base + 1), F.lit(top))))
-            pyramid._write(raised.withColumn("bucket", _at_level(F.col("bucket"), F.col("level") - base)), "append")
-        ends = F.min("bucket").alias("first_minute"), F.max("bucket").alias("last_minute")
-        store(pyramid._levels(0).groupBy("well").agg(*ends), f"{path}/spans.parquet")
-        mark_finished(pyramid.spark, f"{path}/levels.parquet")
-        return pyramid
+            level = F.explode(F.sequence(F.lit(base + 1), F.lit(top)))
+            raised = self._levels({revision: [base]}).withColumn("level", level)
+            self._write(raised.withColumn("bucket", _at_level(F.col("bucket"), F.col("level") - base)), revision)
+        minutes = self._levels({revision: [0]}).unionByName(wells.select("well"), allowMissingColumns=True)
+        spans = minutes.groupBy("well").agg(F.min("bucket").alias("first_minute"), F.max("bucket").alias("last_minute"))
+        self._spans.write(revision, spans.withColumn("revision", F.lit(revision)))
+        return self
+
+    def is_built(self) -> bool:
+        return bool(self._spans.batches())
 
     def envelopes(self, requests: DataFrame, max_buckets: int) -> DataFrame:
         """For each request, the filled buckets of the finest level at which its range touches ``max_buckets`` at most.
@@ -56,13 +80,13 @@ class Pyramid:
         """
         if max_buckets < 2:
             raise ValueError("A view needs at least 2 buckets, since a range may lie across a border at every width")
-        if finished_note(self.spark, f"{self.path}/levels.parquet") is None:
+        if not self.is_built():
             raise FileNotFoundError(f"There is no finished pyramid at {self.path}")
         views = self._views(requests, max_buckets)
         pages = F.sequence(*(F.shiftright(end, _PAGE_BITS) for end in ("first", "last")))
         wanted = materialise(views.withColumn("page", F.explode(pages)))
 
-        levels = self._levels(*(row.level for row in wanted.select("level").distinct().collect()))
+        levels = self._levels(dict(wanted.groupBy("revision").agg(F.collect_set("level")).collect()))
         paged = levels.withColumn("page", F.shiftright("bucket", _PAGE_BITS))
         touched = lookup(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, "left_semi")
         in_pages = salted_join(wanted, touched, _PAGE_KEY)
@@ -80,13 +104,14 @@ class Pyramid:
         )
 
     def _views(self, requests: DataFrame, max_buckets: int) -> DataFrame:
-        """Each request's ``level``, and its ``first`` and ``last`` bucket there."""
+        """Each request's ``revision`` and ``level``, and its ``first`` and ``last`` bucket there."""
         start, end = F.col("zoom_start"), F.col("zoom_end")
         is_open = start.isNull() | end.isNull()
-        spans = self.spark.read.parquet(f"{self.path}/spans.parquet")
+        spans = self._spans.read().dropna()
         in_minutes = lookup(requests.where(is_open | (start <= end)), spans, ["well"], "inner").select(
             "request_id",
             "well",
+            "revision",
             F.when(is_open, F.col("first_minute")).otherwise(_minute(start)).alias("first"),
             F.when(is_open, F.col("last_minute")).otherwise(_minute(end)).alias("last"),
         )
@@ -97,11 +122,25 @@ class Pyramid:
         placed = in_minutes.withColumn("level", F.array_min(F.filter(F.sequence(F.lit(0), F.lit(TOP_LEVEL)), fits)))
         return placed.withColumns({name: _at_level(F.col(name), F.col("level")) for name in ("first", "last")})
 
-    def _levels(self, *levels: int) -> DataFrame:
-        stored = self.spark.read.schema(_LEVELS).parquet(f"{self.path}/levels.parquet")
-        return stored.where(F.col("level").isin(*levels))
-
-    def _write(self, parts: DataFrame, mode: str) -> None:
+    @property
+    def _table(self) -> str:
+        return f"{self.path}/levels.parquet"
+
+    @property
+    def _spans(self) -> BatchTable:
+        """Hidden within the table of levels, so that one overwrite replaces both."""
+        return BatchTable(self.spark, f"{self._table}/_spans", StructType.fromDDL(_SPANS), ["well"])
+
+    def _levels(self, of_revision: Mapping[int, Sequence[int]]) -> DataFrame:
+        """Some levels of some revisions. No other revision is listed, and no other level opened."""
+        if not of_revision:
+            return no_rows(self.spark, _LEVELS)
+        folders = (f"{self._table}/revision={revision}" for revision in of_revision)
+        stored = self.spark.read.schema(_LEVELS).option("basePath", self._table).parquet(*folders)
+        chosen = [f"{revision}/{level}" for revision, levels in of_revision.items() for level in levels]
+        return stored.where(F.concat_ws("/", "revision", "level").isin(chosen))
+
+    def _write(self, parts: DataFrame, revision: int, mode: str = "append") -> None:
         order = ("level", "well", "bucket")
         merged = parts.groupBy(*order, "series").agg(
             F.sum("n_points").alias("n_points"),
@@ -109,9 +148,9 @@ class Pyramid:
             F.max("max_value").alias("max_value"),
         )
         in_order = merged.repartitionByRange(*order).sortWithinPartitions(*order)
-        # A session that overwrites partitions dynamically would keep the coarser levels of an older pyramid.
+        # A session that overwrites partitions dynamically would keep the coarser levels of a failed attempt.
         writer = in_order.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/levels.parquet", mode, partitionBy="level")
+        writer.parquet(f"{self._table}/revision={revision}", mode, partitionBy="level")
 
 
 def _minute(time: Column) -> Column:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from liftwatch.models.estimates import with_both_estimates
+from liftwatch.models.estimates import backfill_rate, with_both_estimates
 from liftwatch.models.neighbours import pressure_model, rate_model
 from liftwatch.operators import charts
 from liftwatch.operators.blocks import by_plain_rule
 from liftwatch.operators.half_hours import window_slopes
 from liftwatch.operators.pyramid import Pyramid
 from liftwatch.schema import READING, SLOPES, ddl
+from liftwatch.sources import sensor_files
+from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.files import load_table
-from liftwatch.sources.storage import materialise, output_folder, releases_work_tables
+from liftwatch.sources.job_input import load_input
+from liftwatch.sources.storage import files_of_table, fingerprint, materialise, output_folder, releases_work_tables
 from liftwatch.sources.tables import read_readings, read_statuses, read_table, table_path
+from liftwatch.sources.upload_store import accepted, superseding
+
+_CHARTED = "well string, upload_id bigint, uploaded_at timestamp_ntz, model bigint"
 
 
 def slope_chart_payload(
@@ -52,25 +61,51 @@ def zoom_chart_envelope(
     max_buckets: int = 200,
     request_path: str | None = None,
     pyramid_path: str | None = None,
+    input_path: str | None = None,
+    wells: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """For every zoom request, the extremes of the flow rate and the seven slopes in ``max_buckets`` buckets at most.
 
     The extremes at every width are first stored in ``output_dir``. Name that as ``pyramid_path`` to serve
-    further requests, such as the table at ``request_path``, without reading any reading.
+    further requests, such as the table at ``request_path``, without reading any reading. A run for some
+    ``wells``, or for the table or exports at ``input_path``, replaces its own wells there and keeps all others.
     """
+    if pyramid_path and (input_path or wells):
+        raise ValueError("To store some wells anew, name the pyramid as output_dir")
     if pyramid_path:
         pyramid = Pyramid(spark, pyramid_path)
     else:
-        readings = read_readings(spark, data_dir)
-        rates = readings.unpivot(["well", "reading_time"], "virtual_rate", "series", "value")
-        slopes = window_slopes(readings).unpivot(["well", "window_start"], list(SLOPES), "series", "value")
-        points = rates.union(slopes).withColumnRenamed("reading_time", "time")
-        pyramid = Pyramid.build(points, output_folder(spark, output_dir, "chart_pyramid"))
+        readings, own_wells = load_input(spark, data_dir, input_path, wells)
+        points, folder = _chart_points(readings), output_folder(spark, output_dir, "chart_pyramid")
+        is_partial = input_path or wells
+        pyramid = Pyramid(spark, folder).replace(points, own_wells) if is_partial else Pyramid.build(points, folder)
     requests = load_table(spark, request_path or table_path(data_dir, "zoom_requests"), ddl("zoom_requests"))
     return pyramid.envelopes(requests, max_buckets)
 
 
+@releases_work_tables
+def upload_chart_envelope(
+    spark: SparkSession, data_dir: str, *, max_buckets: int = 200, output_dir: str | None = None
+) -> DataFrame:
+    """Like `zoom_chart_envelope`, for each well's latest upload, whose flow rate is estimated if it has none.
+
+    A rerun into the same ``output_dir`` parses and stores only the wells with a newer file, unless the
+    rate model has changed. A well whose latest file has no timed line shows nothing.
+    """
+    folder = output_folder(spark, output_dir, "upload_pyramid")
+    pyramid = Pyramid(spark, folder)
+    charted = BatchTable(spark, f"{folder}/charted", StructType.fromDDL(_CHARTED), ["well"])
+    model = F.lit(fingerprint(files_of_table(spark, table_path(data_dir, "rate_examples")))).cast("bigint")
+    uploads = accepted(read_table(spark, data_dir, "uploads")).drop("prod_csv")
+    new = materialise(superseding(uploads, charted.read().where(F.col("model") == model), "well"))
+    if not (pyramid.is_built() and new.isEmpty()):
+        lines = backfill_rate(materialise(sensor_files.parse_readings(new)), rate_model(spark, data_dir))
+        pyramid.replace(_chart_points(materialise(lines)), new)
+        charted.write(max(charted.batches(), default=-1) + 1, new.withColumn("model", model))
+    return pyramid.envelopes(read_table(spark, data_dir, "zoom_requests"), max_buckets)
+
+
 def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed reading's reported pressure and rate beside their estimates, for the charts that compare them."""
     readings = read_readings(spark, data_dir).withColumn("reported_rate", F.col("virtual_rate"))
@@ -78,3 +113,9 @@ def estimate_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.where(F.col("reading_time").isNotNull()).select(
         *READING, "discharge_psi", "pressure_estimate", F.col("reported_rate").alias("virtual_rate"), "rate_estimate"
     )
+
+
+def _chart_points(readings: DataFrame) -> DataFrame:
+    rates = readings.unpivot(["well", "reading_time"], "virtual_rate", "series", "value")
+    slopes = window_slopes(readings).unpivot(["well", "window_start"], list(SLOPES), "series", "value")
+    return rates.union(slopes).withColumnRenamed("reading_time", "time")

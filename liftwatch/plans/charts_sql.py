@@ -2,11 +2,14 @@
 
 from liftwatch.plans.shared_sql import (
     PLAIN_BLOCKS,
+    READINGS,
     SLOPE_LIST,
     TIMED,
+    UPLOADED_READINGS,
     chart_payloads,
     half_hours,
     pressure_estimates,
+    rate_backfilled,
     rate_estimates,
 )
 
@@ -28,13 +31,16 @@ ZOOM_BANDS = f"""
     ) using (request_id)
     where {_UNBOUNDED} or (group_end >= zoom_start and group_start <= zoom_end)"""
 
-ZOOM_CHART_ENVELOPE = f"""
-    with points as materialized (
+
+def _envelopes(readings: str) -> str:
+    return f"""
+    with charted as materialized (select * from {readings} where reading_time is not null),
+    points as materialized (
         select well, 'virtual_rate' as series, epoch_us(reading_time) / 6e7 as minutes, virtual_rate as y
-        from {TIMED} where virtual_rate is not null
+        from charted where virtual_rate is not null
         union all
         select well, series, epoch_us(window_start) / 6e7, y
-        from {half_hours()} unpivot (y for series in ({SLOPE_LIST}))),
+        from {half_hours("charted")} unpivot (y for series in ({SLOPE_LIST}))),
     ranges as (
         select request_id, well, if({_UNBOUNDED}, earliest, epoch_us(zoom_start) / 6e7) as low,
             if({_UNBOUNDED}, latest, epoch_us(zoom_end) / 6e7) as high
@@ -51,6 +57,12 @@ ZOOM_CHART_ENVELOPE = f"""
     from views join points using (well)
     where floor(minutes / width) between floor(low / width) and floor(high / width) group by all"""
 
+
+ZOOM_CHART_ENVELOPE = _envelopes(READINGS)
+
+UPLOAD_CHART_ENVELOPE = f"""
+    with uploaded as materialized {UPLOADED_READINGS} select * from ({_envelopes(rate_backfilled("uploaded"))})"""
+
 ESTIMATE_CHART_SERIES = f"""
     select reading_id, well, reading_time, discharge_psi, p.estimate as pressure_estimate, virtual_rate,
         r.estimate as rate_estimate

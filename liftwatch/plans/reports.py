@@ -1,6 +1,7 @@
 """Reports on the stored half-hour statuses. Rows without a time or a status are skipped, and repeats count.
 
 Each reads the status log, or the table at ``status_path``, such as the one that the main job wrote.
+If that is the table of `fleet_report_store`, whatever is reported well by well needs no shuffle.
 """
 
 from __future__ import annotations
@@ -11,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftwatch.operators import blocks, events
-from liftwatch.operators.labels import describe_labels, usable_rows
+from liftwatch.operators.labels import count_logged, describe_labels, usable_rows
 from liftwatch.operators.well_reports import whole_reports
-from liftwatch.schema import N_ROWS
-from liftwatch.sources.status_store import read_status_store, write_status_store
+from liftwatch.sources.status_store import is_status_store, read_status_store, write_status_store
 from liftwatch.sources.storage import output_folder
 from liftwatch.sources.tables import read_statuses, read_statuses_if_any, read_table, table_path
 from liftwatch.statuses import RUNNING, SHUT_IN
@@ -22,17 +22,19 @@ from liftwatch.statuses import RUNNING, SHUT_IN
 
 def event_report_3h(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's dominant status for every three hours. A missing or unusable table gives an empty report."""
-    return blocks.by_report_rule(read_statuses_if_any(spark, status_path or table_path(data_dir, "status_log")))
+    path = status_path or table_path(data_dir, "status_log")
+    read = read_status_store if status_path and is_status_store(spark, path) else read_statuses_if_any
+    return blocks.by_report_rule(read(spark, path))
 
 
 def dominant_status_simple(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's commonest status per three hours, by the plain rule that the charts use."""
-    return blocks.by_plain_rule(read_statuses(spark, data_dir, status_path))
+    return blocks.by_plain_rule(_log(spark, data_dir, status_path))
 
 
 def dominant_status_majority(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's three-hour status by the rule that sets shut-ins aside and lets problems vote together."""
-    return blocks.by_majority_rule(read_statuses(spark, data_dir, status_path)).drop("n_windows")
+    return blocks.by_majority_rule(_log(spark, data_dir, status_path)).drop("n_windows")
 
 
 def detected_events(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def status_distribution(spark: SparkSession, data_dir: str, *, status_path: str
 
 def majority_status_distribution(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """Each well's shares of three-hour statuses under the majority rule."""
-    return events.distribution(blocks.by_majority_rule(read_statuses(spark, data_dir, status_path)))
+    return events.distribution(blocks.by_majority_rule(_log(spark, data_dir, status_path)))
 
 
 def recommendation_summary(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
@@ -74,9 +76,9 @@ def fleet_attention_ranking(
 
 def daily_problem_counts(spark: SparkSession, data_dir: str, *, status_path: str | None = None) -> DataFrame:
     """How many half-hours each well spent per day on each status other than Running and Shut-in."""
-    problems = usable_rows(read_statuses(spark, data_dir, status_path)).where(~F.col("status").isin(RUNNING, SHUT_IN))
+    problems = usable_rows(_log(spark, data_dir, status_path)).where(~F.col("status").isin(RUNNING, SHUT_IN))
     days = problems.groupBy("well", F.to_date("window_start").alias("event_date"), "status")
-    return days.agg(F.count("*").alias("n_windows"))
+    return days.agg(count_logged(problems).alias("n_windows"))
 
 
 def status_table_preview(
@@ -120,9 +122,15 @@ def stored_fleet_report(spark: SparkSession, data_dir: str, *, wells: Sequence[s
 
     Here ``data_dir`` is the ``output_dir`` of `fleet_report_store`.
     """
-    counts = blocks.tally(read_status_store(spark, table_path(data_dir, "statuses"), wells), N_ROWS)
+    counts = blocks.tally(read_status_store(spark, table_path(data_dir, "statuses"), wells))
     return whole_reports(blocks.report_from_tally(counts, is_by_well=True))
 
 
 def _blocks(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
-    return blocks.by_report_rule(read_statuses(spark, data_dir, status_path))
+    return blocks.by_report_rule(_log(spark, data_dir, status_path))
+
+
+def _log(spark: SparkSession, data_dir: str, status_path: str | None) -> DataFrame:
+    if status_path and is_status_store(spark, status_path):
+        return read_status_store(spark, status_path)
+    return read_statuses(spark, data_dir, status_path)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from liftwatch.operators.labels import usable_rows
 from liftwatch.schema import N_ROWS, TABLES, ddl
 from liftwatch.settings import shuffle_partitions
-from liftwatch.sources.storage import address_of, finished_note, make_folder, mark_finished
+from liftwatch.sources.storage import address_of, finished_note, folders_at, make_folder, mark_finished
+
+# The note of a finished store begins like this, and goes on with the table's name and its number of buckets.
+_NOTE = "status store "
 
 
 def write_status_store(log: DataFrame, path: str, table: str | None = None, n_buckets: int | None = None) -> str:
@@ -28,18 +31,22 @@ def write_status_store(log: DataFrame, path: str, table: str | None = None, n_bu
     counted = usable_rows(log).groupBy(*TABLES["status_log"]).agg(F.count("*").alias(N_ROWS))
     writer = counted.repartition(n_buckets, "well").write.bucketBy(n_buckets, "well").sortBy("well", "window_start")
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=address)
-    mark_finished(spark, path, json.dumps([table, n_buckets]))
+    mark_finished(spark, path, _NOTE + json.dumps([table, n_buckets]))
     return table
 
 
+def is_status_store(spark: SparkSession, path: str) -> bool:
+    return bool(folders_at(spark, path)) and (finished_note(spark, path) or "").startswith(_NOTE)
+
+
 def read_status_store(spark: SparkSession, path: str, wells: Sequence[str] = ()) -> DataFrame:
     """The stored rows, already grouped by well. Naming wells skips the files of all other buckets.
 
     A catalog that doesn't know the table yet, such as that of another application, is told about it.
     """
-    if not (note := finished_note(spark, path)):
+    if not is_status_store(spark, path):
         raise FileNotFoundError(f"There is no finished status store at {path}")
-    table, n_buckets = json.loads(note)
+    table, n_buckets = json.loads(finished_note(spark, path).removeprefix(_NOTE))
     layout = f"CLUSTERED BY (well) SORTED BY (well, window_start) INTO {n_buckets:d} BUCKETS"
     definition = f"({ddl('status_log')}, {N_ROWS} bigint) USING parquet {layout}"
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{table}}) {definition} LOCATION {{address}}"
