@@ -14,25 +14,36 @@ from liftwatch.operators.joins import is_small, salted_join
 _BITS_PER_KEY, _KEYS_PER_WORD = 5, 4
 # At 16 bytes to a row, the filter that is broadcast holds at most 32 MiB.
 MAX_WORDS = 1 << 21
+_KEEPS_UNMATCHED = {"left": True, "left_anti": True, "inner": False, "left_semi": False}
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame | None = None, max_words: int = MAX_WORDS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    counts: DataFrame | None = None,
+    max_words: int = MAX_WORDS,
 ) -> DataFrame:
-    """A left join: by broadcast if the table is measured to be small, and else behind a Bloom filter of its keys.
+    """A left, inner, semi or anti join: by broadcast if the table is measured to be small, else behind a Bloom filter.
 
     Rows that have no key or that the filter rules out stay where they lie, and only the others go through
-    `salted_join`, to which ``counts`` is passed. The rows are read twice then. With many more keys than
-    ``max_words``, the filter lets more rows through, which costs shuffle but never changes the result.
+    `salted_join`, to which ``counts`` is passed. A left or anti join reads the rows twice then. With many
+    more keys than ``max_words``, more rows pass, and in the end all. That costs shuffle but never changes the result.
     """
+    if how not in _KEEPS_UNMATCHED:
+        raise ValueError(f"Unknown kind of join {how!r}; choose from {', '.join(_KEEPS_UNMATCHED)}")
     if is_small(table):
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), key, how)
     n_words = min(table.count() // _KEYS_PER_WORD + 1, max_words)
-    word, mask = F.pmod(F.xxhash64(key), F.lit(n_words)), _mask(F.xxhash64(F.xxhash64(key)))
+    # Equal keys hash alike only within one type.
+    hashed = F.xxhash64(F.col(key).cast(rows.select(key).union(table.select(key)).schema[0].dataType))
+    word, mask = F.pmod(hashed, F.lit(n_words)), _mask(F.xxhash64(hashed))
     words = stored(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     may_match = F.isnotnull(key) & (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    suspects, others = (rows.join(F.broadcast(words), may_match, how) for how in ("left_semi", "left_anti"))
-    return salted_join(suspects, table, [key], "left", counts).unionByName(others, allowMissingColumns=True)
+    suspects, others = (rows.join(F.broadcast(words), may_match, side) for side in ("left_semi", "left_anti"))
+    joined = salted_join(suspects, table, [key], how, counts)
+    return joined.unionByName(others, allowMissingColumns=True) if _KEEPS_UNMATCHED[how] else joined
 
 
 def _mask(hashed: Column) -> Column:

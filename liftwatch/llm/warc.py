@@ -23,7 +23,7 @@ from liftwatch.llm.key_filter import sparse_lookup
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import SLICE_BYTES, map_batches
 from liftwatch.llm.warc_format import RESPONSE, REVISIT
-from liftwatch.operators.joins import lookup, salted_join
+from liftwatch.operators.joins import salted_join
 from liftwatch.settings import shuffle_partitions
 from liftwatch.sources.byte_files import locate
 from liftwatch.sources.storage import address_of, files_of_table, make_folder, mark_finished, releases_work_tables
@@ -132,7 +132,8 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     shown, values = ("page_id", "url", "record_type"), (value.alias(name) for name, value in of_payload.items())
     known = stored(records.select(*shown, "record_id", "refers_to_id", *values))
     revisits = known.where(is_revisit).select(*shown, F.col("refers_to_id").alias("record_id"))
-    wanted = lookup(known.where(~is_revisit), revisits.select("record_id").distinct(), ["record_id"], "left_semi")
+    referred_to = revisits.select("record_id").distinct()
+    wanted = sparse_lookup(known.where(~is_revisit), referred_to, "record_id", "left_semi")
     responses = wanted.select("record_id", *of_payload, F.col("page_id").alias("refers_to"))
     resolved = salted_join(revisits, responses.dropDuplicates(["record_id"]), ["record_id"], "left").drop("record_id")
     return known.where(~is_revisit).select(*shown, *of_payload).unionByName(resolved, allowMissingColumns=True)
@@ -149,7 +150,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     # A page that can't be a revisit has no key, or else all empty ones could pass the filter into one task.
     keyed = hashed.withColumn("key", F.when(may_repeat, F.col("digest")))
     originals, counts = (repeated.select(F.col("digest").alias("key"), name) for name in ("original", "count"))
-    matched = sparse_lookup(keyed, originals, "key", counts).drop("key")
+    matched = sparse_lookup(keyed, originals, "key", counts=counts).drop("key")
     record_type = F.when(F.col("page_id") < F.col("original.page_id"), REVISIT).otherwise(RESPONSE)
     # The order makes a repeated task cut the same archives, and each archive's first records a fair sample.
     return matched.withColumn("record_type", record_type).sortWithinPartitions(F.xxhash64("page_id"), "url", "digest")

@@ -29,3 +29,18 @@ def test_an_empty_table_matches_nothing(spark, configure):
     configure(BROADCAST_BYTES, -1)
     table = spark.range(0).selectExpr("id", "id AS value")
     assert rows_of(key_filter.sparse_lookup(spark.range(2), table, "id")) == [(0, None), (1, None)]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_every_kind_of_join_equals_the_plain_one(spark, configure, how):
+    """The keys differ in type, one is hot, some are null, and the filter is so small that others pass."""
+    configure(BROADCAST_BYTES, -1)
+    rows = spark.range(900).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 10 WHEN 1 THEN id END) AS key")
+    table = spark.range(0, 2000, 10).selectExpr("nullif(id, 20) AS key", "-id AS value")
+    joined, plain = key_filter.sparse_lookup(rows, table, "key", how, max_words=10), rows.join(table, "key", how)
+    assert (joined.columns, rows_of(joined)) == (plain.columns, rows_of(plain))
+
+
+def test_a_join_that_keeps_rows_of_the_table_is_refused(spark):
+    with pytest.raises(ValueError, match="Unknown kind"):
+        key_filter.sparse_lookup(spark.range(1), spark.range(1), "id", "full")
