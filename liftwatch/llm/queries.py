@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from liftwatch.llm import bpe
 from liftwatch.llm.conversation_repair import audit_conversations, repair_conversations
 from liftwatch.llm.jaccard_join import jaccard_components
+from liftwatch.llm.key_filter import sparse_lookup
 from liftwatch.llm.labelled import is_held_out, read_training_labels
 from liftwatch.llm.lexical_search import Bm25, search
 from liftwatch.llm.licenses import scan_licenses
@@ -24,7 +25,6 @@ from liftwatch.llm.top_k import is_finite_vector, top_k
 from liftwatch.llm.toxicity import learn_lexicon, score_toxicity
 from liftwatch.llm.turn_grammar import DELETE
 from liftwatch.llm.warc import read_warc, resolve_revisits, write_warc
-from liftwatch.operators.joins import lookup
 from liftwatch.sources.storage import output_folder, read_file, releases_work_tables, store
 
 # The training mix: weights that repeat over the sources by name, one and a half corpora, no source more than twice.
@@ -73,7 +73,7 @@ def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its likelihood ratio to the good training documents, and whether the rules keep it."""
     docs = _texts(spark, data_dir)
     good = read_training_labels(spark, data_dir, "quality").where("label = 1").select("doc_id")
-    log_ratios = fit_log_ratios(lookup(docs, good, ["doc_id"], "left_semi"), docs)
+    log_ratios = fit_log_ratios(sparse_lookup(docs, good, "doc_id", "left_semi"), docs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return apply_quality_rules(docs, log_ratios).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
