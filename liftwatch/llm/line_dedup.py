@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftwatch.llm.key_filter import sparse_lookup
 from liftwatch.llm.perfect_hash import PerfectHash
 from liftwatch.llm.tables import stored
 from liftwatch.llm.tasks import Shared, annotate, map_slices
@@ -39,7 +40,8 @@ def dedup_lines(
     ``shard_lines``, in which a minimal perfect hash indexes arrays of fingerprints, document counts
     and first documents: about 20 bytes per line. If that index is measured to be small, it is
     broadcast and no text is shuffled. Otherwise each document sends its hashes to their shards, which
-    are copied for every ``lane_probes`` probes, and gets back those to drop.
+    are copied for every ``lane_probes`` probes, and gets back those to drop. Texts that lose nothing
+    stay in place even then, as far as `sparse_lookup` can tell them from the others.
 
     Returns all columns, with ``text`` holding the lines that stay, and adds or replaces ``n_lines``
     (before) and ``n_dropped``. Null and empty texts are one empty line, and lines and texts may be of
@@ -168,5 +170,7 @@ def _probe_at_shards(docs: DataFrame, index: DataFrame, n_shards: int, min_chars
     answers = by_lane.cogroup(copied.groupBy("shard", "lane")).applyInArrow(answer, "doc_id long, low long")
     # Longer than any of the caller's column names, so that it can't be one of them.
     copies = "copies".ljust(max(map(len, docs.columns)) + 1, "_")
-    marked = docs.join(answers.groupBy("doc_id").agg(F.collect_list("low").alias(copies)), "doc_id", "left")
+    losses = stored(answers.groupBy("doc_id").agg(F.collect_list("low").alias(copies)))
+    packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    marked = sparse_lookup(packed, losses, "doc_id").select("row.*", copies)
     return annotate(marked, _RESULT, rewrite, reads=("text", "doc_id", copies)).drop(copies)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from liftwatch.llm import key_filter
 from liftwatch.llm.line_dedup import dedup_lines
 from liftwatch.llm.perfect_hash import PerfectHash
 from liftwatch.settings import BROADCAST_BYTES
@@ -77,3 +78,16 @@ def test_no_rows_give_no_rows(spark, either_way):
 def test_no_text_is_shuffled_while_the_index_is_small(spark):
     kept = dedup_lines(documents(spark, enumerate(["the same long line"] * 2)))
     assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_beyond_that_only_texts_that_lose_a_line_are(spark, configure, monkeypatch):
+    def note_rows(rows, *others, join=key_filter.salted_join):
+        sent.append(rows.count())
+        return join(rows, *others)
+
+    sent = []
+    configure(BROADCAST_BYTES, -1)
+    monkeypatch.setattr(key_filter, "salted_join", note_rows)
+    texts = [f"a line of document {number}" if number % 10 else "the same long line" for number in range(1000)]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("n_dropped > 0").count() == 99
+    assert sent[0] in range(99, 120)
