@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from liftwatch.llm.components import connected_components, smallest_reachable
 from liftwatch.llm.hashed_counts import count_hashes
+from liftwatch.llm.key_filter import sparse_lookup
 from liftwatch.llm.parity_sketch import least_difference, least_differences, sketch_of
 from liftwatch.llm.shingles import Shingler, count_shared, shingle_hashes
 from liftwatch.llm.tables import stored
@@ -106,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     components = jaccard_components(docs, count_links=False, **options)
     copies = stored(components.where("component_id <> doc_id").select("doc_id").distinct())
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return lookup(packed, copies, ["doc_id"], "left_anti").select("row.*")
+    return sparse_lookup(packed, copies, "doc_id", "left_anti").select("row.*")
 
 
 def _prefixes(texts: DataFrame, shingler: Shared) -> DataFrame:
@@ -173,7 +174,7 @@ def _candidate_pairs(rare: DataFrame, crowds: DataFrame, share: Fraction) -> Dat
 
 def _token_sets(texts: DataFrame, classes: DataFrame, shingler: Shared) -> DataFrame:
     """The whole sets of these classes. They are larger than the texts, so they are made again for these alone."""
-    chosen = lookup(texts, stored(classes.select("doc_id", "digest", "count")), ["doc_id"], "inner")
+    chosen = sparse_lookup(texts, stored(classes.select("doc_id", "digest", "count")), "doc_id", "inner")
 
     def tokens(rows: pa.RecordBatch) -> list:
         sets = shingler.value.sets(rows["text"])
