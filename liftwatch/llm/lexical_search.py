@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import repeat
+from functools import partial, reduce
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from liftwatch.sources.storage import releases_work_tables
 
 # Each byte as it stands in a term: ASCII letters in lower case, and a space for all other ASCII but digits.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+# Each wave brings the documents seen to so many times as many, so about as many times k of them beat an item's bar.
+WAVE_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -50,13 +52,17 @@ class Bm25:
 
 @dataclass(frozen=True)
 class Tiling:
-    """What is broadcast at once, by the bytes of its terms: items, and a vocabulary. Then the edges of a tile."""
+    """What is broadcast at once, by the bytes of its terms: items, and a vocabulary. Then the edges of a tile.
+
+    ``first_wave`` is about the number of files of term counts that are searched before any bar is known.
+    """
 
     block_bytes: int = 16 << 20
     vocabulary_bytes: int = 32 << 20
     items: int = 256
     terms: int = 2048
     docs: int = 256
+    first_wave: int = 64
 
 
 @dataclass(frozen=True)
@@ -81,8 +87,10 @@ def search(
 
     No text is shuffled. One pass cuts the documents down to their counts of the items' terms. For each
     block of items, a pass over those counts multiplies tiles of item weights by tiles of document impacts,
-    and each task sends on only its own ``k`` best per item. The texts are read again only if the items'
-    distinct terms are too many to broadcast at once. ``tiling`` changes the work, never the result.
+    and each task sends on at most its own ``k`` best per item. The pass goes in growing waves, and a document
+    must beat the last leader of the earlier ones, so the shuffle grows only with the logarithm of the corpus.
+    The texts are read again only if the items' distinct terms are too many to broadcast at once. ``tiling``
+    changes the work, never the result.
 
     Returns ``item_id``, ``rank`` (from 1), ``doc_id`` and ``score``. Ties go to the smaller ``doc_id``.
     Null and empty texts have no terms, and long ones count whole. Every row of ``docs`` is a document,
@@ -165,21 +173,46 @@ def _search_block(asked: DataFrame, counted: _Counted, k: int, ranking: Bm25, ti
     tiles = _item_tiles(Entries(len(items.dictionary), items.indices.to_numpy(), codes, weights), tiling)
     shared = Shared(asked.sparkSession, (items.dictionary, tiles))
 
-    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best_of_task(bars: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, item_tiles = shared.value
-        leaders = Leaders(len(item_ids), k)
+        leaders = Leaders(bars.value, k)
         for rows in (batch.slice(at, tiling.docs) for batch in batches for at in range(0, len(batch), tiling.docs)):
             impacts = _impacts(rows, ranking, n_docs, n_terms)
             for first_item, tile in item_tiles.items():
                 leaders.offer(first_item, tile.scores(impacts), rows["doc_id"].to_numpy())
-        found = np.nonzero(leaders.scores)
+        found = leaders.taken()
         hits = {"item_id": item_ids.take(found[0]), "doc_id": leaders.doc_ids[found], "score": leaders.scores[found]}
         yield pa.record_batch(hits)
 
     fields = asked.select("item_id").schema.add("doc_id", "long").add("score", "long")
-    hits = map_batches(counted.docs.where(F.size("terms") > 0), best_of_task, fields)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return stored(hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k))
+    best = None
+    for wave in _waves(counted.docs, tiling.first_wave):
+        bars = Shared(asked.sparkSession, _bars(items.dictionary, best, k))
+        hits = map_batches(wave.where(F.size("terms") > 0), partial(best_of_task, bars), fields)
+        hits = hits if best is None else hits.union(best.drop("rank"))
+        best = stored(hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k))
+    return best
+
+
+def _waves(docs: DataFrame, first_files: int) -> list[DataFrame]:
+    """A stored table in growing parts of whole files, so that each file is opened just once."""
+    n_files, starts = len(docs.inputFiles()), [0, first_files]
+    if n_files <= first_files:
+        return [docs]
+    while starts[-1] < n_files:
+        starts.append(starts[-1] * WAVE_GROWTH)
+    draw = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(n_files))
+    return [docs.where((draw >= start) & (draw < end)) for start, end in pairwise(starts)]
+
+
+def _bars(item_ids: pa.Array, best: DataFrame | None, k: int) -> np.ndarray:
+    """The score and the id of each item's last leader so far, or zeros while it has a free place."""
+    bars = np.zeros((2, len(item_ids)), np.int64)
+    if best is not None:
+        last = best.where(F.col("rank") == k).toArrow()
+        bars[:, pc.index_in(last["item_id"], item_ids).to_numpy()] = last["score"].to_numpy(), last["doc_id"].to_numpy()
+    return bars
 
 
 def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:

@@ -51,10 +51,20 @@ class ItemTile:
 
 
 class Leaders:
-    """For each item its ``k`` highest ``scores`` with their ``doc_ids``, best first. A score of 0 is a free place."""
+    """For each item its ``k`` highest ``scores`` with their ``doc_ids``, best first.
 
-    def __init__(self, n_items: int, k: int):
-        self.scores, self.doc_ids = np.zeros((2, n_items, k), np.int64)
+    ``bars`` holds a row of scores and one of ids: for each item, what a document has to beat. A free place
+    holds the item's bar, and a bar with a score of 0 is none.
+    """
+
+    def __init__(self, bars: np.ndarray, k: int):
+        self._bars = bars[:, :, np.newaxis]
+        self.scores, self.doc_ids = self._bars.repeat(k, axis=2)
+
+    def taken(self) -> tuple[np.ndarray, np.ndarray]:
+        """The items and places that documents hold."""
+        bar_scores, bar_ids = self._bars
+        return np.nonzero((self.scores > 0) & ((self.scores != bar_scores) | (self.doc_ids != bar_ids)))
 
     def offer(self, first_item: int, scores: np.ndarray, doc_ids: np.ndarray) -> None:
         """Take in a tile. A document that only equals an item's last leader still competes, by its id."""
