@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftwatch.models.estimates import classify_half_hours
 from liftwatch.models.neighbours import failure_model
 from liftwatch.operators import half_hours, rules
-from liftwatch.operators.labels import describe_codes, distinct_labels
+from liftwatch.operators.labels import describe_codes, distinct_labels, join_labels
 from liftwatch.operators.production import with_watercut
 from liftwatch.schema import HALF_HOUR_KEY
 from liftwatch.sources.storage import materialise
@@ -37,7 +37,7 @@ def window_failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's verdicts against the statuses that engineers logged, as a confusion table."""
     labels = distinct_labels(read_table(spark, data_dir, "status_log"))
-    compared = _classes(spark, data_dir).join(labels, list(HALF_HOUR_KEY))
+    compared = join_labels(_classes(spark, data_dir), labels)
     table = compared.groupBy(F.col("status").alias("logged_status"), "prediction").agg(F.count("*").alias("n_windows"))
     return table.withColumn("share", F.col("n_windows") / F.sum("n_windows").over(Window.partitionBy("logged_status")))
 
