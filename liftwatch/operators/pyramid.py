@@ -8,22 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftwatch.functions.times import MICROS_PER_MINUTE, clock_time, epoch_micros
-from liftwatch.operators.joins import lookup, salted_join
+from liftwatch.operators.joins import having_keys, lookup, salted_join
+from liftwatch.settings import PROMPT_CLEANUP, defaults, tasks_for
 from liftwatch.sources.batch_table import BatchTable
 from liftwatch.sources.storage import materialise, no_rows, store
 
 # At this level, all times that Spark can hold lie in the two buckets on either side of 1970.
 TOP_LEVEL = 38
-# The levels up to each of these are built in one aggregation from the one before. That takes three
-# shuffles rather than one per level, and the many coarse levels start from few rows.
-_TIERS = (0, 3, 9, TOP_LEVEL)
+# The levels up to this one are built from the points, tile by tile, and the many coarser ones from its few rows.
+_FINE_LEVEL = 9
 # A request is joined only to the runs of so many buckets that it touches, never to a well's whole history.
 _PAGE_BITS = 6
 _PAGE_KEY = ("well", "revision", "level", "page")
@@ -36,7 +36,7 @@ _SPANS = "well string, revision int, first_minute bigint, last_minute bigint"
 
 @dataclass(frozen=True)
 class Pyramid:
-    """The folder ``path`` has a partition for each revision and level, sorted by well and time.
+    """The folder ``path`` has a partition for each revision and level, its files sorted by well and time.
 
     A revision holds the wells that were stored together. A table of spans says which one counts for each
     well. It is written last, so a view never shows a part of a revision, and one that fails changes nothing.
@@ -58,12 +58,15 @@ class Pyramid:
     def replace(self, points: DataFrame, wells: DataFrame) -> Pyramid:
         """Store some wells anew, without reading or writing any other. Listed ``wells`` without points show nothing."""
         revision, value = max(self._spans.batches(), default=-1) + 1, F.col("value")
-        alone = {"level": F.lit(0), "n_points": F.lit(1), "min_value": value, "max_value": value}
-        self._write(points.dropna().withColumns({**alone, "bucket": _minute(F.col("time"))}), revision, "overwrite")
-        for base, top in pairwise(_TIERS):
-            level = F.explode(F.sequence(F.lit(base + 1), F.lit(top)))
-            raised = self._levels({revision: [base]}).withColumn("level", level)
-            self._write(raised.withColumn("bucket", _at_level(F.col("bucket"), F.col("level") - base)), revision)
+        alone = {"n_points": F.lit(1), "min_value": value, "max_value": value}
+        placed = points.dropna().select("well", "series", _minute(F.col("time")).alias("bucket"), value)
+        with defaults(self.spark, PROMPT_CLEANUP):
+            tiles = _in_tiles(placed, _FINE_LEVEL, points.count()).withColumns(alone)
+            fine = (_merged(tiles, 0, [level]) for level in range(_FINE_LEVEL + 1))
+            self._write(reduce(DataFrame.union, fine), revision, "overwrite")
+            base, coarse = self._levels({revision: [_FINE_LEVEL]}), range(_FINE_LEVEL + 1, TOP_LEVEL + 1)
+            tiles = _in_tiles(base, len(coarse), base.count())
+            self._write(_merged(tiles, _FINE_LEVEL, coarse), revision)
         minutes = self._levels({revision: [0]}).unionByName(wells.select("well"), allowMissingColumns=True)
         spans = minutes.groupBy("well").agg(F.min("bucket").alias("first_minute"), F.max("bucket").alias("last_minute"))
         self._spans.write(revision, spans.withColumn("revision", F.lit(revision)))
@@ -88,7 +91,7 @@ class Pyramid:
 
         levels = self._levels(dict(wanted.groupBy("revision").agg(F.collect_set("level")).collect()))
         paged = levels.withColumn("page", F.shiftright("bucket", _PAGE_BITS))
-        touched = lookup(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, "left_semi")
+        touched = having_keys(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, exactly=False)
         in_pages = salted_join(wanted, touched, _PAGE_KEY)
         width = F.expr("shiftleft(1L, level)")
         start = clock_time("1970-01-01") + (F.col("bucket") * width).cast("interval minute")
@@ -138,21 +141,36 @@ class Pyramid:
         folders = (f"{self._table}/revision={revision}" for revision in of_revision)
         stored = self.spark.read.schema(_LEVELS).option("basePath", self._table).parquet(*folders)
         chosen = [f"{revision}/{level}" for revision, levels in of_revision.items() for level in levels]
-        return stored.where(F.concat_ws("/", "revision", "level").isin(chosen))
-
-    def _write(self, parts: DataFrame, revision: int, mode: str = "append") -> None:
-        order = ("level", "well", "bucket")
-        merged = parts.groupBy(*order, "series").agg(
-            F.sum("n_points").alias("n_points"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-        in_order = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+        levels = stored.where(F.concat_ws("/", "revision", "level").isin(chosen))
+        return levels.withColumn("max_value", F.coalesce("max_value", "min_value"))
+
+    def _write(self, levels: DataFrame, revision: int, mode: str = "append") -> None:
+        """Most fine buckets hold a single point, so a maximum is stored only where it differs from the minimum."""
+        lean = levels.withColumn("max_value", F.when(F.col("max_value") != F.col("min_value"), F.col("max_value")))
+        in_order = lean.sortWithinPartitions("level", "well", "bucket", "series")
         # A session that overwrites partitions dynamically would keep the coarser levels of a failed attempt.
-        writer = in_order.write.option("partitionOverwriteMode", "static")
+        writer = in_order.write.options(partitionOverwriteMode="static", compression="zstd")
         writer.parquet(f"{self._table}/revision={revision}", mode, partitionBy="level")
 
 
+def _in_tiles(parts: DataFrame, levels_up: int, n_rows: int) -> DataFrame:
+    """Bring together what shares a bucket so many levels up, in tasks that are to yield ``n_rows`` between them."""
+    tiled = parts.withColumn("tile", F.shiftright("bucket", levels_up))
+    return tiled.repartition(tasks_for(parts.sparkSession, n_rows), "well", "tile")
+
+
+def _merged(tiles: DataFrame, base: int, levels: Sequence[int]) -> DataFrame:
+    """Some levels from tiles at the level ``base``. No bucket crosses a tile's border, so this needs no shuffle."""
+    raised = tiles.withColumn("level", F.explode(F.lit(list(levels))))
+    bucket = _at_level(F.col("bucket"), F.col("level") - base).alias("bucket")
+    merged = raised.groupBy("level", "well", "tile", bucket, "series").agg(
+        F.sum("n_points").alias("n_points"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+    return merged.drop("tile")
+
+
 def _minute(time: Column) -> Column:
     micros = epoch_micros(time)
     return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)), F.lit(MICROS_PER_MINUTE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ class Setting:
 
 # A large key is divided among tasks, in pieces of no fewer rows than this.
 SEGMENT_ROWS = Setting("spark.liftwatch.segmentRows", 8_192)
+# A step that sorts or aggregates all its rows takes enough tasks to give each about so many at most.
+TASK_ROWS = Setting("spark.liftwatch.taskRows", 500_000)
 # A lookup table up to this size is broadcast; a larger one is joined by a salted shuffle.
 BROADCAST_BYTES = Setting("spark.liftwatch.broadcastBytes", 64 * 1024 * 1024)
 # Up to this many examples are broadcast for a neighbour search; more are divided into cells.
@@ -35,6 +38,9 @@ RANGE_BYTES = Setting("spark.liftwatch.rangeBytes", 8 * 1024 * 1024)
 # A store takes up changed files in steps of so many.
 STEP_FILES = Setting("spark.liftwatch.stepFiles", 10_000)
 
+# Spark otherwise keeps the shuffle files of a finished write until the driver happens to collect its garbage.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
@@ -42,6 +48,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The partitions in which so many rows need a bounded memory each, and keep all cores busy unless they are few.
+
+    Spark's own choice goes by compressed bytes, and never exceeds the session's number of partitions.
+    """
+    for_all_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / SEGMENT_ROWS.of(spark)))
+    return max(1, for_all_cores, math.ceil(n_rows / TASK_ROWS.of(spark)))
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Use other defaults for a while. What the session has set itself stays as it is."""

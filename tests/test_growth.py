@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from liftwatch.operators.pyramid import Pyramid
 from liftwatch.plans import conditions
+from liftwatch.settings import BROADCAST_BYTES
+from tests.building import rows_of, table
+from tests.measuring import effort_of
 from tests.plain_fleet import complete, logged, plain_fleet
 
 
@@ -16,3 +20,18 @@ def label_join(spark, folder, job) -> str:
 
 def test_the_confusion_table_broadcasts_no_labels(spark, tmp_path):
     assert "SortMergeJoin" in label_join(spark, tmp_path, conditions.classifier_confusion)
+
+
+def chart_points(spark, n_wells: int, n_points: int):
+    time = f"TIMESTAMP_NTZ '2025-03-30' + INTERVAL 30 MINUTES * (id div {n_wells}) AS time"
+    return spark.range(n_points).selectExpr(f"'W-' || id % {n_wells} well", "'rate' series", time, "double(id) value")
+
+
+def test_a_pyramid_shuffles_its_points_once_and_a_view_only_its_pages(spark, configure, tmp_path):
+    assert effort_of(spark, lambda: Pyramid.build(chart_points(spark, 2, 4000), str(tmp_path))).shuffled_rows < 5000
+
+    configure(BROADCAST_BYTES, 0)
+    requests = table(spark, "zoom_requests", [{"zoom_start": "00:00", "zoom_end": "00:45"}])
+    view = Pyramid(spark, str(tmp_path)).envelopes(requests, 200)
+    assert effort_of(spark, view.collect).shuffled_rows < 100
+    assert rows_of(view, "n_points", "min_value", "max_value") == [(1, 1, 1), (1, 3, 3)]
