@@ -12,7 +12,7 @@ from liftwatch.models.neighbours import N_NEIGHBOURS
 from liftwatch.models.search import with_neighbours
 from liftwatch.operators.columns import one_row_each
 from liftwatch.operators.half_hours import window_slopes
-from liftwatch.operators.labels import distinct_labels, undisputed_labels
+from liftwatch.operators.labels import distinct_labels, join_labels, undisputed_labels
 from liftwatch.operators.medians import exact_median
 from liftwatch.schema import HALF_HOUR_KEY, SLOPES, TREND_CHANNELS
 from liftwatch.sources.storage import materialise
@@ -22,7 +22,7 @@ from liftwatch.sources.tables import read_readings, read_table
 def status_slope_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical trend of each channel under each logged status: how often it rises or falls, and its median."""
     labels = distinct_labels(read_table(spark, data_dir, "status_log"))
-    labelled = window_slopes(read_readings(spark, data_dir)).join(labels, list(HALF_HOUR_KEY))
+    labelled = join_labels(window_slopes(read_readings(spark, data_dir)), labels)
     by_channel = one_row_each("channel", {name: {"slope": F.col(f"{name}_slope")} for name in TREND_CHANNELS})
     slope = F.col("slope")
     return exact_median(
@@ -44,7 +44,7 @@ def similar_windows(spark: SparkSession, data_dir: str, *, n_neighbours: int = N
     """For every half-hour with all slopes, the most similar labelled half-hours of other wells."""
     labels = undisputed_labels(read_table(spark, data_dir, "status_log"))
     complete = window_slopes(read_readings(spark, data_dir)).dropna(subset=SLOPES)
-    cases = materialise(complete.join(labels, list(HALF_HOUR_KEY), "left"))
+    cases = materialise(join_labels(complete, labels, "left"))
     search = Search(SLOPES, n_neighbours, order=HALF_HOUR_KEY, apart="well")
     found = with_neighbours(cases, cases.dropna(subset="status"), search, [*HALF_HOUR_KEY, "status", DISTANCE])
     # Before a plain explode, Spark would run the search a second time to filter out empty lists.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from liftwatch.operators.pyramid import Pyramid
-from liftwatch.plans import conditions
+from liftwatch.plans import conditions, patterns
 from liftwatch.settings import BROADCAST_BYTES
 from tests.building import rows_of, table
 from tests.measuring import effort_of
@@ -22,6 +22,11 @@ def test_the_confusion_table_broadcasts_no_labels(spark, tmp_path):
     assert "SortMergeJoin" in label_join(spark, tmp_path, conditions.classifier_confusion)
 
 
+def test_the_signatures_broadcast_no_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patterns, "exact_median", lambda slopes, *keys, **counted: slopes)
+    assert "SortMergeJoin" in label_join(spark, tmp_path, patterns.status_slope_signatures)
+
+
 def chart_points(spark, n_wells: int, n_points: int):
     time = f"TIMESTAMP_NTZ '2025-03-30' + INTERVAL 30 MINUTES * (id div {n_wells}) AS time"
     return spark.range(n_points).selectExpr(f"'W-' || id % {n_wells} well", "'rate' series", time, "double(id) value")
