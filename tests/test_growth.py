@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+
 from liftwatch.operators.pyramid import Pyramid
-from liftwatch.plans import conditions, patterns
+from liftwatch.plans import conditions, patterns, refresh
+from liftwatch.schema import CHANNELS
 from liftwatch.settings import BROADCAST_BYTES
-from tests.building import rows_of, table
+from tests.building import arrow_table, at, rows_of, table
 from tests.measuring import effort_of
 from tests.plain_fleet import complete, logged, plain_fleet
 
@@ -40,3 +46,32 @@ def test_a_pyramid_shuffles_its_points_once_and_a_view_only_its_pages(spark, con
     view = Pyramid(spark, str(tmp_path)).envelopes(requests, 200)
     assert effort_of(spark, view.collect).shuffled_rows < 100
     assert rows_of(view, "n_points", "min_value", "max_value") == [(1, 1, 1), (1, 3, 3)]
+
+
+def steady_readings(n_readings: int, n_wells: int = 1, minutes: int = 10, first: int = 0) -> list[dict]:
+    rng = random.Random(first)
+    return [
+        {
+            "well": f"W-{number % n_wells}",
+            "reading_time": at("00:00") + timedelta(minutes=minutes * (number // n_wells)),
+            **{name: rng.uniform(1, 60) for name in CHANNELS if rng.random() < 0.9},
+        }
+        for number in range(first, first + n_readings)
+    ]
+
+
+def test_a_corrected_file_shuffles_one_row_per_half_hour_and_spares_the_others(spark, configure, tmp_path):
+    def refreshed():
+        return refresh.refresh_reading_sums(spark, str(folder), output_dir=f"{tmp_path}/store")
+
+    # Enough for the two files' names, but not for the half-hours that change.
+    configure(BROADCAST_BYTES, 1000)
+    (folder := tmp_path / "readings").mkdir()
+    kept, corrected = steady_readings(1000, minutes=30), steady_readings(50, minutes=601, first=1)
+    pq.write_table(arrow_table("pump_readings", kept), folder / "kept.parquet")
+    pq.write_table(arrow_table("pump_readings", corrected[:20]), folder / "corrected.parquet")
+    refreshed()
+    pq.write_table(arrow_table("pump_readings", corrected), folder / "corrected.parquet")
+    assert effort_of(spark, refreshed).shuffled_rows < 400
+    n_values = sum(name in reading for reading in kept + corrected for name in CHANNELS)
+    assert refreshed().groupBy().sum("n_values").first()[0] == n_values
