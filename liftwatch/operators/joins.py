@@ -45,12 +45,13 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
     hint: str | None = None,
+    rows_hint: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each large key of ``rows`` over several lanes.
 
     The rows of ``table`` with such a key are copied into each of its lanes; all others travel once.
     ``counts`` holds the keys with the ``count`` of their rows. Passing it saves a pass over ``rows``.
-    ``hint`` is a join hint for ``table``.
+    ``hint`` is a join hint for ``table``, and ``rows_hint`` one for ``rows``.
     """
     spark, keys = rows.sparkSession, list(keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
@@ -61,7 +62,8 @@ def salted_join(
     spread = rows.join(largest, keys, "left").withColumn("_lane", F.pmod(_row_hash(rows), lanes))
     copied = table.join(largest, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     copied = copied.drop("_lanes").hint(hint) if hint else copied.drop("_lanes")
-    return spread.drop("_lanes").join(copied, [*keys, "_lane"], how).drop("_lane")
+    spread = spread.drop("_lanes").hint(rows_hint) if rows_hint else spread.drop("_lanes")
+    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def split_by_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -65,7 +65,7 @@ class Pyramid:
             fine = (_merged(tiles, 0, [level]) for level in range(_FINE_LEVEL + 1))
             self._write(reduce(DataFrame.union, fine), revision, "overwrite")
             base, coarse = self._levels({revision: [_FINE_LEVEL]}), range(_FINE_LEVEL + 1, TOP_LEVEL + 1)
-            tiles = _in_tiles(base, len(coarse), base.count())
+            tiles = _in_tiles(base, len(coarse), base.count() * len(coarse))
             self._write(_merged(tiles, _FINE_LEVEL, coarse), revision)
         minutes = self._levels({revision: [0]}).unionByName(wells.select("well"), allowMissingColumns=True)
         spans = minutes.groupBy("well").agg(F.min("bucket").alias("first_minute"), F.max("bucket").alias("last_minute"))
@@ -92,7 +92,8 @@ class Pyramid:
         levels = self._levels(dict(wanted.groupBy("revision").agg(F.collect_set("level")).collect()))
         paged = levels.withColumn("page", F.shiftright("bucket", _PAGE_BITS))
         touched = having_keys(paged, wanted.select(*_PAGE_KEY).distinct(), _PAGE_KEY, exactly=False)
-        in_pages = salted_join(wanted, touched, _PAGE_KEY)
+        # A task holds only its requests. The buckets, hundreds of times as many, stream past them unsorted.
+        in_pages = salted_join(wanted, touched, _PAGE_KEY, rows_hint="shuffle_hash")
         width = F.expr("shiftleft(1L, level)")
         start = clock_time("1970-01-01") + (F.col("bucket") * width).cast("interval minute")
         return in_pages.where(F.col("bucket").between(F.col("first"), F.col("last"))).select(

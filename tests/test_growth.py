@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from liftwatch.operators.pyramid import Pyramid
 from liftwatch.plans import conditions, patterns, refresh
 from liftwatch.schema import CHANNELS
-from liftwatch.settings import BROADCAST_BYTES
+from liftwatch.settings import BROADCAST_BYTES, TASK_ROWS
 from tests.building import arrow_table, at, rows_of, table
 from tests.measuring import effort_of
 from tests.plain_fleet import complete, logged, plain_fleet
@@ -48,6 +48,13 @@ def test_a_pyramid_shuffles_its_points_once_and_a_view_only_its_pages(spark, con
     assert rows_of(view, "n_points", "min_value", "max_value") == [(1, 1, 1), (1, 3, 3)]
 
 
+def test_the_coarse_levels_of_many_wells_are_built_in_bounded_tasks(spark, configure, tmp_path):
+    configure(TASK_ROWS, 1000)
+    Pyramid.build(chart_points(spark, 100, 100), str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/revision=0/level=20/*.parquet")]
+    assert sum(sizes) == 100 and max(sizes) < 50
+
+
 def steady_readings(n_readings: int, n_wells: int = 1, minutes: int = 10, first: int = 0) -> list[dict]:
     rng = random.Random(first)
     return [
