@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwatch.schema import TIME_ORDER
-from liftwatch.settings import SEGMENT_ROWS, shuffle_partitions
+from liftwatch.settings import SEGMENT_ROWS, TASK_ROWS, shuffle_partitions, tasks_for
 from liftwatch.sources.storage import materialise
 
 # Segments are dealt to partitions by hash, which is only even if each gets several.
@@ -40,6 +40,7 @@ class Timeline:
 
     ``cut`` holds the rows of the long keys, if there are any, with their ``_segment``; ``whole`` all others.
     ``is_shuffled`` tells that ``cut`` has been through a window since it was last stored.
+    ``n_cut`` is the number of its rows.
     """
 
     whole: DataFrame
@@ -47,6 +48,7 @@ class Timeline:
     order: tuple[str, ...]
     cut: DataFrame | None = None
     is_shuffled: bool = False
+    n_cut: int = 0
 
     @classmethod
     def of(
@@ -64,22 +66,24 @@ class Timeline:
         spark, uncut = rows.sparkSession, cls(rows, tuple(keys), tuple(order))
         if at_most <= SEGMENT_ROWS.of(spark):
             return uncut
-        # The total comes first. Fewer keys than there are partitions can exceed the share of one.
+        # The total comes first. Only keys of more than a segment can be long.
         with_total = rows.groupBy(*keys).count().groupingSets([list(keys), []], *keys)
         counts = with_total.agg(F.sum("count").alias("_n_rows"), F.grouping_id().alias("_is_total"))
-        largest = counts.orderBy(F.desc("_is_total"), F.desc("_n_rows")).limit(shuffle_partitions(spark)).toArrow()
+        large = counts.where(F.col("_n_rows") > SEGMENT_ROWS.of(spark))
+        largest = large.orderBy(F.desc("_is_total"), F.desc("_n_rows")).limit(MAX_SEGMENTS).toArrow()
         total, *lengths = largest["_n_rows"].to_pylist() or [0]
-        fair_share = total // shuffle_partitions(spark)
+        fair_share = min(total // shuffle_partitions(spark), TASK_ROWS.of(spark))
         size = max(SEGMENT_ROWS.of(spark), fair_share // SEGMENTS_PER_PARTITION, total // MAX_SEGMENTS)
         n_long = sum(length > max(size, fair_share) for length in lengths)
         if not n_long:
-            return uncut
+            return replace(uncut, whole=_dealt(rows, total, keys))
 
         long_keys = F.broadcast(spark.createDataFrame(largest.slice(1, n_long), counts.schema).select(*keys))
         long_rows = materialise(rows.join(long_keys, list(keys), "left_semi"))
         ends = materialise(_segment_ends(long_rows, keys, order, size))
         others = rows.join(long_keys, list(keys), "left_anti").select(*rows.columns)
-        return replace(uncut, whole=others, cut=_cut(long_rows, keys, order, ends, 2 * lengths[0] // size))
+        cut, n_cut = _cut(long_rows, keys, order, ends, 2 * lengths[0] // size), sum(lengths[:n_long])
+        return replace(uncut, whole=_dealt(others, total - n_cut, keys), cut=cut, n_cut=n_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -133,8 +137,8 @@ class Timeline:
         tails = cut.withColumn("_lent", F.row_number().over(backwards)).where(F.col("_lent") <= n_rows)
         reached = F.sequence(F.col("_segment") + 1, F.col("_segment") + math.ceil(n_rows / SAMPLES_PER_SEGMENT))
         padded = cut.unionByName(tails.withColumn("_segment", F.explode(reached)), allowMissingColumns=True)
-        computed = compute(padded, self._window("_segment")).where(F.col("_lent").isNull()).drop("_lent")
-        return replace(self, whole=whole, cut=computed, is_shuffled=True)
+        computed = compute(self._by_segment(padded), self._window("_segment"))
+        return replace(self, whole=whole, cut=computed.where(F.col("_lent").isNull()).drop("_lent"), is_shuffled=True)
 
     def _on_both(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         return replace(self, whole=change(self.whole), cut=None if self.cut is None else change(self.cut))
@@ -143,6 +147,9 @@ class Timeline:
         """A hand-over reads the long keys twice, which must not repeat an earlier window."""
         return materialise(self.cut) if self.is_shuffled else self.cut
 
+    def _by_segment(self, cut: DataFrame) -> DataFrame:
+        return _dealt(cut, self.n_cut, [*self.keys, "_segment"])
+
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*map(F.asc_nulls_last, self.order))
 
@@ -167,11 +174,18 @@ class Timeline:
         earlier = {name: aggregate((summarise or aggregate)(value)).over(before) for name, value in columns.items()}
         handed = {name: f"_handed_{name}" for name in columns}
         summaries = cut.groupBy(*segment).agg(*(value.alias(handed[name]) for name, value in earlier.items()))
-        joined = cut.withColumns(so_far(self._window("_segment"))).join(F.broadcast(summaries), segment, "left")
+        own = self._by_segment(cut).withColumns(so_far(self._window("_segment")))
+        joined = own.join(F.broadcast(summaries), segment, "left")
         merged = joined.withColumns({name: merge(F.col(name), F.col(handed[name])) for name in columns})
         return replace(self, whole=whole, cut=merged.drop(*handed.values()), is_shuffled=True)
 
 
+def _dealt(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """The shuffle that a window over the keys needs, into tasks of a bounded size. Few rows are left to Spark."""
+    spark = rows.sparkSession
+    return rows.repartition(tasks_for(spark, n_rows), *keys) if n_rows > TASK_ROWS.of(spark) else rows
+
+
 def _sort_key(order: Sequence[str]) -> Column:
     parts = (part for name in order for part in (F.col(name).isNull(), F.col(name)))
     return F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts)))

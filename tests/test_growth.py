@@ -8,10 +8,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 
 from liftwatch.operators.pyramid import Pyramid
-from liftwatch.plans import conditions, patterns, refresh
+from liftwatch.plans import conditions, model_runs, patterns, refresh
 from liftwatch.schema import CHANNELS
-from liftwatch.settings import BROADCAST_BYTES, TASK_ROWS
+from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, TASK_ROWS
 from tests.building import arrow_table, at, rows_of, table
+from tests.comparing import assert_same_rows
 from tests.measuring import effort_of
 from tests.plain_fleet import complete, logged, plain_fleet
 
@@ -82,3 +83,16 @@ def test_a_corrected_file_shuffles_one_row_per_half_hour_and_spares_the_others(s
     assert effort_of(spark, refreshed).shuffled_rows < 400
     n_values = sum(name in reading for reading in kept + corrected for name in CHANNELS)
     assert refreshed().groupBy().sum("n_values").first()[0] == n_values
+
+
+def assert_same_in_bounded_tasks(spark, configure, job, data: str) -> None:
+    expected, found = job(spark, data).toArrow(), []
+    configure(TASK_ROWS, 400)
+    configure(SEGMENT_ROWS, 100)
+    assert effort_of(spark, lambda: found.append(job(spark, data).toArrow())).most_rows_of_a_task < 1000
+    assert_same_rows(found[0], expected)
+
+
+def test_the_slope_model_fills_readings_in_bounded_tasks(spark, configure, tmp_path):
+    data = plain_fleet(tmp_path, pump_readings=steady_readings(1500, 50) + steady_readings(1200, first=100))
+    assert_same_in_bounded_tasks(spark, configure, model_runs.slope_model_run, data)
