@@ -8,7 +8,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 
 from liftwatch.operators.pyramid import Pyramid
-from liftwatch.plans import conditions, model_runs, patterns, refresh
+from liftwatch.plans import conditions, model_runs, patterns, refresh, trends
 from liftwatch.schema import CHANNELS
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, TASK_ROWS
 from tests.building import arrow_table, at, rows_of, table
@@ -96,3 +96,8 @@ def assert_same_in_bounded_tasks(spark, configure, job, data: str) -> None:
 def test_the_slope_model_fills_readings_in_bounded_tasks(spark, configure, tmp_path):
     data = plain_fleet(tmp_path, pump_readings=steady_readings(1500, 50) + steady_readings(1200, first=100))
     assert_same_in_bounded_tasks(spark, configure, model_runs.slope_model_run, data)
+
+
+def test_rates_are_smoothed_in_bounded_tasks(spark, configure, tmp_path):
+    data = plain_fleet(tmp_path, pump_readings=steady_readings(3000, 50))
+    assert_same_in_bounded_tasks(spark, configure, trends.rate_smoothed_slope, data)
