@@ -57,7 +57,8 @@ def search_by_cells(points: DataFrame, examples: DataFrame, search: Search, fiel
             break
         settled.append(planned.where(F.size("cells") == 0).select(*best.columns))
         probes = unsettled.select(*search.point_columns, F.explode("cells").alias("cell"), "reach")
-        best = _merge(cells.visit(probes, ranked).unionByName(unsettled.select(*best.columns)), search)
+        nearer = cells.visit(probes, ranked).where(F.size("neighbours") > 0)
+        best = _merge(nearer.unionByName(unsettled.select(*best.columns)), search)
 
     wanted = F.transform("neighbours", lambda found: F.struct(*(found[name].alias(name) for name in fields)))
     return reduce(DataFrame.unionByName, settled, best).withColumn("neighbours", wanted)

@@ -56,14 +56,14 @@ class Finder:
         self._index = Index(search.points(self._examples), self._groups(self._examples))
 
     def neighbours(self, rows: pa.Table | pa.RecordBatch, fields: Sequence[str], reach=np.inf) -> pa.Array:
-        """For each row, the ``fields`` of its neighbours, nearest first. A row with a null feature has none."""
+        """For each row, the ``fields`` of its neighbours within ``reach``, nearest first. Nulls have none."""
         points, groups = self._search.points(rows), self._groups(rows)
         whole = ~np.isnan(points).any(axis=1)
         reach = np.broadcast_to(reach, whole.shape)[whole]
         found, distances = self._index.nearest(
             points[whole], self._search.k, None if groups is None else groups[whole], reach
         )
-        filled = np.isfinite(distances)
+        filled = np.isfinite(distances) & (distances <= reach[:, None])
         counts = np.zeros(len(points), dtype=int)
         counts[whole] = filled.sum(axis=1)
         columns = [

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
+from liftwatch.models.finder import Finder, Search
 from liftwatch.operators.pyramid import Pyramid
 from liftwatch.plans import conditions, model_runs, patterns, refresh, trends
 from liftwatch.schema import CHANNELS
@@ -101,3 +103,9 @@ def test_the_slope_model_fills_readings_in_bounded_tasks(spark, configure, tmp_p
 def test_rates_are_smoothed_in_bounded_tasks(spark, configure, tmp_path):
     data = plain_fleet(tmp_path, pump_readings=steady_readings(3000, 50))
     assert_same_in_bounded_tasks(spark, configure, trends.rate_smoothed_slope, data)
+
+
+def test_a_cell_returns_no_neighbour_beyond_the_reach_but_keeps_ties():
+    finder = Finder(pa.table({"id": [1, 2, 3], "x": [1.0, 2.0, 3.0]}), Search(("x",), 3, order=("id",)))
+    found = finder.neighbours(pa.table({"x": [0.0, 9.0]}), ["id"], reach=4.0)
+    assert found.to_pylist() == [[{"id": 1}, {"id": 2}], []]
