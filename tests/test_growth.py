@@ -13,6 +13,7 @@ from liftwatch.operators.pyramid import Pyramid
 from liftwatch.plans import conditions, model_runs, patterns, refresh, trends
 from liftwatch.schema import CHANNELS
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, TASK_ROWS
+from liftwatch.streaming.slope_store import SlopeStore
 from tests.building import arrow_table, at, rows_of, table
 from tests.comparing import assert_same_rows
 from tests.measuring import effort_of
@@ -109,3 +110,13 @@ def test_a_cell_returns_no_neighbour_beyond_the_reach_but_keeps_ties():
     finder = Finder(pa.table({"id": [1, 2, 3], "x": [1.0, 2.0, 3.0]}), Search(("x",), 3, order=("id",)))
     found = finder.neighbours(pa.table({"x": [0.0, 9.0]}), ["id"], reach=4.0)
     assert found.to_pylist() == [[{"id": 1}, {"id": 2}], []]
+
+
+def test_only_half_hours_with_stored_sums_are_joined_to_them(spark, configure, tmp_path, monkeypatch):
+    configure(BROADCAST_BYTES, 0)
+    slope_store, joined = SlopeStore(spark, str(tmp_path)), []
+    slope_store.merge(0, table(spark, "pump_readings", steady_readings(10, minutes=30)))
+    monkeypatch.setattr("liftwatch.operators.slope_sums.add_stored", lambda new, old: joined.append(new.count()) or new)
+    slope_store.merge(1, table(spark, "pump_readings", steady_readings(500, minutes=30, first=7)))
+    assert 3 <= joined[0] < 25
+    assert slope_store.table.read().count() == 507
