@@ -7,10 +7,11 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from liftwatch.models.finder import Finder, Search
 from liftwatch.operators.pyramid import Pyramid
-from liftwatch.plans import conditions, model_runs, patterns, refresh, trends
+from liftwatch.plans import conditions, grids, model_runs, patterns, refresh, trends
 from liftwatch.schema import CHANNELS
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, TASK_ROWS
 from liftwatch.streaming.slope_store import SlopeStore
@@ -120,3 +121,10 @@ def test_only_half_hours_with_stored_sums_are_joined_to_them(spark, configure, t
     slope_store.merge(1, table(spark, "pump_readings", steady_readings(500, minutes=30, first=7)))
     assert 3 <= joined[0] < 25
     assert slope_store.table.read().count() == 507
+
+
+@pytest.mark.parametrize("n_at_one_instant", [0, 1200])
+def test_first_and_last_values_are_found_in_bounded_tasks(spark, configure, tmp_path, n_at_one_instant):
+    readings = steady_readings(1200, 10, minutes=60) + steady_readings(n_at_one_instant, minutes=0)
+    data = plain_fleet(tmp_path, pump_readings=readings)
+    assert_same_in_bounded_tasks(spark, configure, grids.resample_hourly_methods, data)
