@@ -14,7 +14,7 @@ from liftwatch.operators.joins import lookup
 from liftwatch.operators.medians import exact_median
 from liftwatch.operators.timeline import Timeline
 from liftwatch.schema import READING
-from liftwatch.settings import SEGMENT_ROWS, tasks_for
+from liftwatch.settings import SEGMENT_ROWS, TASK_ROWS, tasks_for
 from liftwatch.sources.storage import materialise, releases_work_tables
 
 # After a longer silence, the change since the previous reading is no trend.
@@ -49,8 +49,8 @@ def smoothed_slopes(readings: DataFrame, channel: str, span: timedelta = HALF_HO
     steps = materialise(numbered.select(*READING, "place", "gap_micros", "point_slope"))
     widths = materialise(_widths(steps, whole_seconds(span) * MICROS_PER_SECOND))
     widest, tile_rows = widths.agg(F.max("k")).first()[0] or 0, SEGMENT_ROWS.of(readings.sparkSession)
-    rows, n_tasks = lookup(steps, widths, ["well"]), tasks_for(readings.sparkSession, steps.count())
-    sums = _centred_sums(rows.where(F.col("k") <= tile_rows), "point_slope", tile_rows, n_tasks)
+    rows = lookup(steps, widths, ["well"])
+    sums = _centred_sums(rows.where(F.col("k") <= tile_rows), "point_slope", tile_rows, steps.count())
     if widest > tile_rows:
         sums = sums.union(_wide_centred_sums(rows.where(F.col("k") > tile_rows), "point_slope", widest))
     return sums.select(*READING, "k", (F.col("sum") / F.col("k")).alias("smoothed_slope"))
@@ -116,7 +116,7 @@ def _widths(gaps: DataFrame, span_micros: int) -> DataFrame:
     return classes.withColumns(totals).groupBy("well").agg(k.alias("k"))
 
 
-def _centred_sums(rows: DataFrame, value: str, tile_rows: int, n_tasks: int) -> DataFrame:
+def _centred_sums(rows: DataFrame, value: str, tile_rows: int, n_rows: int) -> DataFrame:
     """The ``sum`` of the ``k`` values around each ``place``, where ``k``, at most ``tile_rows``, differs by well.
 
     The places are cut into runs of ``k``. Any ``k`` in a row are the end of one run and the start of the
@@ -130,7 +130,8 @@ def _centred_sums(rows: DataFrame, value: str, tile_rows: int, n_tasks: int) ->
     tiles = F.explode(F.sequence(F.floor(first_user / tile_rows), F.floor(last_user / tile_rows)))
     half_frame = 2 * tile_rows
     scaled = (place - F.col("tile") * tile_rows) * (2 * half_frame) / k
-    placed = rows.withColumn("tile", tiles).repartition(n_tasks, "well", "tile")
+    n_tasks = [tasks_for(rows.sparkSession, n_rows)] if n_rows > TASK_ROWS.of(rows.sparkSession) else []
+    placed = rows.withColumn("tile", tiles).repartition(*n_tasks, "well", "tile")
     placed = placed.withColumns({"run": F.floor(place / k), "scaled": scaled})
 
     run = Window.partitionBy("well", "tile", "run")
