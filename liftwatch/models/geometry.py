@@ -19,6 +19,10 @@ _LEAF_POINTS = 256
 _SCORES_PER_STEP = 120_000
 _PAIRS_PER_STEP = 1_000_000
 _ROUNDING = 64 * np.finfo(np.float64).eps
+# About so many nearby points share a shortlist, which is this much longer than the neighbours wanted.
+_BUNDLE_POINTS, _SPARE_TARGETS = 32, 19
+# A shortlist is trusted only by this relative and this absolute margin, which no rounding or underflow reaches.
+_SLACK, _TINY = 1e-9, 1e-150
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,39 @@ class Index:
         """Positions and distances of each point's k nearest targets outside its group, nearest first.
 
         Targets beyond ``reach`` may be missed. Places that stay empty have an infinite distance.
+        Nearby points share one search for a shortlist. A point for which that may not do is searched on its own.
         """
+        n_listed = k + _SPARE_TARGETS
+        if groups is not None or len(points) < 8 * _BUNDLE_POINTS or len(self._targets) <= n_listed:
+            return self._search_leaves(points, k, groups, reach)
+        found, distances = np.zeros((len(points), k), dtype=int), np.full((len(points), k), np.inf)
+        bundles, unsure = _bundles(points), np.ones(len(points), dtype=bool)
+        centres = np.sort(points[bundles], axis=1)[:, bundles.shape[1] // 2]
+        shortlists, radii = self._search_leaves(centres, n_listed, None, np.inf)
+        step = max(1, _SCORES_PER_STEP // (bundles.shape[1] * n_listed))
+        for part in (slice(first, first + step) for first in range(0, len(bundles), step)):
+            rows, at = bundles[part], points[bundles[part]]
+            found[rows], distances[rows] = self._search_shortlists(at, shortlists[part], k)
+            # By the triangle inequality, nothing off the shortlist is as near if this ball lies within its radius.
+            needed = np.sqrt(distances[rows, -1]) + np.sqrt(_squared_norm(at - centres[part, None]))
+            unsure[rows] = ~(needed * (1 + _SLACK) + _TINY < np.sqrt(radii[part, -1:]))
+        reach = np.broadcast_to(reach, unsure.shape)[unsure]
+        found[unsure], distances[unsure] = self._search_leaves(points[unsure], k, None, reach)
+        return found, distances
+
+    def _search_shortlists(self, bundled: np.ndarray, shortlists: np.ndarray, k: int):
+        """For each point of each bundle, the k nearest targets on the bundle's shortlist."""
+        listed = np.sort(shortlists, axis=1)[:, None]
+        scores = np.zeros((*bundled.shape[:2], shortlists.shape[1]))
+        for axis, along in enumerate(self._targets.T):
+            gaps = bundled[:, :, axis, None] - along[listed]
+            scores += np.square(gaps, out=gaps)
+        scores, n_points = scores.reshape(-1, shortlists.shape[1]), bundled.shape[1]
+        places, values = (part.reshape(-1, n_points, k) for part in _take_lowest(scores, k))
+        return np.take_along_axis(listed, places, axis=2), values
+
+    def _search_leaves(self, points: np.ndarray, k: int, groups: np.ndarray | None, reach):
+        """Search each point's own leaf, and then those that may hold something nearer."""
         found, distances = np.zeros((len(points), k), dtype=int), np.full((len(points), k), np.inf)
 
         def visit(rows, leaves):
@@ -131,11 +167,7 @@ class Index:
                 scores = score(rows[part])
                 if groups is not None:
                     np.putmask(scores, groups[rows[part], None] == self._groups[members], np.inf)
-                each = np.arange(len(scores))
-                for rank in range(k + 1):
-                    best = places[part, rank] = scores.argmin(axis=1)
-                    values[part, rank] = scores[each, best]
-                    scores[each, best] = np.inf
+                places[part], values[part] = _take_lowest(scores, k + 1)
             return places, values
 
         places, values = lowest(np.arange(len(points)), lambda rows: padded[rows] @ weights)
@@ -146,6 +178,30 @@ class Index:
         return members[places[:, :k]], np.where(np.isfinite(values[:, :k]), exact, np.inf)
 
 
+def _bundles(points: np.ndarray) -> np.ndarray:
+    """A row of positions for each bundle of nearby points, by halving along the widest axis. A few points repeat."""
+    depth = (len(points) // _BUNDLE_POINTS).bit_length() - 1
+    size = -(-len(points) >> depth)
+    bundles = (np.arange(size << depth) % len(points))[None]
+    for _ in range(depth):
+        sample = np.sort(points[bundles[:, :: bundles.shape[1] // 12]], axis=1)
+        along = points[bundles, (sample[:, -2] - sample[:, 1]).argmax(axis=1)[:, None]]
+        halves = along.argpartition(bundles.shape[1] // 2, axis=1)
+        bundles = np.take_along_axis(bundles, halves, axis=1).reshape(2 * len(bundles), -1)
+    return bundles
+
+
+def _take_lowest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's k lowest scores, the first of equal ones first. It uses the scores up."""
+    places, values = np.empty((len(scores), k), dtype=int), np.empty((len(scores), k))
+    each = np.arange(len(scores))
+    for rank in range(k):
+        best = places[:, rank] = scores.argmin(axis=1)
+        values[:, rank] = scores[each, best]
+        scores[each, best] = np.inf
+    return places, values
+
+
 def _squared_norm(vectors: np.ndarray) -> np.ndarray:
     return sum(np.square(vectors[..., axis]) for axis in range(vectors.shape[-1]))
 

@@ -36,9 +36,13 @@ def arrange(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Divide the rows into the ranges that `write_per_well` needs, so that several tables can share one shuffle."""
     if WELL_FOLDER in rows.columns:
         return rows
-    ranges = (F.asc_nulls_last(name) for name in (WELL_FOLDER, *order))
-    placed = rows.withColumn(WELL_FOLDER, folder_name(F.col("well")))
-    return placed.repartitionByRange(shuffle_partitions(rows.sparkSession), *ranges)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *map(F.asc_nulls_last, ("well", *order)))
+    return ranges.withColumn(WELL_FOLDER, folder_name(F.col("well")))
+
+
+def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Arrange and sort the rows as their files hold them. If these are cached, no write sorts them again."""
+    return arrange(rows, order).sortWithinPartitions(WELL_FOLDER, *map(F.asc_nulls_last, order))
 
 
 def write_per_well(

@@ -108,3 +108,21 @@ def test_similar_windows_are_the_nearest_labelled_ones_of_other_wells(spark, odd
     ]
     assert len(expected) == 5 * len(cases) > 0
     assert rows_of(patterns.similar_windows(spark, odd_fleet)) == expected
+
+
+@pytest.mark.parametrize(("dimensions", "k", "offset"), [(1, 1, 0.0), (2, 5, 1e9), (4, 5, 0.0), (7, 15, 0.0)])
+def test_shared_shortlists_lose_no_neighbour_and_keep_ties(dimensions, k, offset):
+    rng = np.random.default_rng(dimensions)
+    points, targets = (awkward_points(rng, n, dimensions, offset) for n in (1501, 900))
+    found, _ = Index(targets).nearest(points, k)
+    assert found.tolist() == brute_force(points, targets, k)
+
+
+def test_nearby_points_share_one_search(monkeypatch):
+    rng, searched, search_leaf = np.random.default_rng(3), [], Index._search_leaf
+    targets = rng.normal(size=(1000, 4))
+    points = rng.normal(size=(8, 4))[rng.integers(8, size=4000)] + rng.normal(0, 0.01, size=(4000, 4))
+    monkeypatch.setattr(Index, "_search_leaf", lambda *given: searched.append(len(given[2])) or search_leaf(*given))
+    found, _ = Index(targets).nearest(points, 5)
+    assert found.tolist() == brute_force(points, targets, 5)
+    assert sum(searched) < len(points) / 2
