@@ -2,26 +2,31 @@
 
 Spark's watermark is shared by all keys, so one well with a wrong clock would close the half-hours of
 all others. Here each well has its own clock: the latest time that it has reported. The state is a
-stored table of half-hour sums. A batch takes over only those that are still open, so it doesn't grow.
+stored table of half-hour sums. A batch hands on only those that are still open, so it doesn't grow.
+
+Readings are never sorted. They are summed by half-hour where they lie, and the ids in those sums tell
+which reading sealed each half-hour. Only half-hours with a reading after that one are summed again.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwatch.functions.times import HALF_HOUR, interval
+from liftwatch.functions.times import HALF_HOUR, clock_time, interval, steps_between
 from liftwatch.operators.columns import nullify_non_finite
 from liftwatch.operators.half_hours import with_half_hour
-from liftwatch.operators.joins import lookup
-from liftwatch.operators.timeline import Timeline
+from liftwatch.operators.joins import having_keys, lookup
 from liftwatch.schema import CHANNELS, HALF_HOUR_KEY
 from liftwatch.sources.batch_table import BatchTable
+from liftwatch.sources.storage import materialise
 from liftwatch.streaming.live import LiveTable
 
 GRACE = timedelta(minutes=10)
+# A reading without an id counts as the last of its batch.
+_LAST_ID = 2**63 - 1
 
 
 def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta = GRACE) -> LiveTable:
@@ -31,22 +36,27 @@ def live_sealed_half_hours(readings: DataFrame, folder: str, grace: timedelta =
     """
     spark = readings.sparkSession
     is_sealed = F.col("clock") >= F.col("window_start") + interval(HALF_HOUR + grace)
-    shape = _as_sums(with_half_hour(readings).withColumn("clock", F.col("reading_time")))
+    shape = _sums(with_half_hour(readings))
     state = BatchTable(spark, f"{folder}/state", shape.schema, replaces_all=True)
     published = BatchTable(spark, f"{folder}/table", _as_means(shape).schema)
     set_aside = late_readings(readings, folder)
 
     def seal(arrived: DataFrame, batch: int) -> None:
         still_open = state.read(before=batch).where(~is_sealed)
-        seen = Timeline.of(with_half_hour(arrived), order=["reading_id"]).running_max(seen=F.col("reading_time")).rows
-        clocked = lookup(seen, _clocks(still_open), ["well"]).withColumn("clock", F.greatest("seen", "clock")).persist()
-        try:
-            set_aside.write(batch, clocked.where(is_sealed))
-            sums = _as_sums(nullify_non_finite(clocked.where(~is_sealed))).unionByName(still_open)
-            state.write(batch, lookup(_add_up(sums.drop("clock")), _clocks(sums), ["well"]))
-        finally:
-            clocked.unpersist()
-        published.write(batch, _as_means(state.read().where(is_sealed)))
+        timed = with_half_hour(arrived).withColumn("arrival", F.coalesce("reading_id", F.lit(_LAST_ID)))
+        tally = materialise(_sums(timed, *_arrivals(grace)))
+        doubts = materialise(_doubts(tally, _clocks(still_open), grace))
+        likely = materialise(having_keys(timed, doubts, HALF_HOUR_KEY, exactly=False))
+        doubted = lookup(likely, doubts, HALF_HOUR_KEY, "inner")
+        is_late = (is_sealed | (F.col("arrival") > F.col("sealed_by"))).eqNullSafe(True)
+        set_aside.write(batch, doubted.where(is_late))
+
+        settled = lookup(tally.select(*shape.columns), doubts, HALF_HOUR_KEY, "left_anti")
+        sums = settled.unionByName(_add_up(_sums(doubted.where(~is_late)).unionByName(still_open)))
+        clocks = materialise(_clocks(tally.unionByName(still_open, allowMissingColumns=True)))
+        clocked = lookup(sums.drop("clock"), clocks, ["well"])
+        state.write(batch, clocked.where(~is_sealed))
+        published.write(batch, _as_means(clocked.where(is_sealed)))
 
     return LiveTable(readings, folder, seal, [published, set_aside], published.read)
 
@@ -60,19 +70,48 @@ def _clocks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("well").agg(F.max("clock").alias("clock"))
 
 
-def _as_sums(readings: DataFrame) -> DataFrame:
-    return readings.select(
-        *HALF_HOUR_KEY,
-        "clock",
-        F.lit(1).cast("bigint").alias("n_readings"),
-        *(F.col(name).alias(f"sum_{name}") for name in CHANNELS),
-        *(F.col(name).isNotNull().cast("bigint").alias(f"n_{name}") for name in CHANNELS),
+def _sums(readings: DataFrame, *others: Column) -> DataFrame:
+    half_hours = nullify_non_finite(readings).groupBy(*HALF_HOUR_KEY)
+    return half_hours.agg(
+        F.max("reading_time").alias("clock"),
+        F.count("*").alias("n_readings"),
+        *(F.sum(name).alias(f"sum_{name}") for name in CHANNELS),
+        *(F.count(name).alias(f"n_{name}") for name in CHANNELS),
+        *others,
     )
 
 
+def _arrivals(grace: timedelta) -> list[Column]:
+    """A half-hour's first and last reading, and its first from the moment at which an earlier one's grace ends."""
+    is_past_grace = F.col("offset") >= grace % HALF_HOUR // timedelta(microseconds=1)
+    return [
+        F.min("arrival").alias("first"),
+        F.max("arrival").alias("last"),
+        F.min(F.when(is_past_grace, F.col("arrival"))).alias("first_past_grace"),
+    ]
+
+
+def _doubts(tally: DataFrame, clocks: DataFrame, grace: timedelta) -> DataFrame:
+    """The half-hours with a reading after the one they were ``sealed_by``, and those that the ``clock`` had reached.
+
+    The window has at most 48 rows for each day of a well, however often that reports.
+    """
+    step = steps_between(clock_time("1970-01-01"), F.col("window_start"), HALF_HOUR)
+    latest_first = Window.partitionBy("well").orderBy(F.desc("step"))
+
+    def earliest(name: str, steps_ahead: int) -> Column:
+        return F.min(name).over(latest_first.rangeBetween(Window.unboundedPreceding, -steps_ahead))
+
+    ends_in = grace // HALF_HOUR + 1
+    sealed_by = F.least(earliest("first_past_grace", ends_in), earliest("first", ends_in + 1))
+    judged = lookup(tally.withColumn("step", step).withColumn("sealed_by", sealed_by).drop("clock"), clocks, ["well"])
+    in_doubt = (F.col("last") > F.col("sealed_by")) | (F.col("window_start") <= F.col("clock"))
+    return judged.where(in_doubt).select(*HALF_HOUR_KEY, "sealed_by", "clock")
+
+
 def _add_up(sums: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in sums.columns if name not in HALF_HOUR_KEY)
-    return sums.groupBy(*HALF_HOUR_KEY).agg(*totals)
+    totals = (F.sum(name).alias(name) for name in sums.columns if name not in (*HALF_HOUR_KEY, "clock"))
+    return sums.groupBy(*HALF_HOUR_KEY).agg(F.max("clock").alias("clock"), *totals)
 
 
 def _as_means(sums: DataFrame) -> DataFrame:
