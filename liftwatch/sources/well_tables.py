@@ -12,11 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftwatch.operators.joins import lookup
-from liftwatch.settings import shuffle_partitions
+from liftwatch.settings import defaults, shuffle_partitions
 from liftwatch.sources.files import as_csv_line, file_format, fit_for, load_table
 from liftwatch.sources.storage import address_of, exists, make_folder, materialise, no_rows, remove_own_folder
 from liftwatch.sources.well_folders import STAGED, WELL_FOLDER, FolderWriter
 
+# Spark otherwise starts a task for each folder that it lists, which costs far more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def folder_name(well: Column) -> Column:
     """A name like ``ORV-1`` as it is; any other in a form that is safe and unique on every file system."""
@@ -99,7 +102,8 @@ def read_arranged(
     prunes the partitions as the query runs, and opens no file of another well.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = load_table(spark, path, StructType(list(fields)).add(WELL_FOLDER, "string"))
+    with defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        rows = load_table(spark, path, StructType(list(fields)).add(WELL_FOLDER, "string"))
     return rows if wells is None else lookup(rows, _folders_of(wells), [WELL_FOLDER], "left_semi").select(*rows.columns)
 
 

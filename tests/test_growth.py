@@ -14,6 +14,7 @@ from liftwatch.operators.pyramid import Pyramid
 from liftwatch.plans import conditions, grids, model_runs, patterns, refresh, trends
 from liftwatch.schema import CHANNELS
 from liftwatch.settings import BROADCAST_BYTES, SEGMENT_ROWS, TASK_ROWS
+from liftwatch.sources.well_tables import read_per_well, write_per_well
 from liftwatch.streaming.slope_store import SlopeStore
 from tests.building import arrow_table, at, rows_of, table
 from tests.comparing import assert_same_rows
@@ -128,3 +129,15 @@ def test_first_and_last_values_are_found_in_bounded_tasks(spark, configure, tmp_
     readings = steady_readings(1200, 10, minutes=60) + steady_readings(n_at_one_instant, minutes=0)
     data = plain_fleet(tmp_path, pump_readings=readings)
     assert_same_in_bounded_tasks(spark, configure, grids.resample_hourly_methods, data)
+
+
+def test_the_folders_of_many_wells_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(200).selectExpr("'W-' || id AS well", "id")
+    write_per_well(rows, path := f"{tmp_path}/ids.parquet", ["id"])
+    untuned, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    untuned.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    stored = read_per_well(untuned, path, rows.schema)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    [listing] = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks <= spark.sparkContext.defaultParallelism
+    assert len(stored.inputFiles()) == 200
