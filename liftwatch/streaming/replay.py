@@ -24,7 +24,7 @@ from liftwatch.streaming.live import LiveTable
 N_LOADS = 3
 # Every batch has at least this many pieces, so that it occupies several tasks, and no piece is much larger than this.
 PIECES_PER_BATCH = 4
-PIECE_BYTES = 256 << 20
+PIECE_BYTES = 16 << 20
 
 _VERSION = ["name", "size", "modified"]
 

@@ -103,3 +103,22 @@ def test_a_replay_by_time_makes_up_for_a_stop_before_it_takes_new_readings(spark
         run(*first)
     run(*first, "02:00")
     assert batches == [[(at("01:00"),)], [(at("08:00"),), (at("09:00"),)], [(at("02:00"),)]]
+
+
+def test_one_large_file_is_streamed_by_many_tasks(spark, tmp_path):
+    feed = TableFeed(spark, str(tmp_path), "pump_readings", f"{tmp_path}/out")
+    feed.deliver(spark.createDataFrame([("", 800 << 20, 0)], "name string, size bigint, modified bigint"), 1)
+    assert spark.read.parquet(f"{tmp_path}/out/inbox/0").count() >= 48
+
+
+def test_the_state_is_written_without_counting_its_rows(spark, tmp_path):
+    def note(rows, _) -> None:
+        counting.add(rows.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"))
+
+    def job(stream, folder: str) -> LiveTable:
+        return LiveTable(stream, folder, note, [], lambda: None)
+
+    counting = set()
+    pq.write_table(arrow_table("pump_readings", [{}]), tmp_path / "pump_readings.parquet")
+    replay(spark, str(tmp_path), "pump_readings", job, f"{tmp_path}/out")
+    assert counting == {"false"}
