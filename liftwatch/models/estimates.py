@@ -30,7 +30,7 @@ def with_both_estimates(
 
     ``arrange`` may shuffle the rows. It comes before the models, so that sampling for it doesn't run them.
     """
-    rows = arrange(with_well_means(readings, [*pressure.features, *rate.features, "virtual_rate"]))
+    rows = with_well_means(readings, [*pressure.features, *rate.features, "virtual_rate"], arrange)
     rows = _estimate(_estimate(rows, pressure, "pressure_estimate"), rate, "rate_estimate")
     return without_well_means(rows.withColumn("virtual_rate", _backfilled_rate()))
 
@@ -40,7 +40,7 @@ def backfill_pressure(
 ) -> DataFrame:
     """Estimate ``discharge_psi`` in wells that never measured it, and flag them as ``estimated``."""
     lacks = well_lacks("discharge_psi")
-    rows = arrange(with_well_means(readings, [*pressure.features, "discharge_psi"]))
+    rows = with_well_means(readings, [*pressure.features, "discharge_psi"], arrange)
     completed = {"discharge_psi": F.coalesce("discharge_psi", "estimate"), "estimated": lacks}
     return without_well_means(_estimate(rows, pressure, "estimate", lacks).withColumns(completed)).drop("estimate")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ from liftwatch.operators.joins import with_well_aggregates
 from liftwatch.operators.timeline import Timeline
 
 
-def with_well_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Attach the well's mean of each column, for `imputed` and `well_lacks`."""
-    return with_well_aggregates(rows, *(F.avg(name).alias(f"well_mean_{name}") for name in dict.fromkeys(columns)))
+def with_well_means(
+    rows: DataFrame, columns: Sequence[str], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Attach the well's mean of each column, for `imputed` and `well_lacks`. ``arrange`` may shuffle the rows."""
+    means = (F.avg(name).alias(f"well_mean_{name}") for name in dict.fromkeys(columns))
+    return with_well_aggregates(rows, *means, arrange=arrange)
 
 
 def without_well_means(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,17 @@ _BYTES_PER_FIELD = 16
 _KEYS_PER_WORD, _MAX_WORDS = 6, 1 << 21
 
 
-def with_well_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Attach aggregates over each row's well. Unlike a window over the well, this leaves the rows where they lie."""
-    return lookup(rows, materialise(rows.groupBy("well").agg(*aggregates)), ["well"])
+def with_well_aggregates(
+    rows: DataFrame, *aggregates: Column, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Attach aggregates over each row's well. Unlike a window over the well, this leaves the rows where they lie.
+
+    ``arrange`` may shuffle the rows. Aggregates that can be broadcast join them afterwards, and stay out of that.
+    """
+    table = materialise(rows.groupBy("well").agg(*aggregates))
+    if is_small(table):
+        return arrange(rows).join(F.broadcast(table), "well", "left")
+    return arrange(salted_join(rows, table, ["well"], "left"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

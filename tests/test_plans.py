@@ -58,6 +58,14 @@ def test_the_main_job_orders_the_readings_once_and_the_half_hours_once(spark, od
     assert ["reading_time" in columns for columns in orders] == [True, False]
 
 
+def test_the_main_job_shuffles_no_well_means(spark, odd_fleet, monkeypatch):
+    frame, shuffled = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda *own: shuffled.extend(own[0].columns) or by_range(*own))
+    all_jobs()["fleet_full_analysis"](spark, odd_fleet)
+    assert "amps" in shuffled and not [name for name in shuffled if name.startswith("well_mean_")]
+
+
 def test_smoothing_shuffles_each_reading_only_once_more(spark, small_fleet):
     plan = planned(spark, small_fleet, "rate_smoothed_slope")
     assert plan.count("Exchange hashpartitioning") == 1
