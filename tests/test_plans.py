@@ -139,6 +139,15 @@ def test_scans_are_pruned_and_filtered(spark, odd_fleet):
     assert "In(well" in plan_of(load_input(spark, odd_fleet, wells=["A", "B"]).readings)
 
 
+def test_the_four_half_hour_tables_share_one_sort(spark, odd_fleet, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *own: plans.append(plan_of(own[0])) or in_arrow(*own))
+    all_jobs()["fleet_full_analysis"](spark, odd_fleet)
+    writes = [plan[: plan.index("InMemoryTableScan")] for plan in plans if "MapInArrow" not in plan]
+    assert ["Sort [" in plan for plan in writes if "reading_id" not in plan] == [False] * 4
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialise(spark.range(3)).inputFiles())
